@@ -12,8 +12,16 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
 from tillroll.schema import SHOP_TABLES, Table
 from tillroll.session import concurrently
-from tillroll.sinks.runs import Run
-from tillroll.sources.csv_lines import key_fields, parse_lines, quarantined, typed_rows, with_fields
+from tillroll.sinks.runs import Run, publish
+from tillroll.sources.csv_lines import (
+    BAD_VALUE,
+    MALFORMED,
+    key_fields,
+    parse_lines,
+    quarantined,
+    typed_rows,
+    with_fields,
+)
 from tillroll.sources.shop import Shop, table_path
 
 MISSING_PARENT = "missing_parent"
@@ -25,6 +33,16 @@ TABLES_FOLDER = "tables"
 _STAGED = "staging/lines"
 
 
+def read_csv_table(lines: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """One table's readable lines as typed rows. The others are written aside; keys go unchecked."""
+    if name not in SHOP_TABLES:
+        raise ValueError(f"Not a shop table: {name}")
+    parsed = parse_lines(lines.where(F.col("target_table") == name))
+    unreadable = parsed.where(F.col("defect").isin(MALFORMED, BAD_VALUE))
+    publish(quarantined(unreadable), output_dir, "quarantine")
+    return typed_rows(parsed, name, "line_id")
+
+
 def load_tables(read_lines: Callable[[], DataFrame], run: Run) -> Shop:
     """Write the typed tables and a quarantine of refused lines, and return the loaded shop.
 

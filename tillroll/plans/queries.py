@@ -6,12 +6,11 @@ Without ``output_dir`` a job writes to a new folder inside ``spark.checkpoint.di
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.cleaning.customers import account_mapping
 from tillroll.plans.audit import write_audit
 from tillroll.plans.kpi_refresh import open_kpi_table, refresh_months
-from tillroll.plans.load import line_outcomes, load_tables
+from tillroll.plans.load import line_outcomes, load_tables, read_csv_table
 from tillroll.plans.order_upserts import MergedOrders
 from tillroll.plans.report_pack import write_reports
 from tillroll.plans.views import control_totals, publish_view, register_views
@@ -21,7 +20,6 @@ from tillroll.session import output_folder
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.runs import Run, publish
 from tillroll.sources.csv_files import export_location, read_export
-from tillroll.sources.csv_lines import BAD_VALUE, MALFORMED, parse_lines, quarantined, typed_rows
 from tillroll.sources.shop import Shop, read_table, table_path
 
 
@@ -29,23 +27,9 @@ def _shop_paths(data_dir: str) -> list[str]:
     return [table_path(data_dir, name) for name in SHOP_TABLES]
 
 
-def read_csv_table(
-    spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None
-) -> DataFrame:
-    """One table's readable CSV lines as typed rows; the others are written aside.
-
-    Keys are not checked.
-    """
-    parsed = parse_lines(read_export(spark, data_dir).where(F.col("target_table") == name))
-    rows = typed_rows(parsed, name, "line_id")
-    unreadable = parsed.where(F.col("defect").isin(MALFORMED, BAD_VALUE))
-    publish(quarantined(unreadable), output_dir, "quarantine")
-    return rows
-
-
 def read_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The reviews in the CSV export as typed rows, with unreadable lines written aside."""
-    return read_csv_table(spark, data_dir, "reviews", output_dir)
+    return read_csv_table(read_export(spark, data_dir), "reviews", output_dir)
 
 
 def load_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

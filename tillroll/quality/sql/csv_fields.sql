@@ -18,14 +18,15 @@ fields AS (
 SELECT line_id, target_table, place, column_name, field,
     field IS NULL OR CASE kind
         WHEN 'text' THEN width = 0 OR length(field) <= width
-        WHEN 'id' THEN field ~ '-?[0-9]+' AND try_cast(field AS BIGINT) IS NOT NULL
-        WHEN 'int' THEN field ~ '-?[0-9]+' AND try_cast(field AS INT) IS NOT NULL
-        WHEN 'byte' THEN field ~ '-?[0-9]+' AND try_cast(field AS TINYINT) IS NOT NULL
-        WHEN 'decimal' THEN field ~ '-?[0-9]+(\.[0-9]+)?'
+        WHEN 'id' THEN field SIMILAR TO '-?[0-9]+' AND try_cast(field AS BIGINT) IS NOT NULL
+        WHEN 'int' THEN field SIMILAR TO '-?[0-9]+' AND try_cast(field AS INT) IS NOT NULL
+        WHEN 'byte' THEN field SIMILAR TO '-?[0-9]+' AND try_cast(field AS TINYINT) IS NOT NULL
+        WHEN 'decimal' THEN field SIMILAR TO '-?[0-9]+(\.[0-9]+)?'
             AND length(ltrim(split_part(field, '.', 1), '-0')) <= width - places
             AND length(split_part(field, '.', 2)) <= places
-        WHEN 'date' THEN field ~ '[1-9]\d{3}-\d\d-\d\d' AND try_cast(field AS DATE) IS NOT NULL
-        WHEN 'timestamp' THEN field ~ '[1-9]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d'
+        WHEN 'date' THEN field SIMILAR TO '[1-9]\d{3}-\d\d-\d\d'
+            AND try_cast(field AS DATE) IS NOT NULL
+        WHEN 'timestamp' THEN field SIMILAR TO '[1-9]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d'
             AND (try_cast(field AS TIMESTAMP)::VARCHAR = field) IS TRUE
     END AS is_valid
 FROM fields

@@ -1,5 +1,5 @@
 -- The orders of each channel that reach each step.
-WITH steps AS (
+WITH evidence AS (
     SELECT channel_id,
         order_id IN (
             SELECT order_id
@@ -7,17 +7,20 @@ WITH steps AS (
             WHERE amount_paid_gbp > 0
                 AND strip_accents(lower(payment_status)) IS DISTINCT FROM 'failed'
         ) AS is_paid,
-        is_paid AND order_id IN (SELECT order_id FROM shipments WHERE shipped_date IS NOT NULL)
-            AS is_shipped,
-        is_shipped AND order_id IN (SELECT order_id FROM shipments WHERE delivered_date IS NOT NULL)
-            AS is_delivered,
-        is_delivered AND order_id IN (SELECT order_id FROM reviews) AS is_reviewed,
-        is_delivered AND order_id IN (SELECT order_id FROM order_returns) AS is_returned
+        order_id IN (SELECT order_id FROM shipments WHERE shipped_date IS NOT NULL) AS has_left,
+        order_id IN (SELECT order_id FROM shipments WHERE delivered_date IS NOT NULL) AS has_come,
+        order_id IN (SELECT order_id FROM reviews) AS has_review,
+        order_id IN (SELECT order_id FROM order_returns) AS has_return
     FROM shop_orders
+),
+steps AS (
+    SELECT *, is_paid AND has_left AS is_shipped, is_shipped AND has_come AS is_delivered
+    FROM evidence
 )
 SELECT channel_id, channel_name, count(*) AS placed, count(*) FILTER (is_paid) AS paid,
     count(*) FILTER (is_shipped) AS shipped, count(*) FILTER (is_delivered) AS delivered,
-    count(*) FILTER (is_reviewed) AS reviewed, count(*) FILTER (is_returned) AS returned,
+    count(*) FILTER (is_delivered AND has_review) AS reviewed,
+    count(*) FILTER (is_delivered AND has_return) AS returned,
     round(delivered * 100000 // placed * 0.00001, 4) AS delivery_rate
 FROM steps
 LEFT JOIN marketing_channels USING (channel_id)
