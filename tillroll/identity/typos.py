@@ -28,7 +28,8 @@ def similar_customer_emails(shop: Shop) -> DataFrame:
         .agg(F.min("customer_id").alias("customer"))
         .transform(spread, "customer")
     )
-    variants = _deletion_variants(emails)
+    # Spark's size estimate misses how many variants an email has, and would broadcast them.
+    variants = _deletion_variants(emails).hint("merge")
     candidates = (
         variants.toDF("one", "variant")
         .join(variants.toDF("other", "variant"), "variant")

@@ -9,7 +9,8 @@ tune, is indifferent to units, and can say which signal drove a score.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,21 +32,27 @@ NEW_ACCOUNT_DAYS = 30
 def order_fraud_scores(shop: Shop) -> DataFrame:
     """Every order with its score, its rank from the most suspicious down, and its main signal."""
     signals = _signals()
-    bins = [F.ceil(BINS_PER_E_FOLD * F.log1p(F.greatest(s, F.lit(0)))).cast("int") for s in signals.values()]
-    binned = checkpoint(_evidence(shop).select(*ORDER_SUMMARY, F.array(*bins).alias("bins")))
-
-    surprises = F.zip_with(_learn_surprises(binned, len(signals)), "bins", lambda table, no: F.get(table, no))
-    strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
-    score = F.aggregate("surprises", F.lit(0.0), lambda so_far, surprise: so_far + surprise)
-    scored = checkpoint(
-        binned.withColumn("surprises", surprises).select(
-            *ORDER_SUMMARY,
-            (-score).alias("descending"),
-            F.when(score > 0, F.element_at(F.lit(list(signals)), strongest)).alias("main_signal"),
-        )
+    bins = F.array(*map(_bin, signals.values()))
+    binned = checkpoint(_evidence(shop).select(*ORDER_SUMMARY, bins.alias("bins")))
+
+    surprises = {
+        name: F.get(F.lit(table).cast("array<double>"), F.get("bins", no))
+        for no, (name, table) in enumerate(zip(signals, _learn_surprises(binned, len(signals))))
+    }
+    strongest = F.array_position(F.array(*signals), F.greatest(*signals)).cast("int")
+    score = F.col("fraud_score")
+    scored = (
+        binned.withColumns(surprises)
+        .withColumn("fraud_score", sum(map(F.col, signals)))
+        .withColumn("main_signal", F.when(score > 0, F.element_at(F.lit(list(signals)), strongest)))
+        .withColumn("descending", -score)
     )
     ranked = SplitWindow(scored, ["descending", "order_id"]).row_number(scored, "suspicion_rank")
-    return ranked.select(*ORDER_SUMMARY, F.abs("descending").alias("fraud_score"), "suspicion_rank", "main_signal")
+    return ranked.select(*ORDER_SUMMARY, score, "suspicion_rank", "main_signal")
+
+
+def _bin(signal: Column) -> Column:
+    return F.ceil(BINS_PER_E_FOLD * F.log1p(F.greatest(signal, F.lit(0)))).cast("int")
 
 
 def _signals() -> dict[str, Column]:
@@ -100,18 +107,16 @@ def _evidence(shop: Shop) -> DataFrame:
     )
 
 
-def _learn_surprises(binned: DataFrame, signal_count: int) -> Column:
-    """The model: for each signal an array with the surprise of each bin."""
-    histograms = defaultdict(dict)
-    for signal, no, orders in binned.select(F.posexplode("bins")).groupBy("pos", "col").count().collect():
+def _learn_surprises(binned: DataFrame, signal_count: int) -> list[list[float]]:
+    """The model: for each signal, the surprise of each bin."""
+    histograms = [Counter() for _ in range(signal_count)]
+    counts = binned.select(F.posexplode("bins").alias("signal", "bin")).groupBy("signal", "bin")
+    for signal, no, orders in counts.count().collect():
         histograms[signal][no] = orders
 
-    def surprises(histogram: dict[int, int]) -> list[float]:
-        at_least = [
-            sum(orders for other, orders in histogram.items() if other >= no)
-            for no in range(max(histogram, default=-1) + 1)
-        ]
-        return [math.log(at_least[0] / orders) for orders in at_least]
+    def surprises(histogram: Counter) -> list[float]:
+        from_the_top = range(max(histogram, default=-1), -1, -1)
+        at_least = list(accumulate(histogram[no] for no in from_the_top))
+        return [math.log(histogram.total() / orders) for orders in reversed(at_least)]
 
-    tables = [surprises(histograms[signal]) for signal in range(signal_count)]
-    return F.from_json(F.lit(str(tables)), "array<array<double>>")
+    return [surprises(histogram) for histogram in histograms]

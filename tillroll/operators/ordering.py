@@ -53,30 +53,34 @@ class _Ranges:
         if groups:
             same_group = " AND ".join(f"cut.{g} <=> get(cuts, i - 1).{g}" for g in groups)
             cuts = cuts.selectExpr(f"filter(cuts, (cut, i) -> i > 0 AND {same_group}) AS cuts")
-        self._json, self.cut_count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
+        # As JSON, thousands of cuts become one literal without a call to the JVM for each value.
+        self.cuts: list[str] = cuts.select(F.transform("cuts", lambda c: F.to_json(c))).first()[0]
 
-    def _cuts(self, columns: Sequence[str]) -> Column:
+    def _constants(self, cuts: Sequence[str], columns: Sequence[str]) -> Column:
         fields = StructType([self._schema[name] for name in columns])
-        return F.sort_array(F.from_json(F.lit(self._json), ArrayType(fields)))
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(fields))
 
-    def number(self) -> Column:
-        """The row's range: the number of cuts at or below its key, found by binary search."""
-        if not self.cut_count:
-            return F.lit(0)
-        cuts, key = self._cuts(self._schema.names), F.struct(*self._schema.names)
-        strides = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of cuts at or below the row's key.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= key, further).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        It is found by binary search. Each step is a projection that adds one bit, so the search
+        stays in generated code.
+        """
+        columns, found = self._schema.names, F.col("_range")
+        rows = rows.withColumn("_range", F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = self._constants(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], columns)
+            in_upper_half = F.get(middles, found) <= F.struct(*columns)
+            rows = rows.withColumn("_range", found * 2 + flag(in_upper_half))
+        # Exploding keeps Spark from inlining all the steps into a later filter on the range.
+        return rows.withColumn("_range", F.explode(F.array(found)))
 
     def in_cut_group(self) -> Column:
         """Whether the row's group spans several ranges."""
         if not self._groups:
             return F.lit(True)
-        return F.array_contains(F.array_distinct(self._cuts(self._groups)), F.struct(*self._groups))
+        cut_groups = F.array_distinct(self._constants(self.cuts, self._groups))
+        return F.array_contains(cut_groups, F.struct(*self._groups))
 
 
 class SplitWindow:
@@ -91,7 +95,7 @@ class SplitWindow:
         self._order_by = order_by
         self._groups = groups
         self._ranges = _Ranges(like, order_by, groups)
-        self.is_split = self._ranges.cut_count > 0
+        self.is_split = bool(self._ranges.cuts)
         self._piece = Window.partitionBy(*groups, *(["_range"] if self.is_split else []))
         self._across_pieces = Window.partitionBy(*groups).orderBy("_range")
 
@@ -137,7 +141,7 @@ class SplitWindow:
 
     def _with_carry(self, rows: DataFrame, carry: Column) -> DataFrame:
         """Add ``_range``, and ``_carry`` as computed from the aggregates of the group's ranges."""
-        ranged = rows.withColumn("_range", self._ranges.number())
+        ranged = self._ranges.numbered(rows)
         piece = F.struct(*self._groups, "_range")
         carries = (
             ranged.where(self._ranges.in_cut_group())
@@ -162,7 +166,7 @@ def keys_at(
     wanted = sorted(p for p in positions(ranges.row_count) if 1 <= p <= ranges.row_count)
     if not wanted:
         return []
-    ranged = rows.select(*order_by, ranges.number().alias("_range"))
+    ranged = ranges.numbered(rows.select(*order_by))
     numbers, sizes = zip(*sorted(ranged.groupBy("_range").count().collect()))
     rows_before = [0, *accumulate(sizes)]
     places = []

@@ -16,11 +16,10 @@ from tillroll.sinks.runs import Run, publish
 from tillroll.sources.csv_lines import (
     BAD_VALUE,
     MALFORMED,
-    key_fields,
-    parse_lines,
+    judge_lines,
     quarantined,
     typed_rows,
-    with_fields,
+    with_keys,
 )
 from tillroll.sources.shop import Shop, table_path
 
@@ -37,10 +36,10 @@ def read_csv_table(lines: DataFrame, name: str, output_dir: str | None = None) -
     """One table's readable lines as typed rows. The others are written aside; keys go unchecked."""
     if name not in SHOP_TABLES:
         raise ValueError(f"Not a shop table: {name}")
-    parsed = parse_lines(lines.where(F.col("target_table") == name))
-    unreadable = parsed.where(F.col("defect").isin(MALFORMED, BAD_VALUE))
+    judged = judge_lines(lines.where(F.col("target_table") == name))
+    unreadable = judged.where(F.col("defect").isin(MALFORMED, BAD_VALUE))
     publish(quarantined(unreadable), output_dir, "quarantine")
-    return typed_rows(parsed, name, "line_id")
+    return typed_rows(judged, name, "line_id")
 
 
 def load_tables(read_lines: Callable[[], DataFrame], run: Run) -> Shop:
@@ -57,7 +56,7 @@ def load_tables(read_lines: Callable[[], DataFrame], run: Run) -> Shop:
     def load(name: str) -> None:
         sound = staged.where((F.col("target_table") == name) & F.isnull("defect"))
         refused = run.save(_refusals_of(name), lambda: _refusals(sound, SHOP_TABLES[name], shop))
-        accepted = with_fields(sound.join(refused, "line_id", "left_anti"))
+        accepted = sound.join(refused, "line_id", "left_anti")
         run.save(table_path(TABLES_FOLDER, name), lambda: typed_rows(accepted, name))
 
     tables = TopologicalSorter({t.name: t.foreign_keys.values() for t in SHOP_TABLES.values()})
@@ -87,7 +86,7 @@ def _refusals_of(name: str) -> str:
 
 def _stage(lines: DataFrame) -> DataFrame:
     """Validate all lines once. Their keys are set apart, so key checks never move any text."""
-    return parse_lines(lines).withColumn("keys", key_fields()).drop("fields", "bad_columns")
+    return with_keys(judge_lines(lines))
 
 
 def _refusals(sound: DataFrame, table: Table, shop: Shop) -> DataFrame:

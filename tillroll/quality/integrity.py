@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.rows import union_all
 from tillroll.schema import SHOP_TABLES
-from tillroll.sources.csv_lines import parse_lines, readable_keys
+from tillroll.sources.csv_lines import invalid_fields, readable_keys
 from tillroll.sources.shop import Shop
 
 
@@ -73,9 +73,5 @@ def foreign_key_violations(shop: Shop) -> DataFrame:
 
 def type_violations(lines: DataFrame) -> DataFrame:
     """Per table and column, the CSV lines whose field is too long, too large or mistyped."""
-    return (
-        parse_lines(lines)
-        .select(F.col("target_table").alias("table_name"), F.explode("bad_columns").alias("column_name"))
-        .groupBy("table_name", "column_name")
-        .agg(F.count("*").alias("row_count"))
-    )
+    per_column = invalid_fields(lines).groupBy("table_name", "column_name")
+    return per_column.agg(F.count("*").alias("row_count"))

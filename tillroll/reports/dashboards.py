@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
-from tillroll.functions.numbers import AMOUNT, ratio, total
-from tillroll.functions.text import fold, match_key
-from tillroll.operators.joins import lookup
-from tillroll.operators.rows import fill_calendar
+from tillroll.functions.numbers import AMOUNT, or_zero, ratio, total
+from tillroll.functions.text import fold
+from tillroll.operators.rows import fill_calendar, spread
 from tillroll.sources.shop import Shop
 
 # What `total_level` adds for each dimension that is summed over.
@@ -24,47 +23,53 @@ def revenue_cube(shop: Shop) -> DataFrame:
 
     ``total_level`` adds 4, 2 and 1 where month, channel and region are summed over.
 
-    Orders are first reduced to one row per customer and cell, which also tames a reseller. A
-    customer's rows then meet in one task, where the eight levels are formed and de-duplicated, so
-    the eightfold rows are never shuffled.
+    Sums are rolled up from the finest cells. Customers cannot be, so orders are reduced to one row
+    per customer and cell, which also tames a reseller. A customer's rows then meet in one task,
+    where the eight levels are formed and de-duplicated without shuffling eight times the rows.
     """
-    sums = [F.sum(name).alias(name) for name in ("orders", "priced", "gross")]
-    summed_over = {n: F.col("total_level").bitwiseAND(bit) != 0 for n, bit in _LEVEL_BITS.items()}
-    cells = (
-        shop.orders.groupBy(
-            "customer_id",
-            month_start("order_date").alias("month"),
-            "channel_id",
-            match_key("ship_region").alias("region_key"),
-        )
+    orders = shop.orders.withColumns(
+        {"month": month_start("order_date"), "ship_region": F.trim("ship_region")}
+    )
+    sums = (
+        orders.groupBy("month", "channel_id", "ship_region")
         .agg(
             F.count("*").alias("orders"),
             F.count("order_total_gbp").alias("priced"),
             F.sum("order_total_gbp").alias("gross"),
         )
-        .repartition("customer_id")
-        .withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .withColumns({name: F.when(~summed, F.col(name)) for name, summed in summed_over.items()})
-        .groupBy("customer_id", "total_level", *_LEVEL_BITS)
-        .agg(*sums)
-        .groupBy("total_level", *_LEVEL_BITS)
-        .agg(*sums, F.count("customer_id").alias("customers"))
+        .withColumn("region_key", fold("ship_region"))
+        .withColumn("ship_region", F.min("ship_region").over(Window.partitionBy("region_key")))
+        .transform(_at_every_level)
     )
-    spellings = (
-        shop.orders.select(F.trim("ship_region").alias("ship_region"))
+    buyers = (
+        orders.select("customer_id", "month", "channel_id", fold("ship_region").alias("region_key"))
+        .where(F.isnotnull("customer_id"))
         .distinct()
-        .groupBy(fold("ship_region").alias("region_key"))
-        .agg(F.min("ship_region").alias("ship_region"))
+        .transform(spread, "customer_id")
+        .transform(_at_every_level)
+        .distinct()
+        .groupBy("total_level", *_LEVEL_BITS)
+        .agg(F.count("*").alias("customers"))
     )
-    return lookup(cells, spellings, ["region_key"], "left").select(
-        "total_level",
-        month_label("month").alias("order_month"),
-        "channel_id",
-        "ship_region",
-        "orders",
-        "customers",
-        F.col("gross").cast("decimal(38,2)").alias("gross_revenue_gbp"),
-        ratio("gross", "priced", AMOUNT).alias("avg_order_value_gbp"),
+    return (
+        sums.unionByName(buyers, allowMissingColumns=True)
+        .groupBy("total_level", month_label("month").alias("order_month"), "channel_id", "region_key")
+        .agg(
+            F.when(F.isnotnull("region_key"), F.min("ship_region")).alias("ship_region"),
+            F.sum("orders").alias("orders"),
+            or_zero(F.sum("customers")).alias("customers"),
+            total("gross").alias("gross_revenue_gbp"),
+            ratio(F.sum("gross"), F.sum("priced"), AMOUNT).alias("avg_order_value_gbp"),
+        )
+        .drop("region_key")
+    )
+
+
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    """Each row eight times, with the dimensions that its level sums over set to null."""
+    level = F.col("total_level")
+    return cells.withColumn("total_level", F.explode(F.lit(list(range(8))))).withColumns(
+        {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _LEVEL_BITS.items()}
     )
 
 

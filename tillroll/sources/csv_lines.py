@@ -1,12 +1,4 @@
-"""Strict parsing of CSV lines under the declared schemas.
-
-Spark's CSV reader forgives stray quotes, rounds surplus decimals and accepts many spellings of a
-date, so it cannot say which lines to refuse. These rules can:
-
-* Commas separate fields. A field that holds a comma or a double quote is wrapped in double
-  quotes, with inner ones doubled. Padding and backslashes are data. An empty field is null.
-* A line is *well-formed* if it keeps to that and has exactly its table's number of fields.
-* A field is *valid* if it is null, or written plainly and within its declared type.
+"""Judging and parsing CSV lines by the rules of :mod:`tillroll.sources.csv_format`.
 
 The functions take the columns of ``csv_lines`` and work on batches and streams alike. The lines of
 all ten tables are judged in a single pass.
@@ -14,130 +6,124 @@ all ten tables are judged in a single pass.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import SHOP_TABLES, Table, stored_type
+from tillroll.sources.csv_format import ANY_FIELD, valid_field, valid_line, well_formed_line
 
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 NULL_KEY = "null_key"
 
-# Possessive quantifiers keep matching linear and off the stack for fields of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"-?[0-9]++"
-_DATE = r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
-# The unquoted fields of a line, or null if its quotes are broken. Most lines have no quotes.
-_FIELDS = f"""
-    CASE
-        WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-        WHEN line_text RLIKE r'{_LINE}' THEN transform(
-            regexp_extract_all(line_text || ',', r'({_FIELD}),'),
-            f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)
-        )
-    END
-"""
+# The fields of a well-formed line, with their quotes. Most lines have none and split simply.
+_FIELDS = f"""if(
+    contains(line_text, '"'),
+    regexp_extract_all(line_text || ',', r'({ANY_FIELD}),'),
+    split(line_text, ',')
+)"""
 
 
-def _fits(text: str, declared: str) -> str:
-    """SQL that tells whether the non-empty ``text`` is a value of the declared type."""
-    family, *sizes = re.findall(r"\w+", declared)
-    if family == "string":
-        return "true"
-    if family == "varchar":
-        return f"length({text}) <= {sizes[0]}"
-    if family == "decimal":
-        spelling = rf"{_INTEGER}(?:\.[0-9]{{1,{sizes[1]}}})?"
-    else:
-        spelling = {"date": _DATE, "timestamp_ntz": f"{_DATE} {_TIME}"}.get(family, _INTEGER)
-    return rf"{text} RLIKE r'\A{spelling}\z' AND try_cast({text} AS {declared}) IS NOT NULL"
-
-
-def _per_table(values: Callable[[Table], Iterable[str | int]]) -> str:
-    """SQL for an array of constants that depends on the line's table."""
-    branches = (
-        f"WHEN '{name}' THEN array({', '.join(map(repr, values(table)))})"
-        for name, table in SHOP_TABLES.items()
-    )
+def _per_table(expression: Callable[[Table], str]) -> str:
+    """SQL that evaluates the expression for the line's own table."""
+    branches = (f"WHEN '{name}' THEN {expression(table)}" for name, table in SHOP_TABLES.items())
     return f"CASE target_table {' '.join(branches)} END"
 
 
-def _bad_columns() -> str:
-    """SQL for the names of the columns whose fields are not valid."""
-    kinds = sorted({kind for table in SHOP_TABLES.values() for kind in table.columns.values()})
-    declared = _per_table(lambda table: table.columns.values())
-    checks = " ".join(f"WHEN '{kind}' THEN {_fits('fields[i]', kind)}" for kind in kinds)
-    invalid = f"fields[i] != '' AND NOT CASE ({declared})[i] {checks} END"
-    return f"filter({_per_table(lambda table: table.columns)}, (name, i) -> {invalid})"
+def _matches(pattern: Callable[[Table], str]) -> str:
+    return _per_table(lambda table: f"line_text RLIKE r'{pattern(table)}'")
+
 
+def _is_valid(field: str, declared: str) -> str:
+    return rf"{field} RLIKE r'\A{valid_field(declared)}\z'"
 
-def _computed_once(expression: str, name: str) -> str:
-    """SQL for a costly column. Spark would repeat a plain one in every filter that mentions it."""
-    return f"explode(array({expression})) AS {name}"
 
+def _value(field: str, declared: str) -> str:
+    """SQL for a valid field's typed value."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    text = f"""CASE WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    return f"try_cast({text} AS {stored_type(declared)})"
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the unquoted texts of each line."""
-    return lines.selectExpr("*", _computed_once(_FIELDS, "fields"))
 
+def _with_costly(lines: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column that is computed once. Spark repeats a plain one in every filter on it."""
+    return lines.selectExpr("*", f"explode(array({expression})) AS {name}")
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """The data lines, which excludes headers and unknown tables, marked as well-formed or not."""
-    data = lines.where((F.col("line_no") > 1) & F.col("target_table").isin(list(SHOP_TABLES)))
-    expected = f"size({_per_table(lambda table: table.columns)})"
-    return with_fields(data).selectExpr("*", f"size(fields) <=> {expected} AS well_formed")
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a file's header nor meant for an unknown table."""
+    return lines.where((F.col("line_no") > 1) & F.col("target_table").isin(list(SHOP_TABLES)))
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with what parsing found out about them.
 
-    ``fields`` holds the unquoted texts. ``bad_columns`` names the fields that are not valid and is
-    null for a line that is not well-formed. ``defect`` is the first of ``malformed``,
-    ``bad_value`` and ``null_key`` that applies, or null for a sound line.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """The data lines with their ``defect``.
+
+    That is the first of ``malformed``, ``bad_value`` and ``null_key`` that applies, and null for a
+    sound line.
     """
-    defect = (
-        F.when(~F.col("well_formed"), MALFORMED)
-        .when(F.size("bad_columns") > 0, BAD_VALUE)
-        .when(F.get("fields", 0) == "", NULL_KEY)
-    )
-    return (
-        _split_lines(lines)
-        .selectExpr("*", _computed_once(f"if(well_formed, {_bad_columns()}, NULL)", "bad_columns"))
-        .withColumn("defect", defect)
-        .drop("well_formed")
-    )
+    defect = f"""CASE
+        WHEN {_matches(valid_line)}
+            THEN if(line_text LIKE ANY (',%', '"",%'), '{NULL_KEY}', NULL)
+        WHEN {_matches(well_formed_line)} THEN '{BAD_VALUE}'
+        ELSE '{MALFORMED}'
+    END"""
+    return _with_costly(_data_lines(lines), "defect", defect)
 
 
-def typed_rows(parsed: DataFrame, name: str, *extra: str) -> DataFrame:
+def typed_rows(judged: DataFrame, name: str, *extra: str) -> DataFrame:
     """One table's readable lines as typed columns, after the ``extra`` columns of the lines."""
+    readable = F.isnull("defect") | (F.col("defect") == NULL_KEY)
+    lines = judged.where((F.col("target_table") == name) & readable)
     typed = (
-        f"try_cast(nullif(get(fields, {index}), '') AS {stored_type(kind)}) AS {column}"
-        for index, (column, kind) in enumerate(SHOP_TABLES[name].columns.items())
+        f"{_value(f'get(fields, {no})', kind)} AS {column}"
+        for no, (column, kind) in enumerate(SHOP_TABLES[name].columns.items())
     )
-    readable = F.isnull("defect") | (F.col("defect") == NULL_KEY)
-    return parsed.where((F.col("target_table") == name) & readable).selectExpr(*extra, *typed)
+    return _with_costly(lines, "fields", _FIELDS).selectExpr(*extra, *typed)
+
+
+def with_keys(judged: DataFrame) -> DataFrame:
+    """Add ``keys``: a sound line's primary key and then its foreign keys, as numbers."""
 
+    def keys(table: Table) -> str:
+        places = map(list(table.columns).index, [table.key, *table.foreign_keys])
+        numbers = (f"""try_cast(nullif(btrim(fields[{no}], '"'), '') AS bigint)""" for no in places)
+        return f"array({', '.join(numbers)})"
 
-def key_fields() -> Column:
-    """A parsed line's primary key and then its foreign keys, as an array of numbers."""
-    places = _per_table(lambda t: map(list(t.columns).index, [t.key, *t.foreign_keys]))
-    number = "try_cast(nullif(get(fields, place), '') AS bigint)"
-    return F.expr(f"if(defect IS NULL, transform({places}, place -> {number}), NULL)")
+    return (
+        _with_costly(judged, "fields", f"if(defect IS NULL, {_FIELDS}, NULL)")
+        .withColumn("keys", F.expr(_per_table(keys)))
+        .drop("fields")
+    )
 
 
 def readable_keys(lines: DataFrame) -> DataFrame:
     """``table_name`` and ``key_value`` of each well-formed line whose key is valid or null."""
-    key = "get(fields, 0)"
+    key = "substring_index(line_text, ',', 1)"
+    return (
+        _data_lines(lines)
+        .where(f"{_matches(well_formed_line)} AND {_is_valid(key, 'bigint')}")
+        .selectExpr("target_table AS table_name", f"{_value(key, 'bigint')} AS key_value")
+    )
+
+
+def invalid_fields(lines: DataFrame) -> DataFrame:
+    """``table_name`` and ``column_name`` of each field of a well-formed line that is not valid."""
+    names = _per_table(lambda table: f"array{tuple(table.columns)}[place]")
+    declared = _per_table(lambda table: f"array{tuple(table.columns.values())}[place]")
+    kinds = sorted({kind for table in SHOP_TABLES.values() for kind in table.columns.values()})
+    checks = " ".join(f"WHEN '{kind}' THEN {_is_valid('field', kind)}" for kind in kinds)
+    fields = (
+        judge_lines(lines)
+        .where(F.col("defect") == BAD_VALUE)
+        .selectExpr("target_table", f"posexplode({_FIELDS}) AS (place, field)")
+    )
     return (
-        _split_lines(lines)
-        .where(f"well_formed AND ({key} = '' OR {_fits(key, 'bigint')})")
-        .selectExpr("target_table AS table_name", f"try_cast({key} AS bigint) AS key_value")
+        _with_costly(fields, "kind", declared)
+        .where(f"NOT CASE kind {checks} END")
+        .selectExpr("target_table AS table_name", f"{names} AS column_name")
     )
 
 
