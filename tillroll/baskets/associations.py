@@ -91,7 +91,7 @@ def frequent_baskets(
         growing = pick_next(growing, members[-1])
         counts = growing.groupBy(*members).agg(F.count("*").alias("orders"))
         sets = frequent(_with_giants(counts, members, baskets) if giants else counts)
-        growing = growing.join(sets, members, "left_semi")
+        growing = lookup(growing, sets, members, "left_semi")
         found.append(
             sets.select(
                 F.concat_ws(",", *members).alias("product_ids"), F.lit(size).alias("set_size"), "orders"

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, lookup
 from tillroll.operators.rows import spread
 from tillroll.session import checkpoint, checkpoint_measuring
 
@@ -68,7 +68,7 @@ class Baskets:
 
         piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / LINES_PER_PIECE))
         self.pieces = checkpoint(
-            lines.join(broadcast_if_small(large, seen["n"]), "order_id", "left")
+            lookup(lines, broadcast_if_small(large, seen["n"]), ["order_id"], "left")
             .groupBy("order_id", piece.alias("piece"))
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
             .withColumn("giant", giant_bit(self.giants))

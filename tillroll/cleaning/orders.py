@@ -25,6 +25,9 @@ QUALITY_FLAGS = {
     "cancelled_but_paid_flag": rules.cancelled_but_paid,
 }
 
+# What tells apart the cleaned rows of one order.
+_ROW_IDS = ("payment_id", "checked_payment_id", "shipment_id")
+
 
 def _hot_orders(shop: Shop) -> dict[str, list[int]]:
     """The orders with very many payments, and those with very many shipments."""
@@ -66,16 +69,21 @@ def orders_clean(shop: Shop, merge_duplicates: bool = False) -> DataFrame:
     that customer's email.
     """
     orders = with_merged_accounts(shop).orders if merge_duplicates else shop.orders
+    return _clean_rows(shop, orders).drop(*_ROW_IDS)
+
+
+def _clean_rows(shop: Shop, orders: DataFrame) -> DataFrame:
     refund_checks = shop.payments.select(
         "order_id",
         F.col("payment_id").alias("checked_payment_id"),
         rules.over_refunded().alias("over_refunded"),
     )
-    checked = join_children(orders, refund_checks, "order_id", shop.derived(_hot_orders)["payments"])
+    hot = shop.derived(_hot_orders)["payments"]
+    checked = join_children(orders, refund_checks, "order_id", hot)
 
     refund = or_zero("refund_amount_gbp")
     net = F.when(rules.payment_failed(), 0).otherwise(F.col("order_total_gbp") - refund)
-    suspect = F.col("over_refunded") | rules.shipped_before_order() | rules.delivered_before_shipped()
+    bad_dates = rules.shipped_before_order() | rules.delivered_before_shipped()
     return _with_payments_and_shipments(shop, checked).select(
         "order_id",
         F.col("customer_id").alias("customer_id_clean"),
@@ -93,7 +101,8 @@ def orders_clean(shop: Shop, merge_duplicates: bool = False) -> DataFrame:
         or_zero("amount_paid_gbp").alias("amount_paid_gbp"),
         refund.alias("refund_amount_gbp"),
         net.alias("net_revenue_gbp"),
-        flag(suspect).alias("needs_review_flag"),
+        flag(F.col("over_refunded") | bad_dates).alias("needs_review_flag"),
+        *_ROW_IDS,
     )
 
 
@@ -103,11 +112,14 @@ def order_customer_sequence(shop: Shop) -> DataFrame:
     Orders without a customer count as one customer's. That one and any large reseller are
     numbered by many tasks.
     """
-    window = SplitWindow(
-        shop.orders.withColumnRenamed("customer_id", "customer_id_clean"),
-        order_by=["order_date", "order_id"],
-        groups=["customer_id_clean"],
-    )
-    within_order = ["payment_status", "amount_paid_gbp", "refund_amount_gbp", "needs_review_flag"]
-    rows = shop.derived(orders_clean)
-    return window.row_number(rows, "customer_order_sequence", ties=within_order)
+    rows = _clean_rows(shop, shop.orders)
+    customer, in_time = ["customer_id_clean"], ["order_date", "order_id"]
+    shown = ["payment_status", "amount_paid_gbp", "refund_amount_gbp", "needs_review_flag"]
+    within_order = [*shown, *_ROW_IDS]
+    if any(shop.derived(_hot_orders).values()):
+        window = SplitWindow(rows, [*in_time, *within_order], customer)
+    else:
+        # No single order needs cutting, so the orders alone show where to cut.
+        orders = shop.orders.withColumnRenamed("customer_id", "customer_id_clean")
+        window = SplitWindow(orders, in_time, customer)
+    return window.row_number(rows, "customer_order_sequence", within_order).drop(*_ROW_IDS)

@@ -30,11 +30,12 @@ def product_recommendations(shop: Shop, cutoff: date = date(2025, 10, 1), n: int
     their best ``n`` among its first h + n, so only those are scored and the result is still the
     exact top ``n`` of the whole catalogue.
     """
+    orders = shop.orders.where((F.col("order_date") < cutoff) & F.isnotnull("customer_id"))
     owned = checkpoint(
-        shop.items.join(shop.orders.where((F.col("order_date") < cutoff) & F.isnotnull("customer_id")), "order_id")
-        .join(shop.products, "product_id")
-        .groupBy("customer_id", "product_id", "category_id")
+        shop.items.join(orders, "order_id")
+        .groupBy("customer_id", "product_id")
         .agg(F.datediff(F.lit(cutoff), F.max("order_date")).alias("age"))
+        .join(shop.products.select("product_id", "category_id"), "product_id")
     )
     # Whole numbers add up the same in any order, which keeps ties between products stable.
     freshness = F.ceil(1000 * F.pow(0.5, F.least(F.col("age") / HALF_LIFE_DAYS, F.lit(10))))

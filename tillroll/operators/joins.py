@@ -1,6 +1,6 @@
 """Joins for the two cases in which adaptive execution cannot split a hot key by itself.
 
-Spark splits a skewed join when both sides come straight out of a shuffle and the hot side is not
+Spark splits a skewed join if no aggregate on the same key shares its stage and the hot side is not
 the optional side of an outer join. That covers looking up a parent row in a stored table, so such
 joins are written plainly throughout the library.
 """
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
 SALTS = 256
 _SAMPLED_PER_HOT_KEY = 20
@@ -28,11 +28,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that has one row per key. Null keys match each other.
+    """Join rows to a summary that has one row per key. Null keys match each other.
 
-    A plain join would run inside the aggregate's last stage, where one task gets all rows of a
-    hot key. Joining on the key's hash as well gives the summary a shuffle of its own. Spark then
-    knows its true size, and either broadcasts it or splits the hot key over many tasks.
+    A plain join shares its stage with an aggregate on the same key just before or after it, and
+    one task then gets all rows of a hot key. Joining on the key's hash as well gives the join
+    shuffles of its own. Spark then knows the summary's true size, and either broadcasts it or
+    splits the hot key over many tasks.
     """
     summary = summary.withColumnsRenamed({key: f"_their_{key}" for key in keys})
     theirs = [f"_their_{key}" for key in keys]

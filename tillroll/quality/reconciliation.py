@@ -99,7 +99,7 @@ def duplicate_order_resolution(shop: Shop) -> DataFrame:
     # Two baskets are equal if they have as many distinct entries and share every one of them.
     entry = ["original_order_id", "product_id", "quantity", "times"]
     entries = (
-        shop.items.join(members, "order_id")
+        lookup(shop.items, members, ["order_id"])
         .groupBy("order_id", "original_order_id", "product_id", "quantity")
         .agg(F.count("*").alias("times"))
     )

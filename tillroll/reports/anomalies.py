@@ -59,7 +59,8 @@ def top_tile_orders(shop: Shop, tiles: int = 100) -> DataFrame:
 
 def manual_review_orders(shop: Shop) -> DataFrame:
     """The combinations of order, payment and shipment that raise any quality flag, oldest first."""
-    return order_quality_flags(shop).where(_any_set(QUALITY_FLAGS)).orderBy("order_date", "order_id")
+    flagged = order_quality_flags(shop).where(_any_set(QUALITY_FLAGS))
+    return flagged.orderBy("order_date", "order_id", "payment_id", "shipment_id")
 
 
 def duplicate_groups(orders: DataFrame) -> DataFrame:

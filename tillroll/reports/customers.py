@@ -56,31 +56,28 @@ def purchase_cadence(shop: Shop) -> DataFrame:
     day = F.col("order_date")
     columns = ["customer_id", "order_id", "order_date"]
     dated = shop.orders.where(day.isNotNull()).select(*columns)
-    day_openers = dated.groupBy("customer_id", "order_date").agg(
-        F.min("order_id").alias("order_id"),
-        F.lag(day).over(Window.partitionBy("customer_id").orderBy(day)).alias("earlier_day"),
-        F.lit(True).alias("opens_day"),
+    day_openers = (
+        dated.groupBy("customer_id", "order_date")
+        .agg(F.min("order_id").alias("order_id"))
+        .select(
+            "order_id",
+            F.lit(True).alias("opens_day"),
+            F.lag(day).over(Window.partitionBy("customer_id").orderBy(day)).alias("earlier_day"),
+        )
     )
-    first_rows = dated.join(day_openers.drop("customer_id", "order_date"), "order_id", "left").select(
+    first_rows = dated.join(day_openers, "order_id", "left").select(
         *columns, F.when(F.col("opens_day"), F.col("earlier_day")).otherwise(day).alias("previous")
     )
-    further_rows = count_up_to(
-        shop.derived(weighted_orders).select(
-            *columns, day.alias("previous"), (F.col("clean_rows") - 1).alias("times")
-        ),
-        "times",
-    ).drop("times")
+    copies = shop.derived(weighted_orders).select(
+        *columns, day.alias("previous"), (F.col("clean_rows") - 1).alias("copy_no")
+    )
     return (
-        first_rows.unionByName(further_rows)
+        first_rows.unionByName(count_up_to(copies, "copy_no"), allowMissingColumns=True)
         .where(F.isnotnull("previous"))
-        .select(
-            F.col("customer_id").alias("customer_id_clean"),
-            "order_id",
-            day,
-            F.col("previous").alias("previous_order_date"),
-            F.datediff(day, "previous").alias("days_since_previous_order"),
-        )
-        .orderBy(F.desc("days_since_previous_order"), "customer_id_clean", "order_id")
+        .withColumn("days_since_previous_order", F.datediff(day, "previous"))
+        .orderBy(F.desc("days_since_previous_order"), "customer_id", "order_id", "copy_no")
+        .withColumnsRenamed({"customer_id": "customer_id_clean", "previous": "previous_order_date"})
+        .drop("copy_no")
     )
 
 
