@@ -93,7 +93,8 @@ def _value(rng: random.Random, column: str, kind: str):
         return rng.choice(choices[kind])
     word = rng.choice(WORDS.get(column, LABELS))
     spellings = [word, word.upper(), word.lower(), f" {word}", f"{word} ", f"{word}\t", "", "  "]
-    return rng.choices(spellings, [10, 3, 3, 1, 1, 1, 1, 1])[0]
+    longest = int(kind[8:-1]) if kind.startswith("varchar") else None
+    return rng.choices(spellings, [10, 3, 3, 1, 1, 1, 1, 1])[0][:longest]
 
 
 def _order_updates(rng: random.Random, tables: dict) -> list[dict]:

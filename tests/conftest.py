@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_shop
+from tests.support import write_shop
 from tillroll import build_session
 
 
@@ -35,3 +37,29 @@ def sample_dir() -> str:
 def large_sample_dir() -> str:
     """The same shop with a hundred thousand orders."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A small shop full of nulls, ties, hot keys and extreme values."""
+    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import Shop
 from tillroll.definitions import definition
 from tillroll.schema import TABLES
+from tillroll.sinks.folders import Folder
 
 Rows = Sequence[Mapping]
 
@@ -60,10 +63,11 @@ def make_shop(spark: SparkSession, **tables: Rows) -> Shop:
 
 
 def add_file(data_dir: Path, name: str, rows: Rows) -> None:
-    """Add one Parquet file to a table in a data folder."""
+    """Add one Parquet file to a table in a data folder. A stream sees it only once it is whole."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_draft")
+    (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_shop(data_dir: Path, **tables: Rows) -> str:
@@ -106,18 +110,48 @@ def bag(rows: Iterable[Sequence]) -> Counter:
     )
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
-    """Compare a result with the SQL definition of that name, and return its number of rows."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> list[tuple]:
+    """Compare a result with the SQL definition of that name, and return its rows."""
+    rows = rows_of(result)
     with connect(data_dir) as connection:
         expected = connection.sql(definition(name))
         assert result.columns == expected.columns
-        actual, wanted = bag(rows_of(result)), bag(expected.fetchall())
-    assert not wanted - actual, f"{name} lacks rows, and has {list(actual - wanted)[:5]} instead"
-    assert not actual - wanted, f"{name} has surplus rows"
-    return actual.total()
+        actual, wanted = bag(rows), bag(expected.fetchall())
+    assert not wanted - actual, f"{name} lacks {list(wanted - actual)[:5]}"
+    assert not actual - wanted, f"{name} also has {list(actual - wanted)[:5]}"
+    return rows
+
+
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
 
 
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+@contextmanager
+def watch_writes(
+    stop_before: str | None = None, stop_after: str | None = None
+) -> Iterator[list[Path]]:
+    """Collect the paths of the tables that get written, and crash at the one with a given end."""
+    written, write_table = [], Folder.write_table
+
+    def watched(folder: Folder, *arguments, **details) -> None:
+        if stop_before and folder.path.endswith(stop_before):
+            raise Stopped(folder.path)
+        write_table(folder, *arguments, **details)
+        written.append(Path(folder.path))
+        if stop_after and folder.path.endswith(stop_after):
+            raise Stopped(folder.path)
+
+    with mock.patch.object(Folder, "write_table", watched):
+        yield written

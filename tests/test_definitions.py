@@ -2,36 +2,79 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.awkward import awkward_shop
-from tests.support import assert_matches_definition, write_shop
+from tests.support import assert_matches_definition
 from tillroll.catalog import QUERIES
 from tillroll.definitions import has_definition
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
+# The promised order of rows. A minus means descending; null is always lowest.
+SORTED_BY = {
+    "above_average_orders": "-order_total_gbp",
+    "aov_by_region": "-avg_order_value_gbp",
+    "category_performance": "-revenue_gbp",
+    "channel_efficiency": "-net_revenue_gbp",
+    "cohort_retention": "cohort_month months_since_first_purchase",
+    "duplicate_emails": "-duplicate_count email_norm",
+    "duplicate_orders": "-duplicate_count order_date",
+    "full_analysis_run": "order_month",
+    "manual_review_orders": "order_date order_id",
+    "mom_growth": "order_month",
+    "monthly_kpi_report": "order_month",
+    "monthly_kpis": "order_month",
+    "orders_above_percentile": "-order_total_gbp",
+    "orders_by_status": "-orders",
+    "purchase_cadence": "-days_since_previous_order customer_id_clean",
+    "rating_by_ship_lag": "ship_lag_bucket",
+    "repeat_rate_by_channel": "-repeat_purchase_rate",
+    "return_rate_by_category": "-return_rate -returns_count",
+    "return_reasons": "return_reason_rank",
+    "revenue_by_month": "order_month",
+    "rfm_segments": "-total_value_gbp",
+    "top_customers": "-net_revenue_gbp customer_id",
+    "top_orders": "-order_total_gbp order_id",
+    "top_products_by_share": "revenue_rank",
+    "top_tile_orders": "-order_total_gbp",
+}
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=1))
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("empty"))
+def check(spark, name: str, data_dir: str) -> list[tuple]:
+    result = QUERIES[name](spark, data_dir)
+    rows = assert_matches_definition(result, name, data_dir)
 
+    in_order = list(rows)
+    for key in reversed(SORTED_BY.get(name, "").split()):
+        at = result.columns.index(key.lstrip("-"))
+        in_order.sort(key=lambda row: (row[at] is not None, row[at]), reverse=key.startswith("-"))
+    assert rows == in_order
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_a_realistic_shop(spark, sample_dir, name):
-    assert assert_matches_definition(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return rows
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, awkward_dir, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected checks, running side by side, each in a session with views of its own."""
+    with ThreadPoolExecutor(5) as pool:
+        running = {}
+        for item in request.session.items:
+            if item.module is request.module:
+                name, data = item.callspec.params["name"], item.callspec.params["data"]
+                data_dir = request.getfixturevalue(data)
+                running[name, data] = pool.submit(check, spark.newSession(), name, data_dir)
+        yield running
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_definition(checks, name, data):
+    rows = checks[name, data].result()
+    assert rows or data == "empty_dir"

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.contents import (
-    GIANT_ABOVE,
     Baskets,
     basket_lines,
     giant_bit,
     giant_orders,
+    is_giant,
     pick_next,
     product_memberships,
 )
-from tillroll.operators.joins import broadcast_if_small, lookup
+from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
-from tillroll.session import checkpoint_measuring
+from tillroll.session import checkpoint, checkpoint_measuring
 from tillroll.sources.shop import Shop
 
 _BITS_IN_A_MASK = 63
@@ -69,8 +69,7 @@ def frequent_baskets(
     needed = max(min_orders, -(-basket_count // one_order_in))
 
     def frequent(counts: DataFrame) -> DataFrame:
-        kept, seen = checkpoint_measuring(counts.where(F.col("orders") >= needed), n=F.count("*"))
-        return broadcast_if_small(kept, seen["n"])
+        return checkpoint(counts.where(F.col("orders") >= needed))
 
     common = frequent(lines.groupBy("product_id").agg(F.count("*").alias("orders")))
     baskets, seen = checkpoint_measuring(
@@ -79,7 +78,7 @@ def frequent_baskets(
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         .withColumn("size", F.size("products"))
         .where(F.col("size") > 1),
-        giants=F.count_if(F.col("size") > GIANT_ABOVE),
+        giants=F.count_if(is_giant()),
     )
     giants = giant_orders(baskets.drop("products"), min(seen["giants"], needed - 1, _BITS_IN_A_MASK))
     baskets = baskets.withColumn("giant", giant_bit(giants))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.baskets.contents import Baskets, product_memberships
 from tillroll.functions.numbers import or_zero
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.session import checkpoint, checkpoint_measuring
 from tillroll.sources.shop import Shop
 
@@ -40,7 +39,7 @@ def product_copurchase_rank(shop: Shop, damping: float = 0.85, tolerance: float
     scores = nodes.withColumn("score", teleport + damping * settled)
     for _ in range(MAX_PASSES):
         offers = scores.select(F.col("product_id").alias("source"), per_link.alias("offer"))
-        over_links = links.join(broadcast_if_small(offers, totals["count"]), "source").select(
+        over_links = links.join(offers, "source").select(
             "product_id", (F.col("offer") * F.col("together")).alias("inflow")
         )
         own = scores.withColumn("inflow", _inflow_from_giants(scores, per_link, len(baskets.giants)))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, lookup
+from tillroll.operators.joins import lookup
 from tillroll.operators.rows import spread
 from tillroll.session import checkpoint, checkpoint_measuring
 
@@ -28,9 +28,14 @@ def basket_lines(items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").dropna()
 
 
+def is_giant() -> Column:
+    """Whether a basket's ``size`` makes it worth setting apart."""
+    return F.col("size") > GIANT_ABOVE
+
+
 def giant_orders(sizes: DataFrame, at_most: int) -> list[int]:
     """The largest orders by ``size``, as far as they are giants."""
-    largest = sizes.where(F.col("size") > GIANT_ABOVE).orderBy(F.desc("size"), "order_id")
+    largest = sizes.where(is_giant()).orderBy(F.desc("size"), "order_id")
     return [row.order_id for row in largest.take(at_most)]
 
 
@@ -62,13 +67,15 @@ class Baskets:
     def __init__(self, items: DataFrame, max_giants: int):
         lines = basket_lines(items)
         sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
-        large, seen = checkpoint_measuring(sizes.where(F.col("size") > LINES_PER_PIECE), n=F.count("*"))
-        self._any_cut = seen["n"] > 0
+        large, seen = checkpoint_measuring(
+            sizes.where(F.col("size") > LINES_PER_PIECE), orders=F.count("*")
+        )
+        self._any_cut = seen["orders"] > 0
         self.giants = giant_orders(large, max_giants) if self._any_cut else []
 
         piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / LINES_PER_PIECE))
         self.pieces = checkpoint(
-            lookup(lines, broadcast_if_small(large, seen["n"]), ["order_id"], "left")
+            lookup(lines, large, ["order_id"], "left")
             .groupBy("order_id", piece.alias("piece"))
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
             .withColumn("giant", giant_bit(self.giants))

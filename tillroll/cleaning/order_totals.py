@@ -45,21 +45,25 @@ def shipment_totals(shop: Shop) -> DataFrame:
     )
 
 
-def net_orders(shop: Shop) -> DataFrame:
-    """Each order once, with its payment totals and ``net_revenue_gbp``.
+def net_once() -> Column:
+    """An order's net revenue when it counts once, from its columns and its payment totals.
 
     An order whose payments all failed nets 0. Any other nets its total less the refunds on its
     payments that did not fail.
     """
     all_failed = F.col("failed_count") == F.col("payment_count")
     after_refunds = F.col("order_total_gbp") - or_zero("effective_refund_gbp")
-    return shop.orders.join(payment_totals(shop), "order_id", "left").withColumn(
-        "net_revenue_gbp", F.when(all_failed, 0).otherwise(after_refunds)
-    )
+    return F.when(all_failed, 0).otherwise(after_refunds)
 
 
-def weighted_orders(shop: Shop) -> DataFrame:
-    """Each order once, with what its rows in ``orders_clean`` add up to.
+def net_orders(shop: Shop) -> DataFrame:
+    """Each order once, with its payment totals and :func:`net_once` as ``net_revenue_gbp``."""
+    orders = shop.orders.join(payment_totals(shop), "order_id", "left")
+    return orders.withColumn("net_revenue_gbp", net_once())
+
+
+def with_weights(shop: Shop) -> DataFrame:
+    """Each order once, with its totals and what its rows in ``orders_clean`` add up to.
 
     ``clean_rows`` counts those rows and ``priced_rows`` the ones with a total, and the two
     revenues are their sums. Summing the :data:`WEIGHTS` therefore equals aggregating the cleaned
@@ -71,25 +75,33 @@ def weighted_orders(shop: Shop) -> DataFrame:
     rows = payments * rows_per_payment
     # Without an order total only failed payments have a net, which is 0.
     net_of_payments = F.coalesce(
-        order_total * (payments - failed) - or_zero("effective_refund_gbp"), F.when(failed > 0, 0)
+        _times(order_total, payments - failed) - or_zero("effective_refund_gbp"),
+        F.when(failed > 0, 0),
     )
     return (
         shop.orders.join(payment_totals(shop), "order_id", "left")
         .join(shipment_totals(shop), "order_id", "left")
         .select(
-            "order_id",
-            "customer_id",
-            "order_date",
-            "channel_id",
+            "*",
             F.lit(1).alias("orders"),
             rows.alias("clean_rows"),
             F.when(order_total.isNotNull(), rows).alias("priced_rows"),
-            (order_total * rows).alias("gross_revenue_gbp"),
-            (net_of_payments * rows_per_payment).alias("net_revenue_gbp"),
+            _times(order_total, rows).alias("gross_revenue_gbp"),
+            _times(net_of_payments, rows_per_payment).alias("net_revenue_gbp"),
         )
     )
 
 
+def _times(amount: Column, count: Column) -> Column:
+    """Decimal multiplication is slow, and nearly every count is 1."""
+    return F.when(count == 1, amount).otherwise(amount * count)
+
+
+def weighted_orders(shop: Shop) -> DataFrame:
+    """The columns of :func:`with_weights` that the reports share."""
+    return with_weights(shop).select("order_id", "customer_id", "order_date", "channel_id", *WEIGHTS)
+
+
 def summed_weights() -> list[Column]:
     """Aggregates that reduce weighted orders to coarser weighted rows."""
     return [F.sum(name).alias(name) for name in WEIGHTS]

@@ -32,7 +32,7 @@ def or_zero(value: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """The exact sum of an amount of money, null without values."""
-    return F.sum(amount).cast(TOTAL.simpleString())
+    return F.sum(amount).cast(TOTAL)
 
 
 def ratio(numerator: Column | str, denominator: Column | str, result: DecimalType) -> Column:
@@ -46,7 +46,7 @@ def ratio(numerator: Column | str, denominator: Column | str, result: DecimalTyp
     scaled = _column(numerator).cast(_OPERAND) * 10**digits
     divisor = _column(denominator).cast(_OPERAND)
     cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor).cast("decimal(32,0)")
-    return (cut_off * Decimal(1).scaleb(-digits)).cast(result.simpleString())
+    return (cut_off * Decimal(1).scaleb(-digits)).cast(result)
 
 
 def mean(value: Column | str, result: DecimalType = AMOUNT) -> Column:

@@ -29,6 +29,14 @@ def payment_settled() -> Column:
     return is_label("payment_status", "Paid")
 
 
+def money_taken() -> Column:
+    return (F.col("amount_paid_gbp") > 0) & ~payment_failed()
+
+
+def return_refunded() -> Column:
+    return is_label("return_status", "Refunded")
+
+
 def over_refunded() -> Column:
     return F.col("refund_amount_gbp") > F.col("amount_paid_gbp")
 

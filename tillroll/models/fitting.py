@@ -24,42 +24,47 @@ def _constant(value: float) -> Predictor:
     return lambda rows: rows.withColumn("prediction", F.lit(float(value)))
 
 
-def _prepare(training: DataFrame, default: float) -> tuple[DataFrame | None, Predictor]:
-    """The training rows, computed once, or ``None`` if their label never varies; and their mean."""
+def _prepare(training: DataFrame, default: float) -> tuple[DataFrame, dict]:
+    """The training rows, computed once, with their ``count``, ``mean`` and whether it ``varies``."""
     label, weight = F.col("label"), F.col("weight")
-    rows, seen = checkpoint_measuring(
+    return checkpoint_measuring(
         training,
-        varies=F.min(label) < F.max(label),
+        count=F.count("*"),
         mean=F.coalesce(F.sum(label * weight) / F.sum(weight), F.lit(default)),
+        varies=F.min(label) < F.max(label),
     )
-    return rows if seen["varies"] else None, _constant(seen["mean"])
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], default: float) -> Predictor:
     """Logistic regression of a label from 0 to 1 on non-null numeric columns."""
-    rows, mean = _prepare(training.select(*features, "label", "weight"), default)
-    if rows is None:
-        return mean
-    # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
-    logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3)
-    assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assemble, logistic]).fit(rows).transform
+    rows, labels = _prepare(training.select(*features, "label", "weight"), default)
+    if not labels["varies"]:
+        return _constant(labels["mean"])
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
+        GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3),
+    ]
+    return Pipeline(stages=stages).fit(rows).transform
 
 
 def fit_on_terms(
     training: DataFrame, default: float, penalty: float, min_rows: int = 1, max_terms: int = 2**17
 ) -> Predictor:
-    """Ridge regression of a label on the strings in ``terms``. Unknown terms have no effect."""
-    rows, mean = _prepare(training.select("terms", "label", "weight"), default)
-    if rows is None:
-        return mean
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_rows, vocabSize=max_terms)
-    # The constant column keeps the vectors from being empty when no term is common enough.
+    """Ridge regression of a label on the strings in ``terms``.
+
+    Only the ``max_terms`` commonest terms that occur in ``min_rows`` rows have an effect.
+    """
+    rows, labels = _prepare(training.select("terms", "label", "weight"), default)
+    if not labels["varies"]:
+        return _constant(labels["mean"])
+    # A term that every row has keeps the vocabulary from being empty.
+    padded = F.array_append("terms", "")
+    common = min(min_rows, labels["count"])
     stages = [
-        vocabulary,
-        Normalizer(inputCol="counts", outputCol="scaled"),
-        VectorAssembler(inputCols=["scaled", "constant"], outputCol="features"),
+        CountVectorizer(inputCol="terms", outputCol="counts", minDF=common, vocabSize=max_terms),
+        Normalizer(inputCol="counts", outputCol="features"),
         LinearRegression(weightCol="weight", regParam=penalty),
     ]
-    model = Pipeline(stages=stages).fit(rows.withColumn("constant", F.lit(0.0)))
-    return lambda scored: model.transform(scored.withColumn("constant", F.lit(0.0)))
+    model = Pipeline(stages=stages).fit(rows.withColumn("terms", padded))
+    return lambda scored: model.transform(scored.withColumn("terms", padded))

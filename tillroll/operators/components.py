@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.session import checkpoint, checkpoint_measuring
 
 _HOPS_PER_PASS = 3
@@ -52,12 +51,12 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
 
 def _flatten(trees: DataFrame) -> DataFrame:
     """Point every node straight at the root of its tree."""
-    pointers, seen = checkpoint_measuring(trees, nodes=F.count("*"))
-    nodes, moving = seen["nodes"], seen["nodes"] > 0
-    while moving:
-        table = broadcast_if_small(pointers, nodes)
+    pointers = checkpoint(trees)
+    while True:
+        hopped = pointers
         for _ in range(_HOPS_PER_PASS):
-            pointers = _follow(pointers.withColumn("before", F.col("parent")), "parent", table)
-        pointers, seen = checkpoint_measuring(pointers, moved=F.count_if(F.col("parent") != F.col("before")))
-        pointers, moving = pointers.drop("before"), seen["moved"] > 0
-    return broadcast_if_small(pointers, nodes)
+            hopped = _follow(hopped.withColumn("before", F.col("parent")), "parent", pointers)
+        last_hop_moved = F.col("parent") != F.col("before")
+        pointers, seen = checkpoint_measuring(hopped, moved=F.count_if(last_hop_moved))
+        if not seen["moved"]:
+            return pointers.drop("before")

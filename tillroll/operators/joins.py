@@ -17,13 +17,6 @@ MAX_HOT_KEYS = 1_000
 SALTS = 256
 _SAMPLED_PER_HOT_KEY = 20
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a counted table of a few numeric columns, or else leave it to be shuffled."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

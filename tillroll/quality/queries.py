@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.quality import integrity, profile, reconciliation
+from tillroll.quality import integrity, profile, reconciliation, settlement
 from tillroll.sources.csv_files import read_export
 from tillroll.sources.shop import Shop
 
@@ -87,3 +87,23 @@ def duplicate_order_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews without a matching purchase, and double posts."""
     return reconciliation.unverified_reviews(Shop.from_parquet(spark, data_dir))
+
+
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the cleaned view's repeated rows add to each month's revenue."""
+    return reconciliation.revenue_overstatement(Shop.from_parquet(spark, data_dir))
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts that were charged more than once for the same order."""
+    return settlement.duplicate_payments(Shop.from_parquet(spark, data_dir))
+
+
+def underpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were dispatched without being paid in full."""
+    return settlement.underpaid_orders(Shop.from_parquet(spark, data_dir))
+
+
+def return_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns that contradict the order line they name."""
+    return settlement.return_exceptions(Shop.from_parquet(spark, data_dir))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cleaning.order_totals import payment_totals
+from tillroll.cleaning.order_totals import net_once, payment_totals, with_weights
 from tillroll.functions import rules
+from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import TOTAL, or_zero, total
-from tillroll.functions.text import is_label
 from tillroll.operators.joins import lookup
 from tillroll.session import checkpoint
 from tillroll.sources.shop import Shop
@@ -47,7 +47,7 @@ def order_total_reconciliation(shop: Shop) -> DataFrame:
 def refund_reconciliation(shop: Shop) -> DataFrame:
     """Orders whose refunds on payments differ from the refunds granted on their returns."""
     booked = shop.payments.select("order_id", F.col("refund_amount_gbp").alias("booked"))
-    granted = shop.returns.where(is_label("return_status", "Refunded")).select(
+    granted = shop.returns.where(rules.return_refunded()).select(
         "order_id", F.col("refund_gbp").alias("granted")
     )
     on_payments, on_returns = F.col("payment_refund_gbp"), F.col("return_refund_gbp")
@@ -77,6 +77,29 @@ def refund_reconciliation(shop: Shop) -> DataFrame:
     )
 
 
+def revenue_overstatement(shop: Shop) -> DataFrame:
+    """Per month, how much the cleaned view's repeated rows add to gross and net revenue.
+
+    This is the gap between the monthly KPIs and figures in which every order counts once.
+    """
+
+    def gap(in_view: str, once: Column | str) -> Column:
+        return or_zero(total(in_view)) - or_zero(total(once))
+
+    return (
+        with_weights(shop)
+        .groupBy(month_start("order_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("clean_rows") > 1).alias("repeated_orders"),
+            gap("gross_revenue_gbp", "order_total_gbp").alias("gross_overstated_gbp"),
+            gap("net_revenue_gbp", net_once()).alias("net_overstated_gbp"),
+        )
+        .withColumn("order_month", month_label("order_month"))
+        .orderBy("order_month")
+    )
+
+
 def duplicate_order_resolution(shop: Shop) -> DataFrame:
     """Each likely duplicate with its original, and whether the lines match and both were charged.
 

@@ -160,7 +160,7 @@ def dispatch_backlog_by_day(shop: Shop, late_after_days: int = rules.LATE_AFTER_
 def order_funnel_by_channel(shop: Shop) -> DataFrame:
     """Per channel, how many orders were placed, then paid, shipped, delivered, reviewed, returned."""
     evidence = {
-        "paid": shop.payments.where((F.col("amount_paid_gbp") > 0) & ~rules.payment_failed()),
+        "paid": shop.payments.where(rules.money_taken()),
         "shipped": shop.shipments.where(F.isnotnull("shipped_date")),
         "delivered": shop.shipments.where(F.isnotnull("delivered_date")),
         "reviewed": shop.reviews,

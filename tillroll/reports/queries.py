@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.cleaning.customers import with_merged_accounts
 from tillroll.reports import (
     anomalies,
     cohorts,
@@ -63,6 +64,11 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.executive_kpis(Shop.from_parquet(spark, data_dir))
 
 
+def merged_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive KPIs with accounts that share an email counted as one customer."""
+    return kpis.executive_kpis(with_merged_accounts(Shop.from_parquet(spark, data_dir)))
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six headline figures in which every order counts once."""
     return kpis.headline_kpis(Shop.from_parquet(spark, data_dir))

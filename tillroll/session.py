@@ -56,16 +56,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The chosen output folder, or else a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark)}/tillroll-{uuid.uuid4().hex}"
+    """The chosen output folder, or else a new one in this application's part of the shared one."""
+    application = spark.sparkContext.applicationId
+    return chosen or f"{shared_folder(spark)}/tillroll-{application}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, safe from lost executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` now and keep them in the shared folder, safe from lost executors.
+
+    They are kept as Parquet. ``DataFrame.checkpoint`` would go on using the size that Spark
+    estimated, which multiplies with every join of a loop and misleads the choice of broadcasts.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

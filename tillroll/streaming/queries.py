@@ -1,7 +1,7 @@
 """The streaming jobs, each working through the files now in a data folder.
 
-Run again with the same ``output_dir``, a job reads only what is new. To keep one running, call it
-with a :class:`tillroll.streaming.job.StreamJob` that has an interval.
+Run again with the same ``output_dir``, a job reads only what is new. With ``every``, such as
+``"1 minute"``, it keeps running.
 """
 
 from __future__ import annotations
@@ -12,36 +12,50 @@ from tillroll.streaming import alerts, duplicates, ingest, revenue
 from tillroll.streaming.job import StreamJob
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stage or quarantine arriving CSV lines; return the account of each file."""
-    return ingest.ingest_csv_lines(StreamJob(spark, data_dir, output_dir))
+    return ingest.ingest_csv_lines(StreamJob(spark, data_dir, output_dir, every))
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep monthly orders and revenue current as order versions arrive."""
-    return revenue.monthly_revenue(StreamJob(spark, data_dir, output_dir))
+    return revenue.monthly_revenue(StreamJob(spark, data_dir, output_dir, every))
 
 
-def stream_payment_exceptions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_payment_exceptions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise alerts on contradictory payments as they arrive."""
-    return alerts.payment_alerts(StreamJob(spark, data_dir, output_dir))
+    return alerts.payment_alerts(StreamJob(spark, data_dir, output_dir, every))
 
 
-def stream_shipping_exceptions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_shipping_exceptions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise alerts on impossible and late shipping dates as orders and parcels arrive."""
-    return alerts.shipping_alerts(StreamJob(spark, data_dir, output_dir))
+    return alerts.shipping_alerts(StreamJob(spark, data_dir, output_dir, every))
 
 
-def stream_payment_failure_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_payment_failure_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each payment method's failure rate current over sliding 24-hour windows."""
-    return alerts.payment_failure_rates(StreamJob(spark, data_dir, output_dir))
+    return alerts.payment_failure_rates(StreamJob(spark, data_dir, output_dir, every))
 
 
-def stream_duplicate_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the groups of likely duplicate orders current as orders arrive."""
-    return duplicates.duplicate_orders(StreamJob(spark, data_dir, output_dir))
+    return duplicates.duplicate_orders(StreamJob(spark, data_dir, output_dir, every))
 
 
-def stream_customers_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_customers_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep one customer per email current as sign-ups arrive."""
-    return duplicates.surviving_customers(StreamJob(spark, data_dir, output_dir))
+    return duplicates.surviving_customers(StreamJob(spark, data_dir, output_dir, every))
