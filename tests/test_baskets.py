@@ -18,7 +18,9 @@ def mixed_baskets() -> list[list[int]]:
     rng = random.Random(0)
     weights = [1 / (n + 1) for n in range(40)]
     ordinary = [rng.choices(range(40), weights, k=rng.randint(1, 6)) for _ in range(150)]
-    large = [rng.sample(range(-3, 45), size) for size in (9, 10, 13, 14, 15, 16, 17, 18, 19, 25, 30)]
+    large = [
+        rng.sample(range(-3, 45), size) for size in (9, 10, 13, 14, 15, 16, 17, 18, 19, 25, 30)
+    ]
     return [*ordinary, *large, list(range(200, 220)), [100, 101], [300]]
 
 
@@ -49,7 +51,16 @@ def baskets(request, monkeypatch):
 def test_pairs(spark, baskets):
     alone = {product: orders for (product,), orders in subsets(baskets, 1).items()}
     expected = [
-        (a, b, n, alone[a], alone[b], n / alone[a], n / alone[b], n * len(baskets) / (alone[a] * alone[b]))
+        (
+            a,
+            b,
+            n,
+            alone[a],
+            alone[b],
+            n / alone[a],
+            n / alone[b],
+            n * len(baskets) / (alone[a] * alone[b]),
+        )
         for (a, b), n in subsets(baskets, 2).items()
         if n >= 3
     ]

@@ -21,7 +21,9 @@ from tillroll.sources.csv_lines import judge_lines, typed_rows
 
 def accepted(spark, declared, fields):
     texts = spark.createDataFrame([(field,) for field in fields], "field string")
-    return {f for (f,) in rows_of(texts.where(F.col("field").rlike(rf"\A{valid_field(declared)}\z")))}
+    return {
+        f for (f,) in rows_of(texts.where(F.col("field").rlike(rf"\A{valid_field(declared)}\z")))
+    }
 
 
 @pytest.mark.parametrize("declared, bits", [("tinyint", 8), ("int", 32), ("bigint", 64)])
@@ -38,7 +40,9 @@ def test_dates_are_valid_if_the_calendar_has_them(spark):
     days = [(y, m, d) for y in years for m in range(14) for d in range(33)]
     days += [(year, 2, 29) for year in range(1000, 10_000)]
     real = [
-        (y, m, d) for y, m, d in days if y > 999 and 0 < m < 13 and 0 < d <= calendar.monthrange(y, m)[1]
+        (y, m, d)
+        for y, m, d in days
+        if y > 999 and 0 < m < 13 and 0 < d <= calendar.monthrange(y, m)[1]
     ]
 
     def spelt(dates):

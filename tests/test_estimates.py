@@ -20,7 +20,8 @@ def data_dir(request):
 def test_active_customers(spark, data_dir, tmp_path):
     exact = select(
         data_dir,
-        """SELECT grouping(month, channel_id), month, channel_id, count(*), count(DISTINCT customer_id)
+        """SELECT grouping(month, channel_id), month, channel_id,
+        count(*), count(DISTINCT customer_id)
         FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM shop_orders)
         WHERE customer_id IS NOT NULL GROUP BY CUBE (month, channel_id) HAVING count(*) > 0""",
     )
@@ -54,7 +55,9 @@ def test_percentiles(spark, data_dir):
 
 
 def test_best_sellers(spark, data_dir):
-    lines = dict(select(data_dir, "SELECT product_id, count(product_id) FROM order_items GROUP BY 1"))
+    lines = dict(
+        select(data_dir, "SELECT product_id, count(product_id) FROM order_items GROUP BY 1")
+    )
     everything = sum(lines.values())
     rows = rows_of(queries.approx_best_sellers(spark, data_dir))
     assert {row[0] for row in rows} >= {p for p, n in lines.items() if n >= 0.002 * everything}

@@ -18,8 +18,17 @@ from tillroll.functions.text import fold, is_label, is_missing, match_key, norma
 def test_ratio_rounds_once_and_half_away_from_zero(spark, settings, places, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     rng = random.Random(places)
-    pence = [(201, 200), (-201, 200), (201, -200), (10_000, 2_000_100), (10**27 - 1, 3), (1, 10**27)]
-    pence += [(rng.randint(-9_999, 9_999), rng.choice([-8, 16, 200, 700, 3_200])) for _ in range(999)]
+    pence = [
+        (201, 200),
+        (-201, 200),
+        (201, -200),
+        (10_000, 2_000_100),
+        (10**27 - 1, 3),
+        (1, 10**27),
+    ]
+    pence += [
+        (rng.randint(-9_999, 9_999), rng.choice([-8, 16, 200, 700, 3_200])) for _ in range(999)
+    ]
     pairs = [(Decimal(n).scaleb(-2), Decimal(m).scaleb(-2)) for n, m in pence]
     with localcontext(prec=80):
         expected = [(n / m).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP) for n, m in pairs]

@@ -52,8 +52,12 @@ def test_every_close_pair_is_found_and_no_other(spark, addresses):
     for customer, email in enumerate(emails):
         if email and email.strip(" "):
             holder.setdefault(email.strip(" ").lower(), customer)
-    pairs = (pair for pair in combinations(sorted(holder), 2) if abs(len(pair[0]) - len(pair[1])) < 3)
+    pairs = (
+        pair for pair in combinations(sorted(holder), 2) if abs(len(pair[0]) - len(pair[1])) < 3
+    )
     expected = [(a, b, d, holder[a], holder[b]) for a, b in pairs if (d := edit_distance(a, b)) < 3]
 
-    shop = make_shop(spark, customers=[{"customer_id": n, "email": e} for n, e in enumerate(emails)])
+    shop = make_shop(
+        spark, customers=[{"customer_id": n, "email": e} for n, e in enumerate(emails)]
+    )
     assert sorted(rows_of(similar_customer_emails(shop))) == expected

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tests.support import frame, make_shop, plain, records, rows_of, select
 from tillroll import Shop
 from tillroll.catalog import queries_of
-from tillroll.models.delivery import delivery_time_model, rating_delay_regression
+from tillroll.models.delivery import delivery_time_model
 from tillroll.models.demand import category_demand_forecast
 from tillroll.models.fraud import order_fraud_scores
+from tillroll.models.rating_delay import rating_delay_regression
 from tillroll.models.recommendations import product_recommendations
 from tillroll.models.repeat_purchase import repeat_purchase_model
 from tillroll.models.return_risk import return_risk_model
@@ -34,7 +35,8 @@ KNOWN_PARTS = {
         (0, 1),
     ),
     return_risk_model: (
-        f"""SELECT order_item_id, (order_item_id IN (SELECT order_item_id FROM order_returns)) IS TRUE
+        f"""SELECT order_item_id,
+        (order_item_id IN (SELECT order_item_id FROM order_returns)) IS TRUE
         FROM order_items {SINCE_JULY}""",
         (0, 1),
     ),
@@ -121,7 +123,9 @@ def test_a_shop_without_history_still_gets_predictions(spark, model):
         shop_orders=records("order_id customer_id order_date", (1, 1, "2025-09-30")),
         order_items=[{"order_item_id": 1, "order_id": 1}],
         shipments=[{"shipment_id": 1, "order_id": 1}],
-        reviews=records("review_id rating review_date", (1, 1, "2024-01-01"), (2, 4, "2024-01-01"), (3, 0, None)),
+        reviews=records(
+            "review_id rating review_date", (1, 1, "2024-01-01"), (2, 4, "2024-01-01"), (3, 0, None)
+        ),
     )
     lowest, highest = KNOWN_PARTS[model][1]
     rows = rows_of(model(young))
@@ -140,7 +144,10 @@ def test_the_future_does_not_influence_predictions(shop, model):
 
 @pytest.mark.parametrize(
     "model, outcome, least_area, most_bias",
-    [(repeat_purchase_model, "ordered_again", 0.8, 0.1), (return_risk_model, "was_returned", 0.68, 0.03)],
+    [
+        (repeat_purchase_model, "ordered_again", 0.8, 0.1),
+        (return_risk_model, "was_returned", 0.68, 0.03),
+    ],
 )
 def test_probabilities_rank_well_and_are_calibrated(shop, model, outcome, least_area, most_bias):
     scored = table_of(shop.derived(model))
@@ -172,7 +179,8 @@ def test_the_forecast_beats_the_recent_mean(spark, large_sample_dir):
     )
     days = table_of(category_demand_forecast(Shop.from_parquet(spark, large_sample_dir)))
     naive = days.category_id.map(defaultdict(float, recent))
-    assert (days.actual_units - days.forecast_units).abs().sum() < (days.actual_units - naive).abs().sum()
+    actual = days.actual_units
+    assert (actual - days.forecast_units).abs().sum() < (actual - naive).abs().sum()
 
 
 def test_clusters_are_tight_and_numbered_by_spend(shop):
@@ -227,7 +235,8 @@ def test_recommendation_lists_are_as_long_as_the_catalogue_allows(spark, awkward
 @pytest.mark.parametrize("fixture", ["sample_dir", "awkward_dir"])
 def test_the_delay_regression_equals_least_squares(spark, request, fixture):
     data_dir = request.getfixturevalue(fixture)
-    statement = """SELECT 1, shipped_date - order_date AS x, delivered_date - shipped_date AS z, rating
+    statement = """
+        SELECT 1, shipped_date - order_date AS x, delivered_date - shipped_date AS z, rating
         FROM reviews JOIN shipments USING (order_id) JOIN shop_orders USING (order_id)
         WHERE x >= 0 AND z >= 0 AND rating BETWEEN 1 AND 5"""
     observed = np.array(select(data_dir, statement), dtype=float)
@@ -253,7 +262,8 @@ def test_the_delay_regression_is_null_when_the_delays_are_collinear(spark):
         ),
         reviews=records("review_id order_id rating", *((n, n, n % 5 + 1) for n in days)),
     )
-    assert {row[1:] for row in rows_of(rating_delay_regression(collinear))} == {(None, None, 6, None)}
+    fit = rows_of(rating_delay_regression(collinear))
+    assert {row[1:] for row in fit} == {(None, None, 6, None)}
 
 
 def test_a_planted_fraud_ranks_near_the_top(spark, shop):

@@ -83,7 +83,9 @@ def test_keys_at_positions(skewed):
 def test_counting_up_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(rows, "NUMBERS_PER_BLOCK", 4)
     limits = [-1, 0, 1, 4, 5, 11]
-    counted = rows.count_up_to(spark.createDataFrame([(n, n) for n in limits], "id int, n int"), "n")
+    counted = rows.count_up_to(
+        spark.createDataFrame([(n, n) for n in limits], "id int, n int"), "n"
+    )
     assert sorted(rows_of(counted)) == [(n, k) for n in limits for k in range(1, n + 1)]
 
 

@@ -70,7 +70,9 @@ def test_the_result_is_current_after_each_delivery(spark, tmp_path, name):
 def test_a_batch_that_stopped_after_writing_is_not_counted_twice(spark, tmp_path, name, last_write):
     feed = Feed(spark, tmp_path, name)
     feed.deliver(0, 1, 2)
-    with watch_writes(stop_after=last_write), pytest.raises(StreamingQueryException, match="Stopped"):
+    with watch_writes(stop_after=last_write), pytest.raises(
+        StreamingQueryException, match="Stopped"
+    ):
         feed.start(feed.job)
     feed.run_and_check()
 

@@ -58,7 +58,9 @@ def products_bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
 def frequent_baskets(
     shop: Shop, max_size: int = 4, min_orders: int = 5, one_order_in: int = 5_000
 ) -> DataFrame:
-    """Sets of 2 to ``max_size`` products that are in ``min_orders`` baskets and one in ``one_order_in``.
+    """All frequent sets of 2 to ``max_size`` products.
+
+    A set is frequent if at least ``min_orders`` baskets hold it, and one in ``one_order_in``.
 
     Sets grow by one product at a time, and only frequent ones grow further. Rare products are
     removed first. At most ``one_order_in`` times the mean number of lines per order remain,
@@ -80,7 +82,9 @@ def frequent_baskets(
         .where(F.col("size") > 1),
         giants=F.count_if(is_giant()),
     )
-    giants = giant_orders(baskets.drop("products"), min(seen["giants"], needed - 1, _BITS_IN_A_MASK))
+    giants = giant_orders(
+        baskets.drop("products"), min(seen["giants"], needed - 1, _BITS_IN_A_MASK)
+    )
     baskets = baskets.withColumn("giant", giant_bit(giants))
 
     members, found = ["product_1"], []
@@ -91,11 +95,8 @@ def frequent_baskets(
         counts = growing.groupBy(*members).agg(F.count("*").alias("orders"))
         sets = frequent(_with_giants(counts, members, baskets) if giants else counts)
         growing = lookup(growing, sets, members, "left_semi")
-        found.append(
-            sets.select(
-                F.concat_ws(",", *members).alias("product_ids"), F.lit(size).alias("set_size"), "orders"
-            )
-        )
+        ids = F.concat_ws(",", *members).alias("product_ids")
+        found.append(sets.select(ids, F.lit(size).alias("set_size"), "orders"))
     return union_all(found).withColumn("support", F.col("orders") / basket_count)
 
 

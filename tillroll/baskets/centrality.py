@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.contents import Baskets, product_memberships
@@ -15,7 +15,9 @@ MAX_GIANTS = 8
 MAX_PASSES = 1_000
 
 
-def product_copurchase_rank(shop: Shop, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+def product_copurchase_rank(
+    shop: Shop, damping: float = 0.85, tolerance: float = 9e-4
+) -> DataFrame:
     """Each co-purchased product's number of neighbours and its PageRank score.
 
     A link weighs as much as the baskets that its two products share. Iteration stops once every
@@ -35,29 +37,16 @@ def product_copurchase_rank(shop: Shop, damping: float = 0.85, tolerance: float
 
     teleport = (1 - damping) / totals["count"]
     settled = F.col("strength") / totals["strength"]
-    per_link = F.col("score") / F.col("strength")
+    # Carried through all later passes, a change of `teleport` adds up to the exact score, and a
+    # change of (1 - damping) * settled adds up to `settled`. That bounds the error still left.
+    change = F.abs(F.col("score") - F.col("previous")) / (teleport + (1 - damping) * settled)
+
     scores = nodes.withColumn("score", teleport + damping * settled)
     for _ in range(MAX_PASSES):
-        offers = scores.select(F.col("product_id").alias("source"), per_link.alias("offer"))
-        over_links = links.join(offers, "source").select(
-            "product_id", (F.col("offer") * F.col("together")).alias("inflow")
-        )
-        own = scores.withColumn("inflow", _inflow_from_giants(scores, per_link, len(baskets.giants)))
-        step = (
-            over_links.unionByName(own, allowMissingColumns=True)
-            .groupBy("product_id")
-            .agg(
-                *(F.max(name).alias(name) for name in ("neighbours", "strength", "giants")),
-                F.max("score").alias("previous"),
-                (teleport + damping * F.sum("inflow")).alias("score"),
-            )
-        )
-        # Carried through all later passes, a change of `teleport` adds up to the exact score and a
-        # change of (1 - damping) * settled adds up to `settled`. That bounds the error still left.
-        change = F.abs(F.col("score") - F.col("previous"))
+        received = _inflows(scores, links, len(baskets.giants))
         scores, worst = checkpoint_measuring(
-            step,
-            change=F.max(change / (teleport + (1 - damping) * settled)),
+            received.withColumn("score", teleport + damping * F.col("inflow")),
+            change=F.max(change),
             settled_per_score=F.max(settled / F.col("score")),
         )
         if worst["change"] * (1 + worst["settled_per_score"]) <= tolerance:
@@ -65,6 +54,31 @@ def product_copurchase_rank(shop: Shop, damping: float = 0.85, tolerance: float
     raise RuntimeError(f"PageRank did not settle within {MAX_PASSES} passes")
 
 
+def _inflows(scores: DataFrame, links: DataFrame, giant_count: int) -> DataFrame:
+    """Each product with its ``previous`` score and the ``inflow`` that its neighbours pass on."""
+    offer = F.col("score") / F.col("strength")
+    offers = scores.select(F.col("product_id").alias("source"), offer.alias("offer"))
+    over_links = links.join(offers, "source").select(
+        "product_id", (F.col("offer") * F.col("together")).alias("inflow")
+    )
+
+    # Within a giant, a product receives what all its members offer, less its own offer.
+    within_giants = F.lit(0.0)
+    for no in range(giant_count):
+        as_member = F.when(F.getbit("giants", F.lit(no)) == 1, offer)
+        within_giants += or_zero(scores.agg(F.sum(as_member)).scalar() - as_member)
+
+    return (
+        over_links.unionByName(scores.withColumn("inflow", within_giants), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("neighbours", "strength", "giants")),
+            F.max("score").alias("previous"),
+            F.sum("inflow").alias("inflow"),
+        )
+    )
+
+
 def _nodes(links: DataFrame, baskets: Baskets) -> DataFrame:
     """Each linked product's ``neighbours``, summed link weights as ``strength``, and ``giants``."""
     counted = links.select("*", F.lit(1).alias("neighbours"), F.lit(0).alias("giants"))
@@ -88,16 +102,15 @@ def _with_giant_links(links: DataFrame, baskets: Baskets) -> DataFrame:
     """
     members = checkpoint(product_memberships(baskets.pieces.where(F.col("giant") != 0)))
     classes = dict(members.groupBy("giants").count().collect())
-    reach = [
-        (
-            bits,
-            sum(size for other, size in classes.items() if bits & other) - 1,
-            sum(size * (bits & other).bit_count() for other, size in classes.items()) - bits.bit_count(),
-        )
-        for bits in classes
-    ]
-    per_class = members.sparkSession.createDataFrame(reach, "giants long, neighbours long, together long")
 
+    def reach(bits: int) -> tuple[int, int, int]:
+        others = {**classes, bits: classes[bits] - 1}.items()
+        neighbours = sum(size for other, size in others if bits & other)
+        return bits, neighbours, sum(size * (bits & other).bit_count() for other, size in others)
+
+    per_class = members.sparkSession.createDataFrame(
+        map(reach, classes), "giants long, neighbours long, together long"
+    )
     bits = members.select("product_id", "giants")
     share_a_giant = or_zero(F.col("own_bits").bitwiseAND(F.col("source_bits"))) != 0
     return (
@@ -106,12 +119,3 @@ def _with_giant_links(links: DataFrame, baskets: Baskets) -> DataFrame:
         .withColumn("neighbours", F.when(share_a_giant, 0).otherwise(1))
         .unionByName(members.join(F.broadcast(per_class), "giants"), allowMissingColumns=True)
     )
-
-
-def _inflow_from_giants(scores: DataFrame, per_link: Column, giant_count: int) -> Column:
-    """Within a giant, a product receives what all its members offer, less its own offer."""
-    inflow = F.lit(0.0)
-    for no in range(giant_count):
-        offer = F.when(F.getbit("giants", F.lit(no)) == 1, per_link)
-        inflow += or_zero(scores.agg(F.sum(offer)).scalar() - offer)
-    return inflow

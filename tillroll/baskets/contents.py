@@ -46,7 +46,7 @@ def giant_bit(giants: Sequence[int]) -> Column:
 
 
 def product_memberships(baskets: DataFrame) -> DataFrame:
-    """Per product, the number of ``baskets`` that hold it and the bits of the ``giants`` among them."""
+    """Per product, how many ``baskets`` hold it and the bits of the ``giants`` among them."""
     return (
         baskets.select(F.explode("products").alias("product_id"), "giant")
         .groupBy("product_id")
@@ -88,9 +88,11 @@ class Baskets:
         return self.pieces.agg(F.count_if(whole) + cut).scalar()
 
     def pair_counts(self) -> DataFrame:
-        """``product_a`` < ``product_b`` with ``together``, their shared baskets apart from giants."""
+        """``product_a`` < ``product_b``, and in how many ordinary baskets they are ``together``."""
         pieces = self.pieces.where(F.col("giant") == 0).drop("giant")
-        pairs = pick_next(pieces, "product_a").select("product_a", F.explode("products").alias("product_b"))
+        pairs = pick_next(pieces, "product_a").select(
+            "product_a", F.explode("products").alias("product_b")
+        )
         if self._any_cut:
             pairs = pairs.unionByName(_pairs_across(pieces.where(F.isnotnull("piece"))))
         return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("together"))
@@ -107,5 +109,8 @@ def _pairs_across(pieces: DataFrame) -> DataFrame:
         spread(tiles, "order_id", "piece", "other_piece")
         .withColumn("one", F.explode("products"))
         .withColumn("other", F.explode("other_products"))
-        .select(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"))
+        .select(
+            F.least("one", "other").alias("product_a"),
+            F.greatest("one", "other").alias("product_b"),
+        )
     )

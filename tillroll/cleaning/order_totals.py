@@ -99,7 +99,9 @@ def _times(amount: Column, count: Column) -> Column:
 
 def weighted_orders(shop: Shop) -> DataFrame:
     """The columns of :func:`with_weights` that the reports share."""
-    return with_weights(shop).select("order_id", "customer_id", "order_date", "channel_id", *WEIGHTS)
+    return with_weights(shop).select(
+        "order_id", "customer_id", "order_date", "channel_id", *WEIGHTS
+    )
 
 
 def summed_weights() -> list[Column]:
@@ -109,8 +111,9 @@ def summed_weights() -> list[Column]:
 
 def revenue_figures() -> list[Column]:
     """Aggregates that turn weighted rows into gross revenue, net revenue and mean order value."""
+    mean_order = ratio(F.sum("gross_revenue_gbp"), F.sum("priced_rows"), AMOUNT)
     return [
         total("gross_revenue_gbp").alias("gross_revenue_gbp"),
         total("net_revenue_gbp").alias("net_revenue_gbp"),
-        ratio(F.sum("gross_revenue_gbp"), F.sum("priced_rows"), AMOUNT).alias("avg_order_value_gbp"),
+        mean_order.alias("avg_order_value_gbp"),
     ]

@@ -9,8 +9,10 @@ from tillroll.sinks.runs import publish
 from tillroll.sources.shop import Shop
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save a sketch of the customers per month and channel, and estimate all subtotals from them."""
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save customer sketches per month and channel, and estimate all subtotals from them."""
     cells = sketches.customer_sketches(Shop.from_parquet(spark, data_dir))
     return sketches.active_customers(publish(cells, output_dir, "customer_sketches"))
 

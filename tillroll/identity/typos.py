@@ -58,7 +58,9 @@ def _forks(emails: DataFrame) -> DataFrame:
     """Each email's fork positions, counted from 1, as seen from the front and from the back."""
     depth, from_back = F.col("depth"), F.col("side") == 1
     stems = (
-        emails.select("customer", F.posexplode(F.array("email", F.reverse("email"))).alias("side", "text"))
+        emails.select(
+            "customer", F.posexplode(F.array("email", F.reverse("email"))).alias("side", "text")
+        )
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .select(
             "customer",

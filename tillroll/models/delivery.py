@@ -1,22 +1,16 @@
-"""How long delivery takes, and what each day of it costs in ratings."""
+"""How long delivery will take."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import rules
-from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import match_key
 from tillroll.models.fitting import fit_on_terms
-from tillroll.reports.fulfilment import reviewed_shipments
 from tillroll.sources.shop import Shop
 
-# Below this share of independent variation, dispatch lag and transit time count as collinear.
-_COLLINEAR_BELOW = 1e-12
-
 
 def delivery_time_model(shop: Shop, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """Predicted days from order to delivery for each parcel ordered from the cutoff on.
@@ -48,57 +42,3 @@ def delivery_time_model(shop: Shop, cutoff: date = date(2025, 7, 1)) -> DataFram
     return predict(parcels.where(F.col("order_date") >= cutoff).withColumn("terms", terms)).select(
         "shipment_id", "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days")
     )
-
-
-def rating_delay_regression(shop: Shop) -> DataFrame:
-    """Least squares of rating on dispatch lag and transit days, over pairs of review and parcel.
-
-    One pass gathers exact sums of squares and products, and the fit follows from them in closed
-    form. Its figures are null with fewer than four pairs, constant ratings or no unique solution.
-    """
-    exact = "decimal(38,0)"
-    lag, transit = rules.dispatch_days().cast(exact), rules.transit_days().cast(exact)
-    pairs, rating = F.col("ratings"), F.col("rating_sum").cast(exact)
-    count = F.sum(pairs)
-
-    def covariance(product: Column, one: Column, other: Column) -> Column:
-        scaled = count * F.sum(product) - F.sum(one) * F.sum(other)
-        return scaled.cast("double") / count / count
-
-    moments = (
-        reviewed_shipments(shop, shop.reviews.where(rules.usable_rating().isNotNull()))
-        .where((lag >= 0) & (transit >= 0))
-        .agg(
-            or_zero(count).alias("observations"),
-            (F.sum(pairs * lag).cast("double") / count).alias("mean_x"),
-            (F.sum(pairs * transit).cast("double") / count).alias("mean_z"),
-            (F.sum(rating).cast("double") / count).alias("mean_y"),
-            covariance(pairs * lag * lag, pairs * lag, pairs * lag).alias("xx"),
-            covariance(pairs * lag * transit, pairs * lag, pairs * transit).alias("xz"),
-            covariance(pairs * transit * transit, pairs * transit, pairs * transit).alias("zz"),
-            covariance(lag * rating, pairs * lag, rating).alias("xy"),
-            covariance(transit * rating, pairs * transit, rating).alias("zy"),
-            covariance(F.col("rating_square_sum").cast(exact), rating, rating).alias("yy"),
-        )
-    )
-
-    n, mean_x, mean_z, mean_y, xx, xz, zz, xy, zy, yy = map(F.col, moments.columns)
-    solvable = (n >= 4) & (yy > 0) & (xx * zz - xz * xz > _COLLINEAR_BELOW * xx * zz)
-    determinant, a, b, r_squared = map(F.col, ("determinant", "a", "b", "r_squared"))
-
-    def term(name: str, coefficient: Column, leverage: Column) -> Column:
-        error = F.sqrt(yy * (1 - r_squared) * F.try_divide(leverage, n - 3))
-        return F.struct(F.lit(name).alias("term"), coefficient.alias("coefficient"), error.alias("std_error"))
-
-    off_centre = mean_x * mean_x * zz - 2 * mean_x * mean_z * xz + mean_z * mean_z * xx
-    terms = F.array(
-        term("intercept", mean_y - a * mean_x - b * mean_z, 1 + off_centre / determinant),
-        term("ship_lag_days", a, zz / determinant),
-        term("transit_days", b, xx / determinant),
-    )
-    return (
-        moments.withColumn("determinant", F.when(solvable, xx * zz - xz * xz))
-        .withColumns({"a": (zz * xy - xz * zy) / determinant, "b": (xx * zy - xz * xy) / determinant})
-        .withColumn("r_squared", F.when(solvable, F.least((a * xy + b * zy) / yy, F.lit(1.0))))
-        .select(F.inline(terms), "observations", "r_squared")
-    )

@@ -22,7 +22,9 @@ SEASON_TRUST = 0.5
 PRIOR_UNITS = 200
 
 
-def category_demand_forecast(shop: Shop, cutoff: date = date(2025, 10, 1), days: int = 28) -> DataFrame:
+def category_demand_forecast(
+    shop: Shop, cutoff: date = date(2025, 10, 1), days: int = 28
+) -> DataFrame:
     """Forecast and actual units for each category and each of ``days`` days from the cutoff on.
 
     The forecast is the category's recent daily level, times the shop's pattern over the week,

@@ -25,7 +25,7 @@ def _constant(value: float) -> Predictor:
 
 
 def _prepare(training: DataFrame, default: float) -> tuple[DataFrame, dict]:
-    """The training rows, computed once, with their ``count``, ``mean`` and whether it ``varies``."""
+    """The training rows, computed once, and a summary of their labels."""
     label, weight = F.col("label"), F.col("weight")
     return checkpoint_measuring(
         training,

@@ -68,7 +68,9 @@ def _signals() -> dict[str, Column]:
     return {
         "high_value": order_total,
         "high_value_for_customer": F.try_divide(order_total, usual_total) - 1,
-        "high_value_for_new_account": F.when(is_new_account, order_total / F.col("typical_total") - 1),
+        "high_value_for_new_account": F.when(
+            is_new_account, order_total / F.col("typical_total") - 1
+        ),
         "bulk_quantity": F.col("most_units"),
         "deep_discount": 100 * F.col("deepest_discount"),
         "total_below_lines": percent_of_total(from_lines - F.col("order_total_gbp")),
@@ -94,7 +96,10 @@ def _evidence(shop: Shop) -> DataFrame:
     accounts = (
         shop.orders.where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
-        .agg(F.count("order_total_gbp").alias("customer_orders"), F.sum("order_total_gbp").alias("customer_spend"))
+        .agg(
+            F.count("order_total_gbp").alias("customer_orders"),
+            F.sum("order_total_gbp").alias("customer_spend"),
+        )
         .join(shop.customers.select("customer_id", "signup_date"), "customer_id", "left")
     )
     typical_total = shop.orders.agg(F.greatest(F.avg("order_total_gbp"), F.lit(1))).scalar()

@@ -8,6 +8,7 @@ from tillroll.models import (
     delivery,
     demand,
     fraud,
+    rating_delay,
     recommendations,
     repeat_purchase,
     return_risk,
@@ -49,7 +50,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating points that a day of dispatch delay or of transit costs."""
-    return delivery.rating_delay_regression(Shop.from_parquet(spark, data_dir))
+    return rating_delay.rating_delay_regression(Shop.from_parquet(spark, data_dir))
 
 
 def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:

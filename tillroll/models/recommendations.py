@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import SplitWindow
 from tillroll.operators.rows import count_up_to
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, checkpoint_measuring
 from tillroll.sources.shop import Shop
 
 # A purchase this old counts half as much towards a product's popularity.
@@ -37,36 +37,42 @@ def product_recommendations(shop: Shop, cutoff: date = date(2025, 10, 1), n: int
         .agg(F.datediff(F.lit(cutoff), F.max("order_date")).alias("age"))
         .join(shop.products.select("product_id", "category_id"), "product_id")
     )
+    scored = _candidates(owned, n).unionByName(owned, allowMissingColumns=True)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        scored.groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnotnull("age")).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        # Next to the filter, Spark keeps only n rows per customer in each task before it shuffles.
+        .withColumn("list_position", F.row_number().over(best_first))
+        .where(F.col("list_position") <= n)
+        .select("customer_id", "list_position", "product_id")
+    )
+
+
+def _candidates(owned: DataFrame, n: int) -> DataFrame:
+    """The scores of the leading products on every chart that a customer has bought from."""
     # Whole numbers add up the same in any order, which keeps ties between products stable.
     freshness = F.ceil(1000 * F.pow(0.5, F.least(F.col("age") / HALF_LIFE_DAYS, F.lit(10))))
-    popularity = checkpoint(owned.groupBy("product_id", "category_id").agg(F.sum(freshness).alias("popularity")))
+    products = owned.groupBy("product_id", "category_id").agg(F.sum(freshness).alias("popularity"))
+    products, totals = checkpoint_measuring(products, popularity=F.sum("popularity"))
 
-    entries = _on_both_charts(popularity).withColumn("descending", -F.col("popularity"))
-    charts = SplitWindow(entries, ["descending", "product_id"], _CHART).row_number(entries, "place")
-    everything = popularity.agg(F.sum("popularity")).scalar()
-    shares = entries.groupBy(*_CHART).agg(F.sum("popularity").alias("size")).withColumn("share", F.col("size") / everything)
+    entries = _on_both_charts(products).withColumn("descending", -F.col("popularity"))
+    window = SplitWindow(entries, ["descending", "product_id"], _CHART)
+    charts = checkpoint(window.row_number(entries, "place"))
+    share = F.sum("popularity") / totals["popularity"]
+    shares = entries.groupBy(*_CHART).agg(share.alias("share"))
 
-    tastes = _on_both_charts(owned).groupBy("customer_id", *_CHART).agg(F.count("*").alias("bought"))
-    affinity = PRIOR_PURCHASES + F.when(F.col("overall"), 0).otherwise(F.col("bought") / F.col("share"))
+    bought = F.col("count")
+    tastes = _on_both_charts(owned).groupBy("customer_id", *_CHART).count()
+    affinity = PRIOR_PURCHASES + F.when(F.col("overall"), 0).otherwise(bought / F.col("share"))
     wanted = lookup(tastes, shares, _CHART).select(
-        "customer_id", *_CHART, affinity.alias("affinity"), (F.col("bought") + n).alias("place")
+        "customer_id", *_CHART, affinity.alias("affinity"), (bought + n).alias("place")
     )
-    candidates = lookup(count_up_to(wanted, "place"), charts, [*_CHART, "place"]).select(
+    return lookup(count_up_to(wanted, "place"), charts, [*_CHART, "place"]).select(
         "customer_id", "product_id", (F.col("affinity") * F.col("popularity")).alias("score")
     )
 
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        candidates.unionByName(owned.select("customer_id", "product_id", "age"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("age").alias("owned_for"))
-        .where(F.isnull("owned_for"))
-        # Next to the filter, Spark keeps only n rows per customer in each task before it shuffles.
-        .withColumn("list_position", F.row_number().over(best_first))
-        .where(F.col("list_position") <= n)
-        .select("customer_id", "list_position", "product_id")
-    )
-
 
 def _on_both_charts(rows: DataFrame) -> DataFrame:
     """Each row once for its category's chart and once for the overall one."""

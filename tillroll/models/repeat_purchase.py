@@ -15,7 +15,9 @@ LOOKBACK_DAYS = (30, 90, 180, 365)
 _YEAR = timedelta(days=365)
 
 
-def repeat_purchase_model(shop: Shop, cutoff: date = date(2025, 10, 1), horizon_days: int = 92) -> DataFrame:
+def repeat_purchase_model(
+    shop: Shop, cutoff: date = date(2025, 10, 1), horizon_days: int = 92
+) -> DataFrame:
     """Each existing customer's probability of ordering in the ``horizon_days`` from the cutoff on.
 
     The model learns by asking the same question at earlier dates whose answers were known by the

@@ -29,40 +29,48 @@ def return_risk_model(shop: Shop, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     the discount. Each product's odds are then scaled by how its returns compared with what the
     regression expected of it.
     """
-    products = shop.products.select("product_id", "category_id", "avg_rating_seed", "list_price_gbp")
-    ordered_before = F.col("order_date") < cutoff
-    weeks_open = F.least(F.floor(F.datediff(F.lit(cutoff), "order_date") / 7), F.lit(WEEKS_TO_SETTLE))
-    cells, seen = checkpoint_measuring(
-        _lines(shop, ordered_before, shop.returns.where(F.col("return_date") < cutoff))
-        .groupBy("product_id", "discount_share", "has_units", weeks_open.alias("weeks_open"))
-        .agg(F.count("*").alias("weight"), F.count_if("was_returned").alias("returned"))
-        .join(products, "product_id", "left"),
-        rate=(or_zero(F.sum("returned")) + 0.5) / (or_zero(F.sum("weight")) + 1),
+    products = shop.products.select(
+        "product_id", "category_id", "avg_rating_seed", "list_price_gbp"
     )
-    overall = seen["rate"]
-
-    smoothed = (F.sum("returned") + CATEGORY_PRIOR_LINES * overall) / (F.sum("weight") + CATEGORY_PRIOR_LINES)
+    returned, lines = or_zero(F.sum("returned")), or_zero(F.sum("weight"))
+    cells, overall = checkpoint_measuring(
+        _history(shop, cutoff).join(products, "product_id", "left"),
+        rate=(returned + 0.5) / (lines + 1),
+    )
+    smoothed = (returned + CATEGORY_PRIOR_LINES * overall["rate"]) / (lines + CATEGORY_PRIOR_LINES)
     category_rates = cells.groupBy("category_id").agg(smoothed.alias("category_rate"))
-    features = _features(overall)
+    features = _features(overall["rate"])
 
     def with_features(rows: DataFrame) -> DataFrame:
         return lookup(rows, category_rates, ["category_id"], "left").withColumns(features)
 
     training = with_features(cells).withColumn("label", F.col("returned") / F.col("weight"))
-    predict = fit_probability(training, list(features), default=overall)
+    predict = fit_probability(training, list(features), default=overall["rate"])
     expected = F.sum(F.col("prediction") * F.col("weight"))
-    surplus = (F.sum("returned") + PRODUCT_PRIOR_RETURNS) / (expected + PRODUCT_PRIOR_RETURNS)
-    effects = predict(training).groupBy("product_id").agg(surplus.alias("effect"))
+    effect = (returned + PRODUCT_PRIOR_RETURNS) / (expected + PRODUCT_PRIOR_RETURNS)
+    effects = predict(training).groupBy("product_id").agg(effect.alias("effect"))
     catalogue = checkpoint(products.join(effects, "product_id", "full"))
 
-    lines = (
-        _lines(shop, ~ordered_before, shop.returns)
+    recent = (
+        _lines(shop, F.col("order_date") >= cutoff, shop.returns)
         .join(catalogue, "product_id", "left")
         .withColumn("weeks_open", F.lit(WEEKS_TO_SETTLE))
     )
-    raised = F.col("prediction") * F.coalesce("effect", F.lit(1.0))
-    probability = raised / (raised + 1 - F.col("prediction"))
-    return predict(with_features(lines)).select("order_item_id", "was_returned", probability.alias("probability"))
+    scaled = F.col("prediction") * F.coalesce("effect", F.lit(1.0))
+    probability = (scaled / (scaled + 1 - F.col("prediction"))).alias("probability")
+    return predict(with_features(recent)).select("order_item_id", "was_returned", probability)
+
+
+def _history(shop: Shop, cutoff: date) -> DataFrame:
+    """Counts of the lines and returns known at the cutoff, with lines that look alike merged."""
+    weeks = F.floor(F.datediff(F.lit(cutoff), "order_date") / 7)
+    returns = shop.returns.where(F.col("return_date") < cutoff)
+    return (
+        _lines(shop, F.col("order_date") < cutoff, returns)
+        .withColumn("weeks_open", F.least(weeks, F.lit(WEEKS_TO_SETTLE)))
+        .groupBy("product_id", "discount_share", "has_units", "weeks_open")
+        .agg(F.count("*").alias("weight"), F.count_if("was_returned").alias("returned"))
+    )
 
 
 def _lines(shop: Shop, ordered: Column, returns: DataFrame) -> DataFrame:

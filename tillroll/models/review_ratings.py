@@ -22,7 +22,8 @@ def review_rating_model(shop: Shop, cutoff: date = date(2025, 7, 1)) -> DataFram
     The model is a ridge regression on the words and word pairs of the whole title and text.
     """
     reviews = shop.reviews.withColumn("actual_rating", rules.usable_rating())
-    learned_from = F.coalesce(F.col("review_date") < cutoff, F.lit(False)) & F.isnotnull("actual_rating")
+    is_early = F.coalesce(F.col("review_date") < cutoff, F.lit(False))
+    learned_from = is_early & F.isnotnull("actual_rating")
     training = _with_terms(reviews.where(learned_from)).withColumns(
         {"label": F.col("actual_rating").cast("double"), "weight": F.lit(1.0)}
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +15,48 @@ from tillroll.session import checkpoint, concurrently
 from tillroll.sources.shop import Shop
 
 
-def customer_value_clusters(shop: Shop, k: int = 4, as_of: date = AS_OF, starts: int = 3) -> DataFrame:
+def customer_value_clusters(
+    shop: Shop, k: int = 4, as_of: date = AS_OF, starts: int = 3
+) -> DataFrame:
     """Each customer's k-means cluster by recency, log frequency and log spend, all standardised.
 
     The tightest result of several ``starts`` is kept. Cluster 1 spends the most.
     """
-    activity = customer_activity(shop.orders.dropna(subset=["customer_id", "order_date"]), "order_total_gbp", as_of)
+    orders = shop.orders.dropna(subset=["customer_id", "order_date"])
     customers = checkpoint(
-        activity.select("customer_id", "recency_days", "frequency", or_zero("monetary_gbp").alias("gross_gbp"))
+        customer_activity(orders, "order_total_gbp", as_of)
+        .withColumn("gross_gbp", or_zero("monetary_gbp"))
+        .drop("monetary_gbp")
     )
     axes = [F.col("recency_days"), F.log("frequency"), F.log1p(F.greatest("gross_gbp", F.lit(0)))]
-    spreads = customers.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in axes)).first()
-    if not any(varies for _, _, varies in spreads):
+    scales = customers.agg(*map(_scale, axes)).first()
+    if not any(scale.varies for scale in scales):
         return customers.withColumn("cluster_no", F.lit(1))
 
-    def standardised(axis: Column, mean: float, deviation: float, varies: bool) -> Column:
-        return (axis - mean) / deviation if varies else F.lit(0.0)
+    standardised = [
+        (axis - scale.mean) / scale.deviation if scale.varies else F.lit(0.0)
+        for axis, scale in zip(axes, scales)
+    ]
+    points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    point = F.array(*(standardised(axis, *spread) for axis, spread in zip(axes, spreads)))
-    points = customers.withColumn("features", array_to_vector(point))
-    fits = concurrently(shop.spark, lambda seed: KMeans(k=k, seed=seed, tol=5e-3, maxIter=50).fit(points), range(starts))
-    best = min(fits.values(), key=lambda model: model.summary.trainingCost)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, tol=5e-3, maxIter=50).fit(points)
 
-    centres = best.clusterCenters()
-    by_spend = sorted(range(len(centres)), key=lambda no: -centres[no][-1])
-    numbers = [by_spend.index(no) + 1 for no in range(len(centres))]
-    return best.transform(points).select(*customers.columns, F.get(F.lit(numbers), "prediction").alias("cluster_no"))
+    fits = concurrently(shop.spark, fit, range(starts)).values()
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select(*customers.columns, _by_spend(best).alias("cluster_no"))
+
+
+def _scale(axis: Column) -> Column:
+    return F.struct(
+        F.avg(axis).alias("mean"),
+        F.stddev_pop(axis).alias("deviation"),
+        (F.min(axis) < F.max(axis)).alias("varies"),
+    )
+
+
+def _by_spend(model: KMeansModel) -> Column:
+    """The predicted cluster, renumbered from 1 by the descending spend of its centre."""
+    spends = [centre[-1] for centre in model.clusterCenters()]
+    ranked = sorted(range(len(spends)), key=lambda cluster: -spends[cluster])
+    return F.array_position(F.lit(ranked), F.col("prediction")).cast("int")

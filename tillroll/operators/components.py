@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high"))
+    ends = edges.select(
+        F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high")
+    )
     return ends.where(F.col("low") != F.col("high"))
 
 

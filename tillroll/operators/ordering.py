@@ -212,7 +212,9 @@ def with_tiles(rows: DataFrame, tiles: int, unique: str, **measures: Column) ->
 
     def positions(stacked_count: int) -> list[int]:
         count = stacked_count // len(measures)
-        return [no * count + p for no in range(len(measures)) for p in tile_starts(count, tiles)[1:]]
+        return [
+            no * count + p for no in range(len(measures)) for p in tile_starts(count, tiles)[1:]
+        ]
 
     starts = keys_at(stacked, ["no", "value", unique], positions)
 

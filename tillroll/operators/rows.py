@@ -27,6 +27,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def in_key_range(wanted: DataFrame, key: str) -> Column:
+    """Whether a key lies from the lowest to the highest in ``wanted``, which is read at once.
+
+    Changes mostly concern recent ids and files lie roughly in id order, so ahead of a join this
+    filter spares most of a stored table's scan.
+    """
+    return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+
+
 def sum_by_label(rows: DataFrame, label: str, **measures: Column) -> DataFrame:
     """Additive aggregates per label, ignoring case and accents, under its least spelling.
 

@@ -36,6 +36,12 @@ def write_audit(shop: Shop, run: Run) -> DataFrame:
     sizes = results["row_counts"].select(
         F.concat(F.lit("rows_"), "table_name").alias("check_name"), "row_count"
     )
-    gaps = [results[name].unpivot([], None, "check_name", "row_count") for name in MISSING_VALUE_SCANS]
-    exceptions = profile.count_rows({name: results[name] for name in EXCEPTION_CHECKS}, "check_name")
-    return run.save("audit/summary", lambda: union_all([sizes, *gaps, exceptions]).hint("rebalance"))
+    gaps = [
+        results[name].unpivot([], None, "check_name", "row_count") for name in MISSING_VALUE_SCANS
+    ]
+    exceptions = profile.count_rows(
+        {name: results[name] for name in EXCEPTION_CHECKS}, "check_name"
+    )
+    return run.save(
+        "audit/summary", lambda: union_all([sizes, *gaps, exceptions]).hint("rebalance")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.operators.joins import lookup
+from tillroll.operators.rows import in_key_range
 from tillroll.plans.order_upserts import newest_versions
 from tillroll.reports.kpis import monthly_kpis
 from tillroll.schema import ORDERS
@@ -42,20 +43,26 @@ def refresh_months(table: KeyedTable, shop: Shop, updates: DataFrame) -> None:
     touched_before = table.read().where("refreshed").select(
         F.to_date("order_month").alias("month"), F.lit(False).alias("refreshed")
     )
-    months = checkpoint(
-        touched.unionByName(touched_before).groupBy("month").agg(F.max("refreshed").alias("refreshed"))
-    )
+    either = touched.unionByName(touched_before)
+    months = checkpoint(either.groupBy("month").agg(F.max("refreshed").alias("refreshed")))
     first_days = [row.month for row in months.collect()]
     if not first_days:
         return
 
     current = shop.orders.join(newest, "order_id", "left_anti").unionByName(newest)
-    figures = monthly_kpis(shop.replacing({ORDERS.name: current.where(_in_months(first_days))}))
+    figures = monthly_kpis(_narrowed(shop, current.where(_in_months(first_days))))
     labels = months.select(month_label("month").alias("order_month"), "refreshed")
     changes = lookup(labels, figures, ["order_month"], "left")
     table.upsert(changes.withColumn(DELETED, F.isnull("orders")))
 
 
+def _narrowed(shop: Shop, orders: DataFrame) -> Shop:
+    """The shop with only these orders, and only the payments and shipments in their id range."""
+    in_range = in_key_range(orders, "order_id")
+    children = {name: shop.table(name).where(in_range) for name in ("payments", "shipments")}
+    return shop.replacing({ORDERS.name: orders, **children})
+
+
 def _in_months(first_days: Collection[date | None]) -> Column:
     """Whether an order lies in one of the months. The lower bound lets a scan skip older files."""
     day, dated = F.col("order_date"), [first for first in first_days if first is not None]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.rows import last_per_key
+from tillroll.operators.rows import in_key_range, last_per_key
 from tillroll.schema import ORDERS
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.keyed import KeyedTable
@@ -22,7 +22,10 @@ def newest_versions(updates: DataFrame) -> DataFrame:
 
 def no_version() -> dict[str, Column]:
     """The :data:`VERSION` of a stored order, which is older than any from the feed."""
-    return {"updated_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
+    return {
+        "updated_at": F.lit(None).cast("timestamp_ntz"),
+        "update_id": F.lit(None).cast("bigint"),
+    }
 
 
 class MergedOrders:
@@ -46,7 +49,8 @@ class MergedOrders:
         self.quarantine.upsert(delivery.where(F.isnull("order_id")).distinct())
 
         version = F.struct(*VERSION)
-        current = self.table.read().select(
+        nearby = self.table.read().where(in_key_range(delivery, "order_id"))
+        current = nearby.select(
             "order_id", version.alias("current"), F.col("merge_action").alias("earlier_action")
         )
         was_stored = F.col("earlier_action") != "inserted"
@@ -59,6 +63,6 @@ class MergedOrders:
         )
 
     def read(self) -> DataFrame:
-        """The current orders, with the version that last changed each and what the feed did to it."""
+        """The current orders, each with its last version and what the feed did to it."""
         last_update = F.col("update_id").alias("last_update_id")
         return self.table.read().select(*ORDERS.columns, last_update, "merge_action")

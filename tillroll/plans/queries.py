@@ -27,7 +27,9 @@ def _shop_paths(data_dir: str) -> list[str]:
     return [table_path(data_dir, name) for name in SHOP_TABLES]
 
 
-def read_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_reviews_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The reviews in the CSV export as typed rows, with unreadable lines written aside."""
     return read_csv_table(read_export(spark, data_dir), "reviews", output_dir)
 
@@ -39,7 +41,9 @@ def load_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return line_outcomes(run).select("line_id", "target_table", "key_value", "outcome")
 
 
-def raw_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_quality_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile the raw tables and save the findings; return the summary."""
     with Run.start(spark, output_dir, _shop_paths(data_dir)) as run:
         return write_audit(Shop.from_parquet(spark, data_dir), run)
@@ -63,8 +67,10 @@ def report_pack(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         return write_reports(Shop.from_parquet(spark, data_dir), run)
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the CSV export, audit it, publish the views and write every report; return monthly KPIs."""
+def full_analysis_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load and audit the CSV export, publish views, write all reports; return monthly KPIs."""
     with Run.start(spark, output_dir, [export_location(spark, data_dir)]) as run:
         shop = load_tables(lambda: read_export(spark, data_dir), run)
         write_audit(shop, run)
@@ -73,7 +79,9 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.read("reports/monthly_kpi_report").orderBy("order_month")
 
 
-def anomaly_review_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def anomaly_review_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save one work queue of very large, duplicated and contradictory orders."""
     queue = anomalies.review_queue(Shop.from_parquet(spark, data_dir))
     return publish(queue, output_dir, "review_queue")
@@ -85,13 +93,17 @@ def order_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return publish(ledger, output_dir, "order_ledger")
 
 
-def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_status_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the periods that each order in the feed spent in each status."""
     history = orders.status_history(read_table(spark, data_dir, "order_updates"))
     return publish(history, output_dir, "status_history")
 
 
-def merged_customer_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merged_customer_value(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save which accounts belong together by email; return each person's orders and revenue."""
     shop = Shop.from_parquet(spark, data_dir)
     mapping = publish(account_mapping(shop), output_dir, "account_mapping")
@@ -106,7 +118,9 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merged.read()
 
 
-def monthly_kpi_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_kpi_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recompute the months of a stored KPI table that the feed of order versions touches."""
     shop = Shop.from_parquet(spark, data_dir)
     table = open_kpi_table(Folder(spark, output_folder(spark, output_dir)), shop)

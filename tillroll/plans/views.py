@@ -60,7 +60,7 @@ def control_totals(spark: SparkSession) -> DataFrame:
     """The row count and control total of each published view."""
 
     def control(name: str) -> DataFrame:
-        amount = total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None).cast(TOTAL)
+        amount = total(CONTROL_AMOUNTS.get(name, F.lit(None).cast(TOTAL)))
         return spark.table(name).select(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),

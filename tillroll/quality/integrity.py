@@ -30,7 +30,9 @@ def stored_key_violations(shop: Shop) -> DataFrame:
     """Null and repeated primary keys in tables that did not come through the CSV load."""
     return _null_or_repeated(
         union_all(
-            shop.table(name).select(F.lit(name).alias("table_name"), F.col(t.key).alias("key_value"))
+            shop.table(name).select(
+                F.lit(name).alias("table_name"), F.col(t.key).alias("key_value")
+            )
             for name, t in SHOP_TABLES.items()
         )
     )

@@ -61,9 +61,11 @@ def duplicate_emails(shop: Shop) -> DataFrame:
 
 
 def category_name_mismatches(shop: Shop) -> DataFrame:
-    """Categories whose typed name differs from the official one beyond case, accents and padding."""
+    """Categories whose typed and official names differ beyond case, accents and padding."""
     differs = match_key("category_name") != match_key("category_name_raw")
-    return shop.categories.where(differs).select("category_id", "category_name", "category_name_raw")
+    return shop.categories.where(differs).select(
+        "category_id", "category_name", "category_name_raw"
+    )
 
 
 def payment_exceptions(shop: Shop) -> DataFrame:

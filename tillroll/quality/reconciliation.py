@@ -164,7 +164,10 @@ def unverified_reviews(shop: Shop) -> DataFrame:
     """Reviews that no purchase backs or that repeat an earlier one, with the first reason found."""
     purchase = ["order_id", "product_id"]
     orders = shop.orders.select(
-        "order_id", "order_date", F.col("customer_id").alias("buyer_id"), F.lit(True).alias("ordered")
+        "order_id",
+        "order_date",
+        F.col("customer_id").alias("buyer_id"),
+        F.lit(True).alias("ordered"),
     )
     reviews = checkpoint(
         shop.reviews.join(orders, "order_id", "left").select(

@@ -53,7 +53,9 @@ def revenue_cube(shop: Shop) -> DataFrame:
     )
     return (
         sums.unionByName(buyers, allowMissingColumns=True)
-        .groupBy("total_level", month_label("month").alias("order_month"), "channel_id", "region_key")
+        .groupBy(
+            "total_level", month_label("month").alias("order_month"), "channel_id", "region_key"
+        )
         .agg(
             F.when(F.isnotnull("region_key"), F.min("ship_region")).alias("ship_region"),
             F.sum("orders").alias("orders"),
@@ -90,7 +92,9 @@ def daily_sales_trend(shop: Shop) -> DataFrame:
     )
     starts = F.col("edge") == 0
     changes = (
-        customer_days.select("*", F.posexplode(F.array(day, "span_end")).alias("edge", "calendar_date"))
+        customer_days.select(
+            "*", F.posexplode(F.array(day, "span_end")).alias("edge", "calendar_date")
+        )
         .groupBy("calendar_date")
         .agg(
             F.sum(F.when(starts, F.col("orders"))).alias("orders"),

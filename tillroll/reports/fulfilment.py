@@ -119,7 +119,9 @@ def dispatch_backlog_by_day(shop: Shop, late_after_days: int = rules.LATE_AFTER_
 
     def change(day: Column, waiting: int, overdue: int) -> Column:
         return F.struct(
-            day.alias("calendar_date"), F.lit(waiting).alias("waiting"), F.lit(overdue).alias("overdue")
+            day.alias("calendar_date"),
+            F.lit(waiting).alias("waiting"),
+            F.lit(overdue).alias("overdue"),
         )
 
     def dispatch_from(day: Column) -> Column:
@@ -158,7 +160,7 @@ def dispatch_backlog_by_day(shop: Shop, late_after_days: int = rules.LATE_AFTER_
 
 
 def order_funnel_by_channel(shop: Shop) -> DataFrame:
-    """Per channel, how many orders were placed, then paid, shipped, delivered, reviewed, returned."""
+    """Per channel, the orders that were placed, paid, shipped, delivered, reviewed and returned."""
     evidence = {
         "paid": shop.payments.where(rules.money_taken()),
         "shipped": shop.shipments.where(F.isnotnull("shipped_date")),
@@ -168,7 +170,10 @@ def order_funnel_by_channel(shop: Shop) -> DataFrame:
     }
     bits = {step: 1 << no for no, step in enumerate(evidence)}
     progress = (
-        union_all(evidence[step].select("order_id", F.lit(bit).alias("steps")) for step, bit in bits.items())
+        union_all(
+            evidence[step].select("order_id", F.lit(bit).alias("steps"))
+            for step, bit in bits.items()
+        )
         .groupBy("order_id")
         .agg(F.bit_or("steps").alias("steps"))
     )

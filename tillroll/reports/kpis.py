@@ -58,6 +58,7 @@ def headline_kpis(shop: Shop) -> DataFrame:
     """Six headline figures, in which an order counts once however often payment was tried."""
     known = F.isnotnull("customer_id")
     returning = F.count_if(known & (F.col("orders") > 1))
+    repeat_pct = ratio(returning * 100, F.count_if(known), DecimalType(4, 1))
     return (
         net_orders(shop)
         .groupBy("customer_id")
@@ -73,6 +74,6 @@ def headline_kpis(shop: Shop) -> DataFrame:
             or_zero(F.sum("orders")).alias("orders"),
             F.count_if(known).alias("active_customers"),
             ratio(F.sum("gross"), F.sum("priced"), AMOUNT).alias("avg_order_value_gbp"),
-            ratio(returning * 100, F.count_if(known), DecimalType(4, 1)).alias("repeat_customer_pct"),
+            repeat_pct.alias("repeat_customer_pct"),
         )
     )

@@ -127,7 +127,9 @@ def product_abc_classes(shop: Shop, a_below_pct: int = 80, b_below_pct: int = 95
     """Earning products in revenue order, classed by the share that the better ones already make."""
     revenue, everything = F.col("revenue_gbp"), F.col("all_revenue")
     earners = checkpoint(
-        _product_revenue(shop).where(revenue > 0).select("product_id", revenue, (-revenue).alias("descending"))
+        _product_revenue(shop)
+        .where(revenue > 0)
+        .select("product_id", revenue, (-revenue).alias("descending"))
     )
     running = SplitWindow(earners, ["descending", "product_id"]).running_totals(
         earners, revenue_position=F.lit(1), cumulative=revenue

@@ -44,9 +44,14 @@ def revenue_by_month(shop: Shop) -> DataFrame:
 def aov_by_region(shop: Shop) -> DataFrame:
     """The mean order total per shipping region, highest first. Padded names stay apart."""
     sums = sum_by_label(
-        shop.orders, "ship_region", value=F.sum("order_total_gbp"), priced=F.count("order_total_gbp")
+        shop.orders,
+        "ship_region",
+        value=F.sum("order_total_gbp"),
+        priced=F.count("order_total_gbp"),
+    )
+    means = sums.select(
+        "ship_region", ratio("value", "priced", AMOUNT).alias("avg_order_value_gbp")
     )
-    means = sums.select("ship_region", ratio("value", "priced", AMOUNT).alias("avg_order_value_gbp"))
     return means.orderBy(F.desc("avg_order_value_gbp"), "ship_region")
 
 
@@ -85,7 +90,9 @@ def channel_efficiency(shop: Shop) -> DataFrame:
     Orders without a known channel are left out. Revenue is summed per channel straight away; only
     the count of customers needs a shuffle by customer, and that carries no amounts.
     """
-    channels = shop.channels.select("channel_id", "channel_name", fold("channel_name").alias("name_key"))
+    channels = shop.channels.select(
+        "channel_id", "channel_name", fold("channel_name").alias("name_key")
+    )
     revenue = (
         shop.derived(weighted_orders)
         .groupBy("channel_id")

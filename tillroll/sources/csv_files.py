@@ -29,8 +29,8 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     ``line_id`` follows the order of file names and then of lines. Large files are read in splits
     by many tasks: a line's number is its place in its split plus the lines of the earlier splits.
     """
-    text = spark.read.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True).text(folder)
-    placed = text.select(
+    reader = spark.read.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
+    placed = reader.text(folder).select(
         "_metadata.file_name",
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),

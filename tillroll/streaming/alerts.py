@@ -54,7 +54,12 @@ def shipping_alerts(job: StreamJob) -> DataFrame:
         late_dispatch=rules.dispatched_late(),
     )
     alerts = join_children(orders, shipments, "order_id", _salted_orders(job), "inner").select(
-        "shipment_id", alert.alias("alert"), "order_id", "order_date", "shipped_date", "delivered_date"
+        "shipment_id",
+        alert.alias("alert"),
+        "order_id",
+        "order_date",
+        "shipped_date",
+        "delivered_date",
     )
     return job.append_to("shipping_alerts", alerts)
 
@@ -65,7 +70,9 @@ def _salted_orders(job: StreamJob) -> list[int]:
     They are part of the state's key, so the list is saved and reused on every restart.
     """
     if job.output.read_note(_SALTED_ORDERS) is None:
-        job.output.write_note(_SALTED_ORDERS, {"ids": hot_keys(job.stored("shipments"), "order_id")})
+        job.output.write_note(
+            _SALTED_ORDERS, {"ids": hot_keys(job.stored("shipments"), "order_id")}
+        )
     return job.output.read_note(_SALTED_ORDERS)["ids"]
 
 
@@ -74,7 +81,9 @@ def payment_failure_rates(job: StreamJob) -> DataFrame:
     method = F.when(is_missing("payment_method"), "unknown").otherwise(normalised("payment_method"))
     rates = (
         job.stream("payments")
-        .select("payment_date", method.alias("payment_method"), rules.payment_failed().alias("failed"))
+        .select(
+            "payment_date", method.alias("payment_method"), rules.payment_failed().alias("failed")
+        )
         .groupBy(F.window("payment_date", "24 hours", "6 hours"), "payment_method")
         .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failed"))
         .select(

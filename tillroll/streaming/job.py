@@ -55,9 +55,13 @@ class StreamJob:
         """A table as a stream of its files, under its declared schema."""
         # Spark streams from a single file only if the path is a pattern, so it is made into one.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", table_path(self._data_dir, name))
-        reader = self.spark.readStream.schema(TABLES[name].ddl)
-        # Spark would skip files that are a week older than the newest that it has seen.
-        return reader.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d").parquet(path)
+        return (
+            self.spark.readStream.schema(TABLES[name].ddl)
+            .option("maxFilesPerTrigger", self._files_per_batch)
+            # Spark would skip files that are a week older than the newest that it has seen.
+            .option("maxFileAge", "36500d")
+            .parquet(path)
+        )
 
     def append_to(self, name: str, rows: DataFrame) -> DataFrame:
         """Append each row once to a Parquet table, and return that table."""

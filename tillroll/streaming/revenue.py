@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import flag, total
-from tillroll.operators.rows import last_per_key, union_all
+from tillroll.operators.rows import in_key_range, last_per_key, union_all
 from tillroll.plans.order_upserts import VERSION, no_version
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.streaming.job import StreamJob
@@ -71,12 +71,8 @@ def _contributions(orders: DataFrame) -> DataFrame:
 
 
 def _advances(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrived versions that are news, each with the contribution ``before`` it, if any.
-
-    Changes mostly concern recent orders, so the range of their ids spares most of the scan.
-    """
-    lowest, highest = arrived.agg(F.min("order_id"), F.max("order_id")).first()
-    nearby = known.where(F.col("order_id").between(lowest, highest))
+    """The arrived versions that are news, each with the contribution ``before`` it, if any."""
+    nearby = known.where(in_key_range(arrived, "order_id"))
     before = last_per_key(nearby.join(arrived, "order_id", "left_semi"), ["order_id"], VERSION)
     is_newer = F.struct(*VERSION) > F.struct(*(f"before.{name}" for name in VERSION))
     packed = before.select("order_id", F.struct("*").alias("before"))
