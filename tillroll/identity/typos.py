@@ -5,7 +5,10 @@ matched by an equi-join on their deletion variants. Trying every two positions w
 variants per address. But the first edit sits where the common prefix of the pair ends, and the
 last where their common suffix begins. So only *forks* need trying: positions at which some other
 address with the same prefix, or suffix, goes on differently. Their number grows with the logarithm
-of the table, and a shared domain contributes almost none. No pair is missed.
+of the table, and a shared domain contributes almost none.
+
+No pair is missed. Emails meet only if they are the same text but for two characters each, so the
+size of a group depends on how alike the addresses are and not on how many there are.
 """
 
 from __future__ import annotations

@@ -36,33 +36,41 @@ class MergedOrders:
     """
 
     def __init__(self, folder: Folder, stored_orders: DataFrame):
-        """Open the table in ``folder``, starting it from ``stored_orders`` the first time."""
+        """Open the table in ``folder``. The first merge starts it from ``stored_orders``."""
         self.table = KeyedTable(folder / "orders", ["order_id"])
         self.quarantine = KeyedTable(folder / "quarantine", ["update_id"])
-        if not self.table.exists():
-            self.table.replace(
-                stored_orders.withColumns({**no_version(), "merge_action": F.lit("kept")})
-            )
+        self._stored = stored_orders.withColumns({**no_version(), "merge_action": F.lit("kept")})
 
     def merge(self, delivery: DataFrame) -> None:
-        """Write the orders that a delivery changes, and quarantine versions without an order id."""
-        self.quarantine.upsert(delivery.where(F.isnull("order_id")).distinct())
+        """Merge a delivery, and quarantine its versions without an order id.
 
-        version = F.struct(*VERSION)
-        nearby = self.table.read().where(in_key_range(delivery, "order_id"))
-        current = nearby.select(
-            "order_id", version.alias("current"), F.col("merge_action").alias("earlier_action")
-        )
-        was_stored = F.col("earlier_action") != "inserted"
-        self.table.upsert(
-            newest_versions(delivery)
-            .join(current, "order_id", "left")
-            .where(F.isnull("current") | (version > F.col("current")))
-            .withColumn("merge_action", F.when(was_stored, "updated").otherwise("inserted"))
-            .drop("current", "earlier_action")
-        )
+        The first merge writes the whole table, and later ones only the orders that they change.
+        """
+        self.quarantine.upsert(delivery.where(F.isnull("order_id")).distinct())
+        if self.table.exists():
+            self.table.upsert(_changes(self.table.read(), delivery))
+        else:
+            delivered = delivery.select("order_id").distinct()
+            untouched = self._stored.join(delivered, "order_id", "left_anti")
+            self.table.replace(untouched.unionByName(_changes(self._stored, delivery)))
 
     def read(self) -> DataFrame:
         """The current orders, each with its last version and what the feed did to it."""
         last_update = F.col("update_id").alias("last_update_id")
         return self.table.read().select(*ORDERS.columns, last_update, "merge_action")
+
+
+def _changes(orders: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The new state of each order for which the delivery holds a newer version than ``orders``."""
+    version = F.struct(*VERSION)
+    current = orders.where(in_key_range(delivery, "order_id")).select(
+        "order_id", version.alias("current"), F.col("merge_action").alias("earlier_action")
+    )
+    was_stored = F.col("earlier_action") != "inserted"
+    return (
+        newest_versions(delivery)
+        .join(current, "order_id", "left")
+        .where(F.isnull("current") | (version > F.col("current")))
+        .withColumn("merge_action", F.when(was_stored, "updated").otherwise("inserted"))
+        .drop("current", "earlier_action")
+    )

@@ -5,6 +5,8 @@ Without ``output_dir`` a job writes to a new folder inside ``spark.checkpoint.di
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.cleaning.customers import account_mapping
@@ -16,7 +18,7 @@ from tillroll.plans.report_pack import write_reports
 from tillroll.plans.views import control_totals, publish_view, register_views
 from tillroll.reports import anomalies, customers, orders
 from tillroll.schema import SHOP_TABLES
-from tillroll.session import output_folder
+from tillroll.session import concurrently, output_folder
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.runs import Run, publish
 from tillroll.sources.csv_files import export_location, read_export
@@ -73,9 +75,12 @@ def full_analysis_run(
     """Load and audit the CSV export, publish views, write all reports; return monthly KPIs."""
     with Run.start(spark, output_dir, [export_location(spark, data_dir)]) as run:
         shop = load_tables(lambda: read_export(spark, data_dir), run)
-        write_audit(shop, run)
-        register_views(shop)
-        write_reports(shop, run)
+        stages = (
+            lambda: write_audit(shop, run),
+            lambda: register_views(shop),
+            lambda: write_reports(shop, run),
+        )
+        concurrently(spark, operator.call, stages)
     return run.read("reports/monthly_kpi_report").orderBy("order_month")
 
 

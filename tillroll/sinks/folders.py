@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from collections.abc import Sequence
@@ -36,15 +35,6 @@ class Folder:
         suffixes = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return sorted((int(suffix) for suffix in suffixes if suffix.isdigit()), reverse=True)
 
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and times of all files here, to notice changed input."""
-        listing = self._files.listFiles(self._hadoop_path, True)
-        files = []
-        while listing.hasNext():
-            file = listing.next()
-            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-        return hashlib.sha256(json.dumps(sorted(files)).encode()).hexdigest()
-
     def read_note(self, name: str) -> dict | None:
         """A note's content, or ``None`` if it was never written."""
         path = self._hadoop_path.suffix(f"/{name}")

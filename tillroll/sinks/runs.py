@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import output_folder
 from tillroll.sinks.folders import Folder
@@ -32,7 +33,7 @@ class Run:
         A job that names no input paths always begins anew.
         """
         root = Folder(spark, output_folder(spark, output_dir))
-        state = {"inputs": [Folder(spark, path).fingerprint() for path in inputs]}
+        state = {"inputs": _fingerprint(spark, inputs) if inputs else None}
         number = max(root.numbers(_PREFIX), default=0)
         last = cls(root, number)
         if inputs and not last.is_finished() and last.folder.read_note(_STARTED) == state:
@@ -78,6 +79,12 @@ class Run:
         return table.read_table()
 
 
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A digest of the names, sizes and times of all files under the paths. No content is read."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write one table as a run of its own, replacing the previous one, and return it as written."""
     with Run.start(rows.sparkSession, output_dir) as run:
