@@ -18,7 +18,7 @@ from tillroll.models.delivery import delivery_time_model
 from tillroll.models.demand import category_demand_forecast
 from tillroll.models.fraud import order_fraud_scores
 from tillroll.models.rating_delay import rating_delay_regression
-from tillroll.models.recommendations import product_recommendations
+from tillroll.models.recommendations import HALF_LIFE_DAYS, PRIOR_PURCHASES, product_recommendations
 from tillroll.models.repeat_purchase import repeat_purchase_model
 from tillroll.models.return_risk import return_risk_model
 from tillroll.models.review_ratings import review_rating_model
@@ -217,19 +217,35 @@ def test_recommendations_beat_best_sellers(shop, sample_dir):
     assert sum(product in later.get(customer, ()) for customer, _, product in suggested) > baseline
 
 
-def test_recommendation_lists_are_as_long_as_the_catalogue_allows(spark, awkward_dir):
-    history = purchases(awkward_dir, "<")
-    sold = set().union(*history.values())
-    lists = defaultdict(dict)
-    suggested = product_recommendations(Shop.from_parquet(spark, awkward_dir), n=25)
-    for customer, position, product in rows_of(suggested):
-        assert product in sold - history[customer] and product not in lists[customer]
-        lists[customer][product] = position
-
-    lengths = {customer: min(25, len(sold - owned)) for customer, owned in history.items()}
-    assert min(lengths.values()) < 25
-    for customer, length in lengths.items():
-        assert sorted(lists[customer].values()) == list(range(1, length + 1))
+@pytest.mark.parametrize("n", [3, 25])
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, awkward_dir, n):
+    history = select(
+        awkward_dir,
+        """SELECT customer_id, product_id, category_id, DATE '2025-10-01' - max(order_date)
+        FROM order_items JOIN products USING (product_id) JOIN shop_orders USING (order_id)
+        WHERE customer_id IS NOT NULL AND order_date < '2025-10-01' GROUP BY ALL""",
+    )
+    popularity, of_category, category, owned = Counter(), Counter(), {}, defaultdict(set)
+    for customer, product, category_id, age in history:
+        freshness = math.ceil(1000 * 0.5 ** (age / HALF_LIFE_DAYS))
+        popularity[product] += freshness
+        of_category[category_id] += freshness
+        category[product] = category_id
+        owned[customer].add(product)
+
+    def score(customer: int, product: int) -> float:
+        bought = sum(category[other] == category[product] for other in owned[customer])
+        share = of_category[category[product]] / popularity.total()
+        return (PRIOR_PURCHASES + bought / share) * popularity[product]
+
+    expected = []
+    for customer, products in owned.items():
+        ranked = sorted(
+            (-score(customer, product), product) for product in popularity.keys() - products
+        )
+        expected += [(customer, place, product) for place, (_, product) in enumerate(ranked[:n], 1)]
+    suggested = product_recommendations(Shop.from_parquet(spark, awkward_dir), n=n)
+    assert sorted(rows_of(suggested)) == sorted(expected)
 
 
 @pytest.mark.parametrize("fixture", ["sample_dir", "awkward_dir"])

@@ -119,9 +119,7 @@ def test_salting_spreads_a_hot_parent_and_changes_no_row(spark, skewed, settings
     assert largest_task_share(salted) < 0.2
 
 
-@pytest.mark.parametrize(
-    "name", ["manual_review_orders", "order_customer_sequence", "stream_shipping_exceptions"]
-)
+@pytest.mark.parametrize("name", ["manual_review_orders", "order_customer_sequence"])
 def test_queries_with_salted_orders(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(joins, "_SAMPLED_PER_HOT_KEY", 4)

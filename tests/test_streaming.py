@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_shop
 from tests.support import add_file, assert_matches_definition, plain, records, watch_writes
 from tillroll.schema import SHOP_TABLES
-from tillroll.streaming import alerts, duplicates, ingest, revenue
+from tillroll.streaming import duplicates, ingest, payments, revenue, shipping
 from tillroll.streaming.job import StreamJob
 
 TABLES = awkward_shop(seed=3)
@@ -22,9 +22,9 @@ TABLES = awkward_shop(seed=3)
 STREAMS = {
     "stream_csv_ingest": (ingest.ingest_csv_lines, ["csv_lines"]),
     "stream_monthly_revenue": (revenue.monthly_revenue, ["order_updates"]),
-    "stream_payment_exceptions": (alerts.payment_alerts, ["payments"]),
-    "stream_shipping_exceptions": (alerts.shipping_alerts, ["shipments", "shop_orders"]),
-    "stream_payment_failure_rate": (alerts.payment_failure_rates, ["payments"]),
+    "stream_payment_exceptions": (payments.payment_alerts, ["payments"]),
+    "stream_shipping_exceptions": (shipping.shipping_alerts, ["shipments", "shop_orders"]),
+    "stream_payment_failure_rate": (payments.payment_failure_rates, ["payments"]),
     "stream_duplicate_orders": (duplicates.duplicate_orders, ["shop_orders"]),
     "stream_customers_dedup": (duplicates.surviving_customers, ["customers"]),
 }
@@ -64,6 +64,7 @@ def test_the_result_is_current_after_each_delivery(spark, tmp_path, name):
     [
         ("stream_monthly_revenue", "monthly_revenue/version-00000003"),
         ("stream_monthly_revenue", "changed_orders/version-00000002"),
+        ("stream_shipping_exceptions", "shipping_alerts/batch=1"),
         ("stream_duplicate_orders", "duplicate_orders/version-00000002"),
     ],
 )

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import SplitWindow
 from tillroll.operators.rows import count_up_to
@@ -69,8 +70,16 @@ def _candidates(owned: DataFrame, n: int) -> DataFrame:
     wanted = lookup(tastes, shares, _CHART).select(
         "customer_id", *_CHART, affinity.alias("affinity"), (bought + n).alias("place")
     )
-    return lookup(count_up_to(wanted, "place"), charts, [*_CHART, "place"]).select(
-        "customer_id", "product_id", (F.col("affinity") * F.col("popularity")).alias("score")
+
+    # A chart supplies n products that score at least what its last wanted place does, so nothing
+    # below the best of these floors can make the customer's list.
+    position, score = [*_CHART, "place"], F.col("affinity") * F.col("popularity")
+    floor = F.max(or_zero(score)).over(Window.partitionBy("customer_id"))
+    wanted = lookup(wanted, charts, position, "left").select(*wanted.columns, floor.alias("floor"))
+    return (
+        lookup(count_up_to(wanted, "place"), charts, position)
+        .where(score >= F.col("floor"))
+        .select("customer_id", "product_id", score.alias("score"))
     )
 
 

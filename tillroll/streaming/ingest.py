@@ -32,32 +32,17 @@ def ingest_csv_lines(job: StreamJob) -> DataFrame:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         accepted = batch.where(F.isnull("defect"))
-        outputs = {
+        tables = {
             **{f"staging/{name}": typed_rows(accepted, name) for name in SHOP_TABLES},
             "quarantine": quarantined(batch.where(F.isnotnull("defect"))),
             "file_accounts": _file_accounts(batch),
         }
-
-        def write(name: str) -> None:
-            partition = job.output / name / f"batch={batch_id}"
-            if partition.table_details() is None:
-                partition.write_table(outputs[name])
-
-        batch.persist()
-        try:
-            batch.count()
-            concurrently(job.spark, write, outputs)
-        finally:
-            batch.unpersist()
+        concurrently(job.spark, lambda name: job.append_batch(name, tables[name], batch_id), tables)
 
     judged = judge_lines(job.stream("csv_lines"))
     job.for_each_batch(judged, append)
-
-    schema, accounts = _file_accounts(judged).schema, job.output / "file_accounts"
-    if not accounts.exists():
-        return job.spark.createDataFrame([], schema)
-    batches = job.spark.read.schema(schema).parquet(accounts.path)
-    return batches.groupBy(*_FILE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    per_batch = job.appended("file_accounts", _file_accounts(judged).schema)
+    return per_batch.groupBy(*_FILE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _file_accounts(judged: DataFrame) -> DataFrame:

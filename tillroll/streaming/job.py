@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillroll.schema import TABLES
 from tillroll.session import output_folder
@@ -84,8 +85,30 @@ class StreamJob:
         return table.read() if table.exists() else self.spark.createDataFrame([], aggregate.schema)
 
     def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch to ``write``, which may see the last batch id again after a restart."""
-        self._run(rows.writeStream.foreachBatch(write))
+        """Hand each batch, read once, to ``write``. After a restart its last id may come again."""
+
+        def cached(batch: DataFrame, batch_id: int) -> None:
+            try:
+                batch.persist().count()
+                write(batch, batch_id)
+            finally:
+                batch.unpersist()
+
+        self._run(rows.writeStream.foreachBatch(cached))
+
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a table's partition ``batch=<id>`` unless it is complete already, and return it."""
+        partition = self.output / name / f"batch={batch_id}"
+        if partition.table_details() is None:
+            partition.write_table(rows)
+        return partition.read_table()
+
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """All rows that :meth:`append_batch` has written to a table."""
+        table = self.output / name
+        if not table.exists():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(table.path).drop("batch")
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.trigger(**self._trigger)

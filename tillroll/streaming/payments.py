@@ -1,4 +1,4 @@
-"""Alerts on payments and shipments, raised as the rows arrive."""
+"""Watching payments as they arrive."""
 
 from __future__ import annotations
 
@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.numbers import RATE, ratio
 from tillroll.functions.text import is_missing, normalised
-from tillroll.operators.joins import hot_keys, join_children
 from tillroll.streaming.job import StreamJob
 
-_SALTED_ORDERS = "_salted_orders.json"
-
 
 def payment_alerts(job: StreamJob) -> DataFrame:
     """Append an alert for each contradiction between an arriving payment and its stored order."""
@@ -36,46 +33,6 @@ def payment_alerts(job: StreamJob) -> DataFrame:
     return job.append_to("payment_alerts", alerts)
 
 
-def shipping_alerts(job: StreamJob) -> DataFrame:
-    """Match the streams of orders and shipments, and append alerts on impossible or late dates.
-
-    Either side may come first, so both wait in state, cut down to ids and dates. A parcel without
-    a dispatch date can raise nothing and is not kept.
-    """
-    orders = job.stream("shop_orders").select("order_id", "order_date")
-    shipments = (
-        job.stream("shipments")
-        .select("shipment_id", "order_id", "shipped_date", "delivered_date")
-        .dropna(subset=["order_id", "shipped_date"])
-    )
-    alert = rules.each_that_holds(
-        shipped_before_order=rules.shipped_before_order(),
-        delivered_before_shipped=rules.delivered_before_shipped(),
-        late_dispatch=rules.dispatched_late(),
-    )
-    alerts = join_children(orders, shipments, "order_id", _salted_orders(job), "inner").select(
-        "shipment_id",
-        alert.alias("alert"),
-        "order_id",
-        "order_date",
-        "shipped_date",
-        "delivered_date",
-    )
-    return job.append_to("shipping_alerts", alerts)
-
-
-def _salted_orders(job: StreamJob) -> list[int]:
-    """The orders with very many shipments at the job's first start.
-
-    They are part of the state's key, so the list is saved and reused on every restart.
-    """
-    if job.output.read_note(_SALTED_ORDERS) is None:
-        job.output.write_note(
-            _SALTED_ORDERS, {"ids": hot_keys(job.stored("shipments"), "order_id")}
-        )
-    return job.output.read_note(_SALTED_ORDERS)["ids"]
-
-
 def payment_failure_rates(job: StreamJob) -> DataFrame:
     """Keep the share of failed payments current, per method and 24 hours starting every six."""
     method = F.when(is_missing("payment_method"), "unknown").otherwise(normalised("payment_method"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.streaming import alerts, duplicates, ingest, revenue
+from tillroll.streaming import duplicates, ingest, payments, revenue, shipping
 from tillroll.streaming.job import StreamJob
 
 
@@ -30,21 +30,21 @@ def stream_payment_exceptions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise alerts on contradictory payments as they arrive."""
-    return alerts.payment_alerts(StreamJob(spark, data_dir, output_dir, every))
+    return payments.payment_alerts(StreamJob(spark, data_dir, output_dir, every))
 
 
 def stream_shipping_exceptions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise alerts on impossible and late shipping dates as orders and parcels arrive."""
-    return alerts.shipping_alerts(StreamJob(spark, data_dir, output_dir, every))
+    return shipping.shipping_alerts(StreamJob(spark, data_dir, output_dir, every))
 
 
 def stream_payment_failure_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each payment method's failure rate current over sliding 24-hour windows."""
-    return alerts.payment_failure_rates(StreamJob(spark, data_dir, output_dir, every))
+    return payments.payment_failure_rates(StreamJob(spark, data_dir, output_dir, every))
 
 
 def stream_duplicate_orders(
