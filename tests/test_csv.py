@@ -14,7 +14,7 @@ from tests.support import bag, frame, plain, records, rows_of, select
 from tillroll.plans.load import read_csv_table
 from tillroll.schema import SHOP_TABLES
 from tillroll.sinks.runs import Run
-from tillroll.sources.csv_files import read_csv_files
+from tillroll.sources.csv_files import load_table, read_csv_files
 from tillroll.sources.csv_format import valid_field
 from tillroll.sources.csv_lines import judge_lines, typed_rows
 
@@ -114,3 +114,14 @@ def test_lines_are_numbered_across_splits_and_files(spark, settings, tmp_path):
     expected = [(*file, no, text) for file in files for no, text in enumerate(texts, 1)]
     lines = read_csv_files(spark, str(tmp_path))
     assert sorted(rows_of(lines)) == [(no, *line) for no, line in enumerate(expected, 1)]
+
+
+def test_loading_one_file_fails_at_an_unreadable_line(spark, tmp_path):
+    file = tmp_path / "any name.txt"
+    file.write_text('id,name,group\n1, Search ,\n,"Mail, paid",Owned\n')
+    channels = load_table(spark, "marketing_channels", str(file))
+    assert set(rows_of(channels)) == {(1, " Search ", None), (None, "Mail, paid", "Owned")}
+
+    file.write_text("id,name,group\n1,Search,\ntwo,Mail,\n")
+    with pytest.raises(Exception, match="line 3: bad_value"):
+        load_table(spark, "marketing_channels", str(file)).collect()

@@ -106,16 +106,15 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_an_aggregate(spark, settings)
     assert joined.count() == 60_000
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_salting_spreads_a_hot_parent_and_changes_no_row(spark, skewed, settings, monkeypatch, how):
+def test_salting_spreads_a_hot_parent_and_changes_no_row(spark, skewed, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
     parents = spark.range(3, 600).toDF("grp")
     assert joins.hot_keys(skewed, "grp") == [7]
 
     # Group 8 has fewer children than there are salts.
-    salted = joins.join_children(parents, skewed, "grp", [7, 8], how)
-    assert_same(salted, parents.join(skewed, "grp", how))
+    salted = joins.join_children(parents, skewed, "grp", [7, 8])
+    assert_same(salted, parents.join(skewed, "grp", "left"))
     assert largest_task_share(salted) < 0.2
 
 

@@ -45,21 +45,19 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
 
 
-def join_children(
-    parents: DataFrame, children: DataFrame, key: str, hot: Sequence, how: str = "left"
-) -> DataFrame:
-    """An inner or left join of parents to their children that salts the ``hot`` keys.
+def join_children(parents: DataFrame, children: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """A left join of parents to their children that salts the ``hot`` keys.
 
     The children of a hot key are dealt out over ``SALTS`` copies of their parent, by a hash of
     all their columns, so these should include an id. Every hot key must occur in ``children``.
     """
     if not hot:
-        return parents.join(children, key, how)
+        return parents.join(children, key, "left")
     is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     dealt = children.withColumns(
         {"_salt": F.pmod(F.hash(*children.columns), last_salt + 1), "_matched": F.lit(True)}
     )
-    joined = copies.join(dealt, [key, "_salt"], how)
+    joined = copies.join(dealt, [key, "_salt"], "left")
     return joined.where(F.col("_matched") | ~is_hot).drop("_salt", "_matched")

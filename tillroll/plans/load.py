@@ -14,8 +14,7 @@ from tillroll.schema import SHOP_TABLES, Table
 from tillroll.session import concurrently
 from tillroll.sinks.runs import Run, publish
 from tillroll.sources.csv_lines import (
-    BAD_VALUE,
-    MALFORMED,
+    is_unreadable,
     judge_lines,
     quarantined,
     typed_rows,
@@ -34,12 +33,10 @@ _STAGED = "staging/lines"
 
 def read_csv_table(lines: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """One table's readable lines as typed rows. The others are written aside; keys go unchecked."""
-    if name not in SHOP_TABLES:
-        raise ValueError(f"Not a shop table: {name}")
     judged = judge_lines(lines.where(F.col("target_table") == name))
-    unreadable = judged.where(F.col("defect").isin(MALFORMED, BAD_VALUE))
-    publish(quarantined(unreadable), output_dir, "quarantine")
-    return typed_rows(judged, name, "line_id")
+    rows = typed_rows(judged, name, "line_id")
+    publish(quarantined(judged.where(is_unreadable())), output_dir, "quarantine")
+    return rows
 
 
 def load_tables(read_lines: Callable[[], DataFrame], run: Run) -> Shop:

@@ -1,4 +1,4 @@
-"""Reading CSV export files as numbered lines, for :mod:`tillroll.sources.csv_lines` to parse."""
+"""Reading CSV export files, as typed rows or as numbered lines for the load to judge."""
 
 from __future__ import annotations
 
@@ -9,33 +9,61 @@ from tillroll.operators.joins import lookup
 from tillroll.schema import SHOP_TABLES, SHORT_NAMES
 from tillroll.session import checkpoint
 from tillroll.sinks.folders import Folder
+from tillroll.sources.csv_lines import is_unreadable, judge_lines, typed_rows
 from tillroll.sources.shop import read_table, table_path
 
 _SPLIT = ("file_name", "file_path", "split_start")
 
 
-def _target_table(file_name: str) -> Column:
-    """The table that a file such as ``reviews.csv`` or ``orders_0002.csv`` is for."""
-    stem = F.regexp_replace(file_name, r"([-_][0-9][-_0-9]*)?\.csv.*\z", "")
-    table = stem
-    for short, name in SHORT_NAMES.items():
-        table = F.when(stem == short, name).otherwise(table)
-    return table
+def load_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One table from a CSV file or a folder of them, under its declared schema.
+
+    Reading fails at a line that breaks the format or a type, and says which. To set such lines
+    aside and to check keys as well, use :mod:`tillroll.plans.load`.
+    """
+    judged = judge_lines(_numbered_lines(spark.read.text(path), F.lit(name)))
+    complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", "defect")
+    strict = F.when(is_unreadable(), F.raise_error(complaint)).otherwise(F.col("defect"))
+    return typed_rows(judged.withColumn("defect", strict), name)
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the shop's ``*.csv`` files under a folder, with the columns of ``csv_lines``.
+    """All lines of the shop's ``*.csv`` files under a folder, with the columns of ``csv_lines``."""
+    reader = spark.read.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
+    return _numbered_lines(reader.text(folder), _table_by_file_name())
+
+
+def export_location(spark: SparkSession, data_dir: str) -> str:
+    """A data folder's ``csv_lines`` table if it has one, else the folder with its CSV files."""
+    table = table_path(data_dir, "csv_lines")
+    return table if Folder(spark, table).exists() else data_dir
+
+
+def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV export in a data folder, in whichever form it lies there."""
+    if export_location(spark, data_dir) == data_dir:
+        return read_csv_files(spark, data_dir)
+    return read_table(spark, data_dir, "csv_lines")
+
 
-    ``line_id`` follows the order of file names and then of lines. Large files are read in splits
-    by many tasks: a line's number is its place in its split plus the lines of the earlier splits.
+def _table_by_file_name() -> Column:
+    """The table that a file such as ``reviews.csv`` or ``orders_0002.csv`` is for."""
+    stem = F.regexp_replace("file_name", r"([-_][0-9][-_0-9]*)?\.csv.*\z", "")
+    return F.coalesce(*(F.when(stem == short, name) for short, name in SHORT_NAMES.items()), stem)
+
+
+def _numbered_lines(text: DataFrame, target_table: Column) -> DataFrame:
+    """Lines with their number in their file, and a ``line_id`` by file name and that number.
+
+    Large files are read in splits by many tasks. A line's number is its place in its split plus
+    the lines of the earlier splits.
     """
-    reader = spark.read.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
-    placed = reader.text(folder).select(
+    placed = text.select(
         "_metadata.file_name",
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
-    ).where(_target_table("file_name").isin(list(SHOP_TABLES)))
+    ).where(target_table.isin(list(SHOP_TABLES)))
     # The checkpoint fixes the serial numbers, which are consecutive within a split.
     lines = checkpoint(placed.withColumn("serial", F.monotonically_increasing_id()))
 
@@ -46,25 +74,12 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
         *_SPLIT,
         (F.sum("lines").over(overall) - F.col("last")).alias("to_line_id"),
         (F.sum("lines").over(in_file) - F.col("last")).alias("to_line_no"),
-        _target_table("file_name").alias("target_table"),
+        target_table.alias("target_table"),
     )
-    return lookup(lines, shifts, _SPLIT).select(
+    return lookup(lines, checkpoint(shifts), _SPLIT).select(
         (F.col("serial") + F.col("to_line_id")).alias("line_id"),
         "target_table",
         "file_name",
         (F.col("serial") + F.col("to_line_no")).alias("line_no"),
         "line_text",
     )
-
-
-def export_location(spark: SparkSession, data_dir: str) -> str:
-    """A data folder's ``csv_lines`` table if it has one, else the folder with its CSV files."""
-    table = table_path(data_dir, "csv_lines")
-    return table if Folder(spark, table).exists() else data_dir
-
-
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the CSV export in a data folder, in whichever form it lies there."""
-    if export_location(spark, data_dir) == data_dir:
-        return read_csv_files(spark, data_dir)
-    return read_table(spark, data_dir, "csv_lines")

@@ -73,10 +73,16 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return _with_costly(_data_lines(lines), "defect", defect)
 
 
+def is_unreadable() -> Column:
+    """Whether a judged line yields no row. A null key alone does not make it so."""
+    return F.coalesce(F.col("defect").isin(MALFORMED, BAD_VALUE), F.lit(False))
+
+
 def typed_rows(judged: DataFrame, name: str, *extra: str) -> DataFrame:
     """One table's readable lines as typed columns, after the ``extra`` columns of the lines."""
-    readable = F.isnull("defect") | (F.col("defect") == NULL_KEY)
-    lines = judged.where((F.col("target_table") == name) & readable)
+    if name not in SHOP_TABLES:
+        raise ValueError(f"Not a shop table: {name}")
+    lines = judged.where((F.col("target_table") == name) & ~is_unreadable())
     typed = (
         f"{_value(f'get(fields, {no})', kind)} AS {column}"
         for no, (column, kind) in enumerate(SHOP_TABLES[name].columns.items())

@@ -64,12 +64,6 @@ class StreamJob:
             .parquet(path)
         )
 
-    def append_to(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append each row once to a Parquet table, and return that table."""
-        path = (self.output / name).path
-        self._run(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
     def upsert_into(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """After each batch, write the changed groups to a keyed table; return that table."""
         table = KeyedTable(self.output / name, keys)
@@ -87,14 +81,11 @@ class StreamJob:
     def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch, read once, to ``write``. After a restart its last id may come again."""
 
-        def cached(batch: DataFrame, batch_id: int) -> None:
-            try:
-                batch.persist().count()
+        def write_cached(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
                 write(batch, batch_id)
-            finally:
-                batch.unpersist()
 
-        self._run(rows.writeStream.foreachBatch(cached))
+        self._run(rows.writeStream.foreachBatch(write_cached))
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a table's partition ``batch=<id>`` unless it is complete already, and return it."""
@@ -120,6 +111,16 @@ class StreamJob:
             query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch's rows once for a block. Spark then also knows their size for joins."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen. A query copies them as it starts."""

@@ -8,29 +8,31 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.numbers import RATE, ratio
 from tillroll.functions.text import is_missing, normalised
+from tillroll.operators.rows import in_key_range
 from tillroll.streaming.job import StreamJob
 
 
 def payment_alerts(job: StreamJob) -> DataFrame:
     """Append an alert for each contradiction between an arriving payment and its stored order."""
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        orders = job.stored("shop_orders").where(in_key_range(batch, "order_id"))
+        job.append_batch("payment_alerts", _alerts(batch, orders), batch_id)
+
+    payments = job.stream("payments").drop("payment_date", "payment_method")
+    job.for_each_batch(payments, check)
+    return job.appended("payment_alerts", _alerts(payments, job.stored("shop_orders")).schema)
+
+
+def _alerts(payments: DataFrame, orders: DataFrame) -> DataFrame:
     alert = rules.each_that_holds(
         refund_exceeds_paid=rules.over_refunded(),
         failed_but_charged=rules.failed_but_charged(),
         cancelled_but_paid=rules.cancelled_but_paid(),
     )
-    alerts = (
-        job.stream("payments")
-        .join(job.stored("shop_orders"), "order_id")
-        .select(
-            "payment_id",
-            alert.alias("alert"),
-            "order_id",
-            "amount_paid_gbp",
-            "refund_amount_gbp",
-            "order_total_gbp",
-        )
-    )
-    return job.append_to("payment_alerts", alerts)
+    amounts = ("amount_paid_gbp", "refund_amount_gbp", "order_total_gbp")
+    matched = payments.join(orders, "order_id")
+    return matched.select("payment_id", alert.alias("alert"), "order_id", *amounts)
 
 
 def payment_failure_rates(job: StreamJob) -> DataFrame:

@@ -13,7 +13,7 @@ from tillroll.functions.numbers import flag, total
 from tillroll.operators.rows import in_key_range, last_per_key, union_all
 from tillroll.plans.order_upserts import VERSION, no_version
 from tillroll.sinks.keyed import KeyedTable
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, cached
 
 _COUNTS = ("orders", "cancelled_orders", "priced_orders")
 _MEASURES = (*_COUNTS, "gross_revenue_gbp")
@@ -37,18 +37,13 @@ def monthly_revenue(job: StreamJob) -> DataFrame:
         if changed.has_batch(batch_id):
             return
         known = stored.unionByName(changed.read()) if changed.exists() else stored
-        arrived = last_per_key(batch, ["order_id"], VERSION).persist()
-        advances = _advances(arrived, known).persist()
-        try:
+        with cached(_advances(batch, known)) as advances:
             if not months.has_batch(batch_id):
                 taken_back = advances.select(
                     "before.month", *((-F.col(f"before.{m}")).alias(m) for m in _MEASURES)
                 )
                 months.replace(_sum_by_month([months.read(), advances, taken_back]), batch_id)
             changed.upsert(advances.drop("before"), batch_id)
-        finally:
-            advances.unpersist()
-            arrived.unpersist()
 
     versions = job.stream("order_updates").where(F.isnotnull("order_id"))
     job.for_each_batch(_contributions(versions), apply)
@@ -70,9 +65,10 @@ def _contributions(orders: DataFrame) -> DataFrame:
     )
 
 
-def _advances(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrived versions that are news, each with the contribution ``before`` it, if any."""
-    nearby = known.where(in_key_range(arrived, "order_id"))
+def _advances(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The batch's versions that are news, each with the contribution ``before`` it, if any."""
+    arrived = last_per_key(batch, ["order_id"], VERSION)
+    nearby = known.where(in_key_range(batch, "order_id"))
     before = last_per_key(nearby.join(arrived, "order_id", "left_semi"), ["order_id"], VERSION)
     is_newer = F.struct(*VERSION) > F.struct(*(f"before.{name}" for name in VERSION))
     packed = before.select("order_id", F.struct("*").alias("before"))

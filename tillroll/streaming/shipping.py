@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import rules
 from tillroll.operators.rows import in_key_range
-from tillroll.session import checkpoint
 from tillroll.sinks.keyed import DELETED, KeyedTable
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, cached
 
 _ORDER = ("order_id", "order_date")
 _PARCEL = ("shipment_id", "order_id", "shipped_date", "delivered_date")
@@ -41,11 +40,10 @@ def shipping_alerts(job: StreamJob) -> DataFrame:
         if waiting.exists():
             released = _with_order(waiting.read(), new_orders, "inner")
             joined = joined.unionByName(released.withColumn("waited", F.lit(True)))
-        joined = checkpoint(joined)
-
-        job.append_batch("shipping_alerts", _alerts(joined.where("matched")), batch_id)
-        changes = joined.where(F.col("waited") | ~F.col("matched"))
-        waiting.upsert(changes.select(*_PARCEL, F.col("matched").alias(DELETED)), batch_id)
+        with cached(joined):
+            job.append_batch("shipping_alerts", _alerts(joined.where("matched")), batch_id)
+            changes = joined.where(F.col("waited") | ~F.col("matched"))
+            waiting.upsert(changes.select(*_PARCEL, F.col("matched").alias(DELETED)), batch_id)
 
     job.for_each_batch(both, match)
     return job.appended("shipping_alerts", _alerts(both).schema)
