@@ -16,7 +16,7 @@ from tillroll.schema import SHOP_TABLES
 from tillroll.sinks.runs import Run
 from tillroll.sources.csv_files import load_table, read_csv_files
 from tillroll.sources.csv_format import valid_field
-from tillroll.sources.csv_lines import judge_lines, typed_rows
+from tillroll.sources.csv_lines import check_lines, typed_rows
 
 
 def accepted(spark, declared, fields):
@@ -96,10 +96,10 @@ def test_all_tables_survive_a_round_trip_through_files(spark, awkward_dir, tmp_p
         with (tmp_path / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([table.columns, *stored[name]])
 
-    judged = judge_lines(read_csv_files(spark, str(tmp_path)))
+    checked = check_lines(read_csv_files(spark, str(tmp_path)))
     for name, rows in stored.items():
         expected = [[None if value == "" else value for value in row] for row in rows]
-        assert bag(rows_of(typed_rows(judged, name))) == bag(expected)
+        assert bag(rows_of(typed_rows(checked, name))) == bag(expected)
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, settings, tmp_path):

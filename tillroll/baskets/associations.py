@@ -6,6 +6,7 @@ giants can therefore be set apart without losing a set.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def frequent_baskets(
     """
     lines = basket_lines(shop.items)
     basket_count = lines.select("order_id").distinct().count()
-    needed = max(min_orders, -(-basket_count // one_order_in))
+    needed = max(min_orders, math.ceil(basket_count / one_order_in))
 
     def frequent(counts: DataFrame) -> DataFrame:
         return checkpoint(counts.where(F.col("orders") >= needed))
@@ -82,9 +83,7 @@ def frequent_baskets(
         .where(F.col("size") > 1),
         giants=F.count_if(is_giant()),
     )
-    giants = giant_orders(
-        baskets.drop("products"), min(seen["giants"], needed - 1, _BITS_IN_A_MASK)
-    )
+    giants = giant_orders(baskets, at_most=min(seen["giants"], needed - 1, _BITS_IN_A_MASK))
     baskets = baskets.withColumn("giant", giant_bit(giants))
 
     members, found = ["product_1"], []

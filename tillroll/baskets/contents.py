@@ -36,7 +36,7 @@ def is_giant() -> Column:
 def giant_orders(sizes: DataFrame, at_most: int) -> list[int]:
     """The largest orders by ``size``, as far as they are giants."""
     largest = sizes.where(is_giant()).orderBy(F.desc("size"), "order_id")
-    return [row.order_id for row in largest.take(at_most)]
+    return [row.order_id for row in largest.select("order_id").take(at_most)]
 
 
 def giant_bit(giants: Sequence[int]) -> Column:

@@ -36,7 +36,7 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest keys with about ``HOT_KEY_ROWS`` rows or more, judged from a sample.
+    """The commonest keys with about ``HOT_KEY_ROWS`` rows or more, found in a sample.
 
     The list steers how work is divided and never which rows come out.
     """

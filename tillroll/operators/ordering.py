@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillroll.functions.numbers import flag, or_zero
+from tillroll.operators.rows import computed_once
 from tillroll.session import shuffle_partitions
 
 ROWS_PER_RANGE = 5_000_000
@@ -72,8 +73,7 @@ class _Ranges:
             middles = self._constants(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], columns)
             in_upper_half = F.get(middles, found) <= F.struct(*columns)
             rows = rows.withColumn("_range", found * 2 + flag(in_upper_half))
-        # Exploding keeps Spark from inlining all the steps into a later filter on the range.
-        return rows.withColumn("_range", F.explode(F.array(found)))
+        return computed_once(rows, "_range", found)
 
     def in_cut_group(self) -> Column:
         """Whether the row's group spans several ranges."""

@@ -27,6 +27,11 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Spark would copy a plain one into every later filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def in_key_range(wanted: DataFrame, key: str) -> Column:
     """Whether a key lies from the lowest to the highest in ``wanted``, which is read at once.
 

@@ -14,8 +14,8 @@ from tillroll.schema import SHOP_TABLES, Table
 from tillroll.session import concurrently
 from tillroll.sinks.runs import Run, publish
 from tillroll.sources.csv_lines import (
+    check_lines,
     is_unreadable,
-    judge_lines,
     quarantined,
     typed_rows,
     with_keys,
@@ -33,9 +33,9 @@ _STAGED = "staging/lines"
 
 def read_csv_table(lines: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """One table's readable lines as typed rows. The others are written aside; keys go unchecked."""
-    judged = judge_lines(lines.where(F.col("target_table") == name))
-    rows = typed_rows(judged, name, "line_id")
-    publish(quarantined(judged.where(is_unreadable())), output_dir, "quarantine")
+    checked = check_lines(lines.where(F.col("target_table") == name))
+    rows = typed_rows(checked, name, "line_id")
+    publish(quarantined(checked.where(is_unreadable())), output_dir, "quarantine")
     return rows
 
 
@@ -83,7 +83,7 @@ def _refusals_of(name: str) -> str:
 
 def _stage(lines: DataFrame) -> DataFrame:
     """Validate all lines once. Their keys are set apart, so key checks never move any text."""
-    return with_keys(judge_lines(lines))
+    return with_keys(check_lines(lines))
 
 
 def _refusals(sound: DataFrame, table: Table, shop: Shop) -> DataFrame:

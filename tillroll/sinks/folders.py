@@ -28,6 +28,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path)
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the children named ``<prefix><number>``, highest first."""
         children = self._files.listStatus(self._hadoop_path) if self.exists() else []

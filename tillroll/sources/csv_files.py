@@ -1,4 +1,4 @@
-"""Reading CSV export files, as typed rows or as numbered lines for the load to judge."""
+"""Reading CSV export files, as typed rows or as numbered lines for the load to check."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tillroll.operators.joins import lookup
 from tillroll.schema import SHOP_TABLES, SHORT_NAMES
 from tillroll.session import checkpoint
 from tillroll.sinks.folders import Folder
-from tillroll.sources.csv_lines import is_unreadable, judge_lines, typed_rows
+from tillroll.sources.csv_lines import check_lines, is_unreadable, typed_rows
 from tillroll.sources.shop import read_table, table_path
 
 _SPLIT = ("file_name", "file_path", "split_start")
@@ -21,10 +21,10 @@ def load_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     Reading fails at a line that breaks the format or a type, and says which. To set such lines
     aside and to check keys as well, use :mod:`tillroll.plans.load`.
     """
-    judged = judge_lines(_numbered_lines(spark.read.text(path), F.lit(name)))
+    checked = check_lines(_numbered_lines(spark.read.text(path), F.lit(name)))
     complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", "defect")
     strict = F.when(is_unreadable(), F.raise_error(complaint)).otherwise(F.col("defect"))
-    return typed_rows(judged.withColumn("defect", strict), name)
+    return typed_rows(checked.withColumn("defect", strict), name)
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Judging and parsing CSV lines by the rules of :mod:`tillroll.sources.csv_format`.
+"""Checking and parsing CSV lines by the rules of :mod:`tillroll.sources.csv_format`.
 
 The functions take the columns of ``csv_lines`` and work on batches and streams alike. The lines of
-all ten tables are judged in a single pass.
+all ten tables are checked in a single pass.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.rows import computed_once
 from tillroll.schema import SHOP_TABLES, Table, stored_type
 from tillroll.sources.csv_format import ANY_FIELD, valid_field, valid_line, well_formed_line
 
@@ -48,17 +49,12 @@ def _value(field: str, declared: str) -> str:
     return f"try_cast({text} AS {stored_type(declared)})"
 
 
-def _with_costly(lines: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a column that is computed once. Spark repeats a plain one in every filter on it."""
-    return lines.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def _data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a file's header nor meant for an unknown table."""
     return lines.where((F.col("line_no") > 1) & F.col("target_table").isin(list(SHOP_TABLES)))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their ``defect``.
 
     That is the first of ``malformed``, ``bad_value`` and ``null_key`` that applies, and null for a
@@ -70,27 +66,27 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         WHEN {_matches(well_formed_line)} THEN '{BAD_VALUE}'
         ELSE '{MALFORMED}'
     END"""
-    return _with_costly(_data_lines(lines), "defect", defect)
+    return computed_once(_data_lines(lines), "defect", F.expr(defect))
 
 
 def is_unreadable() -> Column:
-    """Whether a judged line yields no row. A null key alone does not make it so."""
+    """Whether a checked line yields no row. A null key alone does not make it so."""
     return F.coalesce(F.col("defect").isin(MALFORMED, BAD_VALUE), F.lit(False))
 
 
-def typed_rows(judged: DataFrame, name: str, *extra: str) -> DataFrame:
+def typed_rows(checked: DataFrame, name: str, *extra: str) -> DataFrame:
     """One table's readable lines as typed columns, after the ``extra`` columns of the lines."""
     if name not in SHOP_TABLES:
         raise ValueError(f"Not a shop table: {name}")
-    lines = judged.where((F.col("target_table") == name) & ~is_unreadable())
+    lines = checked.where((F.col("target_table") == name) & ~is_unreadable())
     typed = (
         f"{_value(f'get(fields, {no})', kind)} AS {column}"
         for no, (column, kind) in enumerate(SHOP_TABLES[name].columns.items())
     )
-    return _with_costly(lines, "fields", _FIELDS).selectExpr(*extra, *typed)
+    return computed_once(lines, "fields", F.expr(_FIELDS)).selectExpr(*extra, *typed)
 
 
-def with_keys(judged: DataFrame) -> DataFrame:
+def with_keys(checked: DataFrame) -> DataFrame:
     """Add ``keys``: a sound line's primary key and then its foreign keys, as numbers."""
 
     def keys(table: Table) -> str:
@@ -99,7 +95,7 @@ def with_keys(judged: DataFrame) -> DataFrame:
         return f"array({', '.join(numbers)})"
 
     return (
-        _with_costly(judged, "fields", f"if(defect IS NULL, {_FIELDS}, NULL)")
+        computed_once(checked, "fields", F.when(F.isnull("defect"), F.expr(_FIELDS)))
         .withColumn("keys", F.expr(_per_table(keys)))
         .drop("fields")
     )
@@ -122,12 +118,12 @@ def invalid_fields(lines: DataFrame) -> DataFrame:
     kinds = sorted({kind for table in SHOP_TABLES.values() for kind in table.columns.values()})
     checks = " ".join(f"WHEN '{kind}' THEN {_is_valid('field', kind)}" for kind in kinds)
     fields = (
-        judge_lines(lines)
+        check_lines(lines)
         .where(F.col("defect") == BAD_VALUE)
         .selectExpr("target_table", f"posexplode({_FIELDS}) AS (place, field)")
     )
     return (
-        _with_costly(fields, "kind", declared)
+        computed_once(fields, "kind", F.expr(declared))
         .where(f"NOT CASE kind {checks} END")
         .selectExpr("target_table AS table_name", f"{names} AS column_name")
     )

@@ -11,7 +11,7 @@ from tillroll.sources.csv_lines import (
     BAD_VALUE,
     MALFORMED,
     NULL_KEY,
-    judge_lines,
+    check_lines,
     quarantined,
     typed_rows,
 )
@@ -25,7 +25,7 @@ _COUNTS = ("data_lines", "accepted", *_DEFECTS)
 def ingest_csv_lines(job: StreamJob) -> DataFrame:
     """Append sound lines to ``staging/<table>``, quarantine the rest, and account for each file.
 
-    A batch is judged once and becomes the partition ``batch=<id>`` of each output table. A
+    A batch is checked once and becomes the partition ``batch=<id>`` of each output table. A
     partition is written only until it is complete, so a restart loses and doubles nothing. Keys
     are not compared across lines; the batch load does that.
     """
@@ -39,14 +39,14 @@ def ingest_csv_lines(job: StreamJob) -> DataFrame:
         }
         concurrently(job.spark, lambda name: job.append_batch(name, tables[name], batch_id), tables)
 
-    judged = judge_lines(job.stream("csv_lines"))
-    job.for_each_batch(judged, append)
-    per_batch = job.appended("file_accounts", _file_accounts(judged).schema)
+    checked = check_lines(job.stream("csv_lines"))
+    job.for_each_batch(checked, append)
+    per_batch = job.appended("file_accounts", _file_accounts(checked).schema)
     return per_batch.groupBy(*_FILE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _file_accounts(judged: DataFrame) -> DataFrame:
-    return judged.groupBy(*_FILE).agg(
+def _file_accounts(checked: DataFrame) -> DataFrame:
+    return checked.groupBy(*_FILE).agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.isnull("defect")).alias("accepted"),
         *(F.count_if(F.col("defect") == defect).alias(defect) for defect in _DEFECTS),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -54,8 +53,10 @@ class StreamJob:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, under its declared schema."""
-        # Spark streams from a single file only if the path is a pattern, so it is made into one.
-        path = re.sub(r"[^/]+\Z", r"{\g<0>}", table_path(self._data_dir, name))
+        path = table_path(self._data_dir, name)
+        if Folder(self.spark, path).is_file():
+            # Spark streams from folders and patterns, so a lone file is named by a pattern.
+            path = table_path(self._data_dir, f"{{{name}}}")
         return (
             self.spark.readStream.schema(TABLES[name].ddl)
             .option("maxFilesPerTrigger", self._files_per_batch)
