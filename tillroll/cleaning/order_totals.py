@@ -63,7 +63,7 @@ def net_orders(shop: Shop) -> DataFrame:
 
 
 def with_weights(shop: Shop) -> DataFrame:
-    """Each order once, with its totals and what its rows in ``orders_clean`` add up to.
+    """Each order once, with its payment totals and what its rows in ``orders_clean`` add up to.
 
     ``clean_rows`` counts those rows and ``priced_rows`` the ones with a total, and the two
     revenues are their sums. Summing the :data:`WEIGHTS` therefore equals aggregating the cleaned
@@ -78,9 +78,10 @@ def with_weights(shop: Shop) -> DataFrame:
         _times(order_total, payments - failed) - or_zero("effective_refund_gbp"),
         F.when(failed > 0, 0),
     )
+    split_orders = shipment_totals(shop).where(F.col("shipment_count") > 1)
     return (
         shop.orders.join(payment_totals(shop), "order_id", "left")
-        .join(shipment_totals(shop), "order_id", "left")
+        .join(split_orders.select("order_id", "shipment_count"), "order_id", "left")
         .select(
             "*",
             F.lit(1).alias("orders"),

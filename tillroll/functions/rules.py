@@ -18,54 +18,67 @@ ORDER_SIGNATURE = ("customer_id", "order_date", "order_total_gbp")
 
 
 def order_cancelled() -> Column:
+    """The order was cancelled."""
     return is_label("order_status", "Cancelled")
 
 
 def payment_failed() -> Column:
+    """The payment attempt failed."""
     return is_label("payment_status", "Failed")
 
 
 def payment_settled() -> Column:
+    """The payment went through and stands as paid."""
     return is_label("payment_status", "Paid")
 
 
 def money_taken() -> Column:
+    """The payment did not fail and took a positive amount."""
     return (F.col("amount_paid_gbp") > 0) & ~payment_failed()
 
 
 def return_refunded() -> Column:
+    """The return's refund was granted."""
     return is_label("return_status", "Refunded")
 
 
 def over_refunded() -> Column:
+    """More was refunded than was paid."""
     return F.col("refund_amount_gbp") > F.col("amount_paid_gbp")
 
 
 def failed_but_charged() -> Column:
+    """The payment failed, yet money was taken."""
     return payment_failed() & (F.col("amount_paid_gbp") > 0)
 
 
 def cancelled_but_paid() -> Column:
+    """The order was cancelled, yet the payment stands."""
     return order_cancelled() & payment_settled()
 
 
 def shipped_before_order(shipped: str = "shipped_date") -> Column:
+    """The parcel left before the order was placed."""
     return F.col(shipped) < F.col("order_date")
 
 
 def delivered_before_shipped() -> Column:
+    """The parcel arrived before it left."""
     return F.col("delivered_date") < F.col("shipped_date")
 
 
 def dispatch_days() -> Column:
+    """Days from order to dispatch."""
     return F.datediff("shipped_date", "order_date")
 
 
 def transit_days() -> Column:
+    """Days from dispatch to delivery."""
     return F.datediff("delivered_date", "shipped_date")
 
 
 def dispatched_late(after_days: int = LATE_AFTER_DAYS) -> Column:
+    """Dispatch took more than ``after_days`` days."""
     return dispatch_days() > after_days
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.quality import integrity, profile, reconciliation, settlement
+from tillroll.quality import integrity, order_copies, profile, reconciliation, reviews, settlement
 from tillroll.sources.csv_files import read_export
 from tillroll.sources.shop import Shop
 
@@ -81,12 +81,12 @@ def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_order_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate orders, each compared with its original."""
-    return reconciliation.duplicate_order_resolution(Shop.from_parquet(spark, data_dir))
+    return order_copies.duplicate_order_resolution(Shop.from_parquet(spark, data_dir))
 
 
 def unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews without a matching purchase, and double posts."""
-    return reconciliation.unverified_reviews(Shop.from_parquet(spark, data_dir))
+    return reviews.unverified_reviews(Shop.from_parquet(spark, data_dir))
 
 
 def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:

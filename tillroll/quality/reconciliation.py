@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cleaning.order_totals import net_once, payment_totals, with_weights
+from tillroll.cleaning.order_totals import net_once, with_weights
 from tillroll.functions import rules
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import TOTAL, or_zero, total
-from tillroll.operators.joins import lookup
-from tillroll.session import checkpoint
 from tillroll.sources.shop import Shop
 
 
@@ -98,113 +96,3 @@ def revenue_overstatement(shop: Shop) -> DataFrame:
         .withColumn("order_month", month_label("order_month"))
         .orderBy("order_month")
     )
-
-
-def duplicate_order_resolution(shop: Shop) -> DataFrame:
-    """Each likely duplicate with its original, and whether the lines match and both were charged.
-
-    Orders are duplicates if customer, date and total are known and equal. The one with the lowest
-    id is the original, and each copy is compared with it alone.
-    """
-    signed = shop.orders.select("order_id", *rules.ORDER_SIGNATURE).dropna()
-    originals = (
-        signed.groupBy(*rules.ORDER_SIGNATURE)
-        .agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("orders"))
-        .where(F.col("orders") > 1)
-    )
-    members = checkpoint(
-        lookup(signed, originals, rules.ORDER_SIGNATURE).select(
-            "order_id", "original_order_id", "order_total_gbp"
-        )
-    )
-    is_original = F.col("order_id") == F.col("original_order_id")
-
-    # Two baskets are equal if they have as many distinct entries and share every one of them.
-    entry = ["original_order_id", "product_id", "quantity", "times"]
-    entries = (
-        lookup(shop.items, members, ["order_id"])
-        .groupBy("order_id", "original_order_id", "product_id", "quantity")
-        .agg(F.count("*").alias("times"))
-    )
-    in_original = entries.where(is_original).select(*entry, F.lit(True).alias("shared"))
-    baskets = (
-        lookup(entries, in_original, entry, "left")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("entries"), F.count("shared").alias("shared_entries"))
-    )
-    facts = checkpoint(
-        members.join(baskets, "order_id", "left")
-        .join(payment_totals(shop), "order_id", "left")
-        .select(
-            *members.columns,
-            or_zero("entries").alias("entries"),
-            or_zero("shared_entries").alias("shared_entries"),
-            (or_zero("paid_gbp") > or_zero("refunded_gbp")).alias("charged"),
-        )
-    )
-
-    of_original = facts.where(is_original).select(
-        "original_order_id", F.struct("entries", "charged").alias("original")
-    )
-    same_lines = (F.col("entries") == F.col("original.entries")) & (
-        F.col("entries") == F.col("shared_entries")
-    )
-    return (
-        facts.where(~is_original)
-        .join(of_original, "original_order_id")
-        .select(
-            *members.columns,
-            same_lines.alias("same_lines"),
-            (F.col("charged") & F.col("original.charged")).alias("both_charged"),
-        )
-    )
-
-
-def unverified_reviews(shop: Shop) -> DataFrame:
-    """Reviews that no purchase backs or that repeat an earlier one, with the first reason found."""
-    purchase = ["order_id", "product_id"]
-    orders = shop.orders.select(
-        "order_id",
-        "order_date",
-        F.col("customer_id").alias("buyer_id"),
-        F.lit(True).alias("ordered"),
-    )
-    reviews = checkpoint(
-        shop.reviews.join(orders, "order_id", "left").select(
-            "review_id",
-            *purchase,
-            "customer_id",
-            F.when(F.isnull("ordered"), "no_order")
-            .when(F.col("customer_id") != F.col("buyer_id"), "other_customer")
-            .alias("order_fault"),
-            F.when(F.col("review_date") < F.col("order_date"), "before_order").alias("date_fault"),
-        )
-    )
-
-    # One aggregate tells both whether a product was in an order and which review came first.
-    plausible = reviews.where(F.isnull("order_fault")).select(
-        *purchase, F.when(F.isnull("date_fault"), F.col("review_id")).alias("candidate_id")
-    )
-    purchases = (
-        shop.items.select(*purchase, F.lit(True).alias("bought"))
-        .unionByName(plausible.withColumn("bought", F.lit(False)), allowMissingColumns=True)
-        .dropna(subset=purchase)
-        .groupBy(*purchase)
-        .agg(
-            F.bool_or("bought").alias("bought"),
-            F.bool_or(~F.col("bought")).alias("reviewed"),
-            F.min("candidate_id").alias("first_review_id"),
-        )
-        .where(F.col("bought") & F.col("reviewed"))
-    )
-    reason = F.coalesce(
-        "order_fault",
-        F.when(F.isnull("bought"), "product_not_in_order"),
-        "date_fault",
-        F.when(F.col("review_id") > F.col("first_review_id"), "posted_twice"),
-    )
-    return (
-        lookup(reviews, purchases, purchase, "left")
-        .select("review_id", *purchase, "customer_id", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )

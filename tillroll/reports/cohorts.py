@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start, months_apart
 from tillroll.functions.numbers import RATE, TOTAL, or_zero, ratio, total
-from tillroll.operators.rows import fill_calendar
+from tillroll.operators.series import fill_calendar
 from tillroll.sources.shop import Shop
 
 _AGE = "months_since_first_purchase"
@@ -98,7 +98,7 @@ def customer_growth_accounting(shop: Shop) -> DataFrame:
     )
     active_before = F.lag("active_customers", default=0).over(Window.orderBy("month"))
     return (
-        fill_calendar(months, "month", unit="month")
+        fill_calendar(months, "month", until_last="active_customers", unit="month")
         .withColumn("lapsed_customers", active_before - F.col("retained_customers"))
         .orderBy("month")
         .withColumn("month", month_label("month"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import AMOUNT, or_zero, ratio, total
 from tillroll.functions.text import fold
-from tillroll.operators.rows import fill_calendar, spread
+from tillroll.operators.rows import spread
+from tillroll.operators.series import fill_calendar
 from tillroll.sources.shop import Shop
 
 # What `total_level` adds for each dimension that is summed over.
@@ -104,12 +105,9 @@ def daily_sales_trend(shop: Shop) -> DataFrame:
     )
 
     by_date = Window.orderBy("calendar_date")
-    last_order_day = F.max(F.when(F.col("orders") > 0, F.col("calendar_date")))
     last_year = F.lag("gross_revenue_gbp", DAYS_TO_SAME_WEEKDAY_LAST_YEAR)
     return (
-        fill_calendar(changes, "calendar_date")
-        .withColumn("last_order_day", last_order_day.over(Window.partitionBy()))
-        .where(F.col("calendar_date") <= F.col("last_order_day"))
+        fill_calendar(changes, "calendar_date", until_last="orders")
         .select(
             "calendar_date",
             "orders",

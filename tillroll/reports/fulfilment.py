@@ -10,7 +10,8 @@ from tillroll.functions import rules
 from tillroll.functions.numbers import AMOUNT, RATE, flag, mean, or_zero, ratio, share, total
 from tillroll.functions.text import fold
 from tillroll.operators.joins import lookup
-from tillroll.operators.rows import fill_calendar, union_all
+from tillroll.operators.rows import union_all
+from tillroll.operators.series import fill_calendar
 from tillroll.sources.shop import Shop
 
 # Dispatch lag buckets with the most days that each holds. Longer and unknown lags share the last.
@@ -105,37 +106,16 @@ def dispatch_backlog_by_day(shop: Shop, late_after_days: int = rules.LATE_AFTER_
     An order joins and leaves the backlog once, and the overdue orders once. The series is the
     running sum of those changes, so no order is listed under every day that it waits.
     """
-    placed, dispatched = F.col("order_date"), F.col("first_shipped_date")
     wanted = ~rules.order_cancelled()
-    batches = (
-        shop.orders.where(placed.isNotNull())
+    changes = (
+        shop.orders.where(F.isnotnull("order_date"))
         .join(shipment_totals(shop), "order_id", "left")
-        .groupBy(placed, dispatched)
+        .groupBy("order_date", "first_shipped_date")
         .agg(
             F.count_if(wanted).alias("orders"),
             F.sum(F.when(wanted, F.col("order_total_gbp"))).alias("value"),
         )
-    )
-
-    def change(day: Column, waiting: int, overdue: int) -> Column:
-        return F.struct(
-            day.alias("calendar_date"),
-            F.lit(waiting).alias("waiting"),
-            F.lit(overdue).alias("overdue"),
-        )
-
-    def dispatch_from(day: Column) -> Column:
-        return F.when(dispatched.isNotNull(), F.greatest(dispatched, day))
-
-    due = placed + late_after_days
-    events = F.array(
-        change(placed, 1, 0),
-        change(dispatch_from(placed), -1, 0),
-        change(due, 0, 1),
-        change(dispatch_from(due), 0, -1),
-    )
-    changes = (
-        batches.select("orders", "value", F.inline(events))
+        .select("orders", "value", F.inline(_backlog_events(late_after_days)))
         .where(F.isnotnull("calendar_date"))
         .groupBy("calendar_date")
         .agg(
@@ -145,20 +125,38 @@ def dispatch_backlog_by_day(shop: Shop, late_after_days: int = rules.LATE_AFTER_
             F.sum(F.col("overdue") * F.col("orders")).alias("overdue_orders"),
         )
     )
-    last_order_day = F.max(F.when(F.col("placements") > 0, F.col("calendar_date")))
+    so_far = Window.orderBy("calendar_date")
     series = ("waiting_orders", "waiting_value_gbp", "overdue_orders")
     return (
-        fill_calendar(changes, "calendar_date")
-        .withColumn("last_order_day", last_order_day.over(Window.partitionBy()))
-        .where(F.col("calendar_date") <= F.col("last_order_day"))
-        .select(
-            "calendar_date",
-            *(F.sum(name).over(Window.orderBy("calendar_date")).alias(name) for name in series),
-        )
+        fill_calendar(changes, "calendar_date", until_last="placements")
+        .select("calendar_date", *(F.sum(name).over(so_far).alias(name) for name in series))
         .orderBy("calendar_date")
     )
 
 
+def _backlog_events(late_after_days: int) -> Column:
+    """The days on which an order starts and stops waiting and being overdue; null for never."""
+    placed, dispatched = F.col("order_date"), F.col("first_shipped_date")
+    due = placed + late_after_days
+
+    def event(day: Column, waiting: int = 0, overdue: int = 0) -> Column:
+        return F.struct(
+            day.alias("calendar_date"),
+            F.lit(waiting).alias("waiting"),
+            F.lit(overdue).alias("overdue"),
+        )
+
+    def dispatch_from(day: Column) -> Column:
+        return F.when(dispatched.isNotNull(), F.greatest(dispatched, day))
+
+    return F.array(
+        event(placed, waiting=1),
+        event(dispatch_from(placed), waiting=-1),
+        event(due, overdue=1),
+        event(dispatch_from(due), overdue=-1),
+    )
+
+
 def order_funnel_by_channel(shop: Shop) -> DataFrame:
     """Per channel, the orders that were placed, paid, shipped, delivered, reviewed and returned."""
     evidence = {

@@ -26,9 +26,11 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._files.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
         return self._files.isFile(self._hadoop_path)
 
     def numbers(self, prefix: str) -> list[int]:

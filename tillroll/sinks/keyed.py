@@ -38,6 +38,7 @@ class KeyedTable:
                     break
 
     def exists(self) -> bool:
+        """Whether the table has been written at least once."""
         return bool(self._versions)
 
     def has_batch(self, batch_id: int) -> bool:

@@ -59,6 +59,7 @@ class Run:
             self.folder.write_note(_FINISHED, {})
 
     def is_finished(self) -> bool:
+        """Whether the job that wrote this run reached its end."""
         return self.folder.read_note(_FINISHED) is not None
 
     def has(self, name: str) -> bool:
