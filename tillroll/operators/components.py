@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint, checkpoint_measuring
+from tillroll.session import checkpoint, checkpoint_measuring, release
 
 _HOPS_PER_PASS = 3
 
@@ -24,17 +24,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         trees = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = _flatten(trees)
         contractions.append(roots)
-        contracted = _follow(_follow(remaining, "low", roots), "high", roots)
+        before = remaining
+        contracted = _follow(_follow(before, "low", roots), "high", roots)
         remaining, seen = checkpoint_measuring(
             _between_different_nodes(contracted).distinct(), edges=F.count("*")
         )
+        release(before)
         if not seen["edges"]:
             break
 
     labels = contractions.pop()
     for earlier in reversed(contractions):
-        labels = checkpoint(_follow(earlier, "parent", labels).unionByName(labels))
-    return labels
+        later = labels
+        labels = checkpoint(_follow(earlier, "parent", later).unionByName(later))
+        release(earlier, later)
+    release(remaining)
+    return labels.select("node", "parent")
 
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
@@ -59,6 +64,8 @@ def _flatten(trees: DataFrame) -> DataFrame:
         for _ in range(_HOPS_PER_PASS):
             hopped = _follow(hopped.withColumn("before", F.col("parent")), "parent", pointers)
         last_hop_moved = F.col("parent") != F.col("before")
+        superseded = pointers
         pointers, seen = checkpoint_measuring(hopped, moved=F.count_if(last_hop_moved))
+        release(superseded)
         if not seen["moved"]:
-            return pointers.drop("before")
+            return pointers

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +27,8 @@ SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -69,7 +72,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     path = output_folder(rows.sparkSession, None)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _checkpoint_folders[stored] = path
+    return stored
 
 
 def checkpoint_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -79,6 +84,18 @@ def checkpoint_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return checkpoint(rows.observe(seen, *named)), seen.get
 
 
+def release(*checkpoints: DataFrame) -> None:
+    """Free the storage of tables that :func:`checkpoint` returned and nothing will read again.
+
+    Only the folders that this process made for them are removed. Other DataFrames are ignored.
+    """
+    for stored in checkpoints:
+        if folder := _checkpoint_folders.pop(stored, None):
+            spark = stored.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
