@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -28,6 +30,7 @@ SETTINGS = {
 CONCURRENT_JOBS = 8
 
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch: ContextVar[list[DataFrame]] = ContextVar("scratch")
 
 
 def build_session(
@@ -74,6 +77,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _checkpoint_folders[stored] = path
+    _scratch.get([]).append(stored)
     return stored
 
 
@@ -96,6 +100,27 @@ def release(*checkpoints: DataFrame) -> None:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Release all checkpoints that this thread makes in a block which writes its own result."""
+    token = _scratch.set([])
+    try:
+        yield
+    finally:
+        release(*_scratch.get())
+        _scratch.reset(token)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch's rows once for a block. Spark then also knows their size for joins."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
