@@ -23,7 +23,7 @@ from tillroll.llm import (
     simhash,
 )
 from tillroll.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, SOURCE_WEIGHTS, read, trusted_ids
-from tillroll.session import build_session
+from tillroll.session import build_session, scratch_tables
 from tillroll.sinks.runs import Run
 
 
@@ -72,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
     with Run.start(spark, output, inputs if output else ()) as stages:
         for name, stage in STAGES:
-            docs = stages.save(name, partial(stage, spark, docs, sf_dir))
+            with scratch_tables():
+                docs = stages.save(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
