@@ -27,16 +27,22 @@ def spark():
     session.stop()
 
 
+def stored_sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic shop of ten thousand orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The same shop with a hundred thousand orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return stored_sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

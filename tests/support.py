@@ -11,6 +11,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import Shop
 from tillroll.definitions import definition
 from tillroll.schema import TABLES
+from tillroll.session import output_folder
 from tillroll.sinks.folders import Folder
 
 Rows = Sequence[Mapping]
@@ -134,6 +136,19 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """Run a query without a shuffle and return how many rows its scan read from the files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def intermediate_tables(spark: SparkSession) -> set[str]:
+    """What this session keeps in the shared folder at the moment."""
+    folder = Path(urlparse(output_folder(spark, None)).path).parent
+    return {table.name for table in folder.glob("*")}
+
+
 class Stopped(Exception):
     """Stands for a crash in the middle of a job."""
 

@@ -10,9 +10,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, plain, records, rows_of, select
+from tests.support import (
+    bag,
+    executed_plan,
+    frame,
+    intermediate_tables,
+    plain,
+    records,
+    rows_of,
+    select,
+)
 from tillroll.plans.load import read_csv_table
-from tillroll.schema import SHOP_TABLES
+from tillroll.schema import CHANNELS, SHOP_TABLES
 from tillroll.sinks.runs import Run
 from tillroll.sources.csv_files import load_table, read_csv_files
 from tillroll.sources.csv_format import valid_field
@@ -105,23 +114,43 @@ def test_all_tables_survive_a_round_trip_through_files(spark, awkward_dir, tmp_p
 def test_lines_are_numbered_across_splits_and_files(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     texts = [f"{no},{Decimal(no) / 8}" if no % 50 else "" for no in range(1, 402)]
-    content = "\n".join(texts).encode()
-    (tmp_path / "orders_0002.csv").write_bytes(content)
-    (tmp_path / "returns.csv.gz").write_bytes(gzip.compress(content))
-    (tmp_path / "notes.csv").write_bytes(content)
+    files = {
+        ("customers", "Customers.CSV"): [SHOP_TABLES["customers"].header.upper(), *texts],
+        ("shop_orders", "orders_feb.csv"): [SHOP_TABLES["shop_orders"].header, *texts],
+        ("order_returns", "returns.csv.gz"): [SHOP_TABLES["order_returns"].header, *texts],
+    }
+    for (_, name), lines in files.items():
+        content = "\n".join(lines).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-    files = [("shop_orders", "orders_0002.csv"), ("order_returns", "returns.csv.gz")]
-    expected = [(*file, no, text) for file in files for no, text in enumerate(texts, 1)]
+    expected = [(*file, *line) for file, lines in files.items() for line in enumerate(lines, 1)]
     lines = read_csv_files(spark, str(tmp_path))
     assert sorted(rows_of(lines)) == [(no, *line) for no, line in enumerate(expected, 1)]
 
 
-def test_loading_one_file_fails_at_an_unreadable_line(spark, tmp_path):
-    file = tmp_path / "any name.txt"
-    file.write_text('id,name,group\n1, Search ,\n,"Mail, paid",Owned\n')
+def test_a_file_that_is_named_after_no_table_is_an_error(spark, tmp_path):
+    (tmp_path / "ordersheet.csv").write_text(SHOP_TABLES["shop_orders"].header)
+    with pytest.raises(ValueError, match="ordersheet.csv"):
+        read_csv_files(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("first_line", ["channel_id,channel_group,channel_name", "1,Search,Paid"])
+def test_a_swapped_or_missing_header_is_an_error(spark, tmp_path, first_line):
+    (tmp_path / "marketing_channels_1.csv").write_text(f"{CHANNELS.header}\n3,Radio,Paid\n")
+    (tmp_path / "marketing_channels_2.csv").write_text(f"{first_line}\n2,Mail,Owned\n")
+    with pytest.raises(Exception, match="marketing_channels_2.csv: line 1 is not the header"):
+        read_csv_files(spark, str(tmp_path))
+    with pytest.raises(Exception, match="marketing_channels_2.csv"):
+        load_table(spark, "marketing_channels", str(tmp_path)).count()
+
+
+def test_one_file_is_loaded_in_one_scan_and_fails_at_an_unreadable_line(spark, tmp_path):
+    file, before = tmp_path / "any name.txt", intermediate_tables(spark)
+    file.write_text(f'\ufeff{CHANNELS.header}\r\n"1", Search\\ ,\r\n,"Mail, paid",Owned \r\n')
     channels = load_table(spark, "marketing_channels", str(file))
-    assert set(rows_of(channels)) == {(1, " Search ", None), (None, "Mail, paid", "Owned")}
+    assert set(rows_of(channels)) == {(1, " Search\\ ", None), (None, "Mail, paid", "Owned ")}
+    assert "Exchange" not in executed_plan(channels) and intermediate_tables(spark) == before
 
-    file.write_text("id,name,group\n1,Search,\ntwo,Mail,\n")
-    with pytest.raises(Exception, match="line 3: bad_value"):
+    file.write_text(f"{CHANNELS.header}\n1,Search,\ntwo,Mail,\n")
+    with pytest.raises(Exception, match="bad_value in the line two,Mail,"):
         load_table(spark, "marketing_channels", str(file)).collect()

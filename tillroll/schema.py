@@ -23,6 +23,20 @@ class Table:
         """The primary key, which is always the first column."""
         return next(iter(self.columns))
 
+    @property
+    def header(self) -> str:
+        """The first line of the table's CSV files."""
+        return ",".join(self.columns)
+
+    @property
+    def text_lengths(self) -> dict[str, int]:
+        """The most code points that each text column with a declared length may hold."""
+        return {
+            name: int(kind.removeprefix("varchar(").removesuffix(")"))
+            for name, kind in self.columns.items()
+            if kind.startswith("varchar")
+        }
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""

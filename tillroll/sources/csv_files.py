@@ -1,36 +1,62 @@
-"""Reading CSV export files, as typed rows or as numbered lines for the load to check."""
+"""Reading CSV export files, as typed rows or as numbered lines for the load to check.
+
+Nothing is skipped silently. A file's first line must name its table's columns in their order, in
+any case, and a file whose name tells no table is an error.
+"""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import lookup
 from tillroll.schema import SHOP_TABLES, SHORT_NAMES
 from tillroll.session import checkpoint
 from tillroll.sinks.folders import Folder
-from tillroll.sources.csv_lines import check_lines, is_unreadable, typed_rows
+from tillroll.sources.csv_lines import is_unreadable, typed_rows, with_defects
 from tillroll.sources.shop import read_table, table_path
 
 _SPLIT = ("file_name", "file_path", "split_start")
+_CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
+_TABLE_IN_FILE_NAME = rf"(?i)^({'|'.join([*SHOP_TABLES, *SHORT_NAMES])})(?![a-z])"
+# A separator that no line has, so that Spark's CSV reader hands over whole lines.
+_NO_SEPARATOR = "\x1f\x1e\x1d\x1c"
 
 
 def load_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """One table from a CSV file or a folder of them, under its declared schema.
+    """One table from a CSV file or a folder of them, under its declared schema, in a single scan.
 
-    Reading fails at a line that breaks the format or a type, and says which. To set such lines
-    aside and to check keys as well, use :mod:`tillroll.plans.load`.
+    Reading fails at a wrong or missing header and at a line that breaks the format or a type, and
+    says which. Blank lines hold no row. To set unreadable lines aside and to check keys as well,
+    use :mod:`tillroll.plans.load`.
     """
-    checked = check_lines(_numbered_lines(spark.read.text(path), F.lit(name)))
-    complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", "defect")
+    if name not in SHOP_TABLES:
+        raise ValueError(f"Not a shop table: {name}")
+    # With the whole header as the name of the only column, the reader checks each file's line 1.
+    whole_line = StructType().add(SHOP_TABLES[name].header, "string")
+    lines = spark.read.csv(
+        path, whole_line, sep=_NO_SEPARATOR, quote="", header=True, enforceSchema=False
+    ).select("*", "_metadata.file_name", F.lit(name))
+    checked = with_defects(lines.toDF("line_text", "file_name", "target_table"))
+    complaint = F.format_string("%s: %s in the line %s", "file_name", "defect", "line_text")
     strict = F.when(is_unreadable(), F.raise_error(complaint)).otherwise(F.col("defect"))
     return typed_rows(checked.withColumn("defect", strict), name)
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the shop's ``*.csv`` files under a folder, with the columns of ``csv_lines``."""
-    reader = spark.read.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
-    return _numbered_lines(reader.text(folder), _table_by_file_name())
+    """All lines of all CSV files under a folder, with the columns of ``csv_lines``.
+
+    A file's name begins with its table's, as in ``Customers.csv`` or ``orders_feb.csv.gz``.
+    """
+    text = spark.read.options(pathGlobFilter=_CSV_FILES, recursiveFileLookup=True).text(folder)
+    names = {unquote(path.rpartition("/")[2]) for path in text.inputFiles()}
+    if unknown := sorted(name for name in names if not re.match(_TABLE_IN_FILE_NAME, name)):
+        raise ValueError(f"Not named after a shop table: {', '.join(unknown[:20])}")
+    return _numbered_lines(text)
 
 
 def export_location(spark: SparkSession, data_dir: str) -> str:
@@ -47,34 +73,46 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_by_file_name() -> Column:
-    """The table that a file such as ``reviews.csv`` or ``orders_0002.csv`` is for."""
-    stem = F.regexp_replace("file_name", r"([-_][0-9][-_0-9]*)?\.csv.*\z", "")
+    stem = F.lower(F.regexp_extract("file_name", _TABLE_IN_FILE_NAME, 1))
     return F.coalesce(*(F.when(stem == short, name) for short, name in SHORT_NAMES.items()), stem)
 
 
-def _numbered_lines(text: DataFrame, target_table: Column) -> DataFrame:
+def _header_of() -> Column:
+    """The table whose header the line is, if any. Its names may be quoted."""
+    bare = F.lower(F.replace("line_text", F.lit('"')))
+    return F.coalesce(*(F.when(bare == table.header, name) for name, table in SHOP_TABLES.items()))
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
     """Lines with their number in their file, and a ``line_id`` by file name and that number.
 
     Large files are read in splits by many tasks. A line's number is its place in its split plus
-    the lines of the earlier splits.
+    the lines of the earlier splits. Headers are checked at once.
     """
     placed = text.select(
         "_metadata.file_name",
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
-    ).where(target_table.isin(list(SHOP_TABLES)))
+    )
     # The checkpoint fixes the serial numbers, which are consecutive within a split.
     lines = checkpoint(placed.withColumn("serial", F.monotonically_increasing_id()))
 
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.max("serial").alias("last"),
+        F.min_by("line_text", "serial").alias("line_text"),
+    )
+    table = _table_by_file_name()
+    complaint = F.format_string("%s: line 1 is not the header of %s", "file_path", table)
+    well_headed = (F.col("split_start") > 0) | (_header_of() == table)
     overall = Window.orderBy(*_SPLIT)
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     shifts = splits.select(
         *_SPLIT,
         (F.sum("lines").over(overall) - F.col("last")).alias("to_line_id"),
         (F.sum("lines").over(in_file) - F.col("last")).alias("to_line_no"),
-        target_table.alias("target_table"),
+        F.when(well_headed, table).otherwise(F.raise_error(complaint)).alias("target_table"),
     )
     return lookup(lines, checkpoint(shifts), _SPLIT).select(
         (F.col("serial") + F.col("to_line_id")).alias("line_id"),

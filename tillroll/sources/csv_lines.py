@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.rows import computed_once
@@ -55,7 +55,12 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their ``defect``.
+    """The data lines with their ``defect``; see :func:`with_defects`."""
+    return with_defects(_data_lines(lines))
+
+
+def with_defects(lines: DataFrame) -> DataFrame:
+    """Add the ``defect`` of each ``line_text`` as a row of its ``target_table``.
 
     That is the first of ``malformed``, ``bad_value`` and ``null_key`` that applies, and null for a
     sound line.
@@ -66,7 +71,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         WHEN {_matches(well_formed_line)} THEN '{BAD_VALUE}'
         ELSE '{MALFORMED}'
     END"""
-    return computed_once(_data_lines(lines), "defect", F.expr(defect))
+    return computed_once(lines, "defect", F.expr(defect))
 
 
 def is_unreadable() -> Column:
