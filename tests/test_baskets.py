@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import bag, make_shop, rows_of
+from tests.support import bag, intermediate_tables, make_shop, rows_of
 from tillroll.baskets import associations, contents
 from tillroll.baskets.centrality import product_copurchase_rank
 
@@ -43,8 +43,7 @@ def subsets(baskets, size) -> Counter:
 @pytest.fixture(params=["whole", "cut"])
 def baskets(request, monkeypatch):
     if request.param == "cut":
-        monkeypatch.setattr(contents, "LINES_PER_PIECE", 4)
-        monkeypatch.setattr(contents, "GIANT_ABOVE", 8)
+        monkeypatch.setattr(contents, "PRODUCTS_PER_PIECE", 4)
     return mixed_baskets()
 
 
@@ -99,9 +98,34 @@ def test_pagerank(spark, baskets):
     assert_solves_pagerank(spark, baskets)
 
 
-def test_pagerank_where_it_settles_slowly(spark):
+def test_pagerank_where_it_settles_slowly_keeps_only_its_last_pass(spark):
+    before = intermediate_tables(spark)
     assert_solves_pagerank(spark, a_star_and_a_path())
+    assert len(intermediate_tables(spark) - before) <= 5
 
 
 def test_products_that_are_only_bought_alone_have_no_rank(spark):
     assert product_copurchase_rank(shop_of(spark, [[1], [2, 2]])).isEmpty()
+
+
+@pytest.fixture
+def pairs_formed(monkeypatch) -> list[int]:
+    """How many pairs each listing of pairs has, as the test goes on."""
+    counts, pairs = [], contents.Baskets.pairs
+
+    def counted(*arguments, **named):
+        listed = pairs(*arguments, **named)
+        counts.append(listed.count())
+        return listed
+
+    monkeypatch.setattr(contents.Baskets, "pairs", counted)
+    return counts
+
+
+def test_huge_baskets_of_one_off_products_form_no_pairs(spark, pairs_formed):
+    shop = shop_of(spark, [range(first, first + 3_000) for first in range(0, 30_000, 3_000)])
+    assert associations.products_bought_together(shop).isEmpty()
+    assert associations.frequent_baskets(shop).isEmpty()
+    ranks = rows_of(product_copurchase_rank(shop))
+    assert bag(rank[1:] for rank in ranks) == bag([(2_999, 1 / 30_000)] * 30_000)
+    assert set(pairs_formed) == {0}

@@ -1,57 +1,72 @@
 """Pairs and small sets of products that share many baskets.
 
-A set that must be in k baskets is in at least one that is not among the k - 1 largest. That many
-giants can therefore be set apart without losing a set.
+No set is in more baskets than any part of it, so whatever is too rare is removed before anything
+is combined with it. That changes no count.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.contents import (
-    Baskets,
-    basket_lines,
-    giant_bit,
-    giant_orders,
-    is_giant,
-    pick_next,
-    product_memberships,
-)
+from tillroll.baskets.contents import Baskets, basket_members
+from tillroll.functions.numbers import or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
-from tillroll.session import checkpoint, checkpoint_measuring
+from tillroll.session import checkpoint, release
 from tillroll.sources.shop import Shop
 
 _BITS_IN_A_MASK = 63
+_PAIR = ["product_a", "product_b"]
+_SET_COLUMNS = ("product_ids", "set_size", "orders")
+
+
+def _in_at_least(needed: int, occurrences: DataFrame, columns: list[str]) -> DataFrame:
+    """The values of ``columns`` that occur ``needed`` times or more, with that as ``orders``."""
+    counts = occurrences.groupBy(*columns).agg(F.count("*").alias("orders"))
+    return counts.where(F.col("orders") >= needed)
 
 
 def products_bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
-    """Product pairs in at least ``min_orders`` baskets, with confidence both ways and lift."""
-    baskets = Baskets(shop.items, max_giants=min(min_orders - 1, _BITS_IN_A_MASK))
-    memberships = product_memberships(baskets.pieces)
-    pairs = baskets.pair_counts().where(F.col("together") >= min_orders - len(baskets.giants))
+    """Product pairs in at least ``min_orders`` baskets, with confidence both ways and lift.
+
+    Such a pair is in at least one basket that is not among the ``min_orders - 1`` largest. Those
+    giants are therefore not paired up. Each product carries a bit for every giant that holds it,
+    and the bits that a pair has in common complete its count.
+    """
+    members = checkpoint(basket_members(shop.items))
+    basket_count = members.select("order_id").distinct().count()
+    common = checkpoint(_in_at_least(min_orders, members, ["product_id"]))
+    baskets = Baskets(members.join(common, "product_id", "left_semi"))
+
+    giants = baskets.largest(min(min_orders - 1, _BITS_IN_A_MASK))
+    bit = (F.when(F.col("order_id") == order, 1 << no) for no, order in enumerate(giants))
+    bits = (
+        members.where(F.col("order_id").isin(giants))
+        .groupBy("product_id")
+        .agg(F.bit_or(F.coalesce(*bit, F.lit(0)).cast("bigint")).alias("giants"))
+    )
+    products = common.join(bits, "product_id", "left")
+    pairs = _in_at_least(min_orders - len(giants), baskets.pairs(except_in=giants), _PAIR)
     for side in "ab":
-        of_side = memberships.toDF(f"product_{side}", f"orders_{side}", f"giants_{side}")
+        of_side = products.toDF(f"product_{side}", f"orders_{side}", f"giants_{side}")
         pairs = lookup(pairs, of_side, [f"product_{side}"])
 
-    in_giants = F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
+    in_giants = or_zero(F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b"))))
     both, a, b = F.col("orders_both"), F.col("orders_a"), F.col("orders_b")
     return (
-        pairs.withColumn("orders_both", F.col("together") + in_giants)
+        pairs.withColumn("orders_both", F.col("orders") + in_giants)
         .where(both >= min_orders)
         .select(
-            "product_a",
-            "product_b",
+            *_PAIR,
             both,
             a,
             b,
             (both / a).alias("confidence_a_to_b"),
             (both / b).alias("confidence_b_to_a"),
-            (both.cast("double") * baskets.count() / (a.cast("double") * b)).alias("lift"),
+            (both.cast("double") * basket_count / (a.cast("double") * b)).alias("lift"),
         )
     )
 
@@ -61,49 +76,68 @@ def frequent_baskets(
 ) -> DataFrame:
     """All frequent sets of 2 to ``max_size`` products.
 
-    A set is frequent if at least ``min_orders`` baskets hold it, and one in ``one_order_in``.
+    A set is frequent if at least ``min_orders`` baskets hold it, and one in ``one_order_in``. At
+    most ``one_order_in`` times the mean basket size products can be, however large the shop.
 
-    Sets grow by one product at a time, and only frequent ones grow further. Rare products are
-    removed first. At most ``one_order_in`` times the mean number of lines per order remain,
-    however large the shop, and that bounds the array which holds a basket.
+    Pairs are counted from the baskets. From there on, a row says only that one order holds one
+    frequent set, and two such rows that differ in their last product are joined into a larger set.
+    Sets list their rarest product first, so that few share a beginning.
     """
-    lines = basket_lines(shop.items)
-    basket_count = lines.select("order_id").distinct().count()
+    members = checkpoint(basket_members(shop.items))
+    basket_count = members.select("order_id").distinct().count()
     needed = max(min_orders, math.ceil(basket_count / one_order_in))
+    common = checkpoint(_in_at_least(needed, members, ["product_id"]))
+
+    baskets = Baskets(members.join(common, "product_id", "left_semi"))
+    pairs = checkpoint(_rarest_first(_in_at_least(needed, baskets.pairs(), _PAIR), common))
+    baskets.release()
+    paired = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id")).distinct()
+    baskets = Baskets(lookup(members, paired, ["product_id"], "left_semi"))
+
+    def listed(sets: DataFrame, columns: list[str]) -> DataFrame:
+        ids = F.concat_ws(",", F.sort_array(F.array(*columns)).cast("array<string>"))
+        return sets.select(ids, F.lit(len(columns)), "orders").toDF(*_SET_COLUMNS)
+
+    columns, found = ["product_1", "product_2"], [listed(pairs, _PAIR)]
+    holdings, spent = baskets.pairs().join(pairs, _PAIR), [members, common]
+    for size in range(3, max_size + 1):
+        held = checkpoint(holdings.select("order_id", *columns, "last_orders"))
+        release(*spent)
+        larger, spent = _extended(held, columns, f"product_{size}"), [held]
+        columns = [*columns, f"product_{size}"]
+        sets = checkpoint(_in_at_least(needed, larger, columns))
+        holdings = larger.join(sets, columns, "left_semi")
+        found.append(listed(sets, columns))
+    release(*spent)
+    baskets.release()
+    return union_all(found).withColumn("support", F.col("orders") / basket_count)
+
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return checkpoint(counts.where(F.col("orders") >= needed))
-
-    common = frequent(lines.groupBy("product_id").agg(F.count("*").alias("orders")))
-    baskets, seen = checkpoint_measuring(
-        lines.join(common, "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        .withColumn("size", F.size("products"))
-        .where(F.col("size") > 1),
-        giants=F.count_if(is_giant()),
+def _rarity(orders: str, product: str) -> Column:
+    return F.struct(F.col(orders).alias("orders"), F.col(product).alias("product"))
+
+
+def _rarest_first(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the rarer ``product_1``, the commoner ``product_2`` and the latter's ``last_orders``."""
+    for side in "ab":
+        of_side = products.toDF(f"product_{side}", f"orders_{side}")
+        pairs = lookup(pairs, of_side, [f"product_{side}"])
+    a, b = _rarity("orders_a", "product_a"), _rarity("orders_b", "product_b")
+    return pairs.select(
+        *_PAIR,
+        "orders",
+        F.least(a, b)["product"].alias("product_1"),
+        F.greatest(a, b)["product"].alias("product_2"),
+        F.greatest(a, b)["orders"].alias("last_orders"),
     )
-    giants = giant_orders(baskets, at_most=min(seen["giants"], needed - 1, _BITS_IN_A_MASK))
-    baskets = baskets.withColumn("giant", giant_bit(giants))
-
-    members, found = ["product_1"], []
-    growing = pick_next(baskets.where(F.col("giant") == 0), members[0])
-    for size in range(2, max_size + 1):
-        members.append(f"product_{size}")
-        growing = pick_next(growing, members[-1])
-        counts = growing.groupBy(*members).agg(F.count("*").alias("orders"))
-        sets = frequent(_with_giants(counts, members, baskets) if giants else counts)
-        growing = lookup(growing, sets, members, "left_semi")
-        ids = F.concat_ws(",", *members).alias("product_ids")
-        found.append(sets.select(ids, F.lit(size).alias("set_size"), "orders"))
-    return union_all(found).withColumn("support", F.col("orders") / basket_count)
 
 
-def _with_giants(counts: DataFrame, members: list[str], baskets: DataFrame) -> DataFrame:
-    """Add the giants that hold all ``members`` of a set to its ``orders``."""
-    bits = product_memberships(baskets.where(F.col("giant") != 0)).drop("baskets")
-    for member in members:
-        counts = lookup(counts, bits.toDF(member, f"giants_of_{member}"), [member], "left")
-    masks = (F.coalesce(f"giants_of_{member}", F.lit(0)) for member in members)
-    shared = reduce(lambda one, other: one.bitwiseAND(other), masks)
-    return counts.select(*members, (F.col("orders") + F.bit_count(shared)).alias("orders"))
+def _extended(held: DataFrame, columns: list[str], added: str) -> DataFrame:
+    """The unions of two sets of an order that agree in all ``columns`` but the last."""
+    *shared, last = columns
+    commoner = held.withColumnRenamed(last, added)
+    return (
+        held.withColumnRenamed("last_orders", "earlier_orders")
+        .join(commoner, ["order_id", *shared])
+        .where(_rarity("earlier_orders", last) < _rarity("last_orders", added))
+    )

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.contents import Baskets, product_memberships
-from tillroll.functions.numbers import or_zero
-from tillroll.session import checkpoint, checkpoint_measuring
+from tillroll.baskets.contents import Baskets, basket_members, basket_sizes, large_baskets
+from tillroll.operators.joins import lookup
+from tillroll.session import checkpoint, checkpoint_measuring, release
 from tillroll.sources.shop import Shop
 
-# Products then fall into at most 2 ** 8 classes by the giants that hold them.
-MAX_GIANTS = 8
 MAX_PASSES = 1_000
 
 
@@ -23,17 +21,23 @@ def product_copurchase_rank(
     A link weighs as much as the baskets that its two products share. Iteration stops once every
     score is provably within ``tolerance`` of its exact value, relative to itself.
     """
-    baskets = Baskets(shop.items, MAX_GIANTS)
-    both_ways = F.array(
-        F.struct(F.col("product_a").alias("source"), F.col("product_b").alias("product_id")),
-        F.struct(F.col("product_b").alias("source"), F.col("product_a").alias("product_id")),
-    )
-    links = checkpoint(baskets.pair_counts()).select(F.inline(both_ways), "together")
+    members = basket_members(shop.items)
+    members = checkpoint(lookup(members, basket_sizes(members).where("size > 1"), ["order_id"]))
+    scores = _scores(members, damping, tolerance)
+    return _neighbours(members.drop("size")).join(scores, "product_id")
+
+
+def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Power iteration on the baskets' members. No pair is formed, so a pass is linear in them."""
     nodes, totals = checkpoint_measuring(
-        _nodes(links, baskets), count=F.count("*"), strength=F.sum("strength")
+        members.groupBy("product_id").agg(
+            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength")
+        ),
+        count=F.count("*"),
+        strength=F.sum("strength"),
     )
     if not totals["count"]:
-        return nodes.select("product_id", "neighbours", F.lit(0.0).alias("score"))
+        return nodes.select("product_id", F.lit(0.0).alias("score"))
 
     teleport = (1 - damping) / totals["count"]
     settled = F.col("strength") / totals["strength"]
@@ -41,81 +45,76 @@ def product_copurchase_rank(
     # change of (1 - damping) * settled adds up to `settled`. That bounds the error still left.
     change = F.abs(F.col("score") - F.col("previous")) / (teleport + (1 - damping) * settled)
 
-    scores = nodes.withColumn("score", teleport + damping * settled)
+    scores, superseded = nodes.withColumn("score", teleport + damping * settled), nodes
     for _ in range(MAX_PASSES):
-        received = _inflows(scores, links, len(baskets.giants))
         scores, worst = checkpoint_measuring(
-            received.withColumn("score", teleport + damping * F.col("inflow")),
+            _inflows(scores, members).withColumn("score", teleport + damping * F.col("inflow")),
             change=F.max(change),
             settled_per_score=F.max(settled / F.col("score")),
         )
+        release(superseded)
+        superseded = scores
         if worst["change"] * (1 + worst["settled_per_score"]) <= tolerance:
-            return scores.select("product_id", "neighbours", "score")
+            return scores.select("product_id", "score")
     raise RuntimeError(f"PageRank did not settle within {MAX_PASSES} passes")
 
 
-def _inflows(scores: DataFrame, links: DataFrame, giant_count: int) -> DataFrame:
-    """Each product with its ``previous`` score and the ``inflow`` that its neighbours pass on."""
-    offer = F.col("score") / F.col("strength")
-    offers = scores.select(F.col("product_id").alias("source"), offer.alias("offer"))
-    over_links = links.join(offers, "source").select(
-        "product_id", (F.col("offer") * F.col("together")).alias("inflow")
-    )
-
-    # Within a giant, a product receives what all its members offer, less its own offer.
-    within_giants = F.lit(0.0)
-    for no in range(giant_count):
-        as_member = F.when(F.getbit("giants", F.lit(no)) == 1, offer)
-        within_giants += or_zero(scores.agg(F.sum(as_member)).scalar() - as_member)
+def _inflows(scores: DataFrame, members: DataFrame) -> DataFrame:
+    """Each product with its ``previous`` score and the ``inflow`` that its neighbours pass on.
 
+    In each of its baskets, a product receives what all the members offer, less its own offer.
+    """
+    offer = F.col("score") / F.col("strength")
+    offers = members.join(scores.select("product_id", offer.alias("offer")), "product_id")
+    pooled = offers.groupBy("order_id").agg(F.sum("offer").alias("inflow"))
+    own = scores.withColumn("inflow", -F.col("baskets") * offer)
     return (
-        over_links.unionByName(scores.withColumn("inflow", within_giants), allowMissingColumns=True)
+        lookup(members, pooled, ["order_id"])
+        .unionByName(own, allowMissingColumns=True)
         .groupBy("product_id")
         .agg(
-            *(F.max(name).alias(name) for name in ("neighbours", "strength", "giants")),
+            *(F.max(name).alias(name) for name in ("baskets", "strength")),
             F.max("score").alias("previous"),
             F.sum("inflow").alias("inflow"),
         )
     )
 
 
-def _nodes(links: DataFrame, baskets: Baskets) -> DataFrame:
-    """Each linked product's ``neighbours``, summed link weights as ``strength``, and ``giants``."""
-    counted = links.select("*", F.lit(1).alias("neighbours"), F.lit(0).alias("giants"))
-    if baskets.giants:
-        counted = _with_giant_links(counted, baskets)
-    return (
-        counted.groupBy("product_id")
-        .agg(
-            F.sum("neighbours").alias("neighbours"),
-            F.sum("together").alias("strength"),
-            F.max("giants").alias("giants"),
-        )
-        .where(F.col("strength") > 0)
-    )
-
+def _neighbours(members: DataFrame) -> DataFrame:
+    """With how many different products each product shares a basket.
 
-def _with_giant_links(links: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add one row per product that stands for all its links within giants.
-
-    A neighbour that it meets both in a giant and in an ordinary basket counts once.
+    Large baskets are not paired product by product. Products that lie in exactly the same large
+    baskets are of one kind and meet the same others there, so it is enough to pair the kinds.
     """
-    members = checkpoint(product_memberships(baskets.pieces.where(F.col("giant") != 0)))
-    classes = dict(members.groupBy("giants").count().collect())
-
-    def reach(bits: int) -> tuple[int, int, int]:
-        others = {**classes, bits: classes[bits] - 1}.items()
-        neighbours = sum(size for other, size in others if bits & other)
-        return bits, neighbours, sum(size * (bits & other).bit_count() for other, size in others)
-
-    per_class = members.sparkSession.createDataFrame(
-        map(reach, classes), "giants long, neighbours long, together long"
+    large, seen = checkpoint_measuring(large_baskets(members), orders=F.count("*"))
+    links = _links(members.join(large, "order_id", "left_anti"))
+    if not seen["orders"]:
+        return links.groupBy("product_id").agg(F.count("*").alias("neighbours"))
+
+    in_large = members.join(large, "order_id", "left_semi")
+    kind = F.bit_xor(F.xxhash64("order_id")).alias("kind")
+    kinds = checkpoint(in_large.groupBy("product_id").agg(kind))
+    kinds_in_baskets = in_large.join(kinds, "product_id").select("order_id", "kind").distinct()
+    meetings = checkpoint(
+        _links(kinds_in_baskets.toDF("order_id", "product_id"))
+        .union(kinds.select("kind", "kind").distinct())
+        .toDF("kind", "other_kind")
     )
-    bits = members.select("product_id", "giants")
-    share_a_giant = or_zero(F.col("own_bits").bitwiseAND(F.col("source_bits"))) != 0
-    return (
-        links.join(bits.toDF("product_id", "own_bits"), "product_id", "left")
-        .join(bits.toDF("source", "source_bits"), "source", "left")
-        .withColumn("neighbours", F.when(share_a_giant, 0).otherwise(1))
-        .unionByName(members.join(F.broadcast(per_class), "giants"), allowMissingColumns=True)
+    sizes = kinds.groupBy(F.col("kind").alias("other_kind")).count()
+    reach = lookup(meetings, sizes, ["other_kind"]).groupBy("kind")
+    in_large_baskets = lookup(kinds, reach.agg((F.sum("count") - 1).alias("met")), ["kind"])
+    only_in_small_ones = (
+        lookup(links, kinds, ["product_id"], "left")
+        .join(kinds.toDF("other", "other_kind"), "other", "left")
+        .join(meetings, ["kind", "other_kind"], "left_anti")
+        .withColumn("met", F.lit(1))
     )
+    met = only_in_small_ones.unionByName(in_large_baskets, allowMissingColumns=True)
+    return met.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """Each ``product_id`` with each ``other`` that shares a basket with it, once."""
+    pairs = Baskets(members).pairs().drop("order_id").distinct()
+    both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_id, other)"
+    return pairs.selectExpr(both_ways)

@@ -1,101 +1,70 @@
-"""Baskets in a form that keeps counting co-purchases affordable, whatever their size.
+"""Baskets in a form that spreads the listing of their pairs over tasks, whatever their size.
 
-A basket of n products holds n(n - 1)/2 pairs. Two measures keep large baskets in check, and
-neither changes a count:
-
-* A large basket is cut into pieces, so no row and no task ever holds all of it.
-* The few *giant* baskets are not paired up at all. Each product carries a bit for every giant
-  that holds it, and ``bit_count(a & b)`` then adds the giants to the count of any pair.
+A basket of n products holds n(n - 1)/2 pairs. A large one is cut into pieces, so no row and no task
+ever holds all of it. Callers first remove, or merge, the products whose pairs they do not need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import spread
-from tillroll.session import checkpoint, checkpoint_measuring
-
-LINES_PER_PIECE = 250
-GIANT_ABOVE = 1_000
-
-
-def basket_lines(items: DataFrame) -> DataFrame:
-    """The order and product of each line that names both."""
-    return items.select("order_id", "product_id").dropna()
-
-
-def is_giant() -> Column:
-    """Whether a basket's ``size`` makes it worth setting apart."""
-    return F.col("size") > GIANT_ABOVE
+from tillroll.session import checkpoint, checkpoint_measuring, release
 
+PRODUCTS_PER_PIECE = 250
 
-def giant_orders(sizes: DataFrame, at_most: int) -> list[int]:
-    """The largest orders by ``size``, as far as they are giants."""
-    largest = sizes.where(is_giant()).orderBy(F.desc("size"), "order_id")
-    return [row.order_id for row in largest.select("order_id").take(at_most)]
 
+def basket_members(items: DataFrame) -> DataFrame:
+    """Each ``order_id`` with each of its ``product_id`` once. Lines lacking either are ignored."""
+    return items.select("order_id", "product_id").dropna().distinct()
 
-def giant_bit(giants: Sequence[int]) -> Column:
-    """The order's bit if it is one of the giants, else 0."""
-    bits = (F.when(F.col("order_id") == order, 1 << no) for no, order in enumerate(giants))
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
 
-
-def product_memberships(baskets: DataFrame) -> DataFrame:
-    """Per product, how many ``baskets`` hold it and the bits of the ``giants`` among them."""
-    return (
-        baskets.select(F.explode("products").alias("product_id"), "giant")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.bit_or("giant").alias("giants"))
-    )
+def basket_sizes(members: DataFrame) -> DataFrame:
+    """The ``size`` of each order's basket."""
+    return members.groupBy("order_id").agg(F.count("*").alias("size"))
 
 
-def pick_next(baskets: DataFrame, name: str) -> DataFrame:
-    """One row for each of the sorted ``products`` as ``name``, leaving only the later ones."""
-    picked = baskets.select("*", F.posexplode("products").alias("_place", name))
-    later = F.slice("products", F.col("_place") + 2, F.size("products"))
-    return picked.withColumn("products", later).drop("_place")
+def large_baskets(members: DataFrame) -> DataFrame:
+    """The ``size`` of each basket that is too large for one piece."""
+    return basket_sizes(members).where(F.col("size") > PRODUCTS_PER_PIECE)
 
 
 class Baskets:
-    """All baskets, computed once as ``pieces``, with at most ``max_giants`` set apart as giants."""
+    """The baskets of some :func:`basket_members`, stored as pieces until they are released."""
 
-    def __init__(self, items: DataFrame, max_giants: int):
-        lines = basket_lines(items)
-        sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
-        large, seen = checkpoint_measuring(
-            sizes.where(F.col("size") > LINES_PER_PIECE), orders=F.count("*")
-        )
+    def __init__(self, members: DataFrame):
+        self._large, seen = checkpoint_measuring(large_baskets(members), orders=F.count("*"))
         self._any_cut = seen["orders"] > 0
-        self.giants = giant_orders(large, max_giants) if self._any_cut else []
-
-        piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / LINES_PER_PIECE))
-        self.pieces = checkpoint(
-            lookup(lines, large, ["order_id"], "left")
+        piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / PRODUCTS_PER_PIECE))
+        self._pieces = checkpoint(
+            lookup(members, self._large, ["order_id"], "left")
             .groupBy("order_id", piece.alias("piece"))
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-            .withColumn("giant", giant_bit(self.giants))
+            .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
         )
 
-    def count(self) -> Column:
-        """The number of baskets, as a scalar subquery."""
-        whole = F.isnull("piece")
-        cut = F.count_distinct(F.when(~whole, F.col("order_id")))
-        return self.pieces.agg(F.count_if(whole) + cut).scalar()
-
-    def pair_counts(self) -> DataFrame:
-        """``product_a`` < ``product_b``, and in how many ordinary baskets they are ``together``."""
-        pieces = self.pieces.where(F.col("giant") == 0).drop("giant")
-        pairs = pick_next(pieces, "product_a").select(
-            "product_a", F.explode("products").alias("product_b")
+    def largest(self, at_most: int) -> list[int]:
+        """The orders with the most products, as far as they had to be cut."""
+        by_size = self._large.orderBy(F.desc("size"), "order_id")
+        return [row.order_id for row in by_size.take(at_most)] if self._any_cut else []
+
+    def pairs(self, except_in: Sequence[int] = ()) -> DataFrame:
+        """Each ``order_id`` with each of its pairs ``product_a`` < ``product_b``."""
+        pieces = self._pieces.where(~F.col("order_id").isin(list(except_in)))
+        later = F.slice("products", F.col("place") + 2, F.size("products"))
+        pairs = pieces.select("*", F.posexplode("products").alias("place", "product_a")).select(
+            "order_id", "product_a", F.explode(later).alias("product_b")
         )
         if self._any_cut:
             pairs = pairs.unionByName(_pairs_across(pieces.where(F.isnotnull("piece"))))
-        return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("together"))
+        return pairs
+
+    def release(self) -> None:
+        """Free the pieces, once everything that was derived from them has been computed."""
+        release(self._large, self._pieces)
 
 
 def _pairs_across(pieces: DataFrame) -> DataFrame:
@@ -110,6 +79,7 @@ def _pairs_across(pieces: DataFrame) -> DataFrame:
         .withColumn("one", F.explode("products"))
         .withColumn("other", F.explode("other_products"))
         .select(
+            "order_id",
             F.least("one", "other").alias("product_a"),
             F.greatest("one", "other").alias("product_b"),
         )
