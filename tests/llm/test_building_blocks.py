@@ -43,7 +43,9 @@ def test_spans_point_at_the_words_with_a_letter_or_digit(texts):
 
 def test_tasks_and_spark_compute_the_same_keys(spark):
     spellings = ["a", "é😊", "a longer word than thirty-two bytes"]
-    hashed = spark.range(1).select(*(F.xxhash64(F.lit(s)).alias(n) for s, n in zip(spellings, "xyz")))
+    hashed = spark.range(1).select(
+        *(F.xxhash64(F.lit(s)).alias(n) for s, n in zip(spellings, "xyz"))
+    )
     in_task = window_keys(hash_words(pa.array(spellings)), range(3))
     assert rows_of(hashed.select(run_key("xyz"))) == [tuple(in_task)]
 

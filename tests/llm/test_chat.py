@@ -30,7 +30,9 @@ def test_adjacent_turns_of_a_role_merge_and_only_their_texts_are_under_the_mask(
 
 def hostile_rows() -> list[tuple]:
     rng = random.Random(0)
-    pieces = [*chat.DEFAULT_TEMPLATE.controls, "<", "[", "\\", "/s>", "|more|>", "\n", "😊", "$0", " "]
+    pieces = [
+        *chat.DEFAULT_TEMPLATE.controls, "<", "[", "\\", "/s>", "|more|>", "\n", "😊", "$0", " "
+    ]
     roles = ["user", "assistant", "assistant", "system", "<|text|>", None]
     rows = [
         (

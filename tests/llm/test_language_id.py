@@ -22,7 +22,8 @@ def letter_words(text: str | None) -> list[str]:
 
 def features(word: str, length: int) -> list[str]:
     padded = f" {word} " if length > 1 else word
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    ngrams = [padded[at : at + length] for at in range(len(padded) - length + 1)]
+    return ngrams if length else [word]
 
 
 def word_by_word(text: str | None) -> tuple[str, float]:

@@ -18,7 +18,9 @@ def scanned(spark, texts, index=None) -> list[list[tuple]]:
     """For each text, the license, coverage and matched passage of its findings."""
     found = [[] for _ in texts]
     for row in licenses.scan(documents(spark, enumerate(texts)), index).orderBy("start").collect():
-        found[row.doc_id].append((row.license, row.coverage, texts[row.doc_id][row.start : row.end]))
+        found[row.doc_id].append(
+            (row.license, row.coverage, texts[row.doc_id][row.start : row.end])
+        )
     return found
 
 

@@ -68,7 +68,9 @@ def test_odd_rows_and_weights(spark):
     served = mixing.plan_mix(docs, weights, budget=10**6, max_epochs=2).documents(docs).collect()
 
     with_words = {doc_id for doc_id, *_ in ODD_ROWS} - {900, 901, 902}
-    assert bag((r.doc_id, r.epoch) for r in served) == bag((n, e) for n in with_words for e in (1, 2))
+    assert bag((r.doc_id, r.epoch) for r in served) == bag(
+        (n, e) for n in with_words for e in (1, 2)
+    )
     assert [row.position for row in served] == list(range(1, len(served) + 1))
     assert {row["size"] for row in served} == {"mine"}
 

@@ -84,7 +84,7 @@ def test_small_groups_take_the_limits_of_their_language_or_the_corpus(verdicts):
 
 
 def test_the_base_rule_is_strict_at_its_limits(verdicts):
-    assert [verdicts[no]["base_failed"] for no in (304, 305, 306, 307)] == [True, False, False, True]
+    assert [no for no in (304, 305, 306, 307) if verdicts[no]["base_failed"]] == [304, 307]
     assert [verdicts[no]["kept"] for no in (900, 901, 902, 906, None)] == [False] * 3 + [True] * 2
 
 

@@ -146,7 +146,7 @@ def find_overlaps(
 
 
 def _verified(facing: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Lay each item over its document at ``offset``, and keep the stretch where matches are dense."""
+    """Lay each item over its document at ``offset``, and keep the stretch of dense matches."""
 
     def agrees(place):
         return F.get("words", F.col("offset") + place) == F.get("item_words", place)

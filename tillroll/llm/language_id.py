@@ -89,7 +89,9 @@ class LanguageModel:
         return gains
 
 
-def train(docs: DataFrame, training_chars: int = 8_000_000, longest_ngram: int = 5) -> LanguageModel:
+def train(
+    docs: DataFrame, training_chars: int = 8_000_000, longest_ngram: int = 5
+) -> LanguageModel:
     """Learn from a sample of whole texts with a non-null ``lang``, keeping all its features.
 
     The sample has at most ``training_chars`` characters, which bounds the model. Languages get

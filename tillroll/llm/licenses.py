@@ -44,7 +44,7 @@ def winnow(keys: np.ndarray, window: int) -> np.ndarray:
 
 
 def align(template: Sequence[int], words: Sequence[int], offset: int, band: int) -> Alignment:
-    """The best local alignment that keeps template word i within ``band`` of word i + ``offset``."""
+    """The best local alignment with template word i within ``band`` of word i + ``offset``."""
     best, above = Alignment(0, 0, 0, 0), {}
     for centre, wanted in enumerate(template, offset):
         row = {}
@@ -123,8 +123,8 @@ class LicenseIndex:
         """The templates in one text. Of matches that overlap, only the best scoring is given."""
         hit, posting = expand(self._postings[entries], self._postings[entries + 1])
         templates, offsets = self._template[posting], places[hit] - self._place[posting]
-        candidates, distinct_hits = np.unique(self._template[np.unique(posting)], return_counts=True)
-        candidates = candidates[distinct_hits >= self._needed_hits[candidates]]
+        candidates, hits = np.unique(self._template[np.unique(posting)], return_counts=True)
+        candidates = candidates[hits >= self._needed_hits[candidates]]
         words = keys.tolist() if len(candidates) else []
         found = [
             (template, alignment)

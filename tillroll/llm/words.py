@@ -38,7 +38,7 @@ def hash_words(spellings: pa.Array) -> np.ndarray:
 
 
 def run_key(words: Sequence[str]) -> Column:
-    """One key for several columns of word keys: each is rotated by its place, then all are XORed."""
+    """One key for several columns of word keys: the XOR of each rotated by its place."""
     rotated = (
         F.shiftleft(word, place).bitwiseOR(F.shiftrightunsigned(word, -place % 64))
         for place, word in enumerate(words)
