@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tomllib
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -26,6 +27,8 @@ from tillroll.sinks.folders import Folder
 
 Rows = Sequence[Mapping]
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -112,8 +115,15 @@ def bag(rows: Iterable[Sequence]) -> Counter:
     )
 
 
+def assert_has_promised_columns(result: DataFrame, name: str) -> None:
+    """Compare a result's column names and types with those that are promised for that name."""
+    found = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    assert found == " ".join(RESULT_COLUMNS[name].split())
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> list[tuple]:
     """Compare a result with the SQL definition of that name, and return its rows."""
+    assert_has_promised_columns(result, name)
     rows = rows_of(result)
     with connect(data_dir) as connection:
         expected = connection.sql(definition(name))

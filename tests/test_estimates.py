@@ -6,7 +6,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import rows_of, select
+from tests.support import assert_has_promised_columns, rows_of, select
+from tillroll.catalog import queries_of
 from tillroll.estimates import queries
 from tillroll.schema import SHOP_TABLES
 from tillroll.sinks.runs import Run
@@ -83,3 +84,8 @@ def test_column_profile(spark, data_dir):
     assert {row[:5]: row[5] for row in rows} == pytest.approx(
         {row[:5]: row[5] for row in exact}, rel=0.05, abs=2
     )
+
+
+@pytest.mark.parametrize("name", queries_of("estimates"))
+def test_columns(spark, empty_dir, name):
+    assert_has_promised_columns(queries_of("estimates")[name](spark, empty_dir), name)

@@ -7,7 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
-from tests.support import make_shop, rows_of
+from tests.support import assert_has_promised_columns, make_shop, rows_of
 from tillroll.identity.typos import similar_customer_emails
 
 
@@ -60,4 +60,6 @@ def test_every_close_pair_is_found_and_no_other(spark, addresses):
     shop = make_shop(
         spark, customers=[{"customer_id": n, "email": e} for n, e in enumerate(emails)]
     )
-    assert sorted(rows_of(similar_customer_emails(shop))) == expected
+    found = similar_customer_emails(shop)
+    assert_has_promised_columns(found, "similar_customer_emails")
+    assert sorted(rows_of(found)) == expected

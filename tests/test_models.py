@@ -11,7 +11,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, make_shop, plain, records, rows_of, select
+from tests.support import (
+    assert_has_promised_columns,
+    frame,
+    make_shop,
+    plain,
+    records,
+    rows_of,
+    select,
+)
 from tillroll import Shop
 from tillroll.catalog import queries_of
 from tillroll.models.delivery import delivery_time_model
@@ -111,8 +119,9 @@ def test_odd_rows_all_get_a_prediction(spark, awkward_dir, model):
 
 @pytest.mark.parametrize("name", queries_of("models"))
 def test_an_empty_shop_gives_no_predictions(spark, empty_dir, name):
-    rows = rows_of(queries_of("models")[name](spark, empty_dir))
-    assert len(rows) == (3 if name == "rating_delay_regression" else 0)
+    result = queries_of("models")[name](spark, empty_dir)
+    assert_has_promised_columns(result, name)
+    assert len(rows_of(result)) == (3 if name == "rating_delay_regression" else 0)
 
 
 @pytest.mark.parametrize("model", KNOWN_PARTS)
@@ -301,3 +310,29 @@ def test_a_planted_fraud_ranks_near_the_top(spark, shop):
     assert -1 in orders[:3]
     assert list(ranks) == list(range(1, planted.orders.count() + 1))
     assert list(scores) == sorted(scores, reverse=True)
+
+
+def test_a_steady_wholesale_demand_is_forecast_in_full(spark):
+    days = list(enumerate(pd.date_range("2023-06-01", "2025-09-30").date))
+    shop = make_shop(
+        spark,
+        categories=records("category_id", (1,)),
+        products=records("product_id category_id", (1, 1)),
+        shop_orders=records("order_id order_date", *days),
+        order_items=records(
+            "order_item_id order_id product_id quantity",
+            *((no, no, 1, 100) for no, _ in days),
+            (-1, len(days) - 3, 1, 50_000),
+        ),
+    )
+    forecast = table_of(category_demand_forecast(shop))
+    assert list(forecast.forecast_units) == pytest.approx([100] * 28)
+
+
+def test_a_word_seen_only_once_still_counts(spark):
+    columns = "review_id rating review_text review_date"
+    early = [(1, 5, "splendid", "2024-01-01"), (2, 1, "dreadful", "2024-01-01")]
+    reviews = records(columns, *early, (3, None, "splendid", None), (4, None, "dreadful", None))
+    rated = review_rating_model(make_shop(spark, reviews=reviews))
+    predicted = dict(plain(rated, "review_id", "predicted_rating"))
+    assert predicted[3] > 4 and predicted[4] < 2

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
 from tillroll.session import checkpoint
 from tillroll.sources.shop import Shop
 
-# Whole weeks, so that every weekday counts equally.
-LEVEL_DAYS = 56
-YEAR_DAYS = 364
-# A wholesale line says little about the coming weeks, so it is learned from as this many units.
-ORDINARY_LINE_UNITS = 20
-# One earlier year mixes season with growth and noise, so its change is only half believed.
-SEASON_TRUST = 0.5
-# Units added to both sides of a ratio, which draws thin evidence towards no effect.
-PRIOR_UNITS = 200
+LEVEL_WEEKS = 8
+YEAR_WEEKS = 52
+# Daily units added to both sides of a ratio, which draws thin evidence towards no effect.
+PRIOR_UNITS = 7
 
 
 def category_demand_forecast(
@@ -28,55 +24,78 @@ def category_demand_forecast(
     """Forecast and actual units for each category and each of ``days`` days from the cutoff on.
 
     The forecast is the category's recent daily level, times the shop's pattern over the week,
-    times the change that the category saw over the same weeks a year before.
+    times the change that the category saw over the same weeks in earlier years. All three come
+    from every unit ordered before the cutoff. They are medians, so a single wholesale order moves
+    them little, while one that comes every week counts in full.
     """
-    first, last = cutoff - timedelta(YEAR_DAYS + LEVEL_DAYS), cutoff + timedelta(days - 1)
-    orders = shop.orders.where(F.col("order_date").between(first, last))
+    orders = shop.orders.where(F.col("order_date") < cutoff + timedelta(days))
     daily = checkpoint(
         shop.items.where(F.col("quantity") > 0)
         .join(orders, "order_id")
         .join(shop.products, "product_id")
         .groupBy("category_id", F.datediff("order_date", F.lit(cutoff)).alias("day"))
-        .agg(
-            F.sum("quantity").alias("actual_units"),
-            F.sum(F.least("quantity", F.lit(ORDINARY_LINE_UNITS))).alias("units"),
-        )
+        .agg(F.sum("quantity").alias("units"))
     )
-    history = daily.where(F.col("day") < 0)
-    forecast = or_zero("level") * F.coalesce("weekday_factor", F.lit(0.0))
+    history = _every_day(daily.where(F.col("day") < 0))
+    forecast = or_zero("level") * F.nvl("season", F.lit(1)) * F.nvl("weekday_factor", F.lit(1))
     return (
         shop.categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", F.pmod("day", 7))
         .join(daily, ["category_id", "day"], "left")
-        .join(_levels(history, days), "category_id", "left")
+        .join(_levels_and_seasons(history, math.ceil(days / 7)), "category_id", "left")
         .join(_weekday_factors(history), "weekday", "left")
         .select(
             "category_id",
             F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
-            or_zero("actual_units").alias("actual_units"),
+            or_zero("units").alias("actual_units"),
             forecast.alias("forecast_units"),
         )
     )
 
 
-def _levels(history: DataFrame, days: int) -> DataFrame:
-    """Each category's expected units on an average day of the forecast period."""
+def _every_day(sales: DataFrame) -> DataFrame:
+    """Each category's units on every day from its first sale until the cutoff, zeros included."""
+    next_sale = F.lead("day", default=0).over(Window.partitionBy("category_id").orderBy("day"))
+    until_next = F.posexplode(F.sequence("day", F.col("next_sale") - 1)).alias("days_later", "day")
+    return (
+        sales.withColumn("next_sale", next_sale)
+        .select("category_id", "units", until_next)
+        .withColumn("units", F.when(F.col("days_later") == 0, F.col("units")).otherwise(0))
+    )
+
 
-    def per_day(start: int, length: int) -> Column:
-        within = F.col("day").between(start, start + length - 1)
-        return or_zero(F.sum(F.when(within, F.col("units")))) / length
+def _levels_and_seasons(history: DataFrame, weeks_ahead: int) -> DataFrame:
+    """Each category's daily ``level`` in a typical recent week, and the ``season`` to expect.
 
-    prior = PRIOR_UNITS / days
-    before = per_day(-YEAR_DAYS - LEVEL_DAYS, LEVEL_DAYS)
-    change = (per_day(-YEAR_DAYS, days) + prior) / (before + prior)
-    sold_throughout = F.min("day") < -YEAR_DAYS - LEVEL_DAYS + 7
-    season = F.when(sold_throughout, F.pow(change, SEASON_TRUST)).otherwise(1.0)
-    # The later half of the recent weeks counts twice as much as the earlier half.
-    recent = (2 * per_day(-LEVEL_DAYS, LEVEL_DAYS) + per_day(-LEVEL_DAYS // 2, LEVEL_DAYS // 2)) / 3
-    return history.groupBy("category_id").agg((recent * season).alias("level"))
+    That is the mean change across the cutoff's anniversaries. A year mixes season with growth and
+    noise, so one more year without any change is counted in.
+    """
+    week, years_back = F.col("week"), F.col("years_back")
+    from_anniversary = week + years_back * YEAR_WEEKS
+    anniversaries = (
+        history.groupBy("category_id", F.floor(F.col("day") / 7).alias("week"))
+        .agg(F.avg("units").alias("units"))
+        .withColumn("years_back", -F.floor((week + LEVEL_WEEKS) / YEAR_WEEKS))
+        .where(from_anniversary < weeks_ahead)
+        .groupBy("category_id", "years_back")
+        .agg(
+            F.median(F.when(from_anniversary < 0, F.col("units"))).alias("before"),
+            F.median(F.when(from_anniversary >= 0, F.col("units"))).alias("after"),
+        )
+    )
+    change = F.log((F.col("after") + PRIOR_UNITS) / (F.col("before") + PRIOR_UNITS))
+    return anniversaries.groupBy("category_id").agg(
+        F.max(F.when(years_back == 0, F.col("before"))).alias("level"),
+        F.exp(F.sum(change) / (F.count(change) + 1)).alias("season"),
+    )
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    """Each weekday's sales as a multiple of an average day's."""
-    factor = 7 * F.sum("units") / F.sum(F.sum("units")).over(Window.partitionBy())
-    return history.groupBy(F.pmod("day", 7).alias("weekday")).agg(factor.alias("weekday_factor"))
+    """The whole shop's typical sales on each weekday, as a multiple of an average weekday's."""
+    typical = F.median("units") + PRIOR_UNITS
+    return (
+        history.groupBy("day")
+        .agg(F.sum("units").alias("units"))
+        .groupBy(F.pmod("day", 7).alias("weekday"))
+        .agg((typical / F.avg(typical).over(Window.partitionBy())).alias("weekday_factor"))
+    )

@@ -15,10 +15,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_measuring
+from tillroll.session import checkpoint_measuring, release
 
 Predictor = Callable[[DataFrame], DataFrame]
 
+TERM_SLOTS = 2**20
+
 
 def _constant(value: float) -> Predictor:
     return lambda rows: rows.withColumn("prediction", F.lit(float(value)))
@@ -45,26 +47,31 @@ def fit_probability(training: DataFrame, features: Sequence[str], default: float
         # Reweighted least squares needs a handful of passes where gradient descent needs dozens.
         GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3),
     ]
-    return Pipeline(stages=stages).fit(rows).transform
+    model = Pipeline(stages=stages).fit(rows)
+    release(rows)
+    return model.transform
 
 
-def fit_on_terms(
-    training: DataFrame, default: float, penalty: float, min_rows: int = 1, max_terms: int = 2**17
-) -> Predictor:
+def fit_on_terms(training: DataFrame, default: float, penalty: float) -> Predictor:
     """Ridge regression of a label on the strings in ``terms``.
 
-    Only the ``max_terms`` commonest terms that occur in ``min_rows`` rows have an effect.
+    Every term has an effect, however rare. Terms are hashed into ``TERM_SLOTS`` slots, which bounds
+    the model, and each slot that is used at all becomes a feature.
     """
-    rows, labels = _prepare(training.select("terms", "label", "weight"), default)
+    rows, labels = _prepare(_with_slots(training).select("slots", "label", "weight"), default)
     if not labels["varies"]:
         return _constant(labels["mean"])
-    # A term that every row has keeps the vocabulary from being empty.
-    padded = F.array_append("terms", "")
-    common = min(min_rows, labels["count"])
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", minDF=common, vocabSize=max_terms),
+        CountVectorizer(inputCol="slots", outputCol="counts", vocabSize=TERM_SLOTS),
         Normalizer(inputCol="counts", outputCol="features"),
         LinearRegression(weightCol="weight", regParam=penalty),
     ]
-    model = Pipeline(stages=stages).fit(rows.withColumn("terms", padded))
-    return lambda scored: model.transform(scored.withColumn("terms", padded))
+    model = Pipeline(stages=stages).fit(rows)
+    release(rows)
+    return lambda scored: model.transform(_with_slots(scored))
+
+
+def _with_slots(rows: DataFrame) -> DataFrame:
+    """Add the terms' ``slots``. An empty term is added to every row, so that some slot is used."""
+    slots = F.transform(F.array_append("terms", ""), lambda t: F.pmod(F.xxhash64(t), TERM_SLOTS))
+    return rows.withColumn("slots", slots.cast("array<string>"))

@@ -27,7 +27,7 @@ def review_rating_model(shop: Shop, cutoff: date = date(2025, 7, 1)) -> DataFram
     training = _with_terms(reviews.where(learned_from)).withColumns(
         {"label": F.col("actual_rating").cast("double"), "weight": F.lit(1.0)}
     )
-    predict = fit_on_terms(training, default=3.0, penalty=0.1, min_rows=3)
+    predict = fit_on_terms(training, default=3.0, penalty=0.1)
     on_the_scale = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
     return predict(_with_terms(reviews.where(~learned_from))).select(
         "review_id", "actual_rating", on_the_scale.alias("predicted_rating")
