@@ -6,11 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
-from tillroll.session import shared_folder
+from tests.support import rows_of, scanned_rows, watch_writes
+from tillroll.operators.rows import near_keys
+from tillroll.session import checkpoint, release, shared_folder
 from tillroll.sinks import keyed
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.runs import Run, publish
+from tillroll.streaming.job import StreamJob
 
 
 def failing(spark):
@@ -74,6 +76,48 @@ def test_a_failed_upsert_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     assert sorted(rows_of(opened().read())) == [(0,), (1,), (2,)]
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_AFTER", 2)
+    table = keyed.KeyedTable(Folder(spark, str(tmp_path)), ["id"])
+    table.replace(spark.range(1_000))
+    with watch_writes() as written:
+        table.upsert(spark.range(0))
+        assert not written
+        for key in (0, 1_000, 1_001):
+            table.upsert(spark.range(key, key + 1).selectExpr("id", f"id = 0 AS {keyed.DELETED}"))
+    assert spark.read.parquet(*map(str, written)).count() < 10
+
+    reopened = keyed.KeyedTable(Folder(spark, str(tmp_path)), ["id"])
+    assert sorted(rows_of(reopened.read())) == [(key,) for key in range(1, 1_002)]
+    assert reopened.superseded() == list(map(str, written[:-1]))
+
+
+def test_one_old_and_one_new_key_skip_the_files_between_them(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = keyed.KeyedTable(Folder(spark, str(tmp_path)), ["id"])
+    table.replace(spark.range(80_000).repartition(5))
+    batch = spark.createDataFrame([(3,), (79_000,), (None,)], "id bigint")
+    nearby = table.read(near_keys(batch, "id"))
+    assert sorted(rows_of(nearby)) == [(3,), (79_000,)]
+    assert scanned_rows(nearby) < 30_000
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    job, schema = StreamJob(spark, "unused", str(tmp_path)), spark.range(0).schema
+    job.append_batch("numbers", spark.range(2), 0)
+    spark.range(5).write.parquet(str(tmp_path / "numbers" / "batch=1"))
+    assert job.appended("numbers", schema).count() == 2
+
+
+def test_releasing_removes_checkpoints_and_nothing_else(spark, tmp_path):
+    stored = publish(spark.range(3), str(tmp_path), "numbers")
+    copy = checkpoint(stored)
+    release(stored, copy.select("id"))
+    assert stored.count() == copy.count() == 3
+    release(copy)
+    assert not Folder(spark, copy.inputFiles()[0]).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

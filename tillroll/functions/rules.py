@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import is_label
+from tillroll.functions.text import is_label, is_missing, normalised
 
 LATE_AFTER_DAYS = 3
 
@@ -27,6 +27,11 @@ def payment_failed() -> Column:
     return is_label("payment_status", "Failed")
 
 
+def payment_method() -> Column:
+    """The method in lower case and without outer spaces, or ``unknown`` if it is missing."""
+    return F.when(is_missing("payment_method"), "unknown").otherwise(normalised("payment_method"))
+
+
 def payment_settled() -> Column:
     """The payment went through and stands as paid."""
     return is_label("payment_status", "Paid")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from tillroll.functions.text import fold
 from tillroll.session import shuffle_partitions
 
 NUMBERS_PER_BLOCK = 10_000
+MAX_KEY_CELLS = 10_000
+MAX_KEY_RANGES = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,13 +36,26 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def in_key_range(wanted: DataFrame, key: str) -> Column:
-    """Whether a key lies from the lowest to the highest in ``wanted``, which is read at once.
+def near_keys(wanted: DataFrame, key: str) -> Column:
+    """Whether an integer key lies in one of a few ranges that cover those in ``wanted``.
 
-    Changes mostly concern recent ids and files lie roughly in id order, so ahead of a join this
-    filter spares most of a stored table's scan.
+    Files lie roughly in id order, so ahead of a join this filter lets the scan of a stored table
+    skip what lies between the ranges. ``wanted`` is read at once: its keys are grouped into cells,
+    coarser ones until they are few enough, and the widest gaps between cells are left out.
     """
-    return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    keys = wanted.select(key).dropna()
+    for bits in range(6, 64, 6):
+        extents = keys.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+        cells = sorted(cell[1:] for cell in extents.take(MAX_KEY_CELLS + 1))
+        if len(cells) <= MAX_KEY_CELLS:
+            break
+    if not cells:
+        return F.lit(False)
+    gaps = [(below[1], above[0]) for below, above in pairwise(cells)]
+    widest = sorted(nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [cells[0][0], *chain.from_iterable(g for g in widest if g[1] > g[0] + 1), cells[-1][1]]
+    ranges = (f"{key} >= {low} AND {key} <= {high}" for low, high in zip(edges[::2], edges[1::2]))
+    return F.expr(" OR ".join(ranges))
 
 
 def sum_by_label(rows: DataFrame, label: str, **measures: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.operators.joins import lookup
-from tillroll.operators.rows import in_key_range
+from tillroll.operators.rows import near_keys
 from tillroll.plans.order_upserts import newest_versions
 from tillroll.reports.kpis import monthly_kpis
 from tillroll.schema import ORDERS
@@ -57,8 +57,8 @@ def refresh_months(table: KeyedTable, shop: Shop, updates: DataFrame) -> None:
 
 
 def _narrowed(shop: Shop, orders: DataFrame) -> Shop:
-    """The shop with only these orders, and only the payments and shipments in their id range."""
-    in_range = in_key_range(orders, "order_id")
+    """The shop with only these orders, and only the payments and shipments near their ids."""
+    in_range = near_keys(orders, "order_id")
     children = {name: shop.table(name).where(in_range) for name in ("payments", "shipments")}
     return shop.replacing({ORDERS.name: orders, **children})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.rows import in_key_range, last_per_key
+from tillroll.operators.rows import last_per_key, near_keys
 from tillroll.schema import ORDERS
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.keyed import KeyedTable
@@ -44,11 +44,12 @@ class MergedOrders:
     def merge(self, delivery: DataFrame) -> None:
         """Merge a delivery, and quarantine its versions without an order id.
 
-        The first merge writes the whole table, and later ones only the orders that they change.
+        The first merge writes the whole table, sorted by id. Later ones read only the files near
+        their orders and write only the orders that they change.
         """
         self.quarantine.upsert(delivery.where(F.isnull("order_id")).distinct())
         if self.table.exists():
-            self.table.upsert(_changes(self.table.read(), delivery))
+            self.table.upsert(_changes(self.table.read(near_keys(delivery, "order_id")), delivery))
         else:
             delivered = delivery.select("order_id").distinct()
             untouched = self._stored.join(delivered, "order_id", "left_anti")
@@ -63,7 +64,7 @@ class MergedOrders:
 def _changes(orders: DataFrame, delivery: DataFrame) -> DataFrame:
     """The new state of each order for which the delivery holds a newer version than ``orders``."""
     version = F.struct(*VERSION)
-    current = orders.where(in_key_range(delivery, "order_id")).select(
+    current = orders.select(
         "order_id", version.alias("current"), F.col("merge_action").alias("earlier_action")
     )
     was_stored = F.col("earlier_action") != "inserted"

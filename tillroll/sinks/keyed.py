@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import last_per_key, union_all
+from tillroll.session import cached
 from tillroll.sinks.folders import Folder
 
 DELETED = "_deleted"
@@ -17,11 +18,12 @@ _PREFIX = "version-"
 
 
 class KeyedTable:
-    """A snapshot of a table plus the changes since, each in a numbered folder.
+    """A snapshot of a table plus the changes since, each in a numbered folder and sorted by key.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After
-    ``COMPACT_AFTER`` of them a new snapshot is written. A version counts once it is complete, so a
-    stop leaves the table as it was. One writer at a time is assumed.
+    An upsert writes only the changed rows. Beyond ``COMPACT_AFTER`` folders, the newest are folded
+    into one, taking in older ones only while those are at most twice as large. The snapshot is
+    thus rewritten only once the changes amount to half of it. A version counts once it is
+    complete, so a stop leaves the table as it was. One writer at a time is assumed.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
@@ -29,64 +31,92 @@ class KeyedTable:
         self._keys = list(keys)
         numbers = folder.numbers(_PREFIX)
         self._number = max(numbers, default=0)
-        self._versions: list[Folder] = []
-        for version in map(self._version, numbers):
-            details = version.table_details()
-            if details is not None:
-                self._versions.insert(0, version)
-                if details["snapshot"]:
-                    break
+        self._current: list[int] = []
+        number = next((n for n in numbers if self._version(n).table_details() is not None), None)
+        while number is not None:
+            self._current.insert(0, number)
+            number = self._version(number).table_details()["follows"]
 
     def exists(self) -> bool:
         """Whether the table has been written at least once."""
-        return bool(self._versions)
+        return bool(self._current)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already part of the table, as it may be after a restart."""
         last = self._last_batch()
         return last is not None and batch_id <= last
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned DataFrame."""
+    def read(self, near: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned DataFrame.
+
+        ``near`` is a filter on the keys alone, by which every version skips files.
+        """
         if not self.exists():
             raise FileNotFoundError(f"{self._folder.path} holds no table")
-        snapshot, *changes = (version.read_table() for version in self._versions)
+        snapshot, *changes = (t if near is None else t.where(near) for t in self._tables())
         if not changes:
             return snapshot
-        changed = union_all(c.withColumn("_age", F.lit(age)) for age, c in enumerate(changes))
-        newest = last_per_key(changed, self._keys, ["_age"]) if len(changes) > 1 else changed
-        untouched = lookup(snapshot, changed.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(newest.where(~F.col(DELETED)).select(*snapshot.columns))
+        changed_keys = union_all(changes).select(*self._keys)
+        untouched = lookup(snapshot, changed_keys, self._keys, "left_anti")
+        return untouched.unionByName(self._newest(changes).where(~F.col(DELETED)).drop(DELETED))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._versions = [self._write(rows, snapshot=True, batch_id=batch_id)]
+        self._write(rows, batch_id, on_top_of=[])
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace one row per key. A row whose ``DELETED`` is true removes its key."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        if not self.exists():
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), batch_id)
-            return
-        self._versions.append(self._write(rows, snapshot=False, batch_id=batch_id))
-        if len(self._versions) > COMPACT_AFTER:
-            self.compact()
+        """Insert or replace one row per key. A row whose ``DELETED`` is true removes its key.
+
+        Without rows nothing is written, unless the table has yet to be created.
+        """
+        removes = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        with cached(rows.withColumn(DELETED, removes)) as changes:
+            if not self.exists():
+                self.replace(changes.where(~F.col(DELETED)).drop(DELETED), batch_id)
+            elif not changes.isEmpty():
+                self._write(changes, batch_id, on_top_of=self._current)
+        if len(self._current) > COMPACT_AFTER:
+            self._fold_newest()
 
     def compact(self) -> str:
-        """Fold the changes into one plain Parquet table and return its path."""
-        if len(self._versions) != 1:
+        """Fold all changes into one plain Parquet table and return its path."""
+        if len(self._current) != 1:
             self.replace(self.read(), self._last_batch())
-        return self._versions[0].path
+        return self._version(self._current[0]).path
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. They can go once no reader uses them."""
+        unused = set(self._folder.numbers(_PREFIX)) - set(self._current)
+        return [self._version(number).path for number in sorted(unused)]
+
+    def _fold_newest(self) -> None:
+        tables = self._tables()
+        sizes, first = [table.count() for table in tables], len(tables) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first:
+            self._write(self._newest(tables[first:]), self._last_batch(), self._current[:first])
+        else:
+            self.compact()
+
+    def _tables(self) -> list[DataFrame]:
+        return [self._version(number).read_table() for number in self._current]
+
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        aged = union_all(c.withColumn("_age", F.lit(age)) for age, c in enumerate(changes))
+        return (last_per_key(aged, self._keys, ["_age"]) if len(changes) > 1 else aged).drop("_age")
 
     def _last_batch(self) -> int | None:
-        return self._versions[-1].table_details()["batch_id"] if self.exists() else None
+        if not self.exists():
+            return None
+        return self._version(self._current[-1]).table_details()["batch_id"]
 
     def _version(self, number: int) -> Folder:
         return self._folder / f"{_PREFIX}{number:08d}"
 
-    def _write(self, rows: DataFrame, **details) -> Folder:
+    def _write(self, rows: DataFrame, batch_id: int | None, on_top_of: list[int]) -> None:
         self._number += 1
-        version = self._version(self._number)
-        version.write_table(rows, **details)
-        return version
+        in_order = rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+        follows = max(on_top_of, default=None)
+        self._version(self._number).write_table(in_order, follows=follows, batch_id=batch_id)
+        self._current = [*on_top_of, self._number]

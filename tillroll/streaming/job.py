@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillroll.schema import TABLES
-from tillroll.session import output_folder
+from tillroll.session import cached, output_folder
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sources.shop import read_table, table_path
@@ -88,19 +89,21 @@ class StreamJob:
 
         self._run(rows.writeStream.foreachBatch(write_cached))
 
-    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a table's partition ``batch=<id>`` unless it is complete already, and return it."""
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Write a table's partition ``batch=<id>`` unless it is complete already."""
         partition = self.output / name / f"batch={batch_id}"
         if partition.table_details() is None:
             partition.write_table(rows)
-        return partition.read_table()
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
-        """All rows that :meth:`append_batch` has written to a table."""
+        """The rows of all complete batches that :meth:`append_batch` has written to a table."""
         table = self.output / name
-        if not table.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(table.path).drop("batch")
+        # A batch begins only when the one before it is done, so earlier ones are complete too.
+        for batch_id in table.numbers("batch="):
+            if (table / f"batch={batch_id}").table_details() is not None:
+                batches = self.spark.read.schema(schema).parquet(table.path)
+                return batches.where(F.col("batch") <= batch_id).drop("batch")
+        return self.spark.createDataFrame([], schema)
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.trigger(**self._trigger)
@@ -112,16 +115,6 @@ class StreamJob:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch's rows once for a block. Spark then also knows their size for joins."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen. A query copies them as it starts."""

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import rules
 from tillroll.functions.numbers import RATE, ratio
-from tillroll.functions.text import is_missing, normalised
-from tillroll.operators.rows import in_key_range
+from tillroll.operators.rows import near_keys
 from tillroll.streaming.job import StreamJob
 
 
@@ -16,7 +15,7 @@ def payment_alerts(job: StreamJob) -> DataFrame:
     """Append an alert for each contradiction between an arriving payment and its stored order."""
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        orders = job.stored("shop_orders").where(in_key_range(batch, "order_id"))
+        orders = job.stored("shop_orders").where(near_keys(batch, "order_id"))
         job.append_batch("payment_alerts", _alerts(batch, orders), batch_id)
 
     payments = job.stream("payments").drop("payment_date", "payment_method")
@@ -37,12 +36,10 @@ def _alerts(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def payment_failure_rates(job: StreamJob) -> DataFrame:
     """Keep the share of failed payments current, per method and 24 hours starting every six."""
-    method = F.when(is_missing("payment_method"), "unknown").otherwise(normalised("payment_method"))
+    method = rules.payment_method().alias("payment_method")
     rates = (
         job.stream("payments")
-        .select(
-            "payment_date", method.alias("payment_method"), rules.payment_failed().alias("failed")
-        )
+        .select("payment_date", method, rules.payment_failed().alias("failed"))
         .groupBy(F.window("payment_date", "24 hours", "6 hours"), "payment_method")
         .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failed"))
         .select(

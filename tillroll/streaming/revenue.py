@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import flag, total
-from tillroll.operators.rows import in_key_range, last_per_key, union_all
+from tillroll.operators.rows import last_per_key, near_keys, union_all
 from tillroll.plans.order_upserts import VERSION, no_version
+from tillroll.session import cached
 from tillroll.sinks.keyed import KeyedTable
-from tillroll.streaming.job import StreamJob, cached
+from tillroll.streaming.job import StreamJob
 
 _COUNTS = ("orders", "cancelled_orders", "priced_orders")
 _MEASURES = (*_COUNTS, "gross_revenue_gbp")
@@ -36,8 +37,13 @@ def monthly_revenue(job: StreamJob) -> DataFrame:
         # `changed` is written last, so a replayed batch is compared with the same earlier state.
         if changed.has_batch(batch_id):
             return
-        known = stored.unionByName(changed.read()) if changed.exists() else stored
+        near = near_keys(batch, "order_id")
+        known = stored.where(near)
+        if changed.exists():
+            known = known.unionByName(changed.read(near))
         with cached(_advances(batch, known)) as advances:
+            if advances.isEmpty():
+                return
             if not months.has_batch(batch_id):
                 taken_back = advances.select(
                     "before.month", *((-F.col(f"before.{m}")).alias(m) for m in _MEASURES)
@@ -68,8 +74,7 @@ def _contributions(orders: DataFrame) -> DataFrame:
 def _advances(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The batch's versions that are news, each with the contribution ``before`` it, if any."""
     arrived = last_per_key(batch, ["order_id"], VERSION)
-    nearby = known.where(in_key_range(batch, "order_id"))
-    before = last_per_key(nearby.join(arrived, "order_id", "left_semi"), ["order_id"], VERSION)
+    before = last_per_key(known.join(arrived, "order_id", "left_semi"), ["order_id"], VERSION)
     is_newer = F.struct(*VERSION) > F.struct(*(f"before.{name}" for name in VERSION))
     packed = before.select("order_id", F.struct("*").alias("before"))
     return arrived.join(packed, "order_id", "left").where(is_newer)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
-from tillroll.operators.rows import in_key_range
+from tillroll.operators.rows import near_keys
+from tillroll.session import cached
 from tillroll.sinks.keyed import DELETED, KeyedTable
-from tillroll.streaming.job import StreamJob, cached
+from tillroll.streaming.job import StreamJob
 
 _ORDER = ("order_id", "order_date")
 _PARCEL = ("shipment_id", "order_id", "shipped_date", "delivered_date")
@@ -25,6 +26,7 @@ def shipping_alerts(job: StreamJob) -> DataFrame:
     orders = job.stream("shop_orders").select(*_ORDER)
     parcels = job.stream("shipments").select(*_PARCEL).dropna(subset=["order_id", "shipped_date"])
     both = orders.unionByName(parcels, allowMissingColumns=True)
+    order_dates = KeyedTable(job.output / "order_dates", ["order_id"])
     waiting = KeyedTable(job.output / "waiting_parcels", ["shipment_id"])
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -32,9 +34,10 @@ def shipping_alerts(job: StreamJob) -> DataFrame:
         if waiting.has_batch(batch_id):
             return
         is_order = F.isnull("shipment_id")
-        new_orders = job.append_batch("orders", batch.where(is_order).select(*_ORDER), batch_id)
+        new_orders = batch.where(is_order).select(*_ORDER)
         new_parcels = batch.where(~is_order).select(*_PARCEL)
-        seen = job.appended("orders", orders.schema).where(in_key_range(new_parcels, "order_id"))
+        order_dates.upsert(new_orders)
+        seen = order_dates.read(near_keys(new_parcels, "order_id"))
 
         joined = _with_order(new_parcels, seen, "left").withColumn("waited", F.lit(False))
         if waiting.exists():
