@@ -15,7 +15,8 @@ from tillroll.functions import rules
 from tillroll.functions.numbers import flag, or_zero
 from tillroll.operators.joins import hot_keys, join_children
 from tillroll.operators.ordering import SplitWindow
-from tillroll.session import concurrently
+from tillroll.operators.rows import union_all
+from tillroll.session import checkpoint, concurrently
 from tillroll.sources.shop import Shop
 
 QUALITY_FLAGS = {
@@ -110,16 +111,32 @@ def order_customer_sequence(shop: Shop) -> DataFrame:
     """The rows of :func:`orders_clean`, numbered per customer by date and order id.
 
     Orders without a customer count as one customer's. That one and any large reseller are
-    numbered by many tasks.
+    numbered by many tasks. The cleaned rows are joined only once.
     """
-    rows = _clean_rows(shop, shop.orders)
+    rows, number = _clean_rows(shop, shop.orders), "customer_order_sequence"
     customer, in_time = ["customer_id_clean"], ["order_date", "order_id"]
     shown = ["payment_status", "amount_paid_gbp", "refund_amount_gbp", "needs_review_flag"]
     within_order = [*shown, *_ROW_IDS]
     if any(shop.derived(_hot_orders).values()):
+        rows = checkpoint(rows)
         window = SplitWindow(rows, [*in_time, *within_order], customer)
-    else:
-        # No single order needs cutting, so the orders alone show where to cut.
-        orders = shop.orders.withColumnRenamed("customer_id", "customer_id_clean")
-        window = SplitWindow(orders, in_time, customer)
-    return window.row_number(rows, "customer_order_sequence", within_order).drop(*_ROW_IDS)
+        return window.row_number(rows, number).drop(*_ROW_IDS)
+
+    # No single order needs cutting. The orders alone then show where to cut, and their counts of
+    # payments and shipments show how many rows lie before each cut.
+    orders = shop.orders.withColumnRenamed("customer_id", "customer_id_clean")
+    sizes = _with_clean_row_counts(shop, orders, number)
+    window = SplitWindow(orders, in_time, customer)
+    return window.running_totals(rows, within_order, sizes, **{number: F.lit(1)}).drop(*_ROW_IDS)
+
+
+def _with_clean_row_counts(shop: Shop, orders: DataFrame, name: str) -> DataFrame:
+    """Add how many cleaned rows each order has, from the order ids of its children alone."""
+    children = union_all(
+        shop.table(table).select("order_id", F.lit(table == "payments").alias("is_payment"))
+        for table in ("payments", "shipments")
+    )
+    payments = F.greatest(F.count_if("is_payment"), F.lit(1))
+    shipments = F.greatest(F.count_if(~F.col("is_payment")), F.lit(1))
+    counts = children.groupBy("order_id").agg((payments * payments * shipments).alias(name))
+    return orders.join(counts.where(F.col(name) > 1), "order_id", "left").fillna(1, [name])

@@ -100,11 +100,16 @@ class SplitWindow:
         self._across_pieces = Window.partitionBy(*groups).orderBy("_range")
 
     def running_totals(
-        self, rows: DataFrame, ties: Sequence[str] = (), **amounts: Column
+        self,
+        rows: DataFrame,
+        ties: Sequence[str] = (),
+        subtotals: DataFrame | None = None,
+        **amounts: Column,
     ) -> DataFrame:
         """Add the sum of each non-null amount up to and including the row.
 
-        ``ties`` orders rows with equal keys.
+        ``ties`` orders rows with equal keys. A split window reads the rows twice, unless it is
+        given ``subtotals``: a cheaper table of the keys and their summed amounts, by name.
         """
         so_far = self._piece.orderBy(*self._order_by, *ties).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -113,9 +118,10 @@ class SplitWindow:
         if not self.is_split:
             return rows.withColumns(totals)
         earlier = self._across_pieces.rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.struct(*(F.sum(F.sum(a)).over(earlier).alias(n) for n, a in amounts.items()))
+        carry = F.struct(*(F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts))
         totals = {name: own + or_zero(f"_carry.{name}") for name, own in totals.items()}
-        return self._with_carry(rows, carry).withColumns(totals).drop("_range", "_carry")
+        summed = rows.withColumns(amounts) if subtotals is None else subtotals
+        return self._with_carry(rows, summed, carry).withColumns(totals).drop("_range", "_carry")
 
     def row_number(self, rows: DataFrame, name: str, ties: Sequence[str] = ()) -> DataFrame:
         """Number each group's rows from 1."""
@@ -136,15 +142,15 @@ class SplitWindow:
         if not self.is_split:
             return rows.withColumn(name, nearby)
         carry = shift(at_edge(value, F.struct(*self._order_by))).over(self._across_pieces)
-        carried = self._with_carry(rows, carry)
+        carried = self._with_carry(rows, rows, carry)
         return carried.withColumn(name, F.coalesce(nearby, "_carry")).drop("_range", "_carry")
 
-    def _with_carry(self, rows: DataFrame, carry: Column) -> DataFrame:
-        """Add ``_range``, and ``_carry`` as computed from the aggregates of the group's ranges."""
+    def _with_carry(self, rows: DataFrame, source: DataFrame, carry: Column) -> DataFrame:
+        """Add ``_range``, and ``_carry`` as aggregated over the group's ranges in ``source``."""
         ranged = self._ranges.numbered(rows)
         piece = F.struct(*self._groups, "_range")
         carries = (
-            ranged.where(self._ranges.in_cut_group())
+            self._ranges.numbered(source.where(self._ranges.in_cut_group()))
             .groupBy(*self._groups, "_range")
             .agg(carry.alias("_carry"))
             .select(piece.alias("_piece"), "_carry")

@@ -54,7 +54,7 @@ def return_rate_by_category(shop: Shop) -> DataFrame:
 
 def top_products_by_share(shop: Shop, max_rank: int = 15) -> DataFrame:
     """The products in the highest revenue ranks, ties included, with their share of all revenue."""
-    products = checkpoint(_product_revenue(shop))
+    products = _product_revenue(shop)
     highest_first = F.desc("ranked_revenue")
     ranks = (
         products.select(F.col("revenue_gbp").alias("ranked_revenue"))
@@ -78,13 +78,11 @@ def top_products_by_share(shop: Shop, max_rank: int = 15) -> DataFrame:
 
 def return_reasons(shop: Shop) -> DataFrame:
     """Return reasons ranked by frequency, with the refunds that they cost."""
-    reasons = checkpoint(
-        sum_by_label(
-            shop.returns,
-            "return_reason",
-            returns_count=F.count("*"),
-            refund_value_gbp=F.sum("refund_gbp").cast(TOTAL),
-        )
+    reasons = sum_by_label(
+        shop.returns,
+        "return_reason",
+        returns_count=F.count("*"),
+        refund_value_gbp=F.sum("refund_gbp").cast(TOTAL),
     )
     # Reasons are free text, but n returns have fewer than sqrt(2n) different counts.
     rank = F.row_number().over(Window.orderBy(F.desc("returns_count")))
