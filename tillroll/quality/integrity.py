@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.rows import union_all
-from tillroll.schema import SHOP_TABLES
+from tillroll.schema import SHOP_TABLES, Table
 from tillroll.sources.csv_lines import invalid_fields, readable_keys
 from tillroll.sources.shop import Shop
 
+_CHECK_COLUMNS = ("column_name", "check_name", "overlong", "declared_length", "longest_length")
+
 
 def _null_or_repeated(keys: DataFrame) -> DataFrame:
     return (
@@ -38,39 +42,95 @@ def stored_key_violations(shop: Shop) -> DataFrame:
     )
 
 
+def overlong_values(shop: Shop) -> DataFrame:
+    """Each stored ``value`` that is longer than declared, with its table, column and row's key."""
+
+    def of_table(table: Table) -> DataFrame:
+        too_long = {name: F.length(name) > most for name, most in table.text_lengths.items()}
+        values = (F.when(is_long, F.col(name)).alias(name) for name, is_long in too_long.items())
+        row = F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value")
+        return (
+            shop.table(table.name)
+            .where(reduce(or_, too_long.values()))
+            .select(*row, *values)
+            .unpivot(["table_name", "key_value"], None, "column_name", "value")
+            .where(F.isnotnull("value"))
+        )
+
+    return union_all(of_table(table) for table in SHOP_TABLES.values() if table.text_lengths)
+
+
+def constraint_verdicts(shop: Shop, key_violations: DataFrame) -> DataFrame:
+    """One verdict for each primary key and each declared text length of the stored tables.
+
+    ``key_violations`` is the result of :func:`stored_key_violations`. Every table is scanned once.
+    """
+
+    def of_table(table: Table) -> DataFrame:
+        checks = [f"'{table.key}', 'primary_key', 0L, int(NULL), int(NULL)"] + [
+            f"'{name}', 'max_length', count_if(len({name}) > {most}), {most}, max(len({name}))"
+            for name, most in table.text_lengths.items()
+        ]
+        stacked = f"stack({len(checks)}, {', '.join(checks)}) AS ({', '.join(_CHECK_COLUMNS)})"
+        return shop.table(table.name).selectExpr(
+            f"'{table.name}' AS table_name", "count(*) AS row_count", stacked
+        )
+
+    bad_keys = key_violations.groupBy("table_name").agg(
+        F.lit("primary_key").alias("check_name"), F.sum("row_count").alias("bad_keys")
+    )
+    violating = F.coalesce("bad_keys", "overlong")
+    return (
+        union_all(map(of_table, SHOP_TABLES.values()))
+        .join(bad_keys, ["table_name", "check_name"], "left")
+        .select(
+            "table_name",
+            "column_name",
+            "check_name",
+            "row_count",
+            violating.alias("violating_rows"),
+            "declared_length",
+            "longest_length",
+            (violating == 0).alias("passed"),
+        )
+    )
+
+
 def foreign_key_violations(shop: Shop) -> DataFrame:
     """Foreign key values that have no parent row, and how many child rows hold each.
 
-    All foreign keys to one parent are counted together, one counter each, so the parent is read
-    once and meets every value only once.
+    Every table is scanned once for all its keys. One aggregate then brings each parent's key
+    together with the references to it, with one counter for each foreign key to that parent.
     """
     children = defaultdict(list)
     for table in SHOP_TABLES.values():
         for column, parent in table.foreign_keys.items():
             children[parent].append((table.name, column))
 
-    def orphans(parent: str, links: list[tuple[str, str]]) -> DataFrame:
-        values = union_all(
-            shop.table(name).select(F.col(column).alias("key_value"), F.lit(no).alias("link"))
-            for no, (name, column) in enumerate(links)
-        )
-        counts = values.dropna().groupBy("key_value").agg(
-            *(F.count_if(F.col("link") == no).alias(f"rows_{no}") for no in range(len(links)))
-        )
-        keys = shop.table(parent).select(F.col(SHOP_TABLES[parent].key).alias("key_value"))
-        findings = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "key_value",
-                F.col(f"rows_{no}").alias("row_count"),
-            )
-            for no, (name, column) in enumerate(links)
-        )
-        return counts.join(keys, "key_value", "left_anti").select(F.inline(F.array(*findings)))
+    # Counter 0 counts the parent's own rows.
+    keys = defaultdict(list)
+    for parent_no, (parent, links) in enumerate(children.items()):
+        for counter, (name, column) in enumerate([(parent, SHOP_TABLES[parent].key), *links]):
+            keys[name].append(f"{parent_no}, {counter}, {column}")
+    stacked = union_all(
+        shop.table(name).selectExpr(f"stack({len(rows)}, {', '.join(rows)})")
+        for name, rows in keys.items()
+    )
 
-    found = union_all(orphans(parent, links) for parent, links in children.items())
-    return found.where(F.col("row_count") > 0)
+    counters = range(1, max(map(len, children.values())) + 1)
+    counts = F.array(*(F.count_if(F.col("counter") == counter) for counter in counters))
+    names = F.lit([[list(link) for link in links] for links in children.values()])
+    link = names[F.col("parent")][F.col("link")]
+    return (
+        stacked.toDF("parent", "counter", "key_value")
+        .where(F.isnotnull("key_value"))
+        .groupBy("parent", "key_value")
+        .agg(F.min("counter").alias("first_counter"), counts.alias("counts"))
+        .where(F.col("first_counter") > 0)
+        .select("parent", "key_value", F.posexplode("counts").alias("link", "row_count"))
+        .where(F.col("row_count") > 0)
+        .select(link[0].alias("table_name"), link[1].alias("column_name"), "key_value", "row_count")
+    )
 
 
 def type_violations(lines: DataFrame) -> DataFrame:
