@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import AREAS, QUERIES, queries_of
 from tillroll.plans.views import register_views
-from tillroll.session import build_session
+from tillroll.session import build_session, scratch_tables
 from tillroll.sinks.runs import publish
 from tillroll.sources.shop import Shop
 
@@ -26,8 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--every applies to streaming jobs only")
 
     spark = build_session(arguments.master)
-    result = _run_sql(spark, arguments) if arguments.command == "sql" else _run(spark, arguments)
-    result.show(arguments.rows, truncate=False)
+    run = _run_sql if arguments.command == "sql" else _run
+    with scratch_tables():
+        run(spark, arguments).show(arguments.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,7 +67,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    register_views(Shop.from_parquet(spark, arguments.data), short_names=True)
+    shop = Shop.from_parquet(spark, arguments.data)
+    register_views(shop, short_names=True, named_in=arguments.statement)
     return _saved(spark.sql(arguments.statement), arguments.output, "result")
 
 

@@ -39,6 +39,12 @@ def fold(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(unaccented)
 
 
+def fold_in_sql(text: str) -> str:
+    """:func:`fold` of a SQL expression, as SQL."""
+    unaccented = f"replace(translate(lower({text}), '{_ACCENTED}', '{_PLAIN}'), 'ß', 'ss')"
+    return f"if(octet_length({text}) = length({text}), lower({text}), {unaccented})"
+
+
 def match_key(text: Column | str) -> Column:
     """Like :func:`fold`, but outer spaces do not count either."""
     return fold(F.trim(text))

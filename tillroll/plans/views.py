@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tillroll.cleaning.catalogue import categories_clean, order_items_enriched
 from tillroll.cleaning.customers import customers_dedup
 from tillroll.cleaning.orders import order_customer_sequence, order_quality_flags, orders_clean
 from tillroll.functions.numbers import TOTAL, total
+from tillroll.functions.text import fold_in_sql
 from tillroll.operators.rows import union_all
 from tillroll.reports.kpis import monthly_kpis
-from tillroll.schema import SHORT_NAMES
+from tillroll.schema import SHOP_TABLES, SHORT_NAMES
 from tillroll.sources.shop import Shop
 
 VIEWS = {
@@ -33,6 +36,15 @@ CONTROL_AMOUNTS = {
     "vw_monthly_kpis": "net_revenue_gbp",
 }
 
+# The labels by which the standing reports group.
+LABEL_COLUMNS = (
+    ("shop_orders", "order_status"),
+    ("shop_orders", "ship_region"),
+    ("payments", "payment_status"),
+    ("order_returns", "return_reason"),
+    ("marketing_channels", "channel_name"),
+)
+
 
 def publish_view(shop: Shop, name: str) -> DataFrame:
     """Publish one view, replacing any of that name, and return it as a SQL user finds it."""
@@ -40,20 +52,44 @@ def publish_view(shop: Shop, name: str) -> DataFrame:
     return shop.spark.table(name)
 
 
-def register_views(shop: Shop, short_names: bool = False) -> list[str]:
-    """Publish the ten tables and seven views, and return their names.
+def register_views(
+    shop: Shop, short_names: bool = False, named_in: str | None = None
+) -> list[str]:
+    """Publish the ten tables, the seven views and the function ``fold``; return the former's names.
 
     They are session views, which hold no rows and cannot overwrite a stored table. With
-    ``short_names``, ``orders`` and ``returns`` work as table names too.
+    ``short_names``, ``orders`` and ``returns`` work as table names too. Some views sample their
+    tables when they are defined; with a statement as ``named_in``, only those it names are.
+
+    SQL compares the stored text exactly. To ignore case and accents as the reports do, filter,
+    group or join on ``fold(text)``, as in ``WHERE fold(payment_status) = fold('Failed')``.
     """
-    tables = shop.tables()
-    if short_names:
-        tables |= {short: tables[name] for short, name in SHORT_NAMES.items()}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    for name in VIEWS:
-        publish_view(shop, name)
-    return [*tables, *VIEWS]
+    shop.spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION fold(text STRING) RETURNS STRING "
+        f"RETURN {fold_in_sql('text')}"
+    )
+    names = [*SHOP_TABLES, *(SHORT_NAMES if short_names else ()), *VIEWS]
+    if named_in is not None:
+        names = [name for name in names if re.search(rf"(?i)\b{name}\b", named_in)]
+    for name in names:
+        if name in VIEWS:
+            publish_view(shop, name)
+        else:
+            shop.table(SHORT_NAMES.get(name, name)).createOrReplaceTempView(name)
+    return names
+
+
+def label_groups(shop: Shop) -> DataFrame:
+    """The groups that SQL finds in the ``LABEL_COLUMNS`` with ``fold``, and their spellings."""
+    statement = " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, min(label) AS label,
+            count(label) AS spellings, sum(row_count) AS row_count
+        FROM (SELECT {column} AS label, count(*) AS row_count FROM {table} GROUP BY {column}) AS s
+        GROUP BY fold(s.label)"""
+        for table, column in LABEL_COLUMNS
+    )
+    register_views(shop, named_in=" ".join(SHOP_TABLES))
+    return shop.spark.sql(statement)
 
 
 def control_totals(spark: SparkSession) -> DataFrame:
