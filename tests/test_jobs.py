@@ -12,6 +12,7 @@ from tests.support import (
     Stopped,
     add_file,
     assert_matches_definition,
+    bag,
     frame,
     make_shop,
     plain,
@@ -26,20 +27,22 @@ from tillroll.plans.kpi_refresh import open_kpi_table, refresh_months
 from tillroll.plans.order_upserts import MergedOrders
 from tillroll.plans.report_pack import REPORTS
 from tillroll.quality import integrity, profile
+from tillroll.reports import sales
+from tillroll.schema import CUSTOMERS, ORDERS, PAYMENTS, SHOP_TABLES
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.runs import Run
 
 # A made-up export. Customer 2 is refused for its date, which takes an order and a payment with it.
 EXPORT = {
-    "customers.csv": ["header", "1,,,,,,,,,,", "2,,,,2024-02-30,,,,,,"],
+    "customers.csv": [CUSTOMERS.header, "1,,,,,,,,,,", "2,,,,2024-02-30,,,,,,"],
     "orders.csv": [
-        "header",
+        ORDERS.header,
         "10,1,2024-01-05,,,,,,,,,20.001",
         "10,1,2024-01-05,,,,,,,,,20.00",
         "010,1,2024-03-05,,,,,,,,,99.00",
         "11,2,2024-01-06,,,,,,,,,30.00",
     ],
-    "payments.csv": ["header", "1,10,,,Paid,20,5", "2,11,,,Paid,30,0"],
+    "payments.csv": [PAYMENTS.header, "1,10,,,Paid,20,5", "2,11,,,Paid,30,0"],
 }
 
 
@@ -151,3 +154,47 @@ def test_a_refresh_writes_only_touched_months_and_follows_a_moving_order(spark,
     assert refresh(feed[:1]) == {("2024-01", 10, False), (None, 25, True)}
     assert refresh(feed) == {("2024-01", 10, False), ("2024-04", 30, True)}
     assert refresh(feed) == {("2024-01", 10, False), ("2024-04", 30, True)}
+
+
+def test_sql_with_the_text_rule_agrees_with_the_reports(spark, awkward_dir):
+    session = spark.newSession()
+    shop = Shop.from_parquet(session, awkward_dir)
+    grouped = "SELECT min(order_status), count(*) FROM Orders GROUP BY fold(order_status)"
+    assert views.register_views(shop, short_names=True, named_in=grouped) == ["orders"]
+
+    report = dict(rows_of(sales.orders_by_status(shop)))
+    assert dict(rows_of(session.sql(grouped))) == report
+    for narrowed in (
+        "WHERE fold(order_status) = fold('cançelled')",
+        "JOIN VALUES ('cançelled') wanted (label) ON fold(order_status) = fold(label)",
+    ):
+        assert session.sql(f"SELECT * FROM orders {narrowed}").count() == report["CANCELLED"]
+
+
+def test_validation_saves_each_bad_key_and_overlong_value(spark, tmp_path):
+    codes = records("category_id category_code", (1, "eleven long"), (1, None), (None, "x"))
+    data, output = write_shop(tmp_path / "data", categories=codes), str(tmp_path / "output")
+    assert queries.stored_table_validation(spark, data, output).count() == 36
+    run = Run.latest(spark, output)
+    assert set(plain(run.read("key_violations"))) == {("categories", 1, 2), ("categories", None, 1)}
+    assert plain(run.read("overlong_values")) == [("categories", 1, "category_code", "eleven long")]
+
+
+def test_a_deduplicated_copy_loses_no_row_and_needs_no_second_pass(spark, awkward_dir, tmp_path):
+    with watch_writes(stop_before="removed/reviews"), pytest.raises(Stopped):
+        queries.deduplicate_shop_tables(spark, awkward_dir, str(tmp_path))
+    queries.deduplicate_shop_tables(spark, awkward_dir, str(tmp_path))
+    run = Run.latest(spark, str(tmp_path))
+    copy_dir = f"{run.folder.path}/tables"
+    stored, copy = Shop.from_parquet(spark, awkward_dir), Shop.from_parquet(spark, copy_dir)
+
+    for name in SHOP_TABLES:
+        rows = copy.table(name)
+        if run.has(f"removed/{name}"):
+            assert run.read(f"removed/{name}").exceptAll(stored.table(name)).isEmpty()
+            rows = rows.union(run.read(f"removed/{name}"))
+        ours, theirs = (table.drop("customer_id") for table in (rows, stored.table(name)))
+        assert bag(rows_of(ours)) == bag(rows_of(theirs))
+    before, after = (integrity.foreign_key_violations(s).drop("row_count") for s in (stored, copy))
+    assert set(rows_of(after)) <= set(rows_of(before))
+    assert queries.deduplicate_shop_tables(spark, copy_dir).isEmpty()

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, bag, executed_plan, rows_of
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    executed_plan,
+    intermediate_tables,
+    rows_of,
+)
 from tillroll.catalog import QUERIES
 from tillroll.operators import joins, ordering, rows
 from tillroll.operators.components import connected_components
@@ -118,7 +124,9 @@ def test_salting_spreads_a_hot_parent_and_changes_no_row(spark, skewed, settings
     assert largest_task_share(salted) < 0.2
 
 
-@pytest.mark.parametrize("name", ["manual_review_orders", "order_customer_sequence"])
+@pytest.mark.parametrize(
+    "name", ["manual_review_orders", "order_customer_sequence", "sales_fact_table"]
+)
 def test_queries_with_salted_orders(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(joins, "_SAMPLED_PER_HOT_KEY", 4)
@@ -135,3 +143,32 @@ def test_components_of_long_chains_and_a_star(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     expected = [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)]
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_key_ranges_cover_scattered_and_extreme_keys(spark, skewed, monkeypatch):
+    monkeypatch.setattr(rows, "MAX_KEY_CELLS", 300)
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id bigint")
+    keys = skewed.select("id").union(extremes)
+    assert keys.where(rows.near_keys(keys, "id")).count() == ROW_COUNT + 2
+    assert keys.where(rows.near_keys(keys.limit(0), "id")).isEmpty()
+
+
+def final_plan(spark, name: str, data_dir: str) -> str:
+    return executed_plan(QUERIES[name](spark, data_dir)).split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", ["return_reasons", "top_products_by_share"])
+def test_plain_reports_store_nothing(spark, sample_dir, name):
+    before = intermediate_tables(spark)
+    final_plan(spark, name, sample_dir)
+    assert intermediate_tables(spark) == before
+
+
+def test_foreign_keys_take_one_scan_of_each_table_and_one_shuffle(spark, sample_dir):
+    plan = final_plan(spark, "foreign_key_violations", sample_dir)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (10, 1)
+
+
+def test_numbering_orders_joins_their_shipments_once(spark, sample_dir):
+    scans = final_plan(spark, "order_customer_sequence", sample_dir).split("FileScan parquet [")
+    assert sum("shipped_date" in scan.partition("]")[0] for scan in scans[1:]) == 1

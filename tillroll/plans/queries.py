@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.cleaning.customers import account_mapping
 from tillroll.plans.audit import write_audit
+from tillroll.plans.deduplication import write_deduplicated
 from tillroll.plans.kpi_refresh import open_kpi_table, refresh_months
 from tillroll.plans.load import line_outcomes, load_tables, read_csv_table
 from tillroll.plans.order_upserts import MergedOrders
 from tillroll.plans.report_pack import write_reports
-from tillroll.plans.views import control_totals, publish_view, register_views
+from tillroll.plans.views import control_totals, label_groups, publish_view, register_views
+from tillroll.quality import integrity
 from tillroll.reports import anomalies, customers, orders
+from tillroll.reports.sales_facts import sales_facts
 from tillroll.schema import SHOP_TABLES
 from tillroll.session import concurrently, output_folder
 from tillroll.sinks.folders import Folder
@@ -131,3 +134,34 @@ def monthly_kpi_refresh(
     table = open_kpi_table(Folder(spark, output_folder(spark, output_dir)), shop)
     refresh_months(table, shop, read_table(spark, data_dir, "order_updates"))
     return table.read().orderBy("order_month")
+
+
+def stored_table_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check the stored tables' keys and text lengths and save the findings; return the verdicts."""
+    shop = Shop.from_parquet(spark, data_dir)
+    with Run.start(spark, output_dir, _shop_paths(data_dir)) as run:
+        bad_keys = run.save("key_violations", lambda: integrity.stored_key_violations(shop))
+        run.save("overlong_values", lambda: integrity.overlong_values(shop))
+        return run.save("verdicts", lambda: integrity.constraint_verdicts(shop, bad_keys))
+
+
+def sql_label_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables and the function fold for SQL; return the label groups that it finds."""
+    return label_groups(Shop.from_parquet(spark, data_dir))
+
+
+def sales_fact_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save order lines with their shares of gross and net revenue, which add up to the penny."""
+    return publish(sales_facts(Shop.from_parquet(spark, data_dir)), output_dir, "sales_facts")
+
+
+def deduplicate_shop_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the ten tables without duplicate accounts and orders; return the log of changes."""
+    with Run.start(spark, output_dir, _shop_paths(data_dir)) as run:
+        return write_deduplicated(Shop.from_parquet(spark, data_dir), run)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +104,41 @@ def merged_customer_value(shop: Shop, mapping: DataFrame) -> DataFrame:
             or_zero(total("net")).alias("net_revenue_gbp"),
         )
     )
+
+
+def time_to_second_order(shop: Shop, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """Per acquisition channel, the Kaplan-Meier probability of a second order within so many days.
+
+    It follows the surviving accounts and their own orders up to ``as_of``. A customer with one
+    order is censored: at risk until that day, and then no longer counted. There is a row for each
+    duration that occurs. Both windows run over days, so the calendar bounds them.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("order_date")
+    second_order = F.when(F.col("count") > 1, F.col("order_date")).otherwise(
+        F.lead("order_date").over(in_time)
+    )
+    first_orders = (
+        shop.orders.where(F.col("order_date") <= as_of)
+        .groupBy("customer_id", "order_date")
+        .count()
+        .withColumns({"second_order": second_order, "day_no": F.row_number().over(in_time)})
+        .where(F.col("day_no") == 1)
+    )
+    channel, repeated = "acquisition_channel_id", F.col("repeated")
+    duration = F.datediff(F.coalesce("second_order", F.lit(as_of)), "order_date")
+    longer = Window.partitionBy(channel).orderBy(F.desc("duration_days"))
+    shorter = Window.partitionBy(channel).orderBy("duration_days")
+    still_waiting = F.product(1 - repeated / F.col("at_risk")).over(shorter)
+    return (
+        first_orders.join(survivors(shop.customers, channel), "customer_id")
+        .groupBy(channel, duration.alias("duration_days"))
+        .agg(F.count("*").alias("customers"), F.count("second_order").alias("repeated"))
+        .select(
+            channel,
+            "duration_days",
+            F.sum("customers").over(longer).alias("at_risk"),
+            repeated,
+            (F.col("customers") - repeated).alias("censored"),
+        )
+        .withColumn("repeat_probability", 1 - still_waiting)
+    )

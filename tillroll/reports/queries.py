@@ -12,6 +12,7 @@ from tillroll.reports import (
     dashboards,
     fulfilment,
     kpis,
+    payment_failures,
     products,
     rfm,
     sales,
@@ -197,3 +198,13 @@ def manual_review_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that share customer, day and total."""
     return anomalies.duplicate_orders(Shop.from_parquet(spark, data_dir))
+
+
+def payment_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a payment method failed far more often than in the four weeks before."""
+    return payment_failures.failure_bursts(Shop.from_parquet(spark, data_dir))
+
+
+def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how likely a first-time buyer is to have come back after any number of days."""
+    return customers.time_to_second_order(Shop.from_parquet(spark, data_dir))
