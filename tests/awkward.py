@@ -63,9 +63,18 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
         review.update(order_id=line["order_id"], product_id=line["product_id"])
     tables["csv_lines"] = _csv_lines(rng, tables)
     tables["order_updates"] = _order_updates(rng, tables)
+    tables["payments"] += _burst_of_failures()
     return tables
 
 
+def _burst_of_failures() -> list[dict]:
+    attempts = [(MOMENTS[0], "Paid")] * 30 + [(MOMENTS[4], "Faîled"), (MOMENTS[4], None)] * 12
+    return [
+        {"payment_id": no, "payment_method": "Chèque", "payment_date": at, "payment_status": status}
+        for no, (at, status) in enumerate(attempts, 10_000)
+    ]
+
+
 def _row(rng: random.Random, table: Table, tables: dict) -> dict:
     row = {column: _value(rng, column, kind) for column, kind in table.columns.items()}
     for column, parent in table.foreign_keys.items():

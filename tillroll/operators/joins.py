@@ -38,7 +38,8 @@ def lookup(
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The commonest keys with about ``HOT_KEY_ROWS`` rows or more, found in a sample.
 
-    The list steers how work is divided and never which rows come out.
+    The list steers how work is divided and never which rows come out. A key that is left out for
+    being beyond the first ``MAX_HOT_KEYS`` holds at most one row in that many.
     """
     sample = rows.select(key).sample(min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
     counts = sample.dropna().groupBy(key).count().where(F.col("count") >= _SAMPLED_PER_HOT_KEY)
