@@ -14,7 +14,7 @@ NEIGHBOURS = 3
 
 # Each captures the candidate, and is valid for both Python and RE2. Earlier kinds take precedence.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/][\w+/=\s]{14,}[\w+/=])",
     "url_password": r"://[^\s:/@]+:([^\s/@]+)@",
     "assignment": (
         r"(?i:password|passwd|pwd|secret|token|key|credentials?)[\"']?[ \t]*[:=][ \t]*[\"']?"
