@@ -336,3 +336,12 @@ def test_a_word_seen_only_once_still_counts(spark):
     rated = review_rating_model(make_shop(spark, reviews=reviews))
     predicted = dict(plain(rated, "review_id", "predicted_rating"))
     assert predicted[3] > 4 and predicted[4] < 2
+
+
+def test_fraud_scores_rank_confirmed_fraud_above_other_orders(spark, shop, sample_dir):
+    disputes = spark.read.parquet(f"{sample_dir}/chargebacks.parquet").where(
+        "lower(chargeback_reason) = 'fraud' AND lower(chargeback_status) = 'confirmed'"
+    )
+    orders = table_of(order_fraud_scores(shop))
+    is_fraud = orders.order_id.isin(table_of(disputes).order_id)
+    assert area_under_roc(is_fraud, orders.fraud_score) > 0.75
