@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
 from tillroll.schema import SHOP_TABLES, Table
-from tillroll.session import concurrently
+from tillroll.session import concurrently, scratch_tables
 from tillroll.sinks.runs import Run, publish
 from tillroll.sources.csv_lines import (
     check_lines,
@@ -47,7 +47,8 @@ def load_tables(read_lines: Callable[[], DataFrame], run: Run) -> Shop:
     arrive after its child.
     """
     spark = run.folder.spark
-    staged = run.save(_STAGED, lambda: _stage(read_lines()), partition_by=["target_table"])
+    with scratch_tables():
+        staged = run.save(_STAGED, lambda: _stage(read_lines()), partition_by=["target_table"])
     shop = Shop(spark, lambda name: run.read(table_path(TABLES_FOLDER, name)))
 
     def load(name: str) -> None:

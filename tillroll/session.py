@@ -72,10 +72,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     They are kept as Parquet. ``DataFrame.checkpoint`` would go on using the size that Spark
     estimated, which multiplies with every join of a loop and misleads the choice of broadcasts.
+    They last until they are released, or else until the application ends.
     """
     path = output_folder(rows.sparkSession, None)
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    files, folder = _on_file_system(rows.sparkSession, path)
+    files.deleteOnExit(folder)
     _checkpoint_folders[stored] = path
     _scratch.get([]).append(stored)
     return stored
@@ -94,10 +97,16 @@ def release(*checkpoints: DataFrame) -> None:
     Only the folders that this process made for them are removed. Other DataFrames are ignored.
     """
     for stored in checkpoints:
-        if folder := _checkpoint_folders.pop(stored, None):
-            spark = stored.sparkSession
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        if path := _checkpoint_folders.pop(stored, None):
+            files, folder = _on_file_system(stored.sparkSession, path)
+            files.cancelDeleteOnExit(folder)
+            files.delete(folder, True)
+
+
+def _on_file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path lies on, and the path in its terms."""
+    folder = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 @contextmanager
