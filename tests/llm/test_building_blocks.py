@@ -19,7 +19,7 @@ from tillroll.llm import quantiles
 from tillroll.llm.batches import map_texts, slices
 from tillroll.llm.bounded import broadcast_if_small, lottery, within_budget
 from tillroll.llm.lookups import bloom_filter
-from tillroll.llm.words import BareWords, Words, hash_words, run_key, window_keys
+from tillroll.llm.words import BareWords, Words, hash_words, run_key, substrings, window_keys
 
 TEXTS = st.lists(st.text(" \t\n\x0b\x1c aAé😊.#7", max_size=12), min_size=1, max_size=5)
 
@@ -50,6 +50,14 @@ def test_tasks_and_spark_compute_the_same_keys(spark):
     assert rows_of(hashed.select(run_key("xyz"))) == [tuple(in_task)]
 
 
+def test_substrings_count_code_points_across_blocks(spark):
+    text = "a😊é\n" * 700
+    spans = [(0, 0), (0, 1_024), (1_023, 1_025), (1_024, 2_800), (2_800, 2_800)]
+    starts, ends = (F.lit(list(side)) for side in zip(*spans))
+    [(pieces,)] = rows_of(spark.range(1).select(substrings(F.lit(text), starts, ends)))
+    assert pieces == [text[start:end] for start, end in spans]
+
+
 def test_slices_cover_all_rows_and_close_after_a_costly_one():
     assert slices(np.array([1, 1, 50, 0, 4, 4, 4]), 10) == [slice(0, 3), slice(3, 6), slice(6, 7)]
     assert slices(np.array([], int), 10) == []

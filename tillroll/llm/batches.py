@@ -6,7 +6,7 @@ A column of lists is handled as flat ``values`` and ``bounds``: row i owns
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 TEXT_BYTES_PER_BATCH = 2**21
 
-Work = Callable[[pa.RecordBatch], Mapping | Sequence[Mapping]]
+Work = Callable[[pa.RecordBatch], Mapping | Iterable[Mapping]]
 
 
 def map_batches(
@@ -39,7 +39,7 @@ def map_batches(
                 if isinstance(result, Mapping):
                     yield pa.RecordBatch.from_pydict(result, target)
                 else:
-                    yield pa.RecordBatch.from_pylist(result, target)
+                    yield pa.RecordBatch.from_pylist(list(result), target)
 
     return rows.mapInArrow(run, schema)
 
@@ -87,6 +87,13 @@ def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ranges, starts[ranges] + places(bounds)
 
 
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct label with the indexes at which it stands."""
+    order = np.argsort(labels, kind="stable")
+    distinct, first = np.unique(labels[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, first[1:]))
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """An Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

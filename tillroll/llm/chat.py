@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import substrings
 from tillroll.operators.ordering import SplitWindow
 from tillroll.operators.rows import computed_once
 
@@ -174,17 +175,14 @@ def audit(examples: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFra
     def transcribed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def masked(span: Column) -> Column:
-        length = span["end"] - span["start"]
-        return template.unescape(F.substring("text", span["start"] + 1, length))
-
     def whole(name: str) -> Column:
         return F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", name)))[name])
 
+    masked = substrings(F.col("text"), F.col("loss_spans.start"), F.col("loss_spans.end"))
     parts = examples.withColumn("turns", parsed_turns(F.col("text"), template)).withColumns(
         {
             "transcript": F.concat_ws("", F.transform("turns", transcribed)),
-            "loss_text": F.concat_ws("", F.transform("loss_spans", masked)),
+            "loss_text": F.concat_ws("", F.transform(masked, template.unescape)),
         }
     )
     return parts.groupBy("conv_id").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ def identified(docs: DataFrame, *others: str | Column) -> DataFrame:
     return docs.select(*identity, text.alias("text"), *others)
 
 
+def identity_at(batch: pa.RecordBatch, row: int) -> dict:
+    """The identity of one row of a batch."""
+    return {name: batch[name][row].as_py() for name in IDENTITY}
+
+
 def is_about(report: DataFrame, docs: DataFrame) -> Column:
     """The condition that joins a report's rows to the documents they describe."""
     text_hash = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))

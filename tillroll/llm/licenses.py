@@ -19,8 +19,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tillroll.llm.batches import bounds_of, expand, map_texts
-from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified
+from tillroll.llm.batches import bounds_of, expand, groups, map_texts
+from tillroll.llm.documents import IDENTITY_SCHEMA, identified, identity_at
 from tillroll.llm.license_templates import COMMON_LICENSES, LicenseTemplate
 from tillroll.llm.words import BareWords, window_keys
 
@@ -111,11 +111,9 @@ class LicenseIndex:
             entries = self._fingerprints.get_indexer(window_keys(words.keys, range(gram)))
             starts = words.within_one_text(np.flatnonzero(entries >= 0), gram)
             found.append(np.column_stack([starts, entries[starts]]))
-        found = np.concatenate(found)
-        found = found[np.argsort(found[:, 0])]
-        rows, first = np.unique(words.rows[found[:, 0]], return_index=True)
-        for row, own in zip(rows, np.split(found, first[1:])):
-            yield row, own[:, 0] - words.bounds[row], own[:, 1]
+        starts, entries = np.concatenate(found).T
+        for row, own in groups(words.rows[starts]):
+            yield row, starts[own] - words.bounds[row], entries[own]
 
     def matches(
         self, keys: np.ndarray, places: np.ndarray, entries: np.ndarray
@@ -164,14 +162,13 @@ def scan(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:
     """
     index = index or LicenseIndex()
 
-    def scan_batch(batch: pa.RecordBatch) -> list[dict]:
-        words, found = BareWords(batch["text"]), []
+    def scan_batch(batch: pa.RecordBatch) -> Iterator[dict]:
+        words = BareWords(batch["text"])
         for row, places, entries in index.hits(words):
             matches = list(index.matches(words.keys_of(row), places, entries))
             spans = words.spans_of(row) if matches else None
-            found += [
-                {
-                    **{name: batch[name][row].as_py() for name in IDENTITY},
+            for template, alignment in matches:
+                yield identity_at(batch, row) | {
                     "license": index.templates[template].license,
                     "coverage": alignment.matched / index.lengths[template],
                     "matched_words": alignment.matched,
@@ -179,9 +176,6 @@ def scan(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:
                     "start": spans[alignment.first, 0],
                     "end": spans[alignment.last, 1],
                 }
-                for template, alignment in matches
-            ]
-        return found
 
     return map_texts(
         identified(docs),

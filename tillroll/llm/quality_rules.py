@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import quantiles
 from tillroll.llm.documents import IDENTITY, identified, without
-from tillroll.llm.words import WORD, indexes, words_in
+from tillroll.llm.words import WORD, bound, indexes, words_in
 from tillroll.operators.joins import lookup
 from tillroll.session import checkpoint, release
 
@@ -103,9 +103,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.aggregate(F.transform(found, newly_covered), F.lit(0), lambda a, b: a + b)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    # Passing an array through a list of one binds it to a variable, so it is computed only once.
-    in_order = F.array(F.sort_array(F.transform(starts, spelled)))
-    exact = F.transform(F.transform(in_order, repeated_starts), covered)[0]
+    exact = bound(bound(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(exact)
 
 

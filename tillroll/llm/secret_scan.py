@@ -8,6 +8,7 @@ the task that found it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -16,13 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_texts
 from tillroll.llm.bounded import broadcast_if_small, lottery, within_budget
-from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, is_about
+from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, identity_at, is_about
 from tillroll.llm.secret_candidates import PATTERNS, Finding, Lexicon, candidates
+from tillroll.llm.words import substrings
 from tillroll.session import output_folder
 
 REDACTION = "[REDACTED]"
@@ -82,26 +84,23 @@ def scan(
     """
     lexicon = model.lexicon
 
-    def describe(batch: pa.RecordBatch) -> list[dict]:
+    def describe(batch: pa.RecordBatch) -> Iterator[dict]:
         occurs = np.column_stack(
             [pc.match_substring_regex(batch["text"], pattern) for pattern in PATTERNS.values()]
         )
-        rows = np.flatnonzero(occurs.any(axis=1))
-        return [
-            {
-                **{name: doc[name] for name in IDENTITY},
-                "kind": kind,
-                "start": start,
-                "end": end,
-                "features": lexicon.features(Finding.at(doc["text"], start, end, doc["path"])),
-            }
-            for doc, has_kind in zip(batch.take(rows).to_pylist(), occurs[rows])
-            for kind, start, end in candidates(doc["text"], compress(PATTERNS, has_kind))
-        ]
-
-    origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
+        for row in np.flatnonzero(occurs.any(axis=1)):
+            text, origin = batch["text"][row].as_py(), batch["path"][row].as_py()
+            for kind, start, end in candidates(text, compress(PATTERNS, occurs[row])):
+                yield identity_at(batch, row) | {
+                    "kind": kind,
+                    "start": start,
+                    "end": end,
+                    "features": lexicon.features(Finding.at(text, start, end, origin)),
+                }
+
+    paths = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     described = map_texts(
-        identified(docs, origin.alias("path")),
+        identified(docs, paths.alias("path")),
         describe,
         f"{IDENTITY_SCHEMA}, kind string, start int, end int, features array<double>",
     )
@@ -117,12 +116,9 @@ def redact(docs: DataFrame, report: DataFrame, replacement: str = REDACTION) ->
     secrets = report.where("is_secret").groupBy(*IDENTITY).agg(spans)
     secrets = broadcast_if_small(secrets, F.size("spans"))
     text, spans = docs["text"], secrets["spans"]
-
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(text, start + 1, end - start)
-
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    redacted = F.coalesce(F.array_join(F.zip_with(starts, ends, between), replacement), text)
+    harmless_parts = substrings(text, starts, ends)
+    redacted = F.when(spans.isNull(), text).otherwise(F.array_join(harmless_parts, replacement))
     columns = [
         redacted.alias(name) if name == "text" else docs[f"`{name.replace('`', '``')}`"]
         for name in docs.columns

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import repeat
 
@@ -18,6 +18,7 @@ from tillroll.llm.batches import bounds_of, owners
 WORD = r"[^\x20\x09-\x0D]+"
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _SPARK_HASH_SEED = 42
+_BLOCK_CHARS = 1_024
 
 
 def words_in(text: Column | str) -> Column:
@@ -25,11 +26,34 @@ def words_in(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if it is used inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def indexes(count: Column) -> Column:
     """The numbers from 0 up to but without ``count``; none if it is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def substrings(text: Column, starts: Column, ends: Column) -> Column:
+    """The text from each start to its end, in code points from 0 with the end excluded.
+
+    Spark finds a code point by counting from the beginning. The text is cut into blocks first, so
+    that many spans of one long text do not take quadratic time.
+    """
+
+    def from_blocks(blocks: Column) -> Column:
+        def one(start: Column, end: Column) -> Column:
+            first, last = ((at / _BLOCK_CHARS).cast("int") for at in (start, end))
+            around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+            return F.substring(around, start % _BLOCK_CHARS + 1, end - start)
+
+        return F.zip_with(starts, ends, one)
+
+    return bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0), from_blocks)
+
+
 def hash_words(spellings: pa.Array) -> np.ndarray:
     """The key of each string, equal to Spark's ``xxhash64``."""
     encoded = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
