@@ -6,9 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of, scanned_rows, watch_writes
+from tests.support import intermediate_tables, rows_of, scanned_rows, watch_writes
 from tillroll.operators.rows import near_keys
-from tillroll.session import checkpoint, release, shared_folder
+from tillroll.session import checkpoint, release, scratch_tables, shared_folder
 from tillroll.sinks import keyed
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.runs import Run, publish
@@ -118,6 +118,15 @@ def test_releasing_removes_checkpoints_and_nothing_else(spark, tmp_path):
     assert not Folder(spark, copy.inputFiles()[0]).exists()
 
 
+def test_a_block_frees_its_checkpoints_except_those_it_hands_on(spark):
+    before = intermediate_tables(spark)
+    with scratch_tables():
+        with scratch_tables() as keep:
+            result = keep(checkpoint(checkpoint(spark.range(3))))
+        assert (result.count(), len(intermediate_tables(spark) - before)) == (3, 1)
+    assert intermediate_tables(spark) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

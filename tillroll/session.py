@@ -30,7 +30,7 @@ SETTINGS = {
 CONCURRENT_JOBS = 8
 
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_scratch: ContextVar[list[DataFrame]] = ContextVar("scratch")
+_scratch: ContextVar[set[DataFrame]] = ContextVar("scratch")
 
 
 def build_session(
@@ -80,7 +80,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     files, folder = _on_file_system(rows.sparkSession, path)
     files.deleteOnExit(folder)
     _checkpoint_folders[stored] = path
-    _scratch.get([]).append(stored)
+    _scratch.get(set()).add(stored)
     return stored
 
 
@@ -110,14 +110,24 @@ def _on_file_system(spark: SparkSession, path: str) -> tuple:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[None]:
-    """Release all checkpoints that this thread makes in a block which writes its own result."""
-    token = _scratch.set([])
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the checkpoints that this thread makes in a block, when the block ends.
+
+    The block gets a function that exempts the checkpoint it is given, and returns it.
+    """
+    enclosing, made = _scratch.get(set()), set()
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.discard(stored)
+        enclosing.add(stored)
+        return stored
+
+    token = _scratch.set(made)
     try:
-        yield
+        yield keep
     finally:
-        release(*_scratch.get())
         _scratch.reset(token)
+        release(*made)
 
 
 @contextmanager
