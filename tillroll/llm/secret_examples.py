@@ -65,8 +65,8 @@ def _secrets(rng: random.Random) -> Iterator[str]:
     yield f"postgres://app:{_random(rng, _BASE62, *range(8, 25))}@db.example.com/app"
     signed = ".".join(_random(rng, _BASE62 + "_-", 33, 43, 90) for _ in range(3))
     body = "\n".join(_random(rng, _BASE62 + "+/", 64) for _ in range(rng.randint(2, 6)))
-    armour = "-----{} PRIVATE KEY-----".format
-    yield rng.choice((f"Bearer eyJ{signed}", f"{armour('BEGIN')}\n{body}\n{armour('END')}"))
+    key = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
+    yield rng.choice((f"Bearer eyJ{signed}", key))
 
 
 def _look_alikes(rng: random.Random, passage: str) -> Iterator[str]:

@@ -31,7 +31,7 @@ from tillroll.llm.words import Words, hash_words
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import spread, union_all
-from tillroll.session import checkpoint, checkpoint_measuring, release
+from tillroll.session import checkpoint, checkpoint_measuring, release, scratch_tables
 
 _SHARD = ["mask", "bits"]
 _SHINGLES_PER_STEP = 2**16
@@ -191,9 +191,9 @@ def near_duplicates(
     copies = checkpoint(
         marked.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
     )
-    close = links(copies.select("fingerprint"), max_distance, **search_settings)
-    roots = connected_components(close).withColumnRenamed("node", "fingerprint")
-    release(close)
+    with scratch_tables() as keep:
+        close = links(copies.select("fingerprint"), max_distance, **search_settings)
+        roots = keep(checkpoint(connected_components(close).toDF("fingerprint", "parent")))
 
     rooted = copies.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("parent", "fingerprint"))
