@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 TEXT_BYTES_PER_BATCH = 2**21
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Work = Callable[[pa.RecordBatch], Mapping | Iterable[Mapping]]
 
@@ -45,7 +46,14 @@ def map_batches(
 
 
 def map_texts(rows: DataFrame, work: Work, schema: str) -> DataFrame:
-    """Apply ``work`` to a few megabytes of whole texts at a time, all non-null and valid UTF-8."""
+    """Apply ``work`` to a few megabytes of whole texts at a time, all non-null and valid UTF-8.
+
+    Unless the session has chosen otherwise, Spark is told to send smaller Arrow batches too, since
+    both the JVM and Python hold each batch outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, 4 * TEXT_BYTES_PER_BATCH)
     readable = rows.withColumn("text", F.coalesce(F.make_valid_utf8("text"), F.lit("")))
     return map_batches(readable, work, schema, _text_bytes, TEXT_BYTES_PER_BATCH)
 
