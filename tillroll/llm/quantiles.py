@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_GROWTH = 1.01
@@ -29,11 +29,15 @@ def merge(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, groups: Sequence[str], **ranks: float) -> DataFrame:
     """For each of ``groups``, its ``count`` and the value at each named rank from 0 to 1."""
-    group = Window.partitionBy(*groups)
-    reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    values = [
-        F.min(F.when(F.col("reached") >= rank, F.col("bucket"))).alias(name)
-        for name, rank in ranks.items()
-    ]
-    ranked = merge(sketches, groups).withColumn("reached", reached)
-    return ranked.groupBy(*groups).agg(F.sum("count").alias("count"), *values)
+
+    def value_at(rank: float) -> Column:
+        def advance(reached: Column, following: Column) -> Column:
+            further = following.withField("count", reached["count"] + following["count"])
+            return F.when(reached["count"] / F.col("count") < rank, further).otherwise(reached)
+
+        rest = F.slice("buckets", 2, F.size("buckets"))
+        return F.aggregate(rest, F.get("buckets", 0), advance)["bucket"]
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = merge(sketches, groups).groupBy(*groups).agg(F.sum("count").alias("count"), buckets)
+    return whole.select(*groups, "count", *(value_at(r).alias(name) for name, r in ranks.items()))
