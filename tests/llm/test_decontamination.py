@@ -55,6 +55,13 @@ def test_every_overlap_is_found_and_nothing_else(spark):
     assert sum(overlap[-1] >= 3 for overlap in found) > 20
 
 
+def test_each_copy_in_a_long_run_of_one_passage_is_found_once(spark):
+    passage = " ".join(ITEMS[-1]) + " "
+    found = find_overlaps(documents(spark, [(1, passage * 3_000)]), benchmark(spark))
+    expected = [(copy * len(passage), 1.0) for copy in range(3_000)]
+    assert sorted(rows_of(found.select("start", "item_coverage"))) == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask finds"):
         OverlapRule(masks=("111111",))

@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import columns_of, lists_by_row, map_texts, to_lists
+from tillroll.llm.batches import columns_of, groups, lists_by_row, map_texts, to_lists
 from tillroll.llm.bounded import broadcast_if_small
-from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, without
+from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, identity_at, without
 from tillroll.llm.lookups import BloomFilter, bloom_filter
 from tillroll.llm.words import BareWords, indexes, window_keys
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import computed_once
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, checkpoint_measuring
 
 _SEEDS = "seeds array<bigint>, seed_places array<int>"
+_LEAST_STRIDE = 512
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,8 @@ DEFAULT_RULE = OverlapRule()
 
 def _seeds(
     words: BareWords, rule: OverlapRule, wanted: BloomFilter | None = None
-) -> dict[str, pa.ListArray]:
-    """For each text, its seeds, or only those that may be ``wanted``, and where each begins."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's seeds, or only those that may be ``wanted``, and the word at which each begins."""
 
     def of_each_mask() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for offsets in rule.offsets:
@@ -72,12 +73,8 @@ def _seeds(
             starts = words.within_one_text(starts, offsets[-1] + 1)
             yield keys[starts], starts
 
-    keys, starts = map(np.concatenate, zip(*of_each_mask()))
-    rows, row_count = words.rows[starts], len(words.bounds) - 1
-    return {
-        "seeds": lists_by_row(keys, rows, row_count),
-        "seed_places": lists_by_row(starts - words.bounds[rows], rows, row_count),
-    }
+    keys, starts = zip(*of_each_mask())
+    return np.concatenate(keys), np.concatenate(starts)
 
 
 def _seeded_items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -85,30 +82,44 @@ def _seeded_items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
     def seed(batch: pa.RecordBatch) -> dict:
         words = BareWords(batch["text"])
-        item_words = to_lists(words.keys, words.bounds)
-        return columns_of(batch) | _seeds(words, rule) | {"item_words": item_words}
+        keys, starts = _seeds(words, rule)
+        rows = words.rows[starts]
+        return columns_of(batch) | {
+            "item_words": to_lists(words.keys, words.bounds),
+            "seeds": lists_by_row(keys, rows, len(batch)),
+            "seed_places": lists_by_row(starts - words.bounds[rows], rows, len(batch)),
+        }
 
     texts = benchmark.groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id"))
     schema = f"item bigint, item_id bigint, item_words array<bigint>, {_SEEDS}"
     return map_texts(texts.withColumn("item", F.xxhash64("text")), seed, schema)
 
 
-def _suspects(docs: DataFrame, rule: OverlapRule, wanted: BloomFilter) -> DataFrame:
-    """The documents with a seed that may be wanted, with those seeds and all their words."""
+def _suspects(docs: DataFrame, rule: OverlapRule, wanted: BloomFilter, reach: int) -> DataFrame:
+    """The passages with seeds that may be wanted: those seeds, and ``reach`` words around them.
 
-    def seed(batch: pa.RecordBatch) -> dict:
-        words = BareWords(batch["text"])
-        columns = {name: batch[name] for name in IDENTITY} | _seeds(words, rule, wanted)
-        rows = np.flatnonzero(columns["seeds"].value_lengths())
-        spans = [words.spans_of(row).astype(np.int32) for row in rows]
-        return {name: column.take(rows) for name, column in columns.items()} | {
-            "words": [words.keys_of(row) for row in rows],
-            "starts": [span[:, 0] for span in spans],
-            "lengths": [span[:, 1] - span[:, 0] for span in spans],
-        }
+    A long run of seeds is cut into several passages, so a hit never carries a whole document.
+    """
+    stride = max(reach, _LEAST_STRIDE)
 
-    schema = "words array<bigint>, starts array<int>, lengths array<int>"
-    return map_texts(identified(docs), seed, f"{IDENTITY_SCHEMA}, {_SEEDS}, {schema}")
+    def passages(batch: pa.RecordBatch) -> Iterator[dict]:
+        words = BareWords(batch["text"])
+        keys, starts = _seeds(words, rule, wanted)
+        for row, own in groups(words.rows[starts]):
+            spans, places = words.spans_of(row).astype(np.int32), starts[own] - words.bounds[row]
+            for _, close in groups(places // stride):
+                first = max(places[close].min() - reach, 0)
+                around = slice(first, places[close].max() + reach)
+                yield identity_at(batch, row) | {
+                    "seeds": keys[own[close]],
+                    "seed_places": (places[close] - first).astype(np.int32),
+                    "words": words.keys_of(row)[around],
+                    "starts": spans[around, 0],
+                    "ends": spans[around, 1],
+                }
+
+    schema = "words array<bigint>, starts array<int>, ends array<int>"
+    return map_texts(identified(docs), passages, f"{IDENTITY_SCHEMA}, {_SEEDS}, {schema}")
 
 
 def find_overlaps(
@@ -121,7 +132,7 @@ def find_overlaps(
     share of the item's words that match. No overlap is missed. An item with too few words for the
     rule counts where it occurs whole; one shorter than every mask, or null, is no evidence and
     never matches. Items with the same text are reported under their lowest id, and repeated
-    documents once. Only documents that share a seed with the benchmark reach a shuffle.
+    documents once. Only passages that share a seed with the benchmark reach a shuffle.
     """
 
     def each_seed(seeded: DataFrame, owner: str, place: str) -> DataFrame:
@@ -129,9 +140,10 @@ def find_overlaps(
             owner, "key", place
         )
 
-    items = checkpoint(_seeded_items(benchmark, rule))
+    longest = F.coalesce(F.max(F.size("item_words")), F.lit(0))
+    items, seen = checkpoint_measuring(_seeded_items(benchmark, rule), longest=longest)
     item_seeds = each_seed(items, "item", "item_place")
-    suspects = _suspects(docs, rule, bloom_filter(item_seeds, bits_per_key=512))
+    suspects = _suspects(docs, rule, bloom_filter(item_seeds, bits_per_key=512), seen["longest"])
     suspects = checkpoint(suspects.withColumn("suspect", F.monotonically_increasing_id()))
 
     hits = (
@@ -166,7 +178,7 @@ def _verified(facing: DataFrame, rule: OverlapRule) -> DataFrame:
         *IDENTITY,
         "item_id",
         F.get("starts", first).alias("start"),
-        (F.get("starts", last) + F.get("lengths", last)).alias("end"),
+        F.get("ends", last).alias("end"),
         matched.alias("matched_words"),
         (last - first + 1 - matched).alias("substitutions"),
         (matched / F.size("item_words")).alias("item_coverage"),
