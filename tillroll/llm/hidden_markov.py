@@ -38,7 +38,7 @@ from tillroll.session import checkpoint, checkpoint_measuring, release
 
 SHARED_SYMBOLS = 1_024
 _ENDING_LENGTH = 3
-_TOKENS_PER_BATCH = 200_000
+_TOKENS_PER_BATCH = 400_000
 _FIRST_STAY_PROBABILITY = 0.95
 
 
@@ -103,13 +103,13 @@ class Chain:
     def _forward(self, run: _Lockstep) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each step, P(state | symbols so far) and the scale P(symbol | earlier symbols)."""
         expected, ones = self.start[None, :], np.ones((len(self.start), 1))
-        for low, high in pairwise(run.steps):
+        for low, high in pairwise(run.steps.tolist()):
             belief = self.emission.take(run.symbols[low:high], axis=0)
             belief *= expected[: high - low]
-            scale = belief @ ones
+            scale = belief.dot(ones)
             belief /= scale
             yield slice(low, high), belief, scale
-            expected = belief @ self.transition
+            expected = belief.dot(self.transition)
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each non-empty sequence, over all paths of states."""
@@ -120,19 +120,24 @@ class Chain:
         return np.add.reduceat(np.log10(scales[run.slots, 0]), bounds[:-1])
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Forward-backward counts by state: a row of starts, then transitions, then emissions."""
+        """Forward-backward counts by state: a row of starts, then transitions, then emissions.
+
+        Going backward, each belief is corrected by how much likelier the states of the next step
+        turned out than it had expected.
+        """
         run, states = _Lockstep(symbols, bounds), len(self.start)
-        occupancy = np.empty((states, len(symbols)))
-        moves, ahead = np.zeros((states, states)), np.empty((0, states))
-        for step, belief, scale in reversed(list(self._forward(run))):
-            backward = np.ones_like(belief)
-            backward[: len(ahead)] = ahead @ self.transition.T
-            moves += belief[: len(ahead)].T @ ahead
-            occupancy[:, step] = (belief * backward).T
-            ahead = backward * self.emission.take(run.symbols[step], axis=0) / scale
-        starts = occupancy[:, : run.steps[1]].sum(axis=1)
-        emitted = [np.bincount(run.symbols, share, len(self.emission)) for share in occupancy]
-        return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
+        moves, emitted = np.zeros((states, states)), np.zeros(self.emission.size)
+        cells = np.arange(len(emitted)).reshape(-1, states)
+        later = np.empty((0, states))
+        for step, belief, _ in reversed(list(self._forward(run))):
+            going_on = belief[: len(later)]
+            later /= going_on.dot(self.transition)
+            moves += going_on.T.dot(later)
+            going_on *= later.dot(self.transition.T)
+            # The view sheds the unpickled model's dtype, with which `add.at` is far slower.
+            later = belief.view(np.float64)
+            np.add.at(emitted, cells.take(run.symbols[step], axis=0).ravel(), later.ravel())
+        return np.vstack([later.sum(axis=0), moves * self.transition, emitted.reshape(-1, states)])
 
 
 @dataclass(frozen=True)
