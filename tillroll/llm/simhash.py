@@ -25,7 +25,7 @@ from tillroll.llm.batches import (
     owners,
     to_lists,
 )
-from tillroll.llm.bounded import BROADCAST_ENTRIES, broadcast_if_small
+from tillroll.llm.bounded import broadcast_if_small
 from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, only, without
 from tillroll.llm.words import Words, hash_words
 from tillroll.operators.components import connected_components
@@ -112,10 +112,7 @@ def shards(distinct: DataFrame, radius: int, max_size: int) -> DataFrame:
 
 
 def links(
-    distinct: DataFrame,
-    radius: int,
-    max_shard: int = 4_096,
-    broadcast_nodes: int = BROADCAST_ENTRIES,
+    distinct: DataFrame, radius: int, max_shard: int = 4_096, broadcast_nodes: int = 2**16
 ) -> DataFrame:
     """Pairs of fingerprints that connect exactly what chains of close fingerprints connect.
 
