@@ -169,6 +169,8 @@ def test_foreign_keys_take_one_scan_of_each_table_and_one_shuffle(spark, sample_
     assert (plan.count("FileScan"), plan.count("Exchange")) == (10, 1)
 
 
-def test_numbering_orders_joins_their_shipments_once(spark, sample_dir):
-    scans = final_plan(spark, "order_customer_sequence", sample_dir).split("FileScan parquet [")
-    assert sum("shipped_date" in scan.partition("]")[0] for scan in scans[1:]) == 1
+def test_numbering_a_hot_customers_orders_joins_their_shipments_once(spark, awkward_dir):
+    plan = final_plan(spark, "order_customer_sequence", awkward_dir)
+    scans = [scan.partition("]")[0] for scan in plan.split("FileScan parquet [")[1:]]
+    assert "_carry" in plan and sum("shipment_id" in scan for scan in scans) == 1
+    assert len(scans) == 7
