@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -41,6 +41,9 @@ _ENDING_LENGTH = 3
 _TOKENS_PER_BATCH = 400_000
 _FIRST_STAY_PROBABILITY = 0.95
 
+# A step's slots, P(state) before and after its symbol is seen, and P(symbol | earlier symbols).
+_Step = tuple[slice, np.ndarray, np.ndarray, np.ndarray]
+
 
 class _Tokens:
     """A batch's tokens, as ``codes`` into ``keys`` and ``endings``. The end is the empty word."""
@@ -100,22 +103,22 @@ class Chain:
     transition: np.ndarray
     emission: np.ndarray
 
-    def _forward(self, run: _Lockstep) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each step, P(state | symbols so far) and the scale P(symbol | earlier symbols)."""
-        expected, ones = self.start[None, :], np.ones((len(self.start), 1))
+    def _forward(self, run: _Lockstep) -> Iterator[_Step]:
+        expected, ones = self.start[None, :], np.ones_like(self.start)[:, None]
         for low, high in pairwise(run.steps.tolist()):
+            expected = expected[: high - low]
             belief = self.emission.take(run.symbols[low:high], axis=0)
-            belief *= expected[: high - low]
+            belief *= expected
             scale = belief.dot(ones)
             belief /= scale
-            yield slice(low, high), belief, scale
+            yield slice(low, high), expected, belief, scale
             expected = belief.dot(self.transition)
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each non-empty sequence, over all paths of states."""
         run = _Lockstep(symbols, bounds)
         scales = np.empty((len(symbols), 1))
-        for step, _, scale in self._forward(run):
+        for step, _, _, scale in self._forward(run):
             scales[step] = scale
         return np.add.reduceat(np.log10(scales[run.slots, 0]), bounds[:-1])
 
@@ -128,16 +131,15 @@ class Chain:
         run, states = _Lockstep(symbols, bounds), len(self.start)
         moves, emitted = np.zeros((states, states)), np.zeros(self.emission.size)
         cells = np.arange(len(emitted)).reshape(-1, states)
-        later = np.empty((0, states))
-        for step, belief, _ in reversed(list(self._forward(run))):
-            going_on = belief[: len(later)]
-            later /= going_on.dot(self.transition)
-            moves += going_on.T.dot(later)
-            going_on *= later.dot(self.transition.T)
-            # The view sheds the unpickled model's dtype, with which `add.at` is far slower.
-            later = belief.view(np.float64)
-            np.add.at(emitted, cells.take(run.symbols[step], axis=0).ravel(), later.ravel())
-        return np.vstack([later.sum(axis=0), moves * self.transition, emitted.reshape(-1, states)])
+        surprise = np.empty_like(self.transition[:0])
+        for step, expected, belief, _ in reversed(list(self._forward(run))):
+            going_on = belief[: len(surprise)]
+            moves += going_on.T.dot(surprise)
+            going_on *= surprise.dot(self.transition.T)
+            surprise, occupancy = belief / expected, belief.astype(np.float64)
+            np.add.at(emitted, cells.take(run.symbols[step], axis=0).ravel(), occupancy.ravel())
+        starts = occupancy.sum(axis=0)
+        return np.vstack([starts, moves * self.transition, emitted.reshape(-1, states)])
 
 
 @dataclass(frozen=True)
@@ -224,7 +226,11 @@ def _first_guess(alphabet: Alphabet, states: int, seed: int) -> Chain:
 
 
 def _corpus_counts(stretches: DataFrame, chain: Chain, symbol_type: np.dtype) -> np.ndarray:
-    """:meth:`Chain.expected_counts`, summed over all partitions."""
+    """:meth:`Chain.expected_counts`, summed over all partitions.
+
+    Single precision is enough for the share of one token. Sums and scores are in double precision.
+    """
+    chain = Chain(*(table.astype(np.float32) for table in astuple(chain)))
     names = [f"state_{number}" for number in range(len(chain.start))]
     shape = (1 + len(names) + len(chain.emission), len(names))
 
