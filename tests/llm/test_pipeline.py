@@ -112,3 +112,9 @@ def test_copies_share_a_component_and_the_mix_fills_its_budget(results):
     assert groups.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
     assert (groups.groupby("text").component_id.nunique() == 1).all()
     assert 0 <= mix["size"].sum() - mix.taken.sum() < mix["size"].max()
+
+
+def test_every_stored_conversation_becomes_one_example(spark, sample_dir):
+    stored = queries.read(spark, sample_dir, "conversations").select("conv_id").distinct()
+    formatted = queries.chat_examples(spark, sample_dir).select("conv_id")
+    assert sorted(formatted.collect()) == sorted(stored.collect())
