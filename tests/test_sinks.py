@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import intermediate_tables, rows_of, scanned_rows, watch_writes
 from tillroll.operators.rows import near_keys
-from tillroll.session import checkpoint, release, scratch_tables, shared_folder
+from tillroll.session import checkpoint, release, scratch_folder, scratch_tables, shared_folder
 from tillroll.sinks import keyed
 from tillroll.sinks.folders import Folder
 from tillroll.sinks.runs import Run, publish
@@ -40,6 +40,16 @@ def test_files_without_the_completion_mark_are_not_a_table(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.write_table(spark.range(9))
     assert folder.read_table().count() == 2
+    (unfinished,) = tmp_path.glob("_unfinished-*")
+    assert spark.read.parquet(*map(str, unfinished.glob("*.parquet"))).count() == 5
+
+
+def test_a_scratch_folder_lasts_for_its_block(spark):
+    before = intermediate_tables(spark)
+    with scratch_folder(spark) as path:
+        spark.range(3).write.parquet(path)
+        assert len(intermediate_tables(spark) - before) == 1
+    assert intermediate_tables(spark) == before
 
 
 def test_a_keyed_table_follows_upserts_deletes_and_compaction(spark, tmp_path, monkeypatch):

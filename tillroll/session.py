@@ -109,6 +109,17 @@ def _on_file_system(spark: SparkSession, path: str) -> tuple:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What a block writes there is freed when the block ends."""
+    path = output_folder(spark, None)
+    try:
+        yield path
+    finally:
+        files, folder = _on_file_system(spark, path)
+        files.delete(folder, True)
+
+
 @contextmanager
 def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Release the checkpoints that this thread makes in a block, when the block ends.

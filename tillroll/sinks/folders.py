@@ -69,11 +69,15 @@ class Folder:
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> None:
         """Write a table and then mark it complete.
 
-        Only what an interrupted attempt at the same write left behind is ever overwritten.
+        Nothing is overwritten. Whatever lies here without the mark, as after an interrupted write,
+        is kept in a sibling folder ``_unfinished-<id>``, which Spark's readers skip.
         """
         if self.table_details() is not None:
             raise FileExistsError(f"{self.path} already holds a complete table")
-        rows.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
+        aside = self._hadoop_path.getParent().suffix(f"/_unfinished-{uuid.uuid4().hex}")
+        if self.exists() and not self._files.rename(self._hadoop_path, aside):
+            raise OSError(f"Could not set aside the unfinished table in {self.path}")
+        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
         self.write_note(_COMPLETE, {"schema": rows.schema.jsonValue(), **details})
 
     def read_table(self) -> DataFrame:
