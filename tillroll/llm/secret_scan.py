@@ -25,7 +25,7 @@ from tillroll.llm.bounded import broadcast_if_small, lottery, within_budget
 from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, identity_at, is_about
 from tillroll.llm.secret_candidates import PATTERNS, Finding, Lexicon, candidates
 from tillroll.llm.words import substrings
-from tillroll.session import output_folder
+from tillroll.session import scratch_folder
 
 REDACTION = "[REDACTED]"
 
@@ -67,9 +67,9 @@ def train(
     vectors = {"features": array_to_vector("features"), "label": F.col("label").cast("double")}
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     # A fresh model's training summary holds the session, which cannot always be sent to executors.
-    saved = output_folder(findings.sparkSession, None)
-    forest.fit(training.withColumns(vectors)).save(saved)
-    return SecretModel(lexicon, RandomForestClassificationModel.load(saved))
+    with scratch_folder(findings.sparkSession) as saved:
+        forest.fit(training.withColumns(vectors)).save(saved)
+        return SecretModel(lexicon, RandomForestClassificationModel.load(saved))
 
 
 def scan(
