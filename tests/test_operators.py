@@ -112,6 +112,14 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_an_aggregate(spark, settings)
     assert joined.count() == 60_000
 
 
+def test_a_hot_group_gets_its_size_in_many_tasks(skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    grouped = skewed.dropna(subset="grp")
+    sized = joins.with_group_size(grouped, "grp", "size", "id")
+    assert_same(sized, grouped.withColumn("size", F.count("*").over(Window.partitionBy("grp"))))
+    assert largest_task_share(sized) < 0.2
+
+
 def test_salting_spreads_a_hot_parent_and_changes_no_row(spark, skewed, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)

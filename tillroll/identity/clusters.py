@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import match_key
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, with_group_size
 from tillroll.session import checkpoint
 from tillroll.sources.shop import Shop
 
@@ -33,8 +33,10 @@ def customer_identity_clusters(shop: Shop) -> DataFrame:
     links = checkpoint(lookup(holders, shared, ["detail"]).select("customer_id", "first_holder"))
 
     followers = connected_components(links).toDF("customer_id", "cluster_id")
-    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = shop.customers.join(followers, "customer_id", "left").select(
-        "customer_id", F.coalesce("cluster_id", "customer_id").alias("cluster_id")
+    firsts = followers.select(F.col("cluster_id").alias("customer_id"), "cluster_id").distinct()
+    linked = with_group_size(followers.union(firsts), "cluster_id", "cluster_size", "customer_id")
+    return shop.customers.join(linked, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
-    return lookup(clustered, sizes, ["cluster_id"], "left").fillna({"cluster_size": 1})

@@ -1,4 +1,4 @@
-"""Joins for the two cases in which adaptive execution cannot split a hot key by itself.
+"""Joins for the cases in which adaptive execution cannot split a hot key by itself.
 
 Spark splits a skewed join if no aggregate on the same key shares its stage and the hot side is not
 the optional side of an outer join. That covers looking up a parent row in a stored table, so such
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000
@@ -35,6 +35,17 @@ def lookup(
     return rows.join(summary, [same_hash, *same_key], how).drop(*theirs)
 
 
+def with_group_size(rows: DataFrame, group: str, name: str, unique: str) -> DataFrame:
+    """Add how many rows share each row's non-null ``group``. ``unique`` is an id.
+
+    Spark judges skew by compressed bytes, and so overlooks a huge group of narrow rows. Each group
+    is therefore dealt into up to ``SALTS`` parts, whose counts are summed and joined back by part.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(unique), F.lit(SALTS)))
+    size = F.sum(F.count("*")).over(Window.partitionBy(group)).alias(name)
+    return dealt.join(dealt.groupBy(group, "_salt").agg(size), [group, "_salt"]).drop("_salt")
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The commonest keys with about ``HOT_KEY_ROWS`` rows or more, found in a sample.
 
