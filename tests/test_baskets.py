@@ -47,7 +47,8 @@ def baskets(request, monkeypatch):
     return mixed_baskets()
 
 
-def test_pairs(spark, baskets):
+@pytest.mark.parametrize("min_orders", [1, 3, 5])
+def test_pairs(spark, baskets, min_orders):
     alone = {product: orders for (product,), orders in subsets(baskets, 1).items()}
     expected = [
         (
@@ -61,9 +62,9 @@ def test_pairs(spark, baskets):
             n * len(baskets) / (alone[a] * alone[b]),
         )
         for (a, b), n in subsets(baskets, 2).items()
-        if n >= 3
+        if n >= min_orders
     ]
-    pairs = associations.products_bought_together(shop_of(spark, baskets))
+    pairs = associations.products_bought_together(shop_of(spark, baskets), min_orders)
     assert bag(rows_of(pairs)) == bag(expected)
 
 
@@ -129,3 +130,11 @@ def test_huge_baskets_of_one_off_products_form_no_pairs(spark, pairs_formed):
     ranks = rows_of(product_copurchase_rank(shop))
     assert bag(rank[1:] for rank in ranks) == bag([(2_999, 1 / 30_000)] * 30_000)
     assert set(pairs_formed) == {0}
+
+
+def test_any_number_of_huge_baskets_is_spared_and_still_counted(spark, pairs_formed):
+    huge = [range(first, first + 1_000) for first in range(0, 5_000, 1_000)] * 2
+    alone = [[product] for product in range(5_000)]
+    pairs = associations.products_bought_together(shop_of(spark, [*huge, *alone, [1, 2, 1_000]]))
+    assert rows_of(pairs.select("product_a", "product_b", "orders_both")) == [(1, 2, 3)]
+    assert pairs_formed == [3]

@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.baskets.contents import Baskets, basket_members
+from tillroll.baskets.contents import Baskets, basket_members, large_baskets
 from tillroll.functions.numbers import or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
 from tillroll.session import checkpoint, release
 from tillroll.sources.shop import Shop
 
-_BITS_IN_A_MASK = 63
 _PAIR = ["product_a", "product_b"]
 _SET_COLUMNS = ("product_ids", "set_size", "orders")
 
@@ -32,32 +31,37 @@ def _in_at_least(needed: int, occurrences: DataFrame, columns: list[str]) -> Dat
 def products_bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
     """Product pairs in at least ``min_orders`` baskets, with confidence both ways and lift.
 
-    Such a pair is in at least one basket that is not among the ``min_orders - 1`` largest. Those
-    giants are therefore not paired up. Each product carries a bit for every giant that holds it,
-    and the bits that a pair has in common complete its count.
+    Each product is spared the pairing in its ``min_orders - 1`` largest large baskets. No such pair
+    is lost, since neither product is spared in the smallest basket that they share. The baskets
+    that were left out are then looked up for just the pairs that they could lift over the limit.
     """
     members = checkpoint(basket_members(shop.items))
     basket_count = members.select("order_id").distinct().count()
     common = checkpoint(_in_at_least(min_orders, members, ["product_id"]))
-    baskets = Baskets(members.join(common, "product_id", "left_semi"))
-
-    giants = baskets.largest(min(min_orders - 1, _BITS_IN_A_MASK))
-    bit = (F.when(F.col("order_id") == order, 1 << no) for no, order in enumerate(giants))
-    bits = (
-        members.where(F.col("order_id").isin(giants))
-        .groupBy("product_id")
-        .agg(F.bit_or(F.coalesce(*bit, F.lit(0)).cast("bigint")).alias("giants"))
-    )
-    products = common.join(bits, "product_id", "left")
-    pairs = _in_at_least(min_orders - len(giants), baskets.pairs(except_in=giants), _PAIR)
+    eligible = members.join(common, "product_id", "left_semi")
+
+    in_large = checkpoint(lookup(eligible, large_baskets(eligible), ["order_id"]))
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
+    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
+    spared = ranked.where(F.col("rank") < min_orders)
+    baskets = Baskets(eligible.join(spared, ["order_id", "product_id"], "left_anti"))
+
+    spared_in = spared.groupBy("product_id").agg(F.collect_list("order_id").alias("spared"))
+    products = common.join(spared_in, "product_id", "left")
+    products = products.withColumn("spared", F.coalesce("spared", F.array()))
+    pairs = baskets.pairs().groupBy(*_PAIR).agg(F.count("*").alias("listed"))
     for side in "ab":
-        of_side = products.toDF(f"product_{side}", f"orders_{side}", f"giants_{side}")
+        of_side = products.toDF(f"product_{side}", f"orders_{side}", f"spared_{side}")
         pairs = lookup(pairs, of_side, [f"product_{side}"])
+    pairs = pairs.withColumn("unlisted", F.array_union("spared_a", "spared_b"))
+    hopeful = checkpoint(pairs.where(F.col("listed") + F.size("unlisted") >= min_orders))
+    baskets.release()
+    release(members, common)
 
-    in_giants = or_zero(F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b"))))
     both, a, b = F.col("orders_both"), F.col("orders_a"), F.col("orders_b")
     return (
-        pairs.withColumn("orders_both", F.col("orders") + in_giants)
+        hopeful.join(_shared_unlisted(hopeful, in_large), _PAIR, "left")
+        .withColumn("orders_both", F.col("listed") + or_zero("shared"))
         .where(both >= min_orders)
         .select(
             *_PAIR,
@@ -71,6 +75,15 @@ def products_bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
     )
 
 
+def _shared_unlisted(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """How many of each pair's ``unlisted`` orders hold both its products, as ``shared``."""
+    held = pairs.select(*_PAIR, F.explode("unlisted").alias("order_id"))
+    for product in _PAIR:
+        holders = members.withColumnRenamed("product_id", product)
+        held = held.join(holders, ["order_id", product], "left_semi")
+    return held.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+
+
 def frequent_baskets(
     shop: Shop, max_size: int = 4, min_orders: int = 5, one_order_in: int = 5_000
 ) -> DataFrame:

@@ -6,8 +6,6 @@ ever holds all of it. Callers first remove, or merge, the products whose pairs t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +44,9 @@ class Baskets:
             .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
         )
 
-    def largest(self, at_most: int) -> list[int]:
-        """The orders with the most products, as far as they had to be cut."""
-        by_size = self._large.orderBy(F.desc("size"), "order_id")
-        return [row.order_id for row in by_size.take(at_most)] if self._any_cut else []
-
-    def pairs(self, except_in: Sequence[int] = ()) -> DataFrame:
+    def pairs(self) -> DataFrame:
         """Each ``order_id`` with each of its pairs ``product_a`` < ``product_b``."""
-        pieces = self._pieces.where(~F.col("order_id").isin(list(except_in)))
+        pieces = self._pieces
         later = F.slice("products", F.col("place") + 2, F.size("products"))
         pairs = pieces.select("*", F.posexplode("products").alias("place", "product_a")).select(
             "order_id", "product_a", F.explode(later).alias("product_b")
