@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -23,6 +24,21 @@ PATTERNS = {
     "opaque_string": r"([A-Za-z0-9_+/-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})",
 }
 
+_BASE32 = string.ascii_uppercase + "234567"
+BASE62 = string.ascii_letters + string.digits
+
+# Publicly documented shapes of tokens: prefix, alphabet and length of the random part.
+TOKEN_SHAPES = (
+    ("AKIA", _BASE32, 16),
+    ("ASIA", _BASE32, 16),
+    ("AIza", BASE62 + "_-", 35),
+    ("ghp_", BASE62, 36),
+    ("glpat-", BASE62, 20),
+    ("npm_", BASE62, 36),
+    ("sk_live_", BASE62, 24),
+    ("xoxb-", BASE62 + "-", 48),
+)
+
 # Words of placeholders and of names in code, which every dictionary starts from.
 _CODE_WORDS = """access account api auth change client config data default dummy env example fake
 file get here insert key name none null password path private redacted replace request sample secret
@@ -44,6 +60,7 @@ FEATURES = (
     "least_suspect_neighbour",
     "most_suspect_path_part",
     "least_suspect_path_part",
+    "has_token_shape",
 )
 
 
@@ -72,6 +89,13 @@ def candidates(text: str, kinds: Iterable[str] = PATTERNS) -> Iterator[tuple[str
                 yield kind, start, end
 
 
+def _has_token_shape(value: str) -> bool:
+    return any(
+        value[:-length] == prefix and set(value[-length:]) <= set(alphabet)
+        for prefix, alphabet, length in TOKEN_SHAPES
+    )
+
+
 def _words(text: str) -> list[str]:
     return re.findall(r"[^\W\d_]+", text.lower())
 
@@ -123,6 +147,7 @@ class Lexicon:
             min(near),
             max(path),
             min(path),
+            float(_has_token_shape(value)),
         ]
 
     def _covered(self, value: str) -> int:

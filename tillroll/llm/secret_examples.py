@@ -17,23 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bounded import lottery, within_budget
-from tillroll.llm.secret_candidates import CONTEXT_CHARS, Finding, candidates
+from tillroll.llm.secret_candidates import BASE62, CONTEXT_CHARS, TOKEN_SHAPES, Finding, candidates
 
 _HEX = "0123456789abcdef"
-_BASE32 = string.ascii_uppercase + "234567"
-_BASE62 = string.ascii_letters + string.digits
-
-# Publicly documented shapes of tokens: prefix, alphabet and length of the random part.
-_TOKEN_SHAPES = (
-    ("AKIA", _BASE32, 16),
-    ("ASIA", _BASE32, 16),
-    ("AIza", _BASE62 + "_-", 35),
-    ("ghp_", _BASE62, 36),
-    ("glpat-", _BASE62, 20),
-    ("npm_", _BASE62, 36),
-    ("sk_live_", _BASE62, 24),
-    ("xoxb-", _BASE62 + "-", 48),
-)
 _SECRET_NAMES = "password passwd db_password secret client_secret token auth_token api_key".split()
 _HASH_NAMES = "commit checksum digest etag hash integrity md5 revision sha1 sha256 trace_id".split()
 _PLACEHOLDERS = """<{}> ${{{}}} your_{}_here replace-with-{} example_{} os.environ[{}] config.{}
@@ -56,15 +42,15 @@ def _assigned(rng: random.Random, names: list[str], value: str) -> str:
 
 def _secrets(rng: random.Random) -> Iterator[str]:
     """One of each kind."""
-    for prefix, alphabet, length in rng.sample(_TOKEN_SHAPES, 3):
+    for prefix, alphabet, length in rng.sample(TOKEN_SHAPES, 4):
         token = prefix + _random(rng, alphabet, length)
         yield rng.choice((token, token, _assigned(rng, _SECRET_NAMES, token)))
     yield _assigned(rng, _SECRET_NAMES, _random(rng, _HEX, *range(12, 65)))
-    yield _assigned(rng, _SECRET_NAMES, _random(rng, _BASE62 + "+/", 24, 32, 40, 64))
-    yield _assigned(rng, _SECRET_NAMES, _random(rng, _BASE62 + "!#$%&*", *range(8, 21)))
-    yield f"postgres://app:{_random(rng, _BASE62, *range(8, 25))}@db.example.com/app"
-    signed = ".".join(_random(rng, _BASE62 + "_-", 33, 43, 90) for _ in range(3))
-    body = "\n".join(_random(rng, _BASE62 + "+/", 64) for _ in range(rng.randint(2, 6)))
+    yield _assigned(rng, _SECRET_NAMES, _random(rng, BASE62 + "+/", 24, 32, 40, 64))
+    yield _assigned(rng, _SECRET_NAMES, _random(rng, BASE62 + "!#$%&*", *range(8, 21)))
+    yield f"postgres://app:{_random(rng, BASE62, *range(8, 25))}@db.example.com/app"
+    signed = ".".join(_random(rng, BASE62 + "_-", 33, 43, 90) for _ in range(3))
+    body = "\n".join(_random(rng, BASE62 + "+/", 64) for _ in range(rng.randint(2, 6)))
     key = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
     yield rng.choice((f"Bearer eyJ{signed}", key))
 
@@ -79,7 +65,7 @@ def _look_alikes(rng: random.Random, passage: str) -> Iterator[str]:
             parts.append(case(rng.choice(words)))
         return joint.join(parts)
 
-    digest = rng.choice((_random(rng, _HEX, 32, 40, 64), _random(rng, _BASE62 + "+/", 43) + "="))
+    digest = rng.choice((_random(rng, _HEX, 32, 40, 64), _random(rng, BASE62 + "+/", 43) + "="))
     yield _assigned(rng, _HASH_NAMES, digest)
     yield rng.choice(("", "commit ")) + _random(rng, _HEX, 32, 40, 64)
     yield str(uuid.UUID(int=rng.getrandbits(128), version=4))
@@ -88,10 +74,13 @@ def _look_alikes(rng: random.Random, passage: str) -> Iterator[str]:
     yield rng.choice((str.lower, str.capitalize))(compound("", str.lower))
     yield compound("", rng.choice((str.upper, str.upper, str.title)))
     yield compound(rng.choice("_-/"), rng.choice((str.lower, str.upper)))
+    prefix, _, length = rng.choice(TOKEN_SHAPES)
+    masked = prefix + (rng.choice(("X", "x", "0", "EXAMPLE")) * length)[:length]
+    yield rng.choice((masked, _assigned(rng, _SECRET_NAMES, masked)))
 
 
 def starter_findings(docs: DataFrame, passages: int = 400, seed: int = 0) -> DataFrame:
-    """Sixteen labelled findings, half of them secrets, in each of ``passages`` sampled passages.
+    """Eighteen labelled findings, half of them secrets, in each of ``passages`` sampled passages.
 
     The passages only lend the findings the corpus's own words. Without any, they stand alone.
     """
