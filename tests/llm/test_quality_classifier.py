@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashing_columns, words_of
 from tillroll.llm import kneser_ney, quality_classifier
@@ -67,6 +68,11 @@ def test_scores_match_the_recursion_wherever_ngrams_are_looked_up(spark, order,
         assert found[doc_id]["perplexity"] == pytest.approx(10 ** (-sum(logs) / len(logs)))
 
 
+def test_scores_match_the_recursion_when_looked_up_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "NGRAMS_PER_PASS", 100)
+    test_scores_match_the_recursion_wherever_ngrams_are_looked_up(spark, 3, 50)
+
+
 def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id bigint")
 
@@ -95,3 +101,17 @@ def test_junk_is_rejected_by_the_limit_of_its_own_language(spark):
 def test_without_trusted_text_all_texts_with_words_stay(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     assert list(by_id(quality_classifier.keep_fluent(docs, ids(spark, [])))) == [1]
+
+
+def test_the_model_learns_its_whole_fold_however_much_text_that_is(spark):
+    # Made-up texts, padded with blanks so that they are long and yet quick to count.
+    texts = {no: prose(no, 30) for no in range(40)}
+    docs = documents(spark, list(texts.items())).withColumn("text", F.rpad("text", 600_000, " "))
+    fold = by_id(docs.where(F.xxhash64(F.xxhash64("text")) % 2 == 0).select("doc_id"))
+    assert 10 < len(fold) < len(texts)
+    probability, _ = textbook_model([texts[no] for no in fold], 3)
+
+    verdicts = by_id(quality_classifier.classify(docs, ids(spark, texts)))
+    for no, text in texts.items():
+        logs = [math.log10(probability(gram)) for gram in ngrams(text, 3)]
+        assert verdicts[no]["perplexity"] == pytest.approx(10 ** (-sum(logs) / len(logs)))

@@ -25,12 +25,19 @@ from tillroll.llm.bounded import within_budget
 from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified
 from tillroll.llm.lookups import bloom_filter, with_joined_weights
 from tillroll.llm.words import Words, hash_words, run_key, window_keys
+from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
-from tillroll.session import checkpoint, checkpoint_measuring, release
+from tillroll.session import checkpoint, checkpoint_measuring, release, scratch_tables
 
 # For counts of 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# A large model is looked up a part at a time. Each pass reads the texts again, to save disk.
+NGRAMS_PER_PASS = 2_000_000
+MAX_PASSES = 4
+# The bits of a key that choose its pass. The Bloom filter uses none of them.
+_PASS_SHIFT, _PASS_MASK = 24, 1023
+
 # No word has a space in it, so none has one of these keys.
 _START, _END, _AGAIN = hash_words(pa.array([" start", " end", " again"]))
 
@@ -94,28 +101,28 @@ def train(trusted: DataFrame, order: int = 3) -> NgramModel:
         levels.append((words, longer, F.element_at(F.lit(list(discounts(**seen))), which)))
 
     shorter, unknown = _unigrams(*levels[-1])
-    terms, spent = [shorter], [counts for _, counts, _ in levels]
+    # Each step is stored, so that what it was made from can be freed before the next begins.
+    finished = []
     for words, counts, discount in reversed(levels[:-1]):
         contexts = checkpoint(_contexts(words, counts, discount))
-        shorter = _interpolated(words, counts, discount, contexts, shorter)
-        if len(words) < order:
-            shorter = checkpoint(shorter)
-        backoffs = {"key": F.col("context"), "weight": F.log10("backoff"), "expected": F.lit(0.0)}
-        terms += [shorter, contexts.withColumns(backoffs)]
-        spent += [shorter, contexts]
-
-    by_key = union_all(term.select("key", "weight", "expected") for term in terms).groupBy("key")
-    expected = F.greatest(F.max("expected"), F.lit(1e-9)).cast("float").alias("expected")
-    ngrams = checkpoint(by_key.agg(F.sum("weight").alias("weight"), expected))
-    release(*spent)
-    return NgramModel(order, ngrams, math.log10(unknown))
+        in_context = checkpoint(_in_context(words, counts, contexts))
+        release(counts)
+        longer = _interpolated(in_context, discount, shorter)
+        longer = checkpoint(longer if len(words) < order else longer.drop("probability"))
+        release(in_context)
+        finished.append(checkpoint(_with_backoffs(shorter, contexts)))
+        release(shorter, contexts)
+        shorter = longer
+    release(*(counts for _, counts, _ in levels))
+    return NgramModel(order, union_all([*finished, shorter]), math.log10(unknown))
 
 
 def _unigrams(words: list[str], counts: DataFrame, discount: Column) -> tuple[DataFrame, float]:
     """Words interpolated with an even spread over them and one unknown word, and its share."""
     distinct, total, freed = counts.agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
     unknown = freed / total / (distinct + 1) if distinct else 1.0
-    return _smoothed(counts, words, discount, F.lit(total), F.lit(unknown)), unknown
+    keyed = counts.withColumn("key", run_key(words))
+    return _smoothed(keyed, discount, F.lit(total), F.lit(unknown)), unknown
 
 
 def _contexts(words: list[str], counts: DataFrame, discount: Column) -> DataFrame:
@@ -125,23 +132,33 @@ def _contexts(words: list[str], counts: DataFrame, discount: Column) -> DataFram
     )
 
 
-def _interpolated(
-    words: list[str], counts: DataFrame, discount: Column, contexts: DataFrame, shorter: DataFrame
-) -> DataFrame:
+def _in_context(words: list[str], counts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each n-gram's count with the figures of its context, and the key of its ``suffix``."""
+    keys = run_key(words).alias("key"), run_key(words[1:]).alias("suffix")
+    joined = counts.join(contexts, run_key(words[:-1]) == F.col("context"))
+    return joined.select(*keys, "count", "total", "backoff")
+
+
+def _interpolated(in_context: DataFrame, discount: Column, shorter: DataFrame) -> DataFrame:
     suffixes = shorter.select(F.col("key").alias("suffix"), "probability")
-    in_context = counts.join(contexts, run_key(words[:-1]) == F.col("context"))
-    joined = in_context.join(suffixes, run_key(words[1:]) == F.col("suffix"))
     inherited = F.col("backoff") * F.col("probability")
-    return _smoothed(joined, words, discount, F.col("total"), inherited)
+    return _smoothed(in_context.join(suffixes, "suffix"), discount, F.col("total"), inherited)
 
 
-def _smoothed(
-    counts: DataFrame, words: list[str], discount: Column, total: Column, inherited: Column
-) -> DataFrame:
+def _with_backoffs(ngrams: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Fold into each n-gram's weight the backoff that it has as the context of longer ones."""
+    backoffs = {"key": F.col("context"), "weight": F.log10("backoff"), "expected": F.lit(0.0)}
+    terms = (ngrams, contexts.withColumns(backoffs))
+    by_key = union_all(term.select("key", "weight", "expected") for term in terms).groupBy("key")
+    expected = F.greatest(F.max("expected"), F.lit(1e-9)).cast("float").alias("expected")
+    return by_key.agg(F.sum("weight").alias("weight"), expected)
+
+
+def _smoothed(counts: DataFrame, discount: Column, total: Column, inherited: Column) -> DataFrame:
     """Each n-gram's probability, and as its weight the gain over what it inherits by backoff."""
     probability = (F.col("count") - discount) / total + inherited
     return counts.select(
-        run_key(words).alias("key"),
+        "key",
         probability.alias("probability"),
         F.log10(probability / inherited).alias("weight"),
         (probability * total).cast("float").alias("expected"),
@@ -153,34 +170,58 @@ def perplexities(docs: DataFrame, model: NgramModel, hot_ngrams: int = 2**18) ->
 
     The up to ``hot_ngrams`` n-grams that texts use most would overload their shards, so every
     task gets a copy of them. The others are joined, after a Bloom filter has held back those that
-    the model cannot know. Neither step changes a result. A null or empty text is one end token.
+    the model cannot know. Neither step changes a result, nor does the number of passes that a large
+    model takes. A null or empty text is one end token.
     """
-    order = model.order
     hot = within_budget(model.ngrams, F.col("expected"), hot_ngrams).toArrow()
-    hot_keys, hot_weights = pd.Index(hot["key"].to_numpy()), hot["weight"].to_numpy()
     least_hot = float(hot["expected"].to_numpy().min(initial=np.inf))
     sharded = model.ngrams.where(F.col("expected") < least_hot).select("key", "weight")
+    passes = min(sharded.count() // NGRAMS_PER_PASS + 1, MAX_PASSES)
+
+    texts, parts = identified(docs, F.col("lang").cast("string")), []
+    for number in range(passes):
+        with scratch_tables() as keep:
+            weighed = _weigh_in_pass(texts, model.order, hot, sharded, number, passes)
+            parts.append(keep(checkpoint(weighed)))
+
+    once = union_all(part.dropDuplicates(["text_hash"]) for part in parts)
+    weights = once.groupBy("text_hash").agg(F.sum("weight").alias("weight"))
+    score = F.col("n_tokens") * model.unknown + F.col("weight")
+    return lookup(parts[0].drop("weight"), weights, ["text_hash"]).select(
+        *IDENTITY,
+        "lang",
+        "n_tokens",
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def _weigh_in_pass(
+    texts: DataFrame, order: int, hot: pa.Table, sharded: DataFrame, number: int, passes: int
+) -> DataFrame:
+    """Each row's ``n_tokens``, and the ``weight`` of those of its n-grams that fall to one pass."""
+    hot_keys, hot_weights = pd.Index(hot["key"].to_numpy()), hot["weight"].to_numpy()
+    its_pass = F.shiftright("key", _PASS_SHIFT).bitwiseAND(_PASS_MASK) % passes
+    sharded = sharded.where(its_pass == number)
     in_shards = bloom_filter(sharded, bits_per_key=16)
 
     def look_up(batch: pa.RecordBatch) -> dict:
         tokens, bounds = _padded_tokens(batch["text"], order)
-        rows, place = owners(bounds), places(bounds)
+        owner, place = owners(bounds), places(bounds)
         weight, wanted_keys, wanted_rows = np.zeros(len(batch)), [], []
-        # The last start token is not predicted, but it ends the contexts of the first word.
-        ends = np.flatnonzero(place >= order - 2)
         for length in range(1, order + 1):
-            ends = ends[place[ends] >= length - 1]
-            keys = window_keys(tokens, range(length))[ends - length + 1]
+            keys = window_keys(tokens, range(length))
+            starts = np.flatnonzero((keys >> _PASS_SHIFT & _PASS_MASK) % passes == number)
+            # The last start token is not predicted, but it ends the contexts of the first word.
+            starts = starts[place[starts + length - 1] >= max(order - 2, length - 1)]
+            keys, rows = keys[starts], owner[starts]
             entries = hot_keys.get_indexer(keys)
             known = entries >= 0
-            weight += np.bincount(rows[ends[known]], hot_weights[entries[known]], len(batch))
+            weight += np.bincount(rows[known], hot_weights[entries[known]], len(batch))
             wanted = np.flatnonzero(~known)
             wanted = wanted[in_shards.may_hold(keys[wanted])]
             wanted_keys.append(keys[wanted])
-            wanted_rows.append(rows[ends[wanted]])
-            # The model knows an n-gram only if it knows that n-gram without its first word.
-            known[wanted] = True
-            ends = ends[known]
+            wanted_rows.append(rows[wanted])
         return columns_of(batch) | {
             "n_tokens": np.diff(bounds) - (order - 1),
             "hot_weight": weight,
@@ -188,15 +229,9 @@ def perplexities(docs: DataFrame, model: NgramModel, hot_ngrams: int = 2**18) ->
         }
 
     partial = map_texts(
-        identified(docs, F.col("lang").cast("string")),
+        texts,
         look_up,
         f"{IDENTITY_SCHEMA}, lang string, n_tokens bigint, hot_weight double, keys array<bigint>",
     )
-    score = F.col("n_tokens") * model.unknown + F.col("hot_weight") + F.col("joined_weight")
-    return with_joined_weights(partial, sharded).select(
-        *IDENTITY,
-        "lang",
-        "n_tokens",
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    weight = (F.col("hot_weight") + F.col("joined_weight")).alias("weight")
+    return with_joined_weights(partial, sharded).select(*IDENTITY, "lang", "n_tokens", weight)

@@ -28,6 +28,7 @@ SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scratch: ContextVar[set[DataFrame]] = ContextVar("scratch")
@@ -141,6 +142,17 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*made)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, Spark frees a query's shuffle files as soon as that query has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch's rows once for a block. Spark then also knows their size for joins."""
