@@ -180,3 +180,22 @@ def watch_writes(
 
     with mock.patch.object(Folder, "write_table", watched):
         yield written
+
+
+def shuffles_of(frame: DataFrame) -> list[tuple[str, int, int]]:
+    """Compute a frame. For each of its shuffles: the partitioning, the rows and the partitions."""
+    frame.collect()
+    shuffles, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(at) for at in range(step.children().size())]
+        if name == "Exchange":
+            rows = step.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((step.outputPartitioning().toString(), rows, step.numPartitions()))
+    return shuffles

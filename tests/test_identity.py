@@ -7,7 +7,8 @@ from itertools import combinations, product
 
 import pytest
 
-from tests.support import assert_has_promised_columns, make_shop, rows_of
+from tests.support import assert_has_promised_columns, make_shop, rows_of, shuffles_of
+from tillroll.identity import typos
 from tillroll.identity.typos import similar_customer_emails
 
 
@@ -63,3 +64,21 @@ def test_every_close_pair_is_found_and_no_other(spark, addresses):
     found = similar_customer_emails(shop)
     assert_has_promised_columns(found, "similar_customer_emails")
     assert sorted(rows_of(found)) == expected
+
+
+@pytest.mark.parametrize(
+    "addresses, limit", [(mistyped_addresses, 500), (all_short_words, 100), (lone_pairs, 0)]
+)
+def test_crowded_blocks_lose_no_pair(spark, monkeypatch, addresses, limit):
+    monkeypatch.setattr(typos, "MAX_VARIANTS_PER_BLOCK", limit)
+    monkeypatch.setattr(typos, "VARIANTS_PER_BATCH", 5_000)
+    test_every_close_pair_is_found_and_no_other(spark, addresses)
+
+
+def test_few_rows_are_shuffled_for_each_address(spark):
+    rng, syllables = random.Random(0), [a + b for a in "bdfgklmn" for b in "aeiou"]
+    emails = ["".join(rng.choices(syllables, k=8)) + "@shop.test" for _ in range(2_000)]
+    shop = make_shop(
+        spark, customers=[{"customer_id": n, "email": e} for n, e in enumerate(emails)]
+    )
+    assert sum(rows for _, rows, _ in shuffles_of(similar_customer_emails(shop))) < 30 * len(emails)

@@ -1,38 +1,57 @@
 """All pairs of emails at most two edits apart, found without comparing emails pairwise.
 
 Two such emails become equal once at most two characters are deleted from each, so they can be
-matched by an equi-join on their deletion variants. Trying every two positions would take some 600
-variants per address. But the first edit sits where the common prefix of the pair ends, and the
-last where their common suffix begins. So only *forks* need trying: positions at which some other
-address with the same prefix, or suffix, goes on differently. Their number grows with the logarithm
-of the table, and a shared domain contributes almost none.
+matched by an equi-join on their deletion variants. An address has some 600, and hardly any is
+shared with another address. So emails are first dealt into about a dozen *blocks* each, by how
+they begin and end. Variants are formed block by block, and only the shared ones are shuffled.
 
-No pair is missed. Emails meet only if they are the same text but for two characters each, so the
-size of a group depends on how alike the addresses are and not on how many there are.
+A block can be too crowded for one task, as when many addresses begin alike. Its emails are joined
+on their variants directly. The first edit sits where the common prefix of a pair ends, and the
+last where their common suffix begins. So only *forks* need trying: positions at which some other
+address with the same prefix, or suffix, goes on differently. A shared beginning or domain
+contributes almost none. No pair is missed either way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_missing, normalised
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import spread
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, checkpoint_measuring
 from tillroll.sources.shop import Shop
 
+MAX_HEAD_CHARS = 16
+MAX_VARIANTS_PER_BLOCK = 2**23
+VARIANTS_PER_BATCH = 2**21
+
+# Executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def similar_customer_emails(shop: Shop) -> DataFrame:
     """Pairs of normalised emails at Levenshtein distance 1 or 2, each with its lowest account."""
-    emails = checkpoint(
-        shop.customers.where(~is_missing("email"))
+    emails, seen = checkpoint_measuring(
+        shop.customers.where(~is_missing("email") & F.isnotnull("customer_id"))
         .groupBy(normalised("email").alias("email"))
         .agg(F.min("customer_id").alias("customer"))
-        .transform(spread, "customer")
+        .transform(spread, "customer"),
+        count=F.count("*"),
+        variants=F.sum(_variant_count(F.length("email"), F.lit(2))),
+        name_chars=F.avg(F.length(F.substring_index("email", "@", 1))),
     )
+    # Domains tell few addresses apart, so the head and the tail each get half of the name.
+    head = min(int(seen["name_chars"] or 0) // 2 + 1, MAX_HEAD_CHARS)
+    batches = (seen["variants"] or 0) // VARIANTS_PER_BATCH + 1
     # Spark's size estimate misses how many variants an email has, and would broadcast them.
-    variants = _deletion_variants(emails).hint("merge")
+    variants = _variants_to_join(emails, seen["count"], head, batches).hint("merge")
     candidates = (
         variants.toDF("one", "variant")
         .join(variants.toDF("other", "variant"), "variant")
@@ -57,6 +76,101 @@ def similar_customer_emails(shop: Shop) -> DataFrame:
     )
 
 
+def _variant_count(length: Column, deletions: Column) -> Column:
+    """In how many ways up to so many characters, two at most, can be deleted from a text."""
+    length = length.cast("bigint")
+    two = F.shiftright(length * (length - 1), 1)
+    return 1 + F.when(deletions == 0, 0).when(deletions == 1, length).otherwise(length + two)
+
+
+def _variants_to_join(emails: DataFrame, count: int, head: int, batches: int) -> DataFrame:
+    """Rows of ``customer`` and ``variant``, in which every close pair has a variant in common."""
+    blocks = _blocks(emails, head)
+    load = F.sum(_variant_count(F.length("rest"), F.col("deletions"))).alias("load")
+    crowded, seen = checkpoint_measuring(
+        blocks.groupBy("block").agg(load).where(F.col("load") > MAX_VARIANTS_PER_BLOCK),
+        blocks=F.count("*"),
+    )
+    roomy = blocks.join(crowded, "block", "left_anti") if seen["blocks"] else blocks
+    batched = roomy.withColumn("batch", F.pmod("block", F.lit(batches)))
+    shared = (
+        spread(batched, "batch", row_count=count * (head + 4))
+        .groupBy("batch")
+        .applyInArrow(_shared_variants, "customer bigint, variant bigint")
+    )
+    if not seen["blocks"]:
+        return shared
+    in_crowds = blocks.join(crowded, "block", "left_semi").select("customer")
+    crowding = checkpoint(emails.join(in_crowds, "customer", "left_semi"))
+    return shared.unionByName(_deletion_variants(crowding))
+
+
+def _blocks(emails: DataFrame, head: int) -> DataFrame:
+    """Each email in each ``block``, with the ``rest`` to match there and the ``deletions`` left.
+
+    If at most one edit falls into the first ``head`` characters, a pair has the same head after at
+    most one deletion each. If both do, it has the same tail, which starts up to two places later.
+    """
+
+    def entry(side: int, fixed: Column, rest: Column, deletions: int) -> Column:
+        block = F.xxhash64(F.lit(side), fixed).alias("block")
+        return F.struct(block, rest.alias("rest"), F.lit(deletions).alias("deletions"))
+
+    def part(start: int, end: int | None = None) -> Column:
+        return F.substr("text", F.lit(start + 1), None if end is None else F.lit(end - start))
+
+    cut_heads = (F.concat(part(0, at), part(at + 1, head + 1)) for at in range(head))
+    entries = F.array(
+        entry(0, part(0, head), part(head), 2),
+        *(entry(0, cut_head, part(head + 1), 1) for cut_head in cut_heads),
+        *(entry(1, part(head + shift), part(0, head + shift), shift) for shift in range(3)),
+    )
+    readable = emails.withColumn("text", F.make_valid_utf8("email"))
+    return readable.select("customer", F.inline(entries))
+
+
+def _shared_variants(blocks: pa.Table) -> pa.Table:
+    """The variants that several customers have within one of some whole blocks."""
+    customers, owners = np.unique(blocks["customer"].to_numpy(), return_inverse=True)
+    seeds, deletions = blocks["block"].to_numpy(), blocks["deletions"].to_numpy()
+    rests = blocks["rest"].to_numpy()
+    shapes = 3 * np.fromiter(map(len, rests), np.int64, len(rests)) + deletions
+
+    # The low bits of a hash give way to its owner, so that one plain sort brings both in order.
+    bits, keys = len(customers).bit_length(), []
+    for shape in np.unique(shapes):
+        rows = np.flatnonzero(shapes == shape)
+        codes = np.frombuffer("".join(rests[rows]).encode("utf-32-le"), np.int32)
+        hashes = _variant_hashes(codes.reshape(len(rows), shape // 3), shape % 3)
+        keys.append(((hashes + seeds[rows, None]) >> bits << bits | owners[rows, None]).ravel())
+    keys = np.concatenate(keys)
+    keys.sort()
+
+    differences = keys[1:] ^ keys[:-1]
+    met = np.flatnonzero((differences > 0) & (differences < 1 << bits))
+    variant, owner = np.divmod(np.union1d(keys[met], keys[met + 1]), 1 << bits)
+    return pa.table({"customer": customers[owner].astype(np.int64), "variant": variant})
+
+
+def _variant_hashes(codes: np.ndarray, deletions: int) -> np.ndarray:
+    """For each row of code points, a hash of each way to delete up to so many of them.
+
+    A hash is the sum of each character times a factor for its place, so all of them follow from
+    running sums over the characters as moved forward by no, one and two places.
+    """
+    length = codes.shape[1]
+    factors = np.random.PCG64(0).random_raw(length + 3).view(np.int64)
+    padded = np.pad(codes + 1, ((0, 0), (1, 0)))
+    kept, once, twice = (np.cumsum(padded * factors[at : at + length + 1], 1) for at in (2, 1, 0))
+    up_to_first = kept[:, :-1] - once[:, 1:]
+    hashes = [kept[:, -1:], up_to_first + once[:, -1:]]
+    if deletions == 2:
+        first, second = np.triu_indices(length, 1)
+        from_second = once[:, :-1] - twice[:, 1:] + twice[:, -1:]
+        hashes.append(up_to_first[:, first] + from_second[:, second])
+    return np.hstack(hashes[: deletions + 1])
+
+
 def _forks(emails: DataFrame) -> DataFrame:
     """Each email's fork positions, counted from 1, as seen from the front and from the back."""
     depth, from_back = F.col("depth"), F.col("side") == 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import fold
 from tillroll.session import shuffle_partitions
 
+ROWS_PER_TASK = 150_000
 NUMBERS_PER_BLOCK = 10_000
 MAX_KEY_CELLS = 10_000
 MAX_KEY_RANGES = 64
@@ -23,12 +24,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str, row_count: int = 0) -> DataFrame:
     """Deal rows out to all tasks before a step that does much work for each of them.
 
-    The number of partitions is given so that Spark does not merge them for being small.
+    The number of partitions is given so that Spark does not merge them for being small. A step
+    that holds its rows in memory gives their ``row_count``, and gets a task for every
+    ``ROWS_PER_TASK`` of them if that is more than the session has.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    tasks = max(shuffle_partitions(rows.sparkSession), row_count // ROWS_PER_TASK)
+    return rows.repartition(tasks, *columns)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
