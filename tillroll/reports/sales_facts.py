@@ -11,6 +11,7 @@ from tillroll.cleaning.order_totals import net_orders
 from tillroll.functions.numbers import TOTAL, flag
 from tillroll.operators.joins import hot_keys, lookup
 from tillroll.operators.ordering import SplitWindow
+from tillroll.operators.rows import spread
 from tillroll.session import checkpoint
 from tillroll.sources.shop import Shop
 
@@ -32,7 +33,12 @@ def sales_facts(shop: Shop) -> DataFrame:
     hot = hot_keys(lines, "order_id")
     is_hot = F.col("order_id").isin(hot)
 
-    facts = _shared_by_one(orders.where(~is_hot).join(lines.where(~is_hot), "order_id", "left"))
+    # Spark sizes tasks by compressed bytes, but the windows hold several wide copies of each line.
+    row_count = max(lines.count(), shop.orders.count())
+    usual_orders, usual_lines = (
+        spread(rows.where(~is_hot), "order_id", row_count=row_count) for rows in (orders, lines)
+    )
+    facts = _shared_by_one(usual_orders.join(usual_lines, "order_id", "left"))
     if hot:
         facts = facts.unionByName(_shared_by_many(orders.join(lines.where(is_hot), "order_id")))
     margin = F.col("net_revenue_gbp") - F.col("cost_gbp") * F.col("quantity")
