@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import SplitWindow
-from tillroll.operators.rows import count_up_to
+from tillroll.operators.rows import count_up_to, spread
 from tillroll.session import checkpoint, checkpoint_measuring
 from tillroll.sources.shop import Shop
 
@@ -18,6 +18,8 @@ from tillroll.sources.shop import Shop
 HALF_LIFE_DAYS = 365
 # Everyone's taste weighs as much as this many of the customer's own purchases.
 PRIOR_PURCHASES = 6.0
+# Only the heaviest buyers look further down a chart than this. No result depends on it.
+LEADING_PLACES = 200
 
 # A chart ranks the products of one category, or with `overall` those of the whole shop.
 _CHART = ("overall", "category_id")
@@ -32,13 +34,19 @@ def product_recommendations(shop: Shop, cutoff: date = date(2025, 10, 1), n: int
     exact top ``n`` of the whole catalogue.
     """
     orders = shop.orders.where((F.col("order_date") < cutoff) & F.isnotnull("customer_id"))
-    owned = checkpoint(
+    owned, seen = checkpoint_measuring(
         shop.items.join(orders, "order_id")
         .groupBy("customer_id", "product_id")
         .agg(F.datediff(F.lit(cutoff), F.max("order_date")).alias("age"))
-        .join(shop.products.select("product_id", "category_id"), "product_id")
+        .join(shop.products.select("product_id", "category_id"), "product_id"),
+        owned=F.count("*"),
+        customers=F.approx_count_distinct("customer_id"),
     )
     scored = _candidates(owned, n).unionByName(owned, allowMissingColumns=True)
+    # These rows compress so well that Spark, going by bytes, would give a task millions to hold.
+    scored = spread(
+        scored, "customer_id", "product_id", row_count=seen["owned"] + n * seen["customers"]
+    )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         scored.groupBy("customer_id", "product_id")
@@ -77,12 +85,23 @@ def _candidates(owned: DataFrame, n: int) -> DataFrame:
     floor = F.max(or_zero(score)).over(Window.partitionBy("customer_id"))
     wanted = lookup(wanted, charts, position, "left").select(*wanted.columns, floor.alias("floor"))
     return (
-        lookup(count_up_to(wanted, "place"), charts, position)
+        _at_places(count_up_to(wanted, "place"), charts)
         .where(score >= F.col("floor"))
         .select("customer_id", "product_id", score.alias("score"))
     )
 
 
+def _at_places(wanted: DataFrame, charts: DataFrame) -> DataFrame:
+    """Add the product that stands at each wanted place of a chart.
+
+    Nearly all rows want a leading place. Those are stored apart, in a table that does not grow
+    with the catalogue, so Spark can broadcast it and need not shuffle and sort these rows.
+    """
+    position, leads = [*_CHART, "place"], F.col("place") <= LEADING_PLACES
+    leading = lookup(wanted.where(leads), checkpoint(charts.where(leads)), position)
+    return leading.unionByName(lookup(wanted.where(~leads), charts.where(~leads), position))
+
+
 def _on_both_charts(rows: DataFrame) -> DataFrame:
     """Each row once for its category's chart and once for the overall one."""
     doubled = rows.withColumn("overall", F.explode(F.lit([False, True])))
