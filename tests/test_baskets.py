@@ -9,8 +9,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import bag, intermediate_tables, make_shop, rows_of
-from tillroll.baskets import associations, contents
+from tests.support import bag, intermediate_tables, make_shop, rows_of, shuffles_of
+from tillroll.baskets import associations, centrality, contents
 from tillroll.baskets.centrality import product_copurchase_rank
 
 
@@ -105,6 +105,26 @@ def test_pagerank_where_it_settles_slowly_keeps_only_its_last_pass(spark):
     assert len(intermediate_tables(spark) - before) <= 5
 
 
+def test_pagerank_with_baskets_too_large_for_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "MAX_SHARDED_BASKET", 15)
+    assert_solves_pagerank(spark, mixed_baskets())
+
+
+def test_a_pagerank_pass_does_not_shuffle_the_order_lines(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled, store = [], centrality.checkpoint_measuring
+
+    def measured(table, **aggregates):
+        if "score" in table.columns:
+            shuffled.append(sum(rows for _, rows, _ in shuffles_of(table)))
+        return store(table, **aggregates)
+
+    monkeypatch.setattr(centrality, "checkpoint_measuring", measured)
+    baskets = list(combinations(range(6), 3)) * 200
+    assert_solves_pagerank(spark, baskets)
+    assert 0 < max(shuffled) < len(baskets)
+
+
 def test_products_that_are_only_bought_alone_have_no_rank(spark):
     assert product_copurchase_rank(shop_of(spark, [[1], [2, 2]])).isEmpty()
 

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.contents import Baskets, basket_members, basket_sizes, large_baskets
 from tillroll.operators.joins import lookup
-from tillroll.session import checkpoint, checkpoint_measuring, release
+from tillroll.session import cached, checkpoint, checkpoint_measuring, release
 from tillroll.sources.shop import Shop
 
 MAX_PASSES = 1_000
+MEMBERS_PER_SHARD = 3_000_000
+MAX_SHARDED_BASKET = 100_000
+# Shards find their partition by hash. Spare partitions keep most of them from sharing a task.
+_PARTITIONS_PER_SHARD = 3
 
 
 def product_copurchase_rank(
@@ -28,17 +37,50 @@ def product_copurchase_rank(
 
 
 def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration on the baskets' members. No pair is formed, so a pass is linear in them."""
+    """PageRank from the baskets' members. No pair is formed, so a pass is linear in them.
+
+    Whole baskets are dealt into shards once and stay there. A pass shuffles only one number to
+    and from each shard for each product in it. Giant baskets have no shard and are joined instead.
+    """
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, members.count() // MEMBERS_PER_SHARD + 1)
+    shard = F.pmod(F.xxhash64("order_id"), F.lit(shards)).cast("int")
+    members = members.withColumn("shard", F.when(F.col("size") <= MAX_SHARDED_BASKET, shard))
     nodes, totals = checkpoint_measuring(
-        members.groupBy("product_id").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength")
-        ),
+        members.groupBy("product_id", "shard")
+        .agg(F.sum(F.col("size") - 1).alias("strength"))
+        .groupBy("product_id")
+        .agg(F.sum("strength").alias("strength"), F.collect_list("shard").alias("shards"))
+        .withColumn("shards", F.sort_array("shards")),
         count=F.count("*"),
         strength=F.sum("strength"),
     )
     if not totals["count"]:
         return nodes.select("product_id", F.lit(0.0).alias("score"))
 
+    in_giants = members.where(F.col("size") > MAX_SHARDED_BASKET)
+    any_giant = not in_giants.isEmpty()
+    partitions = shards * _PARTITIONS_PER_SHARD
+    sharded = members.drop("size").where(F.isnotnull("shard")).repartition(partitions, "shard")
+    with cached(sharded.sortWithinPartitions("shard", "order_id")) as resident:
+
+        def inflows(offers: DataFrame) -> DataFrame:
+            parts = _inflows_in_shards(offers, resident, partitions)
+            if any_giant:
+                parts = parts.unionByName(_inflows_by_join(offers, in_giants))
+            return parts.groupBy("product_id").agg(F.sum("inflow").alias("inflow"))
+
+        return _iterate(nodes, totals, inflows, damping, tolerance)
+
+
+def _iterate(
+    nodes: DataFrame,
+    totals: dict,
+    inflows: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    """Power iteration. ``inflows`` turns what products offer each link into what they receive."""
     teleport = (1 - damping) / totals["count"]
     settled = F.col("strength") / totals["strength"]
     # Carried through all later passes, a change of `teleport` adds up to the exact score, and a
@@ -47,8 +89,12 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     scores, superseded = nodes.withColumn("score", teleport + damping * settled), nodes
     for _ in range(MAX_PASSES):
+        offers = scores.select("product_id", "shards", F.expr("score / strength").alias("offer"))
         scores, worst = checkpoint_measuring(
-            _inflows(scores, members).withColumn("score", teleport + damping * F.col("inflow")),
+            scores.select(*nodes.columns, F.col("score").alias("previous"))
+            .join(inflows(offers), "product_id")
+            .withColumn("score", teleport + damping * F.col("inflow"))
+            .drop("inflow"),
             change=F.max(change),
             settled_per_score=F.max(settled / F.col("score")),
         )
@@ -59,25 +105,32 @@ def _scores(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     raise RuntimeError(f"PageRank did not settle within {MAX_PASSES} passes")
 
 
-def _inflows(scores: DataFrame, members: DataFrame) -> DataFrame:
-    """Each product with its ``previous`` score and the ``inflow`` that its neighbours pass on.
+def _inflows_in_shards(offers: DataFrame, members: DataFrame, partitions: int) -> DataFrame:
+    """The ``inflow`` that a product's neighbours pass on to it in each of its shards.
 
     In each of its baskets, a product receives what all the members offer, less its own offer.
     """
-    offer = F.col("score") / F.col("strength")
-    offers = members.join(scores.select("product_id", offer.alias("offer")), "product_id")
-    pooled = offers.groupBy("order_id").agg(F.sum("offer").alias("inflow"))
-    own = scores.withColumn("inflow", -F.col("baskets") * offer)
-    return (
-        lookup(members, pooled, ["order_id"])
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("product_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ("baskets", "strength")),
-            F.max("score").alias("previous"),
-            F.sum("inflow").alias("inflow"),
-        )
+
+    def pass_on(baskets: pa.Table, offered: pa.Table) -> pa.Table:
+        product = pc.index_in(baskets["product_id"], offered["product_id"]).to_numpy()
+        basket = baskets["order_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        own = offered["offer"].to_numpy()[product]
+        inflow = np.bincount(product, np.bincount(basket, own)[basket] - own, len(offered))
+        return pa.table({"product_id": offered["product_id"], "inflow": inflow})
+
+    sent = offers.select(F.explode("shards").alias("shard"), "product_id", "offer")
+    together = members.groupBy("shard").cogroup(
+        sent.repartition(partitions, "shard").groupBy("shard")
     )
+    return together.applyInArrow(pass_on, "product_id bigint, inflow double")
+
+
+def _inflows_by_join(offers: DataFrame, members: DataFrame) -> DataFrame:
+    """The same for each basket, without gathering any basket in one task."""
+    offered = members.join(offers, "product_id")
+    pooled = offered.groupBy("order_id").agg(F.sum("offer").alias("pooled"))
+    inflow = (F.col("pooled") - F.col("offer")).alias("inflow")
+    return lookup(offered, pooled, ["order_id"]).select("product_id", inflow)
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
