@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashing_columns, words_of
@@ -73,6 +76,26 @@ def test_scores_match_the_recursion_when_looked_up_in_several_passes(spark, monk
     test_scores_match_the_recursion_wherever_ngrams_are_looked_up(spark, 3, 50)
 
 
+def test_a_large_model_is_trained_and_used_in_little_scratch_space(spark, monkeypatch):
+    folders, sizes, write = [], [], DataFrameWriter.parquet
+
+    def write_and_measure(writer, path):
+        write(writer, path)
+        folders.append(Path(urlparse(path).path))
+        sizes.append(sum(file.stat().st_size for at in folders for file in at.rglob("*.parquet")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    monkeypatch.setattr(kneser_ney, "NGRAMS_PER_PASS", 150_000)
+    texts = [prose(no, 1_000) for no in range(300)]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs), hot_ngrams=100))
+    assert max(sizes) / 300_000 < 35, "bytes per word"
+
+    probability, _ = textbook_model(texts, 3)
+    logs = [math.log10(probability(gram)) for gram in ngrams(texts[-1], 3)]
+    assert len(found) == 300 and found[299]["score"] == pytest.approx(sum(logs), rel=1e-12)
+
+
 def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id bigint")
 

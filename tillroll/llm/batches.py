@@ -46,7 +46,14 @@ def map_batches(
 
 
 def map_texts(rows: DataFrame, work: Work, schema: str) -> DataFrame:
-    """Apply ``work`` to a few megabytes of whole texts at a time, all non-null and valid UTF-8.
+    """Apply ``work`` to a few megabytes of whole texts at a time, all non-null and valid UTF-8."""
+    return map_unchecked_texts(rows.withColumn("text", F.make_valid_utf8("text")), work, schema)
+
+
+def map_unchecked_texts(
+    rows: DataFrame, work: Work, schema: str, limit: int = TEXT_BYTES_PER_BATCH
+) -> DataFrame:
+    """Apply ``work`` to about ``limit`` bytes of whole, non-null texts, which may hold any bytes.
 
     Unless the session has chosen otherwise, Spark is told to send smaller Arrow batches too, since
     both the JVM and Python hold each batch outside the heap.
@@ -54,14 +61,32 @@ def map_texts(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     settings = rows.sparkSession.conf
     if settings.get(_ARROW_BATCH_SETTING, None) is None:
         settings.set(_ARROW_BATCH_SETTING, 4 * TEXT_BYTES_PER_BATCH)
-    readable = rows.withColumn("text", F.coalesce(F.make_valid_utf8("text"), F.lit("")))
-    return map_batches(readable, work, schema, _text_bytes, TEXT_BYTES_PER_BATCH)
+    readable = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return map_batches(readable, work, schema, _text_bytes, limit)
 
 
 def _text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(batch["text"]).to_numpy()
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """Spark's ``make_valid_utf8`` within a task, where checking non-null texts costs far less."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in encoded], texts.type)
+    return texts
+
+
+def reuse_freed_memory() -> None:
+    """Let a task's next batch use the memory of the last, instead of asking the system again.
+
+    The C library keeps up to twice as much free memory as the largest block it has had to unmap.
+    """
+    np.empty(24 * 2**20, np.uint8)
+
+
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     """A batch's columns by name, for passing them on."""
     return dict(zip(batch.schema.names, batch.columns))

@@ -12,31 +12,65 @@ their own: "very very" can be learned, while a word said forty times is as surpr
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import columns_of, lists_by_row, map_texts, owners, places
+from tillroll.llm.batches import (
+    columns_of,
+    map_unchecked_texts,
+    owners,
+    places,
+    reuse_freed_memory,
+    valid_utf8,
+)
 from tillroll.llm.bounded import within_budget
 from tillroll.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified
-from tillroll.llm.lookups import bloom_filter, with_joined_weights
-from tillroll.llm.words import Words, hash_words, run_key, window_keys
+from tillroll.llm.lookups import KeyIndex, large_bloom_filter
+from tillroll.llm.shards import Entries, Shards, map_entries, packed_schema, picked, summed
+from tillroll.llm.words import hash_words, word_keys
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
-from tillroll.session import checkpoint, checkpoint_measuring, release, scratch_tables
+from tillroll.session import (
+    checkpoint,
+    checkpoint_measuring,
+    checkpoint_parts,
+    release,
+    shuffle_partitions,
+)
 
 # For counts of 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A large model is looked up a part at a time. Each pass reads the texts again, to save disk.
+# A large model is trained and looked up a part at a time. Each pass reads the texts again, to save
+# disk. The passes are limited so that the work stays in proportion to the text.
 NGRAMS_PER_PASS = 2_000_000
-MAX_PASSES = 4
-# The bits of a key that choose its pass. The Bloom filter uses none of them.
-_PASS_SHIFT, _PASS_MASK = 24, 1023
+MAX_PASSES = 6
+# A guess that only sizes passes and shards.
+_BYTES_PER_TOKEN = 6
+# The arrays for so much text stay in a core's cache.
+_SCORED_BYTES_PER_BATCH = 2**19
+
+# Hashes and weights have too many values for a dictionary.
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#expected": "true",
+}
+
+_MODEL_SCHEMA = "key bigint, weight double, expected float"
+_CONTEXTS_SCHEMA = packed_schema(key="bigint", total="double", freed="double")
+_SMOOTHED_SCHEMA = packed_schema(
+    key="bigint", probability="double", weight="double", expected="float"
+)
 
 # No word has a space in it, so none has one of these keys.
 _START, _END, _AGAIN = hash_words(pa.array([" start", " end", " again"]))
@@ -44,7 +78,7 @@ _START, _END, _AGAIN = hash_words(pa.array([" start", " end", " again"]))
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``ngrams`` has each n-gram's ``key``, log10 ``weight`` and smoothed count ``expected``.
+    """``ngrams`` has each n-gram's ``key``, log10 ``weight`` and rough count ``expected``.
 
     ``unknown`` is the log10 probability of an unseen word without context.
     """
@@ -56,16 +90,17 @@ class NgramModel:
 
 def _padded_tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys and bounds of the texts' tokens, each text led by ``order - 1`` start tokens."""
-    words = Words(texts)
-    index = np.arange(len(words.codes))
-    opens_run = (np.diff(words.codes, prepend=-1) != 0) | (places(words.bounds) == 0)
-    earlier_copies = index - np.maximum.accumulate(index * opens_run)
-    bounds = words.bounds + order * np.arange(len(words.bounds))
-    tokens = np.full(bounds[-1], _START)
-    tokens[bounds[1:] - 1] = _END
-    keys = hash_words(words.spellings)[words.codes] + earlier_copies * _AGAIN
-    tokens[index + order * owners(words.bounds) + order - 1] = keys
-    return tokens, bounds
+    reuse_freed_memory()
+    keys, bounds = word_keys(valid_utf8(texts))
+    is_copy = np.zeros(len(keys) + 1, bool)
+    is_copy[1:-1] = keys[1:] == keys[:-1]
+    is_copy[bounds] = False
+    copies = np.flatnonzero(is_copy)
+    runs = np.append(np.flatnonzero(np.diff(copies, prepend=-1) > 1), len(copies))
+    keys[copies] += (places(runs) + 1) * _AGAIN
+    gaps = np.column_stack([bounds[:-1]] * (order - 1) + [bounds[1:]]).ravel()
+    marks = np.tile([_START] * (order - 1) + [_END], len(texts))
+    return np.insert(keys, gaps, marks), bounds + order * np.arange(len(bounds))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -80,89 +115,252 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
 def train(trusted: DataFrame, order: int = 3) -> NgramModel:
     """Count every n-gram of the column ``text``, without pruning, and smooth the counts.
 
-    Repeated rows each count. A model of no rows gives every text probability 1.
+    N-grams are divided into parts by the last word of their context. An n-gram then shares its part
+    with all of the same context and with its suffixes, down to the single words, which all parts
+    use. Repeated rows each count. A model of no rows gives every text probability 1.
     """
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of at least 2.")
-    columns = [f"word_{place}" for place in range(order)]
+    texts, seen = checkpoint_measuring(trusted.select("text"), size=F.sum(F.octet_length("text")))
+    tokens = (seen["size"] or 0) // _BYTES_PER_TOKEN
+    parts = _passes(tokens)
+    shards = Shards.holding(trusted.sparkSession, 8 * (order + 1) * tokens // parts)
 
-    def list_ngrams(batch: pa.RecordBatch) -> dict:
-        tokens, bounds = _padded_tokens(batch["text"], order)
-        starts = np.flatnonzero(places(bounds) >= order - 1) - (order - 1)
-        return {name: tokens[starts + place] for place, name in enumerate(columns)}
+    def all_counts(length: int) -> DataFrame:
+        return union_all(counts[length]).coalesce(shards.count)
 
     # The longest n-grams count occurrences; shorter ones count the different words before them.
-    longer = map_texts(trusted.select("text"), list_ngrams, " bigint, ".join(columns) + " bigint")
-    tallies = {f"n{count}": F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
-    levels = []
-    for words in (columns[first:] for first in range(order)):
-        longer, seen = checkpoint_measuring(longer.groupBy(*words).count(), **tallies)
-        which = F.least("count", F.lit(3)).cast("int")
-        levels.append((words, longer, F.element_at(F.lit(list(discounts(**seen))), which)))
-
-    shorter, unknown = _unigrams(*levels[-1])
+    counts = {order: [_count_in_texts(texts, order, shards, part, parts) for part in range(parts)]}
+    release(texts)
+    for length in range(order - 1, 0, -1):
+        longer = counts[length + 1] if length > 1 else [all_counts(2)]
+        counts[length] = [_count_suffixes(ngrams, length, shards) for ngrams in longer]
+    taken = {length: _discounts_of(all_counts(length)) for length in counts}
+
+    # As an n-gram of its own, a context belongs to another part than the n-grams that follow it.
+    contexts = {
+        length - 1: _contexts_by_part(all_counts(length), taken[length], shards, parts)
+        for length in range(3, order + 1)
+    }
+    unigrams, unknown = _unigrams(counts[1][0], taken[1], shards)
+    finished = [_with_backoffs(unigrams, _contexts(all_counts(2), taken[2], shards), shards)]
+    release(*counts[1])
+
     # Each step is stored, so that what it was made from can be freed before the next begins.
-    finished = []
-    for words, counts, discount in reversed(levels[:-1]):
-        contexts = checkpoint(_contexts(words, counts, discount))
-        in_context = checkpoint(_in_context(words, counts, contexts))
-        release(counts)
-        longer = _interpolated(in_context, discount, shorter)
-        longer = checkpoint(longer if len(words) < order else longer.drop("probability"))
-        release(in_context)
-        finished.append(checkpoint(_with_backoffs(shorter, contexts)))
-        release(shorter, contexts)
-        shorter = longer
-    release(*(counts for _, counts, _ in levels))
-    return NgramModel(order, union_all([*finished, shorter]), math.log10(unknown))
-
-
-def _unigrams(words: list[str], counts: DataFrame, discount: Column) -> tuple[DataFrame, float]:
+    for part in range(parts):
+        smoothed = [unigrams]
+        for length in range(2, order + 1):
+            ngrams, is_longest = counts[length][part], length == order
+            longer = _interpolated(ngrams, taken[length], smoothed[-1], shards, is_longest)
+            release(ngrams, *smoothed[1:])
+            if is_longest:
+                finished.append(longer)
+            else:
+                smoothed.append(longer)
+                finished.append(_with_backoffs(longer, contexts[length][part], shards))
+                release(contexts[length][part])
+    release(unigrams)
+    return NgramModel(order, union_all(finished), math.log10(unknown))
+
+
+def _passes(ngrams: int) -> int:
+    return min(ngrams // NGRAMS_PER_PASS + 1, MAX_PASSES)
+
+
+def _part_of(words: np.ndarray, parts: int) -> np.ndarray:
+    return (words >> 32).astype(np.uint32) % parts
+
+
+def _counts_schema(length: int) -> str:
+    return packed_schema(**{f"word_{place}": "bigint" for place in range(length)}, count="bigint")
+
+
+def _words(counts: Entries) -> list[np.ndarray]:
+    return [values for name, values in counts.items() if name != "count"]
+
+
+def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """The keys of n-grams, from the words at each of their places."""
+    return reduce(_extended, words)
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more word at their end."""
+    bits = keys.view(np.uint64)
+    longer = bits << 1
+    longer |= bits >> 63
+    longer ^= words.view(np.uint64)
+    return longer.view(np.int64)
+
+
+def _merged(words: Sequence[np.ndarray], counts: np.ndarray | None = None) -> Entries:
+    """The distinct n-grams, each with the sum of its counts. These are 1 by default."""
+    codes, distinct = pd.factorize(_keys(words))
+    example = np.empty(len(distinct), np.int64)
+    example[codes] = np.arange(len(codes))
+    columns = {f"word_{place}": word[example] for place, word in enumerate(words)}
+    return columns | {"count": np.bincount(codes, counts).astype(np.int64)}
+
+
+def _count_in_texts(
+    texts: DataFrame, order: int, shards: Shards, part: int, parts: int
+) -> DataFrame:
+    def list_ngrams(batch: pa.RecordBatch) -> dict:
+        tokens, _ = _padded_tokens(batch["text"], order)
+        ends = np.flatnonzero(_part_of(tokens[:-1], parts) == part) + 1
+        ends = ends[tokens[ends] != _START]
+        counts = _merged([tokens[ends - back] for back in reversed(range(order))])
+        return shards.deal(counts, _keys(_words(counts)))
+
+    listed = map_unchecked_texts(texts, list_ngrams, _counts_schema(order))
+    return _stored_counts(listed, order, shards)
+
+
+def _count_suffixes(longer: DataFrame, length: int, shards: Shards) -> DataFrame:
+    def list_suffixes(ngrams: Entries) -> dict:
+        counts = _merged(_words(ngrams)[1:])
+        return shards.deal(counts, _keys(_words(counts)))
+
+    suffixes = map_entries(longer, list_suffixes, _counts_schema(length))
+    return _stored_counts(suffixes, length, shards)
+
+
+def _stored_counts(of_batches: DataFrame, length: int, shards: Shards) -> DataFrame:
+    """Add up the counts of all batches. They take less room in the order of one of their words."""
+
+    def add_up(ngrams: Entries) -> dict:
+        counts = _merged(_words(ngrams), ngrams["count"])
+        counts = picked(counts, np.argsort(_words(counts)[max(length - 2, 0)]))
+        return shards.deal(counts, _keys(_words(counts)))
+
+    return checkpoint(shards.gather(of_batches, add_up, _counts_schema(length)), _COMPACT)
+
+
+def _plain_counts(counts: DataFrame) -> DataFrame:
+    return counts.select(F.explode("count").alias("count"))
+
+
+def _discounts_of(counts: DataFrame) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and more."""
+    tallies = (F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))
+    return np.array([0.0, *discounts(*_plain_counts(counts).agg(*tallies).first())])
+
+
+def _unigrams(counts: DataFrame, taken: np.ndarray, shards: Shards) -> tuple[DataFrame, float]:
     """Words interpolated with an even spread over them and one unknown word, and its share."""
-    distinct, total, freed = counts.agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
+    discount = F.get(F.lit(taken.tolist()), F.least("count", F.lit(3)).cast("int"))
+    sums = _plain_counts(counts).agg(F.count("*"), F.sum("count"), F.sum(discount))
+    distinct, total, freed = sums.first()
     unknown = freed / total / (distinct + 1) if distinct else 1.0
-    keyed = counts.withColumn("key", run_key(words))
-    return _smoothed(keyed, discount, F.lit(total), F.lit(unknown)), unknown
 
+    def smooth(words: Entries) -> dict:
+        return shards.deal(_smoothed(words["word_0"], words["count"], taken, total, unknown))
 
-def _contexts(words: list[str], counts: DataFrame, discount: Column) -> DataFrame:
-    """Each context's ``total`` count, and the ``backoff`` share that the discounts free of it."""
-    return counts.groupBy(run_key(words[:-1]).alias("context")).agg(
-        F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("backoff")
-    )
+    return checkpoint(map_entries(counts, smooth, _SMOOTHED_SCHEMA), _COMPACT), unknown
+
+
+def _context_sums(ngrams: Entries, taken: np.ndarray) -> Entries:
+    """A batch's share of each context's ``total`` count, and of what the discounts ``freed``."""
+    sums = {"total": ngrams["count"], "freed": taken.take(ngrams["count"], mode="clip")}
+    return summed({"key": _keys(_words(ngrams))} | sums)
+
+
+def _without_last_word(counts: DataFrame) -> DataFrame:
+    return counts.drop(counts.drop("count").columns[-1])
+
+
+def _contexts(counts: DataFrame, taken: np.ndarray, shards: Shards) -> DataFrame:
+    def list_contexts(ngrams: Entries) -> dict:
+        return shards.deal(_context_sums(ngrams, taken))
 
+    return map_entries(_without_last_word(counts), list_contexts, _CONTEXTS_SCHEMA)
+
+
+def _contexts_by_part(
+    counts: DataFrame, taken: np.ndarray, shards: Shards, parts: int
+) -> list[DataFrame]:
+    def list_contexts(ngrams: Entries) -> dict:
+        its_part, batches = _part_of(_words(ngrams)[-2], parts), []
+        for part in range(parts):
+            sums = _context_sums(picked(ngrams, np.flatnonzero(its_part == part)), taken)
+            rows = shards.deal(sums)
+            batches.append(pa.record_batch(rows | {"part": np.full_like(rows["shard"], part)}))
+        return columns_of(pa.concat_batches(batches))
+
+    listed = map_entries(_without_last_word(counts), list_contexts, f"{_CONTEXTS_SCHEMA}, part int")
+    return checkpoint_parts(listed, "part", parts, _COMPACT)
+
+
+def _interpolated(
+    counts: DataFrame, taken: np.ndarray, shorter: DataFrame, shards: Shards, is_longest: bool
+) -> DataFrame:
+    """Join n-grams to their context and then to their suffix, and store them smoothed.
+
+    The longest n-grams are the context and suffix of no others, so they become rows of the model.
+    """
 
-def _in_context(words: list[str], counts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Each n-gram's count with the figures of its context, and the key of its ``suffix``."""
-    keys = run_key(words).alias("key"), run_key(words[1:]).alias("suffix")
-    joined = counts.join(contexts, run_key(words[:-1]) == F.col("context"))
-    return joined.select(*keys, "count", "total", "backoff")
+    def by_context(ngrams: Entries) -> dict:
+        words = _words(ngrams)
+        keys = {"key": _keys(words[:-1]), "suffix": _keys(words[1:]), "ngram": _keys(words)}
+        return shards.deal(keys | {"count": ngrams["count"]})
 
+    def by_suffix(ngrams: Entries) -> dict:
+        ngrams["key"] = ngrams.pop("suffix")
+        return shards.deal(ngrams)
 
-def _interpolated(in_context: DataFrame, discount: Column, shorter: DataFrame) -> DataFrame:
-    suffixes = shorter.select(F.col("key").alias("suffix"), "probability")
-    inherited = F.col("backoff") * F.col("probability")
-    return _smoothed(in_context.join(suffixes, "suffix"), discount, F.col("total"), inherited)
+    def smooth(ngrams: Entries) -> dict:
+        inherited = ngrams["freed"] / ngrams["total"] * ngrams["probability"]
+        smoothed = _smoothed(ngrams["ngram"], ngrams["count"], taken, ngrams["total"], inherited)
+        return smoothed if is_longest else shards.deal(smoothed)
 
+    schema = partial(packed_schema, key="bigint", ngram="bigint", count="bigint")
+    keyed = map_entries(counts, by_context, schema(suffix="bigint"))
+    contexts = _contexts(counts, taken, shards)
+    in_context = shards.join(keyed, contexts, by_suffix, schema(total="double", freed="double"))
+    suffixes = shorter.select("shard", "key", "probability")
+    if is_longest:
+        return _stored_weights(shards.join(in_context, suffixes, smooth, _MODEL_SCHEMA))
+    return checkpoint(shards.join(in_context, suffixes, smooth, _SMOOTHED_SCHEMA), _COMPACT)
 
-def _with_backoffs(ngrams: DataFrame, contexts: DataFrame) -> DataFrame:
+
+def _with_backoffs(ngrams: DataFrame, contexts: DataFrame, shards: Shards) -> DataFrame:
     """Fold into each n-gram's weight the backoff that it has as the context of longer ones."""
-    backoffs = {"key": F.col("context"), "weight": F.log10("backoff"), "expected": F.lit(0.0)}
-    terms = (ngrams, contexts.withColumns(backoffs))
-    by_key = union_all(term.select("key", "weight", "expected") for term in terms).groupBy("key")
-    expected = F.greatest(F.max("expected"), F.lit(1e-9)).cast("float").alias("expected")
-    return by_key.agg(F.sum("weight").alias("weight"), expected)
+
+    def fold(terms: Entries) -> dict:
+        sums = summed(terms)
+        total = sums["total"]
+        backoff = np.divide(sums["freed"], total, out=np.ones(len(total)), where=total > 0)
+        return {
+            "key": sums["key"],
+            "weight": sums["weight"] + np.log10(backoff),
+            "expected": np.maximum(sums["expected"], total).astype(np.float32),
+        }
+
+    terms = ngrams.drop("probability").unionByName(contexts, allowMissingColumns=True)
+    return _stored_weights(shards.gather(terms, fold, _MODEL_SCHEMA))
 
 
-def _smoothed(counts: DataFrame, discount: Column, total: Column, inherited: Column) -> DataFrame:
+def _smoothed(
+    keys: np.ndarray,
+    counts: np.ndarray,
+    taken: np.ndarray,
+    total: np.ndarray | int,
+    inherited: np.ndarray | float,
+) -> Entries:
     """Each n-gram's probability, and as its weight the gain over what it inherits by backoff."""
-    probability = (F.col("count") - discount) / total + inherited
-    return counts.select(
-        "key",
-        probability.alias("probability"),
-        F.log10(probability / inherited).alias("weight"),
-        (probability * total).cast("float").alias("expected"),
-    )
+    probability = (counts - taken.take(counts, mode="clip")) / total + inherited
+    return {
+        "key": keys,
+        "probability": probability,
+        "weight": np.log10(probability / inherited),
+        "expected": np.ceil(probability * total).astype(np.float32),
+    }
+
+
+def _stored_weights(ngrams: DataFrame) -> DataFrame:
+    """Sorted by ranges of keys, which a pass can skip, and within them by weight, to compress."""
+    key_range = F.floor((F.col("key") / 2.0**64 + 0.5) * MAX_PASSES)
+    return checkpoint(ngrams.sortWithinPartitions(key_range * 1_000 + F.col("weight")), _COMPACT)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, hot_ngrams: int = 2**18) -> DataFrame:
@@ -173,21 +371,30 @@ def perplexities(docs: DataFrame, model: NgramModel, hot_ngrams: int = 2**18) ->
     the model cannot know. Neither step changes a result, nor does the number of passes that a large
     model takes. A null or empty text is one end token.
     """
-    hot = within_budget(model.ngrams, F.col("expected"), hot_ngrams).toArrow()
-    least_hot = float(hot["expected"].to_numpy().min(initial=np.inf))
-    sharded = model.ngrams.where(F.col("expected") < least_hot).select("key", "weight")
-    passes = min(sharded.count() // NGRAMS_PER_PASS + 1, MAX_PASSES)
-
-    texts, parts = identified(docs, F.col("lang").cast("string")), []
-    for number in range(passes):
-        with scratch_tables() as keep:
-            weighed = _weigh_in_pass(texts, model.order, hot, sharded, number, passes)
-            parts.append(keep(checkpoint(weighed)))
-
-    once = union_all(part.dropDuplicates(["text_hash"]) for part in parts)
-    weights = once.groupBy("text_hash").agg(F.sum("weight").alias("weight"))
+    spark, size = docs.sparkSession, model.ngrams.count()
+    passes = _passes(size)
+    shards = Shards.holding(spark, 16 * size // passes, shuffle_partitions(spark) // passes)
+
+    # Most n-grams share the lowest count, so these are hot only if the whole model is.
+    all_hot = size <= hot_ngrams
+    candidates = model.ngrams if all_hot else model.ngrams.where(F.col("expected") > 1)
+    hot = within_budget(candidates.coalesce(shards.count), F.col("expected"), hot_ngrams).toArrow()
+    sharded = model.ngrams.select("key", "weight")
+
+    texts = identified(docs, F.col("lang").cast("string"))
+    rows = _weigh_hot(texts, model.order, hot)
+    parts = [rows.select("text_hash", "weight", F.lit(1).alias("copies"))]
+    edges = [] if all_hot else [2**64 * number // passes - 2**63 for number in range(passes + 1)]
+    for low, beyond in pairwise(edges):
+        between = low, beyond - 1
+        weighed = _weigh_in_pass(texts, model.order, hot, sharded, shards, between, size // passes)
+        parts.append(weighed.withColumn("copies", F.lit(0)))
+
+    # Every copy of a text has added the same weights under their common hash.
+    weight = (F.sum("weight") / F.sum("copies")).alias("weight")
+    weights = union_all(parts).groupBy("text_hash").agg(weight)
     score = F.col("n_tokens") * model.unknown + F.col("weight")
-    return lookup(parts[0].drop("weight"), weights, ["text_hash"]).select(
+    return lookup(rows.drop("weight"), weights, ["text_hash"]).select(
         *IDENTITY,
         "lang",
         "n_tokens",
@@ -196,42 +403,84 @@ def perplexities(docs: DataFrame, model: NgramModel, hot_ngrams: int = 2**18) ->
     )
 
 
-def _weigh_in_pass(
-    texts: DataFrame, order: int, hot: pa.Table, sharded: DataFrame, number: int, passes: int
-) -> DataFrame:
-    """Each row's ``n_tokens``, and the ``weight`` of those of its n-grams that fall to one pass."""
-    hot_keys, hot_weights = pd.Index(hot["key"].to_numpy()), hot["weight"].to_numpy()
-    its_pass = F.shiftright("key", _PASS_SHIFT).bitwiseAND(_PASS_MASK) % passes
-    sharded = sharded.where(its_pass == number)
-    in_shards = bloom_filter(sharded, bits_per_key=16)
+def _scored_ngrams(
+    tokens: np.ndarray, bounds: np.ndarray, order: int, chosen: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` ones of the keys that count towards the texts' scores, and the row of each."""
+    keys, all_keys, all_rows = tokens, [], []
+    for length in range(1, order + 1):
+        if length > 1:
+            keys = _extended(keys[:-1], tokens[length - 1 :])
+        wanted = chosen(keys)
+        # The last start token is not predicted, but it ends the contexts of the first word.
+        for end in range(max(order - 2, length - 1)):
+            too_early = bounds[:-1] + (end - length + 1)
+            wanted[too_early[too_early >= 0]] = False
+        starts = np.flatnonzero(wanted)
+        all_keys.append(keys[starts])
+        all_rows.append(owners(np.searchsorted(starts, bounds)))
+    return np.hstack(all_keys), np.hstack(all_rows)
+
+
+def _weigh_hot(texts: DataFrame, order: int, hot: pa.Table) -> DataFrame:
+    """Store each row's ``n_tokens``, and the ``weight`` of its hot n-grams."""
+    hot_keys, hot_weights = KeyIndex(hot["key"].to_numpy()), hot["weight"].to_numpy()
 
     def look_up(batch: pa.RecordBatch) -> dict:
         tokens, bounds = _padded_tokens(batch["text"], order)
-        owner, place = owners(bounds), places(bounds)
-        weight, wanted_keys, wanted_rows = np.zeros(len(batch)), [], []
-        for length in range(1, order + 1):
-            keys = window_keys(tokens, range(length))
-            starts = np.flatnonzero((keys >> _PASS_SHIFT & _PASS_MASK) % passes == number)
-            # The last start token is not predicted, but it ends the contexts of the first word.
-            starts = starts[place[starts + length - 1] >= max(order - 2, length - 1)]
-            keys, rows = keys[starts], owner[starts]
-            entries = hot_keys.get_indexer(keys)
-            known = entries >= 0
-            weight += np.bincount(rows[known], hot_weights[entries[known]], len(batch))
-            wanted = np.flatnonzero(~known)
-            wanted = wanted[in_shards.may_hold(keys[wanted])]
-            wanted_keys.append(keys[wanted])
-            wanted_rows.append(rows[wanted])
+        keys, rows = _scored_ngrams(tokens, bounds, order, hot_keys.may_hold)
+        entries = hot_keys.places(keys)
+        known = np.flatnonzero(entries >= 0)
         return columns_of(batch) | {
             "n_tokens": np.diff(bounds) - (order - 1),
-            "hot_weight": weight,
-            "keys": lists_by_row(np.hstack(wanted_keys), np.hstack(wanted_rows), len(batch)),
+            "weight": np.bincount(rows[known], hot_weights[entries[known]], len(batch)),
         }
 
-    partial = map_texts(
-        texts,
-        look_up,
-        f"{IDENTITY_SCHEMA}, lang string, n_tokens bigint, hot_weight double, keys array<bigint>",
-    )
-    weight = (F.col("hot_weight") + F.col("joined_weight")).alias("weight")
-    return with_joined_weights(partial, sharded).select(*IDENTITY, "lang", "n_tokens", weight)
+    schema = f"{IDENTITY_SCHEMA}, lang string, n_tokens bigint, weight double"
+    return checkpoint(map_unchecked_texts(texts, look_up, schema, _SCORED_BYTES_PER_BATCH))
+
+
+def _weigh_in_pass(
+    texts: DataFrame,
+    order: int,
+    hot: pa.Table,
+    sharded: DataFrame,
+    shards: Shards,
+    between: tuple[int, int],
+    size: int,
+) -> DataFrame:
+    """Store by ``text_hash`` the ``weight`` of the n-grams in one range of keys that are not hot.
+
+    The model has about ``size`` n-grams in that range.
+    """
+    low, high = between
+
+    def in_range(keys: np.ndarray) -> np.ndarray:
+        return (keys >= low) & (keys <= high)
+
+    hot_keys = hot["key"].to_numpy()
+    hot_keys = KeyIndex(hot_keys[in_range(hot_keys)])
+    sharded = sharded.where(F.col("key").between(low, high)).coalesce(shards.count)
+    context = texts.sparkSession.sparkContext
+    in_shards = context.broadcast(large_bloom_filter(sharded, 6 * size, shards))
+
+    def list_wanted(batch: pa.RecordBatch) -> dict:
+        keys, rows = _scored_ngrams(*_padded_tokens(batch["text"], order), order, in_range)
+        is_wanted = in_shards.value.may_hold(keys)
+        doubtful = np.flatnonzero(is_wanted & hot_keys.may_hold(keys))
+        is_wanted[doubtful] = hot_keys.places(keys[doubtful]) < 0
+        wanted = np.flatnonzero(is_wanted)
+        # Equal hashes compress best side by side.
+        wanted = wanted[np.argsort(rows[wanted], kind="stable")]
+        hashes = batch["text_hash"].to_numpy()[rows[wanted]]
+        return shards.deal({"key": keys[wanted], "text_hash": hashes})
+
+    schema = packed_schema(key="bigint", text_hash="bigint")
+    texts = texts.select("text_hash", "text")
+    wanted = map_unchecked_texts(texts, list_wanted, schema, _SCORED_BYTES_PER_BATCH)
+    by_text = partial(summed, by="text_hash")
+    found = shards.join(wanted, shards.pack(sharded), by_text, "text_hash bigint, weight double")
+    try:
+        return checkpoint(found.groupBy("text_hash").agg(F.sum("weight").alias("weight")))
+    finally:
+        in_shards.destroy()

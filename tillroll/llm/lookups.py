@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.shards import Entries, Shards
 from tillroll.session import checkpoint
 
 MAX_FILTER_BLOCKS = 2**21
@@ -32,13 +35,57 @@ class BloomFilter:
         return found.astype(bool)
 
 
+class KeyIndex:
+    """Finds keys among a bounded set of distinct ones, within a task."""
+
+    def __init__(self, keys: np.ndarray):
+        self._index = pd.Index(keys)
+
+    @cached_property
+    def _taken(self) -> np.ndarray:
+        taken = np.zeros(8 << len(self._index).bit_length(), bool)
+        taken[self._index.to_numpy() & (len(taken) - 1)] = True
+        return taken
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """A quick test by the low bits alone: true for every key of the set and for some others."""
+        return self._taken.take(keys & (len(self._taken) - 1))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands in the set, or -1."""
+        return self._index.get_indexer(keys)
+
+
 def bloom_filter(table: DataFrame, bits_per_key: int) -> BloomFilter:
     """A filter for the column ``key``. It takes 16 MB at most, and then just lets more through."""
-    wanted = max(table.count() * bits_per_key // 64, 1)
-    size = min(1 << (wanted - 1).bit_length(), MAX_FILTER_BLOCKS)
+    size = _filter_blocks(table.count() * bits_per_key)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {f}) & 63))" for f in _BIT_FIELDS)
     block = F.col("key").bitwiseAND(size - 1).alias("block")
-    filled = table.groupBy(block).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    return _collected(table.groupBy(block).agg(F.bit_or(F.expr(bits)).alias("bits")), size)
+
+
+def large_bloom_filter(table: DataFrame, bits: int, shards: Shards) -> BloomFilter:
+    """:func:`bloom_filter` with about ``bits`` in all, made quicker for millions of keys."""
+    size = _filter_blocks(bits)
+
+    def fill(entries: Entries) -> dict:
+        keys = entries["key"]
+        codes, blocks = pd.factorize(keys & (size - 1))
+        of_keys = np.bitwise_or.reduce([1 << (keys >> field & 63) for field in _BIT_FIELDS])
+        of_blocks = np.zeros(len(blocks), np.int64)
+        np.bitwise_or.at(of_blocks, codes, of_keys)
+        return {"block": blocks, "bits": of_blocks}
+
+    by_block = shards.pack(table.select("key"), mask=size - 1)
+    return _collected(shards.gather(by_block, fill, "block bigint, bits bigint"), size)
+
+
+def _filter_blocks(bits: int) -> int:
+    return min(1 << (max(bits // 64, 1) - 1).bit_length(), MAX_FILTER_BLOCKS)
+
+
+def _collected(filled_blocks: DataFrame, size: int) -> BloomFilter:
+    filled = filled_blocks.toArrow()
     blocks = np.zeros(size, np.int64)
     blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
     return BloomFilter(blocks)

@@ -13,12 +13,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounds_of, owners
+from tillroll.llm.batches import bounds_of, expand, owners
 
 WORD = r"[^\x20\x09-\x0D]+"
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _SPARK_HASH_SEED = 42
 _BLOCK_CHARS = 1_024
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_in(text: Column | str) -> Column:
@@ -61,6 +63,42 @@ def hash_words(spellings: pa.Array) -> np.ndarray:
     return np.fromiter(digests, np.uint64, len(encoded)).view(np.int64)
 
 
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key for every word of some non-null texts, and the bounds of each text's words.
+
+    Words are hashed where they stand, eight bytes at a time. That is several times quicker than
+    cutting them out for :func:`hash_words`, but these keys are not Spark's.
+    """
+    padded = pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, "")
+    text_bounds = bounds_of(pc.binary_length(padded).to_numpy())
+    data = np.frombuffer(padded.buffers()[2], np.uint8, text_bounds[-1])
+    in_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        own_bytes = eight_from[at] & _FIRST_BYTES.take(left, mode="clip")
+        return _mixed(own_bytes + left.view(np.uint64) * _GOLDEN_RATIO)
+
+    keys = piece(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    which, number = expand(np.ones_like(long), (sizes[long] + 7) // 8)
+    words = long[which]
+    np.add.at(keys, words, piece(starts[words] + 8 * number, sizes[words] - 8 * number))
+    keys[long] = _mixed(keys[long])
+    return keys.view(np.int64), np.searchsorted(starts, text_bounds)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble values in place, by the last step of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
 def run_key(words: Sequence[str]) -> Column:
     """One key for several columns of word keys: the XOR of each rotated by its place."""
     rotated = (

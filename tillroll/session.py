@@ -68,15 +68,36 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_folder(spark)}/tillroll-{application}/{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from lost executors.
 
     They are kept as Parquet. ``DataFrame.checkpoint`` would go on using the size that Spark
     estimated, which multiplies with every join of a loop and misleads the choice of broadcasts.
-    They last until they are released, or else until the application ends.
+    They last until they are released, or else until the application ends. ``options`` go to the
+    Parquet writer.
     """
     path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    return _as_checkpoint(rows, path)
+
+
+def checkpoint_parts(
+    rows: DataFrame, part: str, count: int, options: Mapping[str, str] | None = None
+) -> list[DataFrame]:
+    """In one pass, a :func:`checkpoint` for each value of the column ``part`` below ``count``."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.options(**(options or {})).partitionBy(part).parquet(path)
+    files, folder = _on_file_system(rows.sparkSession, path)
+    files.deleteOnExit(folder)
+    paths = [f"{path}/{part}={number}" for number in range(count)]
+    for its_path in paths:
+        # Spark makes no folder for a part without rows.
+        files.mkdirs(_on_file_system(rows.sparkSession, its_path)[1])
+    return [_as_checkpoint(rows.drop(part), its_path) for its_path in paths]
+
+
+def _as_checkpoint(rows: DataFrame, path: str) -> DataFrame:
+    """Read back the rows just written to a new folder, and note the folder for release."""
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     files, folder = _on_file_system(rows.sparkSession, path)
     files.deleteOnExit(folder)
