@@ -182,7 +182,9 @@ def watch_writes(
         yield written
 
 
-def shuffles_of(frame: DataFrame) -> list[tuple[str, int, int]]:
+def shuffles_of(
+    frame: DataFrame, counter: str = "shuffleRecordsWritten"
+) -> list[tuple[str, int, int]]:
     """Compute a frame. For each of its shuffles: the partitioning, the rows and the partitions."""
     frame.collect()
     shuffles, steps = [], [frame._jdf.queryExecution().executedPlan()]
@@ -196,6 +198,6 @@ def shuffles_of(frame: DataFrame) -> list[tuple[str, int, int]]:
         else:
             steps += [step.children().apply(at) for at in range(step.children().size())]
         if name == "Exchange":
-            rows = step.metrics().apply("shuffleRecordsWritten").value()
+            rows = step.metrics().apply(counter).value()
             shuffles.append((step.outputPartitioning().toString(), rows, step.numPartitions()))
     return shuffles

Compute once what the reports of report_pack share

Symptom: report_pack read its tables many times over, because each report redid sums and searches that others had done.
Evidence: With 1 million orders it read 55.9 million rows and scanned the orders 29 times, 12 of them for two value limits; two sorts ran the join or aggregate below them twice.
Fix: Store the sums per customer, product, month and label and the highest orders once per run, find both value limits in one search, and let those two sorts read only the rows found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1334 -> 1108 s, shuffle 3.46 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 8896 -> 3711 s, shuffle 22.66 -> 18.58 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 15.38 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 2441 -> 1205 s, shuffle 3.25 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.57 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
+from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import AMOUNT, or_zero, ratio, total
 from tillroll.sources.shop import Shop
 
@@ -105,6 +106,12 @@ def weighted_orders(shop: Shop) -> DataFrame:
     )
 
 
+def monthly_weights(shop: Shop) -> DataFrame:
+    """Weighted rows to be summed by month or channel. A row may stand for many orders."""
+    month = month_start("order_date").alias("order_month")
+    return shop.derived(weighted_orders).select(month, "channel_id", *WEIGHTS)
+
+
 def summed_weights() -> list[Column]:
     """Aggregates that reduce weighted orders to coarser weighted rows."""
     return [F.sum(name).alias(name) for name in WEIGHTS]

@@ -35,11 +35,17 @@ class _Ranges:
     With ``groups``, only the groups that fill a whole range are cut.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], groups: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        groups: Sequence[str] = (),
+        row_count: int | None = None,
+    ):
         keys = rows.select(*groups, *order_by)
         self._schema = keys.schema
         self._groups = groups
-        self.row_count = keys.count()
+        self.row_count = keys.count() if row_count is None else row_count
 
         wanted = max(
             _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession),
@@ -160,15 +166,19 @@ class SplitWindow:
 
 
 def keys_at(
-    rows: DataFrame, order_by: Sequence[str], positions: Callable[[int], Sequence[int]]
+    rows: DataFrame,
+    order_by: Sequence[str],
+    positions: Callable[[int], Sequence[int]],
+    row_count: int | None = None,
 ) -> list[tuple]:
     """The sort keys found at a few positions, in ascending order.
 
     ``positions`` gets the number of rows and returns positions counted from 1; those outside the
     table are skipped. Rows are only counted per range, and just the ranges that hold a wanted
-    position are sorted. End ``order_by`` with an id, so that a common value can be cut too.
+    position are sorted. End ``order_by`` with an id, so that a common value can be cut too. A
+    caller that knows the ``row_count`` saves a pass over the rows by giving it.
     """
-    ranges = _Ranges(rows, order_by)
+    ranges = _Ranges(rows, order_by, row_count=row_count)
     wanted = sorted(p for p in positions(ranges.row_count) if 1 <= p <= ranges.row_count)
     if not wanted:
         return []

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cleaning.order_totals import weighted_orders
+from tillroll.cleaning.order_totals import monthly_weights, weighted_orders
 from tillroll.quality.profile import count_rows
 from tillroll.reports import anomalies, cohorts, customers, fulfilment, kpis, products, rfm, sales
 from tillroll.session import concurrently
@@ -39,17 +42,42 @@ REPORTS = {
     "monthly_kpi_report": kpis.monthly_kpis,
 }
 
+# The results that several reports share. Those of the second group build on the first.
+SHARED = (
+    (weighted_orders, sales.order_figures, products.product_sales),
+    (monthly_weights, rfm.customer_totals, anomalies.high_value_orders),
+)
+
+# Reports only add up the rows of these, so one row for each combination of keys is enough.
+SUMMED_BY = {
+    sales.order_figures: ("order_status", "ship_region", "order_month"),
+    monthly_weights: ("order_month", "channel_id"),
+}
+
+
+def _stage(shop: Shop, run: Run, build: Callable[[Shop], DataFrame]) -> DataFrame:
+    """A shared result as the run keeps it under ``staging/``."""
+
+    def compute() -> DataFrame:
+        rows = build(shop)
+        if keys := SUMMED_BY.get(build):
+            sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+            return rows.groupBy(*keys).agg(*sums)
+        return rows
+
+    return run.save(f"staging/{build.__name__}", compute)
+
 
 def write_reports(shop: Shop, run: Run) -> DataFrame:
     """Write the run's missing reports under ``reports/``, and return their index with row counts.
 
-    All tables are opened first, so that every report reads the same files. Seven reports need
-    orders joined to payments and shipments, which is done once for all of them.
+    All tables are opened first, so that every report reads the same files. What several reports
+    need is computed once for all of them, and a resumed run finds it again.
     """
     shop.tables()
-    shop = shop.with_derived(
-        weighted_orders, run.save("staging/weighted_orders", lambda: weighted_orders(shop))
-    )
+    for builds in SHARED:
+        for build, staged in concurrently(shop.spark, partial(_stage, shop, run), builds).items():
+            shop = shop.with_derived(build, staged)
     written = concurrently(
         shop.spark, lambda name: run.save(f"reports/{name}", lambda: REPORTS[name](shop)), REPORTS
     )

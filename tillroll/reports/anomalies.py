@@ -14,53 +14,84 @@ from pyspark.sql import functions as F
 from tillroll.cleaning.order_totals import payment_totals, shipment_totals
 from tillroll.cleaning.orders import QUALITY_FLAGS, order_quality_flags
 from tillroll.functions import rules
-from tillroll.functions.numbers import flag
+from tillroll.functions.numbers import flag, or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import at_or_after, keys_at, tile_starts
-from tillroll.reports.sales import ORDER_SUMMARY, largest_first
+from tillroll.reports.sales import ORDER_SUMMARY, largest_first, order_figures
 from tillroll.sources.shop import Shop
 
+PERCENTILE = 0.99
+TILES = 100
+_BY_VALUE = ("order_total_gbp", "order_id")
+
 
 def _any_set(flags: Iterable[str]) -> Column:
     return reduce(operator.or_, (F.col(name) == 1 for name in flags))
 
 
-def _reaches_percentile(orders: DataFrame, p: float) -> Column:
-    """Whether an order's total is at or above the exact, interpolated percentile of all totals.
+def _sorted_findings(findings: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Sort the few rows that a large join or aggregate has left.
+
+    A sort goes over its input twice, first to sample it. Rebalanced, only the findings are read
+    again, and the step that found them runs once.
+    """
+    return findings.hint("rebalance").orderBy(*order_by)
+
+
+def _value_limits(shop: Shop, p: float, tiles: int = TILES) -> tuple[tuple | None, tuple | None]:
+    """The total and id at which the percentile begins, and the highest tile; ``None`` if empty.
 
-    No total lies between the interpolated value and the next total up, so that one serves as the
-    threshold. Its position is worked out in fractions, where 0.07 x 100 is exactly 7.
+    One search finds both. No total lies between the interpolated percentile and the next total up,
+    so that one serves. Its position is worked out in fractions, where 0.07 x 100 is exactly 7.
     """
     if not 0 <= p <= 1:
         raise ValueError(f"The percentile must lie from 0 to 1, not {p}")
-    found = keys_at(
-        orders.where(F.isnotnull("order_total_gbp")),
-        ["order_total_gbp", "order_id"],
-        lambda count: [math.ceil(Fraction(str(p)) * (count - 1)) + 1],
-    )
-    return F.col("order_total_gbp") >= found[0][0] if found else F.lit(False)
+    figures = shop.derived(order_figures)
+    count, priced = figures.agg(or_zero(F.sum("orders")), or_zero(F.sum("priced"))).first()
+    # Orders without a total sort first. Positions count from 1, so 0 stands for none.
+    percentile_at = count - priced + math.ceil(Fraction(str(p)) * (priced - 1)) + 1 if priced else 0
+    tile_at = max(tile_starts(count, tiles)[tiles - 1 :], default=0)
+    positions = sorted({percentile_at, tile_at} - {0})
+    keys = dict(zip(positions, keys_at(shop.orders, _BY_VALUE, lambda _: positions, count)))
+    return keys.get(percentile_at), keys.get(tile_at)
 
 
-def orders_above_percentile(shop: Shop, p: float = 0.99) -> DataFrame:
+def _reaches_percentile(limit: tuple | None) -> Column:
+    """Whether an order's total is at or above the one at which the percentile begins."""
+    return F.col("order_total_gbp") >= limit[0] if limit else F.lit(False)
+
+
+def high_value_orders(shop: Shop, p: float = PERCENTILE, tiles: int = TILES) -> DataFrame:
+    """The orders that are ``above_percentile`` or ``in_top_tile``, with a mark for each."""
+    percentile, tile = _value_limits(shop, p, tiles)
+    in_tile = at_or_after(list(map(F.col, _BY_VALUE)), tile) if tile else F.lit(False)
+    return shop.orders.select(
+        *ORDER_SUMMARY,
+        _reaches_percentile(percentile).alias("above_percentile"),
+        in_tile.alias("in_top_tile"),
+    ).where(F.col("above_percentile") | F.col("in_top_tile"))
+
+
+def orders_above_percentile(shop: Shop, p: float = PERCENTILE) -> DataFrame:
     """Orders at or above the exact ``p`` percentile of order value, ties included."""
-    high = shop.orders.where(_reaches_percentile(shop.orders, p))
-    return largest_first(high.select(*ORDER_SUMMARY))
+    high = shop.derived(high_value_orders) if p == PERCENTILE else high_value_orders(shop, p=p)
+    return largest_first(high.where("above_percentile").select(*ORDER_SUMMARY))
 
 
-def top_tile_orders(shop: Shop, tiles: int = 100) -> DataFrame:
+def top_tile_orders(shop: Shop, tiles: int = TILES) -> DataFrame:
     """The orders in the highest of equally large value tiles; none if there are too few orders."""
-    order_by = ["order_total_gbp", "order_id"]
-    start = keys_at(shop.orders, order_by, lambda count: tile_starts(count, tiles)[tiles - 1 :])
-    in_tile = at_or_after(list(map(F.col, order_by)), start[0]) if start else F.lit(False)
+    high = (
+        shop.derived(high_value_orders) if tiles == TILES else high_value_orders(shop, tiles=tiles)
+    )
     return largest_first(
-        shop.orders.where(in_tile).select(*ORDER_SUMMARY, F.lit(tiles).alias("percentile_bucket"))
+        high.where("in_top_tile").select(*ORDER_SUMMARY, F.lit(tiles).alias("percentile_bucket"))
     )
 
 
 def manual_review_orders(shop: Shop) -> DataFrame:
     """The combinations of order, payment and shipment that raise any quality flag, oldest first."""
     flagged = order_quality_flags(shop).where(_any_set(QUALITY_FLAGS))
-    return flagged.orderBy("order_date", "order_id", "payment_id", "shipment_id")
+    return _sorted_findings(flagged, "order_date", "order_id", "payment_id", "shipment_id")
 
 
 def duplicate_groups(orders: DataFrame) -> DataFrame:
@@ -78,17 +109,17 @@ def duplicate_groups(orders: DataFrame) -> DataFrame:
 
 def duplicate_orders(shop: Shop) -> DataFrame:
     """Combinations of customer, day and total that several orders share, commonest first."""
-    return (
-        duplicate_groups(shop.orders)
-        .select(*rules.ORDER_SIGNATURE, "duplicate_count")
-        .orderBy(F.desc("duplicate_count"), "order_date", "customer_id", "order_total_gbp")
+    groups = duplicate_groups(shop.orders).select(*rules.ORDER_SIGNATURE, "duplicate_count")
+    return _sorted_findings(
+        groups, F.desc("duplicate_count"), "order_date", "customer_id", "order_total_gbp"
     )
 
 
-def review_queue(shop: Shop, p: float = 0.99) -> DataFrame:
+def review_queue(shop: Shop, p: float = PERCENTILE) -> DataFrame:
     """One row for each order that is very large, likely a duplicate, or contradicts itself."""
+    percentile, _ = _value_limits(shop, p)
     findings = {
-        "high_value_flag": _reaches_percentile(shop.orders, p),
+        "high_value_flag": _reaches_percentile(percentile),
         "duplicate_flag": F.isnotnull("duplicate_count"),
         "refund_mismatch_flag": F.col("any_over_refunded"),
         "negative_ship_lag_flag": rules.shipped_before_order("first_shipped_date"),

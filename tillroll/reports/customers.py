@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.customers import survivors
-from tillroll.cleaning.order_totals import net_orders, summed_weights, weighted_orders
+from tillroll.cleaning.order_totals import net_orders, weighted_orders
 from tillroll.functions.numbers import RATE, or_zero, ratio, total
 from tillroll.operators.rows import count_up_to, sum_by_label
+from tillroll.reports.rfm import customer_totals
 from tillroll.sources.shop import Shop
 
 
 def top_customers(shop: Shop, n: int = 20) -> DataFrame:
     """The ``n`` surviving accounts with the highest net revenue from their own orders."""
-    spending = shop.derived(weighted_orders).groupBy("customer_id").agg(*summed_weights())
     name = F.concat("first_name", F.lit(" "), "last_name")
     return (
         survivors(shop.customers, "first_name", "last_name")
-        .join(spending, "customer_id")
+        .join(shop.derived(customer_totals), "customer_id")
         .select("customer_id", name.alias("customer_name"), "orders", "net_revenue_gbp")
         .orderBy(F.desc("net_revenue_gbp"), "customer_id")
         .limit(n)
@@ -29,7 +29,7 @@ def top_customers(shop: Shop, n: int = 20) -> DataFrame:
 
 def repeat_rate_by_channel(shop: Shop) -> DataFrame:
     """Per acquisition channel, the share of surviving accounts that ordered more than once."""
-    order_counts = shop.orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    order_counts = shop.derived(customer_totals).select("customer_id", "orders")
     per_channel = (
         survivors(shop.customers, "acquisition_channel_id")
         .join(order_counts, "customer_id", "left")

@@ -14,6 +14,7 @@ from tillroll.cleaning.order_totals import (
 )
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import AMOUNT, RATE, or_zero, ratio, total
+from tillroll.reports.rfm import customer_totals
 from tillroll.sources.shop import Shop
 
 
@@ -41,16 +42,11 @@ def executive_kpis(shop: Shop) -> DataFrame:
     nothing has to be put in sequence. Orders without a customer count as one customer's there.
     """
     rows = F.sum("clean_rows")
-    return (
-        shop.derived(weighted_orders)
-        .groupBy("customer_id")
-        .agg(*summed_weights())
-        .agg(
-            or_zero(F.sum("orders")).alias("total_orders"),
-            F.count("customer_id").alias("active_customers"),
-            *revenue_figures(),
-            ratio(rows - F.count("*"), rows, RATE).alias("repeat_order_share"),
-        )
+    return shop.derived(customer_totals).agg(
+        or_zero(F.sum("orders")).alias("total_orders"),
+        F.count("customer_id").alias("active_customers"),
+        *revenue_figures(),
+        ratio(rows - F.count("*"), rows, RATE).alias("repeat_order_share"),
     )
 
 

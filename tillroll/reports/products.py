@@ -21,22 +21,35 @@ def _sales_and_returns(shop: Shop) -> DataFrame:
     return sales_per_product(lines, or_zero(F.sum("returns")).alias("returns_count"))
 
 
-def _product_revenue(shop: Shop) -> DataFrame:
+def product_sales(shop: Shop) -> DataFrame:
+    """The name, category, revenue, units and profit of each catalogued product that has sold."""
     return (
         sales_per_product(shop.items)
         .join(catalogued_products(shop), "product_id")
-        .select("product_id", "product_name", F.col("revenue_gbp").cast(TOTAL))
+        .select(
+            "product_id",
+            "product_name",
+            "category_name",
+            "revenue_gbp",
+            "units_sold",
+            product_profit().alias("profit_gbp"),
+        )
     )
 
 
+def _product_revenue(shop: Shop) -> DataFrame:
+    sales = shop.derived(product_sales)
+    return sales.select("product_id", "product_name", F.col("revenue_gbp").cast(TOTAL))
+
+
 def category_performance(shop: Shop) -> DataFrame:
     """Revenue, units and revenue less cost per standard category name, best first."""
     return sum_by_label(
-        sales_per_product(shop.items).join(catalogued_products(shop), "product_id"),
+        shop.derived(product_sales),
         "category_name",
         revenue_gbp=F.sum("revenue_gbp"),
         units_sold=F.sum("units_sold"),
-        gross_profit_proxy_gbp=F.sum(product_profit()),
+        gross_profit_proxy_gbp=F.sum("profit_gbp"),
     ).orderBy(F.desc("revenue_gbp"), "category_name")
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cleaning.order_totals import net_orders, weighted_orders
+from tillroll.cleaning.order_totals import net_orders, summed_weights, weighted_orders
 from tillroll.functions.numbers import TOTAL, mean, or_zero, total
 from tillroll.operators.ordering import with_tiles
 from tillroll.session import checkpoint
@@ -19,15 +19,22 @@ AS_OF = date(2025, 12, 31)
 SEGMENTS = {"Champions": 10, "Loyal": 8, "Promising": 6, "At-Risk": 3}
 
 
-def customer_activity(orders: DataFrame, amount: str, as_of: date) -> DataFrame:
-    """Per customer, the days since the last order, the orders and the sum of ``amount``."""
+def customer_activity(orders: DataFrame, amount: str, as_of: date, *more: Column) -> DataFrame:
+    """Per customer, the days since the last order, the orders, summed ``amount`` and ``more``."""
     return orders.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
         F.count("*").alias("frequency"),
         total(amount).alias("monetary_gbp"),
+        *more,
     )
 
 
+def customer_totals(shop: Shop, as_of: date = AS_OF) -> DataFrame:
+    """Each customer's activity and summed weights. Spark drops what a report does not use."""
+    orders = shop.derived(weighted_orders)
+    return customer_activity(orders, "net_revenue_gbp", as_of, *summed_weights())
+
+
 def _scored(activity: DataFrame, reward_recent: bool) -> DataFrame:
     """Add the three quartiles, the score and the segment. Ties go by customer id."""
     never_ordered_last = F.lit(2**31)
@@ -51,7 +58,8 @@ def rfm_segments(shop: Shop, as_of: date = AS_OF, reward_recent: bool = False) -
     The established report gives the most recency points to the customers who have been away
     longest. ``reward_recent`` turns that around.
     """
-    activity = customer_activity(shop.derived(weighted_orders), "net_revenue_gbp", as_of)
+    totals = shop.derived(customer_totals) if as_of == AS_OF else customer_totals(shop, as_of)
+    activity = totals.select("customer_id", "recency_days", "frequency", "monetary_gbp")
     return (
         _scored(activity, reward_recent)
         .groupBy("customer_segment")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.cleaning.order_totals import revenue_figures, summed_weights, weighted_orders
+from tillroll.cleaning.order_totals import monthly_weights, revenue_figures, summed_weights
 from tillroll.functions.dates import month_label, month_start
-from tillroll.functions.numbers import AMOUNT, TOTAL, ratio, total
+from tillroll.functions.numbers import AMOUNT, TOTAL, flag, ratio, total
 from tillroll.functions.text import fold
 from tillroll.operators.rows import sum_by_label
 from tillroll.sources.shop import Shop
@@ -20,6 +20,21 @@ def largest_first(orders: DataFrame) -> DataFrame:
     return orders.orderBy(F.desc("order_total_gbp"), "order_id")
 
 
+def order_figures(shop: Shop) -> DataFrame:
+    """Counts and totals to be summed by status, region or month. A row may stand for many orders.
+
+    ``priced`` counts the orders that have a total, and ``value`` is that total.
+    """
+    return shop.orders.select(
+        "order_status",
+        "ship_region",
+        month_start("order_date").alias("order_month"),
+        F.lit(1).alias("orders"),
+        flag(F.isnotnull("order_total_gbp")).alias("priced"),
+        F.col("order_total_gbp").alias("value"),
+    )
+
+
 def top_orders(shop: Shop, n: int = 15) -> DataFrame:
     """The ``n`` orders with the highest totals."""
     return largest_first(shop.orders.select(*ORDER_SUMMARY)).limit(n)
@@ -27,15 +42,16 @@ def top_orders(shop: Shop, n: int = 15) -> DataFrame:
 
 def orders_by_status(shop: Shop) -> DataFrame:
     """The number of orders in each status, commonest first."""
-    counts = sum_by_label(shop.orders, "order_status", orders=F.count("*"))
+    counts = sum_by_label(shop.derived(order_figures), "order_status", orders=F.sum("orders"))
     return counts.orderBy(F.desc("orders"), "order_status")
 
 
 def revenue_by_month(shop: Shop) -> DataFrame:
     """Orders of every status and their gross revenue per month."""
     return (
-        shop.orders.groupBy(month_start("order_date").alias("order_month"))
-        .agg(F.count("*").alias("orders"), total("order_total_gbp").alias("gross_revenue_gbp"))
+        shop.derived(order_figures)
+        .groupBy("order_month")
+        .agg(F.sum("orders").alias("orders"), total("value").alias("gross_revenue_gbp"))
         .withColumn("order_month", month_label("order_month"))
         .orderBy("order_month")
     )
@@ -44,10 +60,7 @@ def revenue_by_month(shop: Shop) -> DataFrame:
 def aov_by_region(shop: Shop) -> DataFrame:
     """The mean order total per shipping region, highest first. Padded names stay apart."""
     sums = sum_by_label(
-        shop.orders,
-        "ship_region",
-        value=F.sum("order_total_gbp"),
-        priced=F.count("order_total_gbp"),
+        shop.derived(order_figures), "ship_region", value=F.sum("value"), priced=F.sum("priced")
     )
     means = sums.select(
         "ship_region", ratio("value", "priced", AMOUNT).alias("avg_order_value_gbp")
@@ -61,9 +74,9 @@ def above_average_orders(shop: Shop) -> DataFrame:
     Totals are whole pence, so exceeding the mean is the same as exceeding it rounded down to a
     penny. That threshold has the column's own type and can be applied in the scan.
     """
-    pence, priced = F.sum("order_total_gbp") * 100, F.count("order_total_gbp")
+    pence, priced = F.sum("value") * 100, F.sum("priced")
     whole_pence = F.try_divide(pence - F.pmod(pence, F.greatest(priced, F.lit(1))), priced)
-    threshold = shop.orders.agg((whole_pence / 100).cast(AMOUNT)).scalar()
+    threshold = shop.derived(order_figures).agg((whole_pence / 100).cast(AMOUNT)).scalar()
     above = shop.orders.where(F.col("order_total_gbp") > threshold)
     return largest_first(above.select("order_id", "customer_id", "order_total_gbp"))
 
@@ -71,8 +84,8 @@ def above_average_orders(shop: Shop) -> DataFrame:
 def mom_growth(shop: Shop) -> DataFrame:
     """Monthly net revenue and its growth over the last earlier month that had orders."""
     months = (
-        shop.derived(weighted_orders)
-        .groupBy(month_start("order_date").alias("month"))
+        shop.derived(monthly_weights)
+        .groupBy(F.col("order_month").alias("month"))
         .agg(total("net_revenue_gbp").alias("net_revenue_gbp"))
         .withColumn("previous", F.lag("net_revenue_gbp").over(Window.orderBy("month")))
     )
@@ -94,7 +107,7 @@ def channel_efficiency(shop: Shop) -> DataFrame:
         "channel_id", "channel_name", fold("channel_name").alias("name_key")
     )
     revenue = (
-        shop.derived(weighted_orders)
+        shop.derived(monthly_weights)
         .groupBy("channel_id")
         .agg(*summed_weights())
         .join(channels, "channel_id")
