Find the gaps of purchase_cadence in one shuffle of the orders

Symptom: purchase_cadence shuffled far more than the 0.04 GB of tables that it reads.
Evidence: Every order was grouped by customer and day, shuffled again by customer and joined back by id, which only very busy customers need; the sort then ran that join twice.
Fix: Use one window for ordinary customers and sort without the previous date, which follows from the gap; busy customers, orders without one and tables with broken order ids keep the route by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 626 -> 602 s, shuffle 0.74 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 1750 -> 1428 s, shuffle 4.52 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.68 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 1044 -> 1044 MB; with hot keys, at 1 GB of input CPU 610 -> 587 s, shuffle 0.67 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from tillroll.cleaning.customers import survivors
 from tillroll.cleaning.order_totals import net_orders, weighted_orders
 from tillroll.functions.numbers import RATE, or_zero, ratio, total
-from tillroll.operators.rows import count_up_to, sum_by_label
+from tillroll.operators.joins import hot_keys
+from tillroll.operators.rows import count_up_to, spread, sum_by_label
 from tillroll.reports.rfm import customer_totals
+from tillroll.session import checkpoint
 from tillroll.sources.shop import Shop
 
+_DATED_ORDER = ("customer_id", "order_id", "order_date")
+
 
 def top_customers(shop: Shop, n: int = 20) -> DataFrame:
     """The ``n`` surviving accounts with the highest net revenue from their own orders."""
@@ -48,18 +52,23 @@ def repeat_rate_by_channel(shop: Shop) -> DataFrame:
     )
 
 
-def purchase_cadence(shop: Shop) -> DataFrame:
-    """The days between each customer's consecutive cleaned order rows, longest gaps first.
+def _previous_by_order(orders: DataFrame) -> DataFrame:
+    """Add the date of the customer's ``previous`` order. One task gets all of a customer's rows."""
+    in_time = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    previous = F.lag("order_date").over(in_time).alias("previous")
+    return spread(orders, "customer_id").select(*_DATED_ORDER, previous)
+
 
-    Only the first row of a customer's day looks back at an earlier day; every other row follows
+def _previous_by_day(orders: DataFrame) -> DataFrame:
+    """Like :func:`_previous_by_order` for customers of any size, at the cost of more shuffles.
+
+    Only the lowest id of a customer's day looks back at an earlier day; every other order follows
     one of the same day. So the window runs over order days, of which even a reseller has only as
     many as the calendar.
     """
     day = F.col("order_date")
-    columns = ["customer_id", "order_id", "order_date"]
-    dated = shop.orders.where(day.isNotNull()).select(*columns)
     day_openers = (
-        dated.groupBy("customer_id", "order_date")
+        orders.groupBy("customer_id", "order_date")
         .agg(F.min("order_id").alias("order_id"))
         .select(
             "order_id",
@@ -67,19 +76,47 @@ def purchase_cadence(shop: Shop) -> DataFrame:
             F.lag(day).over(Window.partitionBy("customer_id").orderBy(day)).alias("earlier_day"),
         )
     )
-    first_rows = dated.join(day_openers, "order_id", "left").select(
-        *columns, F.when(F.col("opens_day"), F.col("earlier_day")).otherwise(day).alias("previous")
-    )
-    copies = shop.derived(weighted_orders).select(
-        *columns, day.alias("previous"), (F.col("clean_rows") - 1).alias("copy_no")
+    previous = F.when(F.col("opens_day"), F.col("earlier_day")).otherwise(day).alias("previous")
+    return orders.join(day_openers, "order_id", "left").select(*_DATED_ORDER, previous)
+
+
+def purchase_cadence(shop: Shop) -> DataFrame:
+    """The days between each customer's consecutive cleaned order rows, longest gaps first.
+
+    Most orders are put in line by one window. Those of very busy customers and those without a
+    customer go by day instead, and so do all if a null or repeated id leaves their sequence open.
+    """
+    day, gap = F.col("order_date"), "days_since_previous_order"
+    dated = shop.orders.where(day.isNotNull())
+    busy = F.isnull("customer_id") | F.col("customer_id").isin(hot_keys(dated, "customer_id"))
+    # The join for the weights brings each id's rows together anyway.
+    bad_id = F.count("order_id").over(Window.partitionBy("order_id")) != 1
+    unusual = checkpoint(
+        shop.derived(weighted_orders)
+        .where(day.isNotNull())
+        .select(*_DATED_ORDER, (F.col("clean_rows") - 1).alias("copy_no"), bad_id.alias("bad_id"))
+        .where(busy | F.col("bad_id") | (F.col("copy_no") > 0))
     )
+    if unusual.where("bad_id").isEmpty():
+        first_rows = _previous_by_order(dated.where(~busy)).unionByName(
+            _previous_by_day(unusual.where(busy))
+        )
+    else:
+        first_rows = _previous_by_day(dated)
+    copies = count_up_to(unusual.drop("bad_id"), "copy_no").withColumn("previous", day)
     return (
-        first_rows.unionByName(count_up_to(copies, "copy_no"), allowMissingColumns=True)
+        first_rows.unionByName(copies, allowMissingColumns=True)
         .where(F.isnotnull("previous"))
-        .withColumn("days_since_previous_order", F.datediff(day, "previous"))
-        .orderBy(F.desc("days_since_previous_order"), "customer_id", "order_id", "copy_no")
-        .withColumnsRenamed({"customer_id": "customer_id_clean", "previous": "previous_order_date"})
-        .drop("copy_no")
+        .withColumn(gap, F.datediff(day, "previous"))
+        .orderBy(F.desc(gap), "customer_id", "order_id", "copy_no")
+        .select(
+            F.col("customer_id").alias("customer_id_clean"),
+            "order_id",
+            day,
+            # Taken from the gap, so that the sort need not carry it.
+            F.date_sub(day, gap).alias("previous_order_date"),
+            gap,
+        )
     )
 
 
