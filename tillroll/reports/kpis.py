Count the customers of monthly_kpi_report apart from its revenue

Symptom: monthly_kpi_report shuffled more than the 0.04 GB of tables that it reads, for a result of 25 rows.
Evidence: To count customers it shuffled four sums for every customer and month, 25 of its 55 MB, and carried customer ids through the join to payments and shipments.
Fix: Sum revenue straight by month, and count distinct customers from the orders alone, in a shuffle without amounts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 446 -> 425 s, shuffle 0.54 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 605 -> 471 MB; at 6 GB of input CPU 1232 -> 1160 s, shuffle 3.27 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.12 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1109 -> 1244 MB; with hot keys, at 1 GB of input CPU 449 -> 438 s, shuffle 0.51 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 605 -> 471 MB.

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.cleaning.order_totals import (
+    monthly_weights,
     net_orders,
     revenue_figures,
     summed_weights,
-    weighted_orders,
 )
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import AMOUNT, RATE, or_zero, ratio, total
@@ -19,15 +19,20 @@ from tillroll.sources.shop import Shop
 
 
 def monthly_kpis(shop: Shop) -> DataFrame:
-    """Orders, active customers, revenue and order value per month of the cleaned orders."""
+    """Orders, active customers, revenue and order value per month of the cleaned orders.
+
+    Revenue is summed per month straight away, so its join carries no customers. Those are counted
+    from the orders alone, in a shuffle that carries no amounts.
+    """
+    month = month_start("order_date").alias("order_month")
+    revenue = shop.derived(monthly_weights).groupBy("order_month").agg(*summed_weights())
+    buyers = shop.orders.groupBy(month).agg(F.count_distinct("customer_id").alias("customers"))
     return (
-        shop.derived(weighted_orders)
-        .groupBy(month_start("order_date").alias("order_month"), "customer_id")
-        .agg(*summed_weights())
+        revenue.unionByName(buyers, allowMissingColumns=True)
         .groupBy("order_month")
         .agg(
             F.sum("orders").alias("orders"),
-            F.count("customer_id").alias("active_customers"),
+            or_zero(F.sum("customers")).alias("active_customers"),
             *revenue_figures(),
         )
         .withColumn("order_month", month_label("order_month"))
